@@ -1,0 +1,66 @@
+"""Exact classification metrics, for any number of models and groups in one pass."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vitalstream.models.linear import LinearModel
+from vitalstream.models.scorer import predict_above
+from vitalstream.operators.ordered import Ordered, total
+
+_CELLS = {"true_pos": (1, 1), "false_pos": (1, 0), "false_neg": (0, 1), "true_neg": (0, 0)}
+
+
+def score_under_each(encoded: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """One row per encoded row and model, with ``model_name``, ``score`` and ``prediction``."""
+
+    def under(model: LinearModel) -> Column:
+        return F.struct(F.lit(model.name).alias("model_name"), model.score_column().alias("score"))
+
+    scored = encoded.select("*", F.inline(F.array(*map(under, models))))
+    return scored.withColumn("prediction", predict_above("score", 0))
+
+
+def classification_metrics(
+    scored: DataFrame, group: Sequence[str], label: str = "heart_disease"
+) -> DataFrame:
+    """Each group's confusion matrix, sensitivity, specificity, accuracy and AUC.
+
+    AUC is the chance that a positive row outranks a negative one, a tie counting half. It is
+    counted in whole numbers over the distinct scores, without binning. A ratio with nothing to
+    divide by is null.
+    """
+    cells = (
+        F.expr(f"count_if(prediction = {predicted} AND {label} = {actual}) AS {cell}")
+        for cell, (predicted, actual) in _CELLS.items()
+    )
+    per_score = scored.groupBy(*group, "score").agg(*cells)
+    positives, negatives = "(true_pos + false_neg)", "(true_neg + false_pos)"
+    ranked = Ordered.of(per_score, group, ["score"]).before(outranked=total(F.expr(negatives)))
+    half_wins = f"CAST({positives} AS DECIMAL(16, 0)) * (2 * outranked + {negatives})"
+    return (
+        ranked.rows.groupBy(*group)
+        .agg(*(F.sum(cell).alias(cell) for cell in _CELLS), F.expr(f"sum({half_wins}) AS half_wins"))
+        .selectExpr(
+            *group,
+            *_CELLS,
+            f"try_divide(true_pos, {positives}) AS sensitivity",
+            f"try_divide(true_neg, {negatives}) AS specificity",
+            f"(true_pos + true_neg) / ({positives} + {negatives}) AS accuracy",
+            f"try_divide(CAST(half_wins AS DOUBLE), 2D * {positives} * {negatives}) AS auc",
+        )
+    )
+
+
+def write_holdout_metrics(scored_exams: Mapping[str, DataFrame], path: str) -> None:
+    """Write one row of metrics per named model, measured on the holdout ones of its scored exams."""
+    holdouts = (
+        exams.where("is_holdout").select(
+            F.lit(name).alias("model_name"), "score", "prediction", "heart_disease"
+        )
+        for name, exams in scored_exams.items()
+    )
+    metrics = classification_metrics(reduce(DataFrame.unionByName, holdouts), ["model_name"])
+    metrics.write.parquet(path)

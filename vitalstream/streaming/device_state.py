@@ -1,0 +1,28 @@
+"""What a job remembers about each device between batches and restarts.
+
+Spark's own keyed state hands all rows of a key in a batch to a single task, in no order. Keeping the
+state in a table instead lets a batch be worked on with sliced windows, however it is skewed.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vitalstream.storage.versioned_table import VersionedTable, bucket_of
+
+
+class DeviceState:
+    """A few rows for each ``device_id``, replaced whenever a batch has rows of that device."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._table = VersionedTable(spark, path, f"{schema}, bucket INT", "bucket")
+
+    def has_seen(self, batch_id: int) -> bool:
+        return self._table.has_reached(batch_id)
+
+    def recall(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The state in the buckets that the batch's devices fall into, and those buckets."""
+        buckets = self._table.partitions_hit(batch, bucket_of("device_id"))
+        return self._table.read(buckets).drop("bucket"), buckets
+
+    def store(self, state: DataFrame, buckets: list[str], batch_id: int) -> None:
+        """Replace the recalled buckets. Call this last: a replay needs the state as it was."""
+        self._table.replace(buckets, state.withColumn("bucket", bucket_of("device_id")), batch_id)
