@@ -18,6 +18,13 @@ SHARED_RELATIONS = (
     "token_events",
 )
 
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def has_definition(name: str) -> bool:
+    """Whether SQL can state the job's result; it can't for estimates, samples and trained models."""
+    return name in _FILES
+
 
 def definition(name: str) -> str:
     """One DuckDB statement for the job ``name``, over the input tables as views."""
@@ -26,5 +33,4 @@ def definition(name: str) -> str:
 
 
 def _text(name: str) -> str:
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    return path.read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")

@@ -3,6 +3,7 @@
 import http.client
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Protocol
 from urllib.parse import urlsplit
 
@@ -48,6 +49,12 @@ class HttpClient:
         self._connection = connections[parts.scheme](parts.hostname, parts.port)
         self._path = parts._replace(scheme="", netloc="", fragment="").geturl() or "/"
 
+    @classmethod
+    def factory(cls, url: str) -> ClientFactory:
+        """Opens clients for an address, which is checked here and not first in a task."""
+        cls(url).close()
+        return partial(cls, url)
+
     def send(self, message: Mapping[str, Any], at_micros: int, timeout: float) -> Answer:
         headers = {"Content-Type": "application/json", "Idempotency-Key": message["message_key"]}
         self._connection.timeout = timeout

@@ -1,7 +1,7 @@
 """Sending messages from the executors, with bounded retries and a receipt for each."""
 
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from typing import Any
@@ -40,7 +40,7 @@ class SendPolicy:
     That is serial by nature, so a token with very many messages makes its task the slowest.
     """
 
-    delays: tuple[float, ...] = (0,)
+    delays: Sequence[float] = (0,)
     timeout: float = 5.0
     wait: bool = True
     in_order: bool = True

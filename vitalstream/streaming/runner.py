@@ -29,9 +29,12 @@ def console_sink(rows: DataFrame, checkpoint: str, trigger: str) -> StreamingQue
     return run_stream(rows.writeStream.format("console"), checkpoint, trigger)
 
 
-def folder_sink(rows: DataFrame, path: str, checkpoint: str, trigger: str) -> StreamingQuery:
+def folder_sink(
+    rows: DataFrame, path: str, checkpoint: str, trigger: str, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append each batch to a Parquet table, exactly once."""
-    return run_stream(rows.writeStream.format("parquet").option("path", path), checkpoint, trigger)
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return run_stream(writer, checkpoint, trigger)
 
 
 def batch_sink(
