@@ -80,9 +80,9 @@ def _records(random: Random, count: int = 1_500) -> list[tuple]:
 def _messages(random: Random, records: list[tuple]) -> list[tuple]:
     rows = []
     for number, (_, _, value, *_, produced_at, _) in enumerate(records[:900]):
-        topic = "watch/heartbeat" if number % 20 else random.choice(["Watch/heartbeat", "watch/#"])
+        topic = "watch/heartbeat" if number % 19 else random.choice(["Watch/heartbeat", "watch/#"])
         slot = int((produced_at - at(0)).total_seconds() // 10) - random.choice([-1, 0, 3, 4])
-        payload = reading(ACUTE, HOT) if number % 5 < 2 else value or b""
+        payload = reading(ACUTE, HOT) if number % 5 > 2 else value or b""
         packet_no = random.choice([None, 1, *range(1, 12)])
         qos = int(packet_no is not None)
         rows.append((number, _instant(random, slot), topic, qos, packet_no, payload))

@@ -14,6 +14,7 @@ from vitalstream.definitions import definition
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else str(path)
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")

@@ -52,6 +52,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Runs a test once on the realistic and once on the awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """A vocabulary and models, but no traffic and no exams."""

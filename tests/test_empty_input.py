@@ -1,0 +1,18 @@
+"""Jobs start from nothing, too: every one of them runs on tables without rows."""
+
+import pytest
+
+from tests.comparing import assert_as_defined
+from vitalstream.catalog import JOBS
+from vitalstream.definitions import has_definition
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if has_definition(name):
+        assert_as_defined(result, name, empty_dir)
+    elif name == "detection_lag_monitor":
+        assert all(batch.records == 0 for batch in result.collect())
+    else:
+        assert result.collect() == []

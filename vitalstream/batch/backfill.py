@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.functions.time import DAY, utc_date
-from vitalstream.operators.alerts import alert_payload, filter_alerts
-from vitalstream.plans.detector import REJECT_SCHEMA, Detector, without_scored_bytes
+from vitalstream.plans.detector import REJECT_SCHEMA, Detector, alerts_among, without_scored_bytes
 from vitalstream.schema import ALERT, ddl_of
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.storage.partitioning import by_day
 from vitalstream.storage.staging import cached, scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable
 
@@ -48,19 +48,17 @@ class AlertArchive:
     """Alerts with readable labels, and rejected records, each in a table partitioned by day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.alerts = VersionedTable(spark, f"{path}/alerts", ALERT_SCHEMA, "alert_date")
-        self.rejects = VersionedTable(
-            spark, f"{path}/rejects", f"{REJECT_SCHEMA}, reject_date DATE", "reject_date"
-        )
+        self.alerts = VersionedTable(spark, f"{path}/alerts", ALERT_SCHEMA, by_day("produced_at"))
+        self.rejects = VersionedTable(spark, f"{path}/rejects", REJECT_SCHEMA, by_day("produced_at"))
 
     def backfill(self, records: DataFrame, detector: Detector, days: DayRange = DayRange()) -> None:
         """Replace the given days, also those that now have no alerts, and leave all others."""
-        day = utc_date("produced_at")
-        assessed = detector.assess(days.select(records))
-        with cached(without_scored_bytes(assessed).where("NOT prediction <=> 0")) as notable:
-            alerts = alert_payload(filter_alerts(notable), ["record_id", "produced_at"], labels=True)
-            rejects = notable.where("reason IS NOT NULL").withColumn("reject_date", day)
-            self.alerts.replace(days.among(self.alerts.partitions()), alerts.withColumn("alert_date", day))
+        assessed = without_scored_bytes(detector.assess(days.select(records)))
+        with cached(assessed.where("NOT prediction <=> 0")) as notable:
+            alerts = alerts_among(notable, labels=True)
+            dated = alerts.withColumn("alert_date", utc_date("produced_at"))
+            self.alerts.replace(days.among(self.alerts.partitions()), dated)
+            rejects = notable.where("reason IS NOT NULL")
             self.rejects.replace(days.among(self.rejects.partitions()), rejects)
 
 

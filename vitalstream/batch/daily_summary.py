@@ -7,6 +7,7 @@ from vitalstream.functions.time import utc_date
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.replay import increment, increment_ends
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.storage.partitioning import Partitioning
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable
 
@@ -21,7 +22,8 @@ class DailySummary:
     """One row per device and day, in a table partitioned by day."""
 
     def __init__(self, spark: SparkSession, path: str, detector: Detector):
-        self.table = VersionedTable(spark, path, SCHEMA, "reading_date")
+        by_day = Partitioning("day", F.col("reading_date"))
+        self.table = VersionedTable(spark, path, SCHEMA, by_day, combine=_add_up)
         self._detector = detector
 
     def load(self, records: DataFrame, through_id: int) -> None:
@@ -39,7 +41,7 @@ class DailySummary:
             "score AS max_score",
             "IF(prediction = 1, produced_at, NULL) AS first_alert_at",
         )
-        self.table.merge(_add_up(singles), _add_up, through_id)
+        self.table.merge(_add_up(singles), through_id)
 
     def read(self) -> DataFrame:
         spread = "readings * bp_squares - CAST(bp_sum AS DECIMAL(19, 0)) * bp_sum"
@@ -57,8 +59,9 @@ class DailySummary:
 
 
 def _add_up(summaries: DataFrame) -> DataFrame:
+    sums = ("readings", "alerts", "bp_sum", "hr_sum", "bp_squares")
     return summaries.groupBy("device_id", "reading_date").agg(
-        *(F.sum(name).alias(name) for name in ("readings", "alerts", "bp_sum", "hr_sum", "bp_squares")),
+        *(F.sum(name).alias(name) for name in sums),
         F.max("max_score").alias("max_score"),
         F.min("first_alert_at").alias("first_alert_at"),
     )

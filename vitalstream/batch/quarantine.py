@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.functions.time import utc_date
 from vitalstream.plans.detector import (
     REJECT_SCHEMA,
     UNKNOWN_LABEL,
@@ -15,11 +14,13 @@ from vitalstream.plans.detector import (
     without_scored_bytes,
 )
 from vitalstream.sources.tables import HEARTBEAT_RECORDS, column_names
+from vitalstream.storage.partitioning import Partitioning, by_day
 from vitalstream.storage.staging import scratch_folder, stage, staging_scope, write_table
 from vitalstream.storage.versioned_table import VersionedTable
 
 SCORED_SCHEMA = (
-    "record_id BIGINT, device_id STRING, score DOUBLE, prediction INT, repaired BOOLEAN, day DATE"
+    "record_id BIGINT, produced_at TIMESTAMP, device_id STRING, score DOUBLE, prediction INT, "
+    "repaired BOOLEAN"
 )
 
 
@@ -43,42 +44,35 @@ class ScoredStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.scored = VersionedTable(spark, f"{path}/scored", SCORED_SCHEMA, "day")
-        self.quarantine = VersionedTable(spark, f"{path}/quarantine", REJECT_SCHEMA, "reason")
+        by_reason = Partitioning("rejected_as", F.col("reason"))
+        self.scored = VersionedTable(spark, f"{path}/scored", SCORED_SCHEMA, by_day("produced_at"))
+        self.quarantine = VersionedTable(spark, f"{path}/quarantine", REJECT_SCHEMA, by_reason)
 
     def rebuild(self, records: DataFrame, detector: Detector) -> None:
         """Fill both tables anew from log records."""
         assessed = without_scored_bytes(detector.assess(records))
         with staging_scope(self._spark):
             assessed = stage(assessed.select(*column_names(REJECT_SCHEMA), "score", "prediction"))
-            scored = _as_scored(assessed.where("reason IS NULL"), repaired=False)
+            scored = assessed.where("reason IS NULL").withColumn("repaired", F.lit(False))
+            rejects = assessed.where("reason IS NOT NULL")
             self.scored.replace(self.scored.partitions(), scored)
-            self.quarantine.replace(self.quarantine.partitions(), assessed.where("reason IS NOT NULL"))
+            self.quarantine.replace(self.quarantine.partitions(), rejects)
 
     def replay_repaired(self, detector: Detector) -> None:
-        """Move the quarantined readings that are scorable with repaired labels to the scored table.
+        """Move the quarantined readings that repaired labels make scorable to the scored table.
 
         A reading is added before it leaves the quarantine, and only if it isn't there yet. So the
         replay can be repeated, also after a failure half-way.
         """
-        waiting = self.quarantine.read([UNKNOWN_LABEL])
-        repaired = detector.vocabulary.repair(encode_log(waiting.drop("device_id"), detector.vocabulary))
+        waiting, vocabulary = self.quarantine.read([UNKNOWN_LABEL]), detector.vocabulary
+        repaired = vocabulary.repair(encode_log(waiting.drop("device_id"), vocabulary))
+        scored = detector.scorer.score(repaired.where(is_scorable()))
+        scored = scored.withColumn("repaired", F.lit(True)).select(*column_names(SCORED_SCHEMA))
         with staging_scope(self._spark):
-            recovered = stage(_as_scored(detector.scorer.score(repaired.where(is_scorable())), True))
-            present = self.scored.read(self.scored.partitions_hit(recovered)).where("repaired")
-            self.scored.append(recovered.join(present, "record_id", "left_anti"))
-            self.quarantine.replace([UNKNOWN_LABEL], waiting.join(recovered, "record_id", "left_anti"))
-
-
-def _as_scored(rows: DataFrame, repaired: bool) -> DataFrame:
-    return rows.select(
-        "record_id",
-        "device_id",
-        "score",
-        "prediction",
-        F.lit(repaired).alias("repaired"),
-        utc_date("produced_at").alias("day"),
-    )
+            recovered = stage(scored)
+            self.scored.merge(self.scored.unseen(recovered, ["record_id"]))
+            unrecovered = waiting.join(recovered, "record_id", "left_anti")
+            self.quarantine.replace([UNKNOWN_LABEL], unrecovered)
 
 
 def replay_repaired_labels(
@@ -89,4 +83,4 @@ def replay_repaired_labels(
     store = ScoredStore(spark, output or scratch_folder(spark))
     store.rebuild(HEARTBEAT_RECORDS.read(spark, data_dir), detector)
     store.replay_repaired(detector)
-    return store.scored.read().drop("day")
+    return store.scored.read().drop("produced_at")

@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.operators.alerts import valid_alerts, validate_alerts
 from vitalstream.operators.push import spread_push_data
-from vitalstream.plans.notifier import messages_for, refusals_of
+from vitalstream.plans.notifier import answer_requests, messages_among
 from vitalstream.schema import CATEGORIES, columns_of
 from vitalstream.sources.tables import ALERT_REQUESTS
-from vitalstream.storage.staging import cached, scratch_folder, write_table
+from vitalstream.storage.staging import scratch_folder, write_table
 
 
-def write_push_messages(requests: DataFrame, output: str) -> DataFrame:
-    """Write ``messages`` for the valid requests and ``quarantine`` the rest; return the messages."""
-    with cached(validate_alerts(requests)) as validated:
-        write_table(refusals_of(validated), f"{output}/quarantine")
-        return write_table(messages_for(validated), f"{output}/messages")
+def write_push_messages(requests: DataFrame, path: str) -> DataFrame:
+    """Write push messages and quarantined requests in one pass, and return the messages."""
+    return messages_among(write_table(answer_requests(requests), path, partition_by="outcome"))
 
 
 def notify_push_messages(
@@ -26,7 +24,7 @@ def notify_push_messages(
 ) -> DataFrame:
     """Run the notifier over all posted alerts, and return the push messages it wrote."""
     requests = ALERT_REQUESTS.read(spark, data_dir)
-    messages = write_push_messages(requests, output or scratch_folder(spark))
+    messages = write_push_messages(requests, f"{output or scratch_folder(spark)}/outcomes")
     return spread_push_data(messages.drop("received_at"))
 
 

@@ -20,6 +20,7 @@ from vitalstream.cli.options import (
 from vitalstream.delivery.alerts import POST_POLICY, Poster
 from vitalstream.delivery.clients import HttpClient
 from vitalstream.delivery.sending import SendPolicy
+from vitalstream.functions.time import DAY
 from vitalstream.models.linear import CANDIDATE_MODEL, stored_model, stored_models
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.operators.relay import DEVICE_TOPIC, LOG_TOPIC
@@ -64,6 +65,12 @@ FROM_BROKER = stream_options("Parquet path where device messages land")
 FROM_REQUESTS = stream_options("Parquet path where alert requests land")
 INTO_FOLDER = (OUTPUT, CHECKPOINT)
 TOPIC = option("--device-topic", "the topic on which devices publish", default=DEVICE_TOPIC)
+PERIOD = option(
+    "--period-seconds",
+    "length of the periods by which past rows are stored; shorten it for a busy fleet",
+    type=int,
+    default=DAY,
+)
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -163,29 +170,31 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     start_archive(_log(spark, args), args.output, args.checkpoint, args.trigger).awaitTermination()
 
 
-@command(*FROM_BROKER, *INTO_FOLDER, TOPIC)
+@command(*FROM_BROKER, *INTO_FOLDER, TOPIC, PERIOD)
 def redeliveries(spark: SparkSession, args: Namespace) -> None:
     """Remove the broker's redeliveries from the device messages."""
-    job = RedeliveryFilter(spark, args.output, args.device_topic)
+    job = RedeliveryFilter(spark, args.output, args.device_topic, args.period_seconds)
     _run(job, _landed(DEVICE_MESSAGES, spark, args), args)
 
 
-@command(*stream_options("Parquet path where phone messages land"), *INTO_FOLDER)
+@command(*stream_options("Parquet path where phone messages land"), *INTO_FOLDER, PERIOD)
 def phones(spark: SparkSession, args: Namespace) -> None:
     """Keep the notifications that phones show."""
-    _run(PhoneNotifications(spark, args.output), _landed(PHONE_MESSAGES, spark, args), args)
+    job = PhoneNotifications(spark, args.output, args.period_seconds)
+    _run(job, _landed(PHONE_MESSAGES, spark, args), args)
 
 
 @command(
     *FROM_REQUESTS,
     *INTO_FOLDER,
+    PERIOD,
     option("--phone-messages", "Parquet path where phone messages land", required=True),
 )
 def delivery_match(spark: SparkSession, args: Namespace) -> None:
     """Keep whether each alert request reached its phone."""
     messages = PHONE_MESSAGES.stream_from(spark, args.phone_messages, args.max_intake)
     both = requests_and_pushes(_landed(ALERT_REQUESTS, spark, args), messages)
-    _run(DeliveryMatch(spark, args.output), both, args)
+    _run(DeliveryMatch(spark, args.output, args.period_seconds), both, args)
 
 
 @command(*FROM_LOG, *INTO_FOLDER)

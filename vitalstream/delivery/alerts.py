@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from vitalstream.delivery.clients import ClientFactory
 from vitalstream.delivery.sending import SendPolicy, deliver
 from vitalstream.delivery.stand_in import stand_in_for
-from vitalstream.operators.alerts import alert_payload, filter_alerts
 from vitalstream.operators.readings import serialize_json
-from vitalstream.plans.detector import scored_log
+from vitalstream.plans.detector import detected_alerts
 from vitalstream.schema import ALERT
 from vitalstream.sources.tables import ALERT_REQUESTS, SERVICE_OUTAGES
 from vitalstream.storage.batch_log import BatchLog
@@ -26,17 +25,13 @@ RECEIPT_SCHEMA = (
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
-    """Scored alerts as messages whose body is the 13 alert fields in JSON.
-
-    The key comes from the record's identity, not from its content: equal readings are separate
-    alerts, while a record that is sent again keeps its key.
-    """
-    return alert_payload(alerts, keep=["record_id", "produced_at", "topic"]).select(
-        F.col("record_id").alias("source_id"),
-        F.sha2(F.concat_ws("/", "topic", "record_id"), 256).alias("message_key"),
-        F.col("device_id").alias("token"),
-        serialize_json(ALERT).alias("body"),
-        F.col("produced_at").alias("due_at"),
+    """Alerts, each with its ``alert_id``, as messages whose body is the 13 fields in JSON."""
+    return alerts.withColumn("body", serialize_json(ALERT)).selectExpr(
+        "record_id AS source_id",
+        "alert_id AS message_key",
+        "device_id AS token",
+        "body",
+        "produced_at AS due_at",
     )
 
 
@@ -86,7 +81,7 @@ class Poster:
 
 def post_alerts_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the log's alerts to a stand-in notifier, to see which ones its outages would cost."""
-    messages = alert_messages(filter_alerts(scored_log(spark, data_dir)))
+    messages = alert_messages(detected_alerts(spark, data_dir))
     notifier = stand_in_for("notifier", SERVICE_OUTAGES.read(spark, data_dir))
     receipts = post_alerts(messages, notifier, dataclasses.replace(POST_POLICY, wait=False))
     return write_table(receipts, f"{scratch_folder(spark)}/receipts")

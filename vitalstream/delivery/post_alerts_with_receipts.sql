@@ -12,8 +12,7 @@ successes AS (
     )
     GROUP BY record_id
 )
-SELECT record_id, sha256(topic || '/' || record_id) AS alert_id, device_id,
+SELECT record_id, alert_id, device_id,
     coalesce(attempt, 3) AS attempts, attempt IS NOT NULL AS ok, delivered_at,
     CASE WHEN attempt IS NULL THEN 'unavailable' END AS error_code
-FROM scored LEFT JOIN successes USING (record_id)
-WHERE prediction = 1
+FROM alerts LEFT JOIN successes USING (record_id)

@@ -1,5 +1,8 @@
 """Functions on numbers."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +14,14 @@ def whole_part(value: Column) -> Column:
     large are whole numbers already.
     """
     return F.when(F.abs(value) < 1e18, F.floor(value).cast("double")).otherwise(value)
+
+
+def count_reached(value: Column, rising: Sequence[int]) -> Column:
+    """How many of the rising integers are at most the value, by binary search."""
+    bounds = F.from_json(F.lit(json.dumps(list(rising))), "ARRAY<BIGINT>")
+    steps = F.lit([1 << bit for bit in range(len(rising).bit_length(), -1, -1)])
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, found + step - 1) <= value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)

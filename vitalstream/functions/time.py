@@ -14,6 +14,12 @@ def period_no(instant: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def periods_near(instant: Column | str, seconds: int, before: int = 0, after: int = 0) -> Column:
+    """A generator of the numbers of all periods that come within so many seconds of the instant."""
+    first, last = (period_no(shift(instant, reach), seconds) for reach in (-before, after))
+    return F.explode(F.sequence(first, last))
+
+
 def period_start(instant: Column | str, seconds: int) -> Column:
     """The first instant of the period of ``seconds`` that holds the instant."""
     return F.timestamp_seconds(period_no(instant, seconds) * seconds)

@@ -26,19 +26,29 @@ def filter_alerts(scored: DataFrame) -> DataFrame:
     return scored.where(is_alert())
 
 
-def alert_payload(alerts: DataFrame, keep: Sequence[str] = (), labels: bool = False) -> DataFrame:
-    """Project the ``keep`` columns and the 13 alert fields.
+def alert_id() -> Column:
+    """An id that comes from a record's identity on the log, and not from its content.
+
+    Equal readings are separate alerts, while a record that is processed again keeps its id.
+    """
+    return F.sha2(F.concat_ws("/", "topic", "record_id"), 256)
+
+
+def alert_field_sql(field: Field, labels: bool = False) -> str:
+    """SQL for one of the 13 alert fields of a scored row.
 
     Categories travel as their codes in decimal text, or as readable ``labels``. ``oldpeak`` is
     the 32-bit value widened, so 2.3 becomes 2.299999952316284.
     """
+    if field in CATEGORIES and not labels:
+        return f"CAST({field.feature_column} AS STRING)"
+    return "CAST(oldpeak AS DOUBLE)" if field == OLDPEAK else field.column
 
-    def value(field: Field) -> str:
-        if field in CATEGORIES and not labels:
-            return f"CAST({field.feature_column} AS STRING)"
-        return "CAST(oldpeak AS DOUBLE)" if field == OLDPEAK else field.column
 
-    return alerts.selectExpr(*keep, *(f"{value(field)} AS {field.column}" for field in ALERT))
+def alert_payload(alerts: DataFrame, keep: Sequence[str] = (), labels: bool = False) -> DataFrame:
+    """Project the ``keep`` columns and the 13 alert fields."""
+    fields = (f"{alert_field_sql(field, labels)} AS {field.column}" for field in ALERT)
+    return alerts.selectExpr(*keep, *fields)
 
 
 def validate_alerts(requests: DataFrame, column: str = "request_body") -> DataFrame:

@@ -81,14 +81,20 @@ class Ordered:
         if not most_cuts:
             return cls(rows, key, order, is_sliced=False)
         with_cuts = rows.join(F.broadcast(cuts), list(key), "left")
-        located = locate(with_cuts, F.struct(*order), F.col("_cuts"), most_cuts, _SLICE)
-        slice_no = F.when(F.col("_cuts").isNotNull(), F.col(_SLICE)).alias(_SLICE)
-        return cls(located.select(*rows.columns, slice_no), key, order, is_sliced=True)
+        located = _with_slice(with_cuts, order, most_cuts)
+        return cls(located.selectExpr(*rows.columns, _SLICE), key, order, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE)
 
+    def split(self) -> tuple[DataFrame, "Ordered | None"]:
+        """The rows of the keys that one task can take whole, and the sliced keys if there are any."""
+        if not self.is_sliced:
+            return self._rows, None
+        sliced = dataclasses.replace(self, _rows=self._rows.where(F.col(_SLICE).isNotNull()))
+        return self._rows.where(F.col(_SLICE).isNull()).drop(_SLICE), sliced
+
     def with_columns(self, **columns: Column) -> "Ordered":
         """Add columns for a later step to use."""
         return dataclasses.replace(self, _rows=self._rows.withColumns(columns))
@@ -206,11 +212,16 @@ def _cut_points(
     return rows.sparkSession.createDataFrame(pinned, cuts.schema), max(map(len, pinned["_cuts"]))
 
 
-def locate(rows: DataFrame, value: Column, bounds: Column, max_bounds: int, name: str) -> DataFrame:
-    """Add ``name``: how many of the sorted ``bounds`` are at most ``value``, by binary search."""
-    rows = rows.withColumns({name: F.lit(0), "_sought": value, "_bounds": bounds})
-    for bit in reversed(range(max_bounds.bit_length())):
-        further = f"{name} + {1 << bit}"
-        step = f"IF(get(_bounds, {further} - 1) <= _sought, {further}, {name})"
-        rows = rows.withColumn(name, F.expr(step))
-    return rows.drop("_sought", "_bounds")
+def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Add each row's slice: how many of its key's ``_cuts`` it has reached; null without cuts.
+
+    The binary search is written out step by step. That keeps it in generated code together with
+    the join, so the cuts are not copied into every row.
+    """
+    start = F.expr("IF(_cuts IS NULL, NULL, 0)")
+    rows = rows.withColumns({_SLICE: start, "_place": F.struct(*order)})
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = f"{_SLICE} + {1 << bit}"
+        step = f"IF(get(_cuts, {further} - 1) <= _place, {further}, {_SLICE})"
+        rows = rows.withColumn(_SLICE, F.expr(step))
+    return rows

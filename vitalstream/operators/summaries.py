@@ -1,12 +1,10 @@
 """Aggregations that several jobs share. Each combines rows in the tasks before it shuffles."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstream.operators.ordered import locate
-
 # Records are in time order by their event time, and then by their order of arrival.
 TIME_ORDER = ("produced_at", "record_id")
 
@@ -49,14 +47,10 @@ def count_above(
     exceed, so that none is copied for each threshold.
     """
     rising = sorted(map(float, thresholds))
-    # A value fails to exceed a threshold exactly if the negated threshold is at most its negation.
-    negated = _array_of(-threshold for threshold in reversed(rising))
-    located = locate(rows, -value, negated, len(rising), "not_exceeded")
-    group = [(len(rising) - F.col("not_exceeded")).alias("level")]
-    group += [] if item is None else [item.alias("item")]
-    levels = located.groupBy(*group).agg(
-        *(F.count_if(condition).alias(name) for name, condition in counts.items())
-    )
+    exceeded = " + ".join(f"CAST(_value > {threshold}D AS INT)" for threshold in rising)
+    group = [F.expr(exceeded).alias("level"), *([] if item is None else [item.alias("item")])]
+    tallies = (F.count_if(condition).alias(name) for name, condition in counts.items())
+    levels = rows.withColumn("_value", value).groupBy(*group).agg(*tallies)
     if item is not None:
         # An item has at most one row per level here, and is counted at the highest of them.
         highest = F.max("level").over(Window.partitionBy("item"))
@@ -64,16 +58,13 @@ def count_above(
         levels = levels.withColumn("items", counted.cast("int")).drop("item")
 
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in levels.columns[1:]]
+    listed = F.expr(f"array({', '.join(f'{threshold}D' for threshold in rising)})")
     top_level = rows.sparkSession.range(1, numPartitions=1).selectExpr(f"{len(rising)} AS level")
     return (
         levels.groupBy("level")
         .agg(*sums)
         .unionByName(top_level, allowMissingColumns=True)
-        .withColumn("threshold", F.explode(F.slice(_array_of(rising), 1, F.col("level"))))
+        .withColumn("threshold", F.explode(F.slice(listed, 1, F.col("level"))))
         .groupBy("threshold")
         .agg(*sums)
     )
-
-
-def _array_of(numbers: Iterable[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{number}D' for number in numbers)})")

@@ -9,7 +9,7 @@ from vitalstream.models.linear import DEPLOYED_MODEL, stored_model
 from vitalstream.models.scorer import Scorer
 from vitalstream.models.store import load_model
 from vitalstream.models.vocabulary import Vocabulary
-from vitalstream.operators.alerts import alert_payload, filter_alerts
+from vitalstream.operators.alerts import alert_id, alert_payload, filter_alerts
 from vitalstream.operators.features import (
     has_features,
     has_finite_oldpeak,
@@ -18,7 +18,7 @@ from vitalstream.operators.features import (
     unknown_labels,
 )
 from vitalstream.operators.readings import is_complete, missing_keys, parse_readings
-from vitalstream.schema import OLDPEAK
+from vitalstream.schema import ALERT, OLDPEAK, ddl_of
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 
 # Why a record can't be scored. The first that applies is its reason.
@@ -29,6 +29,10 @@ INCOMPLETE = "incomplete"
 UNKNOWN_LABEL = "unknown_label"
 NOT_FINITE = "not_finite"
 
+ALERT_SCHEMA = (
+    f"record_id BIGINT, alert_id STRING, produced_at TIMESTAMP, {ddl_of(ALERT, widen=True)}"
+)
+
 # A rejected record keeps its bytes and its place on the log, so that it can be replayed.
 REJECT_SCHEMA = (
     "record_id BIGINT, record_value BINARY, log_partition INT, log_offset BIGINT, "
@@ -75,6 +79,12 @@ def explain_rejects(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("reason", reason).withColumn("bad_fields", bad_fields)
 
 
+def alerts_among(scored: DataFrame, labels: bool = False) -> DataFrame:
+    """The positive ones of the scored readings, as rows of ``ALERT_SCHEMA``."""
+    alerts = filter_alerts(scored).withColumn("alert_id", alert_id())
+    return alert_payload(alerts, ["record_id", "alert_id", "produced_at"], labels)
+
+
 def without_scored_bytes(assessed: DataFrame) -> DataFrame:
     """Keep the raw value of rejected records only, which makes the rows much cheaper to cache."""
     rejected_bytes = F.when(F.col("prediction").isNull(), F.col("record_value"))
@@ -117,9 +127,8 @@ class Detector:
         return self.scorer.score(encoded.where(is_scorable()))
 
     def detect(self, records: DataFrame, labels: bool = False) -> DataFrame:
-        """One row per alert: its record's id and time, and the 13 alert fields."""
-        alerts = filter_alerts(self.score(records))
-        return alert_payload(alerts, keep=["record_id", "produced_at"], labels=labels)
+        """One row per alert, with codes or readable ``labels``."""
+        return alerts_among(self.score(records), labels)
 
 
 def encoded_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +149,8 @@ def assessed_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorable readings of a data folder's log, scored by the deployed detector."""
     return Detector.stored(spark, data_dir).score(HEARTBEAT_RECORDS.read(spark, data_dir))
+
+
+def detected_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which readings of a data folder's log raise an alert, and for which device."""
+    return alerts_among(scored_log(spark, data_dir))

@@ -2,25 +2,40 @@
 
 from pyspark.sql import DataFrame
 
-from vitalstream.operators.alerts import validate_alerts
+from vitalstream.operators.alerts import valid_alerts, validate_alerts
 from vitalstream.operators.push import PUSH_SCHEMA, push_message
-from vitalstream.sources.tables import ALERT_REQUESTS
 
-MESSAGE_SCHEMA = f"request_id BIGINT, received_at TIMESTAMP, {PUSH_SCHEMA}"
-REFUSAL_SCHEMA = f"{ALERT_REQUESTS.schema}, bad_fields STRING"
+ANSWER_SCHEMA = (
+    f"request_id BIGINT, received_at TIMESTAMP, {PUSH_SCHEMA}, request_body STRING, "
+    "bad_fields STRING, outcome STRING"
+)
 
+_REQUEST = ("request_id", "received_at")
+_MESSAGE = ("token", "title", "body", "data")
+_REFUSAL = ("request_body", "bad_fields")
 
-def messages_for(validated: DataFrame) -> DataFrame:
-    """A push message for each valid request. Only types are checked, so prediction 0 gets one too."""
-    return push_message(validated.where("is_valid"), keep=["request_id", "received_at"])
 
+def notify(requests: DataFrame) -> DataFrame:
+    """A push message for each valid request. Only types are checked, so prediction 0 gets one."""
+    return push_message(valid_alerts(requests), keep=_REQUEST)
 
-def refusals_of(validated: DataFrame) -> DataFrame:
-    """The invalid requests, unchanged, with the fields that fail."""
-    refused = validated.where("NOT is_valid")
-    return refused.select("request_id", "received_at", "request_body", "bad_fields")
 
+def answer_requests(requests: DataFrame) -> DataFrame:
+    """One row per request: a push ``message``, or ``quarantined`` with its body and bad fields."""
+    answers = push_message(validate_alerts(requests), keep=[*_REQUEST, *_REFUSAL, "is_valid"])
+    return answers.selectExpr(
+        *_REQUEST,
+        *(f"IF(is_valid, {column}, NULL) AS {column}" for column in _MESSAGE),
+        *(f"IF(is_valid, NULL, {column}) AS {column}" for column in _REFUSAL),
+        "IF(is_valid, 'message', 'quarantined') AS outcome",
+    )
 
-def notify(requests: DataFrame) -> DataFrame:
-    """A push message for each valid request of a table or stream."""
-    return messages_for(validate_alerts(requests))
+
+def messages_among(answers: DataFrame) -> DataFrame:
+    """The push messages among the rows of `answer_requests`."""
+    return answers.where("outcome = 'message'").select(*_REQUEST, *_MESSAGE)
+
+
+def quarantined_among(answers: DataFrame) -> DataFrame:
+    """The invalid requests among the rows of `answer_requests`."""
+    return answers.where("outcome = 'quarantined'").select(*_REQUEST, *_REFUSAL)

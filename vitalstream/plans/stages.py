@@ -15,7 +15,7 @@ from vitalstream.operators.readings import (
     serialize_json,
 )
 from vitalstream.operators.relay import filter_topic
-from vitalstream.plans.detector import Detector, scorable_log
+from vitalstream.plans.detector import detected_alerts, scorable_log
 from vitalstream.plans.notifier import notify
 from vitalstream.schema import ALERT, CATEGORIES, READING, columns_of
 from vitalstream.sources.tables import ALERT_REQUESTS, DEVICE_MESSAGES, HEARTBEAT_RECORDS
@@ -62,11 +62,6 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("record_id", "features.*")
 
 
-def detected_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which readings of the log raise an alert, and for which device."""
-    return Detector.stored(spark, data_dir).detect(HEARTBEAT_RECORDS.read(spark, data_dir))
-
-
 def alert_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON body that the detector posts for each alert of the log."""
     return detected_alerts(spark, data_dir).select("record_id", serialize_json(ALERT).alias("body"))

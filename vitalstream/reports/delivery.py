@@ -1,12 +1,12 @@
 """How well the services between the detector and the phones have worked."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.delivery.stand_in import outage_spans
+from vitalstream.functions.numbers import count_reached
 from vitalstream.functions.time import millis_between, utc_date
 from vitalstream.operators.alerts import filter_alerts
-from vitalstream.operators.ordered import locate
 from vitalstream.plans.detector import scored_log
 from vitalstream.reports.fleet import QUANTILE_ACCURACY
 from vitalstream.sources.tables import PHONE_MESSAGES, SERVICE_OUTAGES
@@ -21,20 +21,18 @@ def alerts_in_outages(alerts: DataFrame, outages: DataFrame) -> DataFrame:
     outage. Alerts are summed per segment and device, which turns the range join into an equi-join.
     """
     edges = sorted({edge for span in outage_spans(outages) for edge in span if edge is not None})
-    bounds = F.from_json(F.lit(str(edges)), "ARRAY<BIGINT>")
 
-    def with_segment(rows: DataFrame, instant: str, name: str) -> DataFrame:
-        return locate(rows, F.unix_micros(instant), bounds, len(edges), name)
+    def segment_of(instant: str) -> Column:
+        return count_reached(F.unix_micros(instant), edges)
 
     per_segment = (
-        with_segment(alerts.select("device_id", "produced_at"), "produced_at", "segment")
+        alerts.withColumn("segment", segment_of("produced_at"))
         .groupBy("segment", "device_id")
         .agg(F.count("*").alias("alerts"), F.min("produced_at").alias("first_alert_at"))
     )
-    covered = (
-        with_segment(with_segment(outages, "started_at", "first"), "ended_at", "after")
-        .withColumn("last", F.expr(f"IF(ended_at IS NULL, {len(edges)}, after - 1)"))
-        .withColumn("segment", F.expr("explode(IF(first <= last, sequence(first, last), NULL))"))
+    last = F.when(F.col("ended_at").isNull(), len(edges)).otherwise(segment_of("ended_at") - 1)
+    covered = outages.where("ended_at IS NULL OR ended_at > started_at").select(
+        "outage_id", F.explode(F.sequence(segment_of("started_at"), last)).alias("segment")
     )
     caught = (
         per_segment.join(covered, "segment")

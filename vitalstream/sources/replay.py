@@ -9,11 +9,14 @@ def increment_ends(rows: DataFrame, id_column: str, increments: int) -> list[int
 
     There are fewer increments than asked for only if there are too few distinct ids.
     """
-    shares = [step / increments for step in range(1, increments + 1)]
-    quantiles, greatest = rows.agg(F.percentile_approx(id_column, shares), F.max(id_column)).first()
+    least, greatest = rows.agg(F.min(id_column), F.max(id_column)).first()
     if greatest is None:
         return []
-    return sorted({min(quantile, greatest) for quantile in quantiles[:-1]} | {greatest})
+    # Quantiles are found in doubles, which can't tell large ids apart, but can their offsets.
+    offset = (F.col(id_column).cast("decimal(20, 0)") - least).cast("double")
+    shares = [step / increments for step in range(1, increments + 1)]
+    (offsets,) = rows.agg(F.percentile_approx(offset, shares)).first()
+    return sorted({min(least + int(offset), greatest) for offset in offsets[:-1]} | {greatest})
 
 
 def increment(rows: DataFrame, id_column: str, after: int | None, through: int) -> DataFrame:

@@ -13,11 +13,14 @@ class BatchLog:
     streams can therefore follow the table without seeing a half or a repeated batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
         self._spark = spark
         self._folder = Location(spark, path)
         self._schema = f"{schema}, batch_id BIGINT"
         self._columns = column_names(schema)
+        self._partition_by = partition_by
         self._folder.make_folder()
 
     def has(self, batch_id: int) -> bool:
@@ -28,15 +31,13 @@ class BatchLog:
         target = self._batch_folder(batch_id)
         if not target.exists():
             draft = target.draft()
-            rows.selectExpr(*self._columns).write.parquet(draft.path)
+            rows.selectExpr(*self._columns).write.parquet(draft.path, partitionBy=self._partition_by)
             target.publish(draft)
 
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder.path).drop("batch_id")
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        reader = self._spark.read.schema(self._schema)
-        return reader.parquet(self._batch_folder(batch_id).path).drop("batch_id")
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All batches, or the given one."""
+        folder = self._folder if batch_id is None else self._batch_folder(batch_id)
+        return self._spark.read.schema(self._schema).parquet(folder.path).drop("batch_id")
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema)

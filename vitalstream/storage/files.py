@@ -1,5 +1,6 @@
 """The few file operations that jobs need, through the session's Hadoop file systems."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,12 +11,11 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
-        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return self._other(f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}"))
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
@@ -23,6 +23,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
@@ -42,7 +46,8 @@ class Location:
 
     def draft(self) -> "Location":
         """A fresh hidden name beside this one, to be filled and then published under this name."""
-        return Location(self._spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        parent = self._other(self.path.rpartition("/")[0], self._hadoop_path.getParent())
+        return parent / f".draft-{uuid.uuid4().hex}"
 
     def publish(self, draft: "Location") -> None:
         """Give a finished draft this name, which must be free."""
@@ -64,3 +69,9 @@ class Location:
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path)
+
+    def _other(self, path: str, hadoop_path) -> "Location":
+        """Another place on the same file system, which saves looking that up again."""
+        other = copy.copy(self)
+        other.path, other._hadoop_path = path, hadoop_path
+        return other

@@ -1,11 +1,11 @@
-"""A partitioned Parquet table that jobs update a few partitions at a time, all or nothing.
+"""A Parquet table that jobs update step by step, each step all or nothing.
 
 Overwriting partitions in place loses data when a job dies half-way, can't empty a partition, and
 can't tell whether a replayed batch was counted. So every update goes to a new folder, and a small
 file then names the folders that are current::
 
     <table>/commits/7.json
-    <table>/version=<id>/<partition column>=<value>/part-*.parquet
+    <table>/version=<id>/day=2025-03-01/part-*.parquet
 
 One job writes to a table at a time; any number may read it.
 """
@@ -13,93 +13,116 @@ One job writes to a table at a time; any number may read it.
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.sources.tables import column_names, empty_table
 from vitalstream.storage.files import Location
-from vitalstream.storage.staging import cached
+from vitalstream.storage.partitioning import Partitioning
 
-# Tables without a time axis are partitioned by a hash of their key. A bucket is only the unit of
-# rewriting: many tasks write and read each one. Changing this number means rebuilding the tables.
-BUCKETS = 16
+# Parts up to this size are always worth rewriting together with newer ones.
+SMALL_PART_BYTES = 64 << 20
+
+# Where rows needn't be combined, parts are merged only to save files, and this many at a time.
+PARTS_PER_COMPACTION = 8
 
 # Replaced folders stay for this many further updates, so that running readers can finish.
 UPDATES_KEPT = 100
 
 
-def bucket_of(key: Column | str) -> Column:
-    """The partition of a key in a hash-partitioned table."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+class Part(NamedTuple):
+    """One folder of files. A table without partitions has the one partition ''."""
+
+    partition: str
+    folder: str
+    size: int
 
 
 class VersionedTable:
-    """A table with a declared schema, partitioned by one non-null date, integer or word.
+    """A table with a declared schema, as of the last update made before it was opened or by itself.
+
+    A keyed table has a function to ``combine`` the rows of equal key into one, in any grouping and
+    order. New rows are combined at once with the stored rows of their partition while those are
+    few, or not many more than the new ones. Otherwise they wait in a part of their own, which reads
+    take into account. So a late record doesn't cost a rewrite of its whole day.
 
     An update may state the ``position`` it has reached in its input, such as a batch id or the
     last id loaded. An update whose position was reached before is ignored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self._spark = spark
-        self._folder = Location(spark, path)
+        self._root = Location(spark, path)
         self._schema = schema
         self._columns = column_names(schema)
-        self._partition_by = partition_by
-        self._own_versions: set[str] = set()
+        self._partitioning = partitioning
+        self._layout = partitioning.name if partitioning else None
+        self._combine = combine
+        self._own_parts: set[Part] = set()
         self._retired: deque[list[str]] = deque()
 
-        commits = (self._folder / "commits").names()
+        commits = (self._root / "commits").names()
         self._commit_no = max((int(name.removesuffix(".json")) for name in commits), default=0)
-        commit = json.loads((self._folder / self._commit_name()).read_text()) if commits else {}
+        commit = json.loads((self._root / self._commit_name()).read_text()) if commits else {}
+        if commit.get("layout", self._layout) != self._layout:
+            raise ValueError(f"{path} is divided by {commit['layout']}, not by {self._layout}")
         self.position: int | None = commit.get("position")
         self.properties: dict[str, Any] = commit.get("properties", {})
-        self._versions: dict[str, list[str]] = commit.get("versions", {})
+        self._parts = [Part(*part) for part in commit.get("parts", ())]
 
     def has_reached(self, position: int | None) -> bool:
         return None not in (position, self.position) and position <= self.position
 
     def partitions(self) -> list[str]:
-        """The values of the partitions that hold rows, as text."""
-        return sorted(self._versions)
+        """The values of the stored partitions, as text."""
+        return sorted({part.partition for part in self._parts})
 
     def partitions_hit(self, rows: DataFrame, value: Column | None = None) -> list[str]:
-        """The stored partitions that the rows name, by their partition column or by ``value``."""
-        if not self._versions:
-            return []
-        named = rows.select(self._partition_by if value is None else value).toDF("value")
+        """The stored partitions that the rows belong in, or that their ``value`` names."""
+        if not self._parts or not self._partitioning:
+            return self.partitions()
+        named = rows.select(self._partitioning.value if value is None else value).toDF("value")
         values = named.distinct().selectExpr("CAST(value AS STRING) AS value").collect()
-        return sorted(self._versions.keys() & {row.value for row in values})
+        return sorted({row.value for row in values}.intersection(self.partitions()))
 
-    def partitions_since(self, rows: DataFrame, day: Column) -> list[str]:
+    def days_since(self, rows: DataFrame, day: Column) -> list[str]:
         """The stored days from the earliest ``day`` of the rows on."""
-        if not self._versions:
-            return []
-        (first,) = rows.agg(F.min(day).cast("string")).first()
+        first = rows.agg(F.min(day).cast("string")).first()[0] if self._parts else None
         return [value for value in self.partitions() if first is not None and value >= first]
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that are current. All other data folders are safe to expire."""
-        return [
-            f"{self._folder.path}/{self._data_name(version, value)}"
-            for value in (self._versions if partitions is None else partitions)
-            for version in self._versions.get(value, ())
-        ]
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        folders = self.folders(partitions)
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, version STRING")
-        rows = reader.option("basePath", self._folder.path).parquet(*folders)
+        return [f"{self._root.path}/{part.folder}" for part in self._parts_of(partitions)]
+
+    def read(
+        self, partitions: Iterable[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, perhaps only of some partitions and of the given key values."""
+        parts = self._parts_of(partitions)
+        rows = self._scan(parts)
+        if parts and keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        if self._combine and len(parts) > len({part.partition for part in parts}):
+            rows = self._combine(rows)
         return rows.selectExpr(*self._columns)
 
-    def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add rows without rewriting any."""
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key isn't stored in the partition they belong in."""
+        stored = self.read(self.partitions_hit(rows), keys=rows.select(*key))
+        return rows.join(stored, list(key), "left_anti")
+
+    def merge(self, rows: DataFrame, position: int | None = None) -> None:
+        """Add rows, or in a keyed table upsert them; they must then have one row for each key."""
         self.replace((), rows, position)
 
     def replace(
@@ -109,55 +132,78 @@ class VersionedTable:
         position: int | None = None,
         properties: dict[str, Any] | None = None,
     ) -> None:
-        """Drop the given partitions, add the rows and set the properties, as one change."""
+        """Drop the given partitions, merge in the rows and set the properties, as one change."""
         if self.has_reached(position):
             return
-        version = uuid.uuid4().hex
-        target = self._folder / f"version={version}"
-        sized = rows.selectExpr(*self._columns).hint("rebalance", self._partition_by)
-        sized.write.parquet(target.path, partitionBy=self._partition_by)
-        self._own_versions.add(version)
-
-        versions = dict(self._versions)
-        dropped = [(old, value) for value in partitions for old in versions.pop(value, ())]
-        for name in target.names():
-            value = name.partition("=")[2]
-            versions[value] = [*versions.get(value, ()), version]
+        dropped = set(partitions)
+        kept = [part for part in self._parts if part.partition not in dropped]
+        parts = self._compact(kept + self._write(rows))
         position = self.position if position is None else position
-        self._commit(versions, position, {**self.properties, **(properties or {})})
-        self._retire(dropped)
+        self._commit(parts, position, self.properties | (properties or {}))
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], position: int
-    ) -> None:
-        """Upsert rows that have one row per key; ``combine`` folds rows of equal key into one."""
-        if self.has_reached(position):
-            return
-        if not self._versions:
-            self.append(rows, position)
-            return
-        with cached(rows):
-            hit = self.partitions_hit(rows)
-            self.replace(hit, combine(self.read(hit).unionByName(rows)), position)
+    def _parts_of(self, partitions: Iterable[str] | None) -> list[Part]:
+        wanted = set(self.partitions() if partitions is None else partitions)
+        return [part for part in self._parts if part.partition in wanted]
 
-    def _commit(
-        self, versions: dict[str, list[str]], position: int | None, properties: dict[str, Any]
-    ) -> None:
-        commit = json.dumps({"position": position, "properties": properties, "versions": versions})
-        (self._folder / self._commit_name(ahead=1)).create_text(commit)
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        folders = [f"{self._root.path}/{part.folder}" for part in parts]
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame) -> list[Part]:
+        version = f"version={uuid.uuid4().hex}"
+        target, rows = self._root / version, rows.selectExpr(*self._columns)
+        if self._partitioning:
+            # Rebalancing gives a small partition one file, and a large one as many tasks as needed.
+            divided = rows.withColumn(self._layout, self._partitioning.value)
+            divided.hint("rebalance", self._layout).write.parquet(target.path, partitionBy=self._layout)
+            folders = {name.partition("=")[2]: f"{version}/{name}" for name in target.names()}
+        else:
+            rows.write.parquet(target.path)
+            folders = {"": version}
+        parts = [Part(value, name, (self._root / name).size()) for value, name in folders.items()]
+        self._own_parts.update(parts)
+        return parts
+
+    def _compact(self, parts: list[Part]) -> list[Part]:
+        by_partition: dict[str, list[Part]] = {}
+        for part in parts:
+            by_partition.setdefault(part.partition, []).append(part)
+        enough = 2 if self._combine else PARTS_PER_COMPACTION
+        runs = map(_newest_of_similar_size, by_partition.values())
+        due = {part for run in runs if len(run) >= enough for part in run}
+        if not due:
+            return parts
+        rows = self._combine(self._scan(due)) if self._combine else self._scan(due)
+        return [part for part in parts if part not in due] + self._write(rows)
+
+    def _commit(self, parts: list[Part], position: int | None, properties: dict[str, Any]) -> None:
+        commit = dict(layout=self._layout, position=position, properties=properties, parts=parts)
+        (self._root / self._commit_name(ahead=1)).create_text(json.dumps(commit))
         self._commit_no += 1
-        self._versions, self.position, self.properties = versions, position, properties
+        self._parts, self.position, self.properties = parts, position, properties
 
-    def _retire(self, dropped: list[tuple[str, str]]) -> None:
-        """Remove long-replaced files, but only those that this very object wrote."""
-        own = [self._data_name(old, value) for old, value in dropped if old in self._own_versions]
-        self._retired.append([self._commit_name(), *own])
+        # Only files that this very object wrote are ever removed.
+        replaced = self._own_parts.difference(parts)
+        self._own_parts -= replaced
+        self._retired.append([self._commit_name(), *(part.folder for part in replaced)])
         if len(self._retired) > UPDATES_KEPT:
             for name in self._retired.popleft():
-                (self._folder / name).remove()
+                (self._root / name).remove()
 
     def _commit_name(self, ahead: int = 0) -> str:
         return f"commits/{self._commit_no + ahead}.json"
 
-    def _data_name(self, version: str, value: str) -> str:
-        return f"version={version}/{self._partition_by}={value}"
+
+def _newest_of_similar_size(parts: Sequence[Part]) -> list[Part]:
+    """The newest parts, back to one that is over twice as large as all after it together.
+
+    Merging only these keeps both the number of parts and the rewrites of a row logarithmic.
+    """
+    run: list[Part] = []
+    for part in reversed(parts):
+        if run and part.size > max(SMALL_PART_BYTES, 2 * sum(newer.size for newer in run)):
+            break
+        run.append(part)
+    return run

@@ -9,11 +9,11 @@ from vitalstream.functions.text import utf8_text
 from vitalstream.operators.relay import DEVICE_TOPIC, LOG_TOPIC, filter_topic, relay_records
 from vitalstream.sources.tables import DEVICE_MESSAGES, HEARTBEAT_RECORDS
 from vitalstream.storage.batch_log import BatchLog
-from vitalstream.storage.staging import cached, scratch_folder
+from vitalstream.storage.staging import scratch_folder
 from vitalstream.streaming.runner import StreamJob
 
-QUARANTINE_SCHEMA = "message_id BIGINT, received_at TIMESTAMP, payload BINARY"
-RECEIPT_SCHEMA = "message_id BIGINT, ok BOOLEAN, error STRING"
+RECEIPT_SCHEMA = "message_id BIGINT, received_at TIMESTAMP, payload BINARY, outcome STRING"
+ERROR_SCHEMA = "message_id BIGINT, error STRING"
 
 
 class LogTarget(Protocol):
@@ -25,13 +25,12 @@ class LogTarget(Protocol):
 class Bridge(StreamJob):
     """Copies the payloads of one topic to the log unchanged, with a receipt for each.
 
-    Payloads that aren't valid UTF-8 are quarantined. If the log refuses a batch, its messages get
-    error receipts and the job stops, so that a restart forwards them instead of losing them.
-    The log is the folder ``log`` in the output unless a ``target`` is given.
+    The log is the folder ``log`` in the output, unless a ``target`` is given. A receipt's outcome
+    is ``forwarded``, or ``quarantined`` for a payload that isn't valid UTF-8, which it then keeps.
+    If the log refuses a batch, its messages are noted in ``errors`` and the job stops, so that a
+    restart forwards them instead of losing them.
     """
 
-    input_columns = ("message_id", "received_at", "topic", "payload")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -43,38 +42,44 @@ class Bridge(StreamJob):
     ):
         super().__init__(spark, output)
         self.log = BatchLog(spark, f"{output}/log", HEARTBEAT_RECORDS.schema)
-        self.quarantine = BatchLog(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-        self.receipts = BatchLog(spark, f"{output}/receipts", RECEIPT_SCHEMA)
-        self.errors = BatchLog(spark, f"{output}/errors", RECEIPT_SCHEMA)
+        self.receipts = BatchLog(spark, f"{output}/receipts", RECEIPT_SCHEMA, "outcome")
+        self.errors = BatchLog(spark, f"{output}/errors", ERROR_SCHEMA)
         self._target = target or self.log
         self._device_topic = device_topic
         self._log_topic = log_topic
         self._device_partitions = device_partitions
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        is_text = utf8_text("payload").isNotNull().alias("is_text")
+        subscribed = filter_topic(rows, self._device_topic)
+        return subscribed.select("message_id", "received_at", "payload", is_text)
+
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.receipts.has(batch_id):
             return
-        subscribed = filter_topic(batch, self._device_topic)
-        with cached(subscribed.withColumn("is_text", utf8_text("payload").isNotNull())) as messages:
-            self.quarantine.append(messages.where("NOT is_text"), batch_id)
-            self._forward(messages.where("is_text"), batch_id)
+        self._forward(batch.where("is_text"), batch_id)
+        receipts = batch.selectExpr(
+            "message_id",
+            "received_at",
+            "IF(is_text, NULL, payload) AS payload",
+            "IF(is_text, 'forwarded', 'quarantined') AS outcome",
+        )
+        self.receipts.append(receipts, batch_id)
 
     def read(self) -> DataFrame:
         return self.log.read()
 
-    def _forward(self, messages: DataFrame, batch_id: int) -> None:
-        def receipts(error: str | None) -> DataFrame:
-            outcome = {"ok": F.lit(error is None), "error": F.lit(error).cast("string")}
-            return messages.withColumns(outcome)
+    def quarantined(self) -> DataFrame:
+        return self.receipts.read().where("outcome = 'quarantined'").drop("outcome")
 
+    def _forward(self, messages: DataFrame, batch_id: int) -> None:
         records = relay_records(messages, self._log_topic, self._device_partitions)
         try:
             self._target.append(records, batch_id)
         except Exception as error:
-            headline = str(error).partition("\n")[0]
-            self.errors.append(receipts(f"{type(error).__name__}: {headline}"), batch_id)
+            headline = f"{type(error).__name__}: {error}".splitlines()[0]
+            self.errors.append(messages.withColumn("error", F.lit(headline)), batch_id)
             raise
-        self.receipts.append(receipts(None), batch_id)
 
 
 def bridge_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:

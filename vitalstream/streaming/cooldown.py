@@ -1,100 +1,53 @@
 """At most one push a minute for each device, instead of one for every positive reading."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vitalstream.functions.time import shift
-from vitalstream.operators.as_of import Timed, join_next
-from vitalstream.operators.graph import reachable
-from vitalstream.operators.ordered import Ordered, highest, nearest
+from vitalstream.operators.cooldown import apply_cooldown
 from vitalstream.operators.summaries import latest_per_key
-from vitalstream.plans.detector import Detector
-from vitalstream.schema import ALERT, ddl_of
+from vitalstream.plans.detector import ALERT_SCHEMA, Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.staging import scratch_folder, stage
-from vitalstream.streaming.device_state import DeviceState
+from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
 
 COOLDOWN_SECONDS = 60
 
 STATE_SCHEMA = "record_id BIGINT, device_id STRING, produced_at TIMESTAMP"
 DECISION_SCHEMA = f"{STATE_SCHEMA}, is_sent BOOLEAN, held_by BIGINT"
-TO_SEND_SCHEMA = f"record_id BIGINT, produced_at TIMESTAMP, {ddl_of(ALERT, widen=True)}"
 
-_ARRIVAL = ("is_new", "record_id")
 
-
-def apply_cooldown(
-    alerts: DataFrame, last_sent: DataFrame, seconds: int = COOLDOWN_SECONDS
-) -> DataFrame:
-    """Decide each device's alerts in ``record_id`` order, going on from the ``last_sent`` one.
-
-    An alert ``is_sent`` if it is the first, or at least ``seconds`` later than the last sent one.
-    Otherwise that one is what it is ``held_by``.
-    """
-    columns = ("record_id", "device_id", "produced_at")
-    both = last_sent.selectExpr(*columns, "false AS is_new").unionByName(
-        alerts.selectExpr(*columns, "true AS is_new")
-    )
-    arrived = Ordered.of(both, ["device_id"], _ARRIVAL)
-    sent = _sent_alerts(arrived, seconds).selectExpr("node AS record_id", "true AS is_sent")
-    marked = Ordered.of(arrived.rows.join(sent, "record_id", "left"), ["device_id"], _ARRIVAL)
-    decided = marked.before(last_sent=nearest(F.when(F.col("is_sent"), F.col("record_id"))))
-    return decided.rows.where("is_new").selectExpr(
-        *columns, "is_sent <=> true AS is_sent", "IF(is_sent, NULL, last_sent) AS held_by"
-    )
-
-
-def _sent_alerts(arrived: Ordered, seconds: int) -> DataFrame:
-    """The ids of the sent alerts, found without walking through a device's alerts one by one.
-
-    Only an alert that is later than all that came before it can be sent. If it is later by a whole
-    cooldown, it surely is. From each sent alert, the next is the first such candidate a cooldown
-    later, so the others are found by following those links from the sure ones.
-    """
-    candidates = stage(
-        arrived.before(latest=highest(F.col("produced_at")))
-        .rows.where("latest IS NULL OR produced_at > latest")
-        .withColumn("is_sure", ~(F.col("produced_at") < shift("latest", seconds)).eqNullSafe(True))
-        .select("record_id", "device_id", "produced_at", "is_sure")
-    )
-    cooled = candidates.withColumn("produced_at", shift("produced_at", seconds))
-    linked = join_next(
-        Timed(cooled, "device_id", "produced_at", "record_id"),
-        Timed(candidates, "device_id", "produced_at", "record_id"),
-        "successor",
-    )
-    return reachable(
-        linked.selectExpr(
-            "record_id AS node",
-            "IF(successor.is_sure, NULL, successor.record_id) AS next",
-            "is_sure AS is_start",
-        )
-    )
+def _last_sent(sent: DataFrame) -> DataFrame:
+    return latest_per_key(sent, "device_id")
 
 
 class Cooldown(StreamJob):
-    """Appends a final decision for every alert to ``decisions``, and the sent ones to ``to_send``."""
+    """Appends a final decision on every alert to ``decisions``, and sent ones to ``to_send``."""
 
-    def __init__(self, spark: SparkSession, output: str, detector: Detector):
+    def __init__(
+        self, spark: SparkSession, output: str, detector: Detector, seconds: int = COOLDOWN_SECONDS
+    ):
         super().__init__(spark, output)
         self.decisions = BatchLog(spark, f"{output}/decisions", DECISION_SCHEMA)
-        self.to_send = BatchLog(spark, f"{output}/to_send", TO_SEND_SCHEMA)
+        self.to_send = BatchLog(spark, f"{output}/to_send", ALERT_SCHEMA)
+        self._state = VersionedTable(spark, f"{output}/last_sent", STATE_SCHEMA, combine=_last_sent)
         self._detector = detector
-        self._last_sent = DeviceState(spark, f"{output}/last_sent", STATE_SCHEMA)
+        self._seconds = seconds
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return self._detector.detect(rows)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._last_sent.has_seen(batch_id):
+        if self._state.has_reached(batch_id):
             return
-        alerts = stage(self._detector.detect(batch))
-        last_sent, buckets = self._last_sent.recall(alerts)
-        self.decisions.append(apply_cooldown(alerts, last_sent), batch_id)
+        alerts = stage(batch)
+        last_sent = self._state.read(keys=alerts.select("device_id"))
+        self.decisions.append(apply_cooldown(alerts, last_sent, self._seconds), batch_id)
 
-        sent = self.decisions.read_batch(batch_id).where("is_sent").select(*last_sent.columns)
+        sent = self.decisions.read(batch_id).where("is_sent").select(*last_sent.columns)
         self.to_send.append(alerts.join(sent, "record_id", "left_semi"), batch_id)
-        state = latest_per_key(last_sent.unionByName(sent), "device_id")
-        self._last_sent.store(state, buckets, batch_id)
+        # The state goes last, because a replay of the batch needs it as it was.
+        self._state.merge(_last_sent(sent), batch_id)
 
     def read(self) -> DataFrame:
         return self.decisions.read()

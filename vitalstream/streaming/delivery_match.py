@@ -1,12 +1,13 @@
 """Join posted alerts with what phones received, to find alerts that no wearer was told about."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.functions.time import millis_between, shift, utc_date
+from vitalstream.functions.time import DAY, MINUTE, millis_between, period_no, periods_near, shift
 from vitalstream.operators.alerts import valid_alerts
 from vitalstream.operators.as_of import Timed, join_next
 from vitalstream.sources.tables import ALERT_REQUESTS, PHONE_MESSAGES
+from vitalstream.storage.partitioning import by_period
 from vitalstream.storage.staging import scratch_folder, stage
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
@@ -14,12 +15,16 @@ from vitalstream.streaming.runner import StreamJob
 # The gateway sends a push within this long of the request that caused it.
 MATCH_SECONDS = 10
 
-PUSH_SCHEMA = "push_id BIGINT, device_id STRING, sent_at TIMESTAMP, shown_at TIMESTAMP, day DATE"
+PUSH_SCHEMA = (
+    "device_id STRING, minute BIGINT, sent_at TIMESTAMP, push_id BIGINT, shown_at TIMESTAMP"
+)
 STATUS_SCHEMA = (
-    "request_id BIGINT, device_id STRING, requested_at TIMESTAMP, push_id BIGINT, "
-    "latency_ms BIGINT, reached BOOLEAN, day DATE"
+    "request_id BIGINT, device_id STRING, minute BIGINT, requested_at TIMESTAMP, "
+    "push STRUCT<sent_at: TIMESTAMP, push_id: BIGINT, shown_at: TIMESTAMP>"
 )
 
+_REQUEST = ("request_id", "device_id", "minute", "requested_at")
+
 
 def requests_and_pushes(requests: DataFrame, phone_messages: DataFrame) -> DataFrame:
     """The valid requests and the visible pushes as one stream, so one checkpoint covers both."""
@@ -29,61 +34,70 @@ def requests_and_pushes(requests: DataFrame, phone_messages: DataFrame) -> DataF
     shown = phone_messages.dropna(subset=["device_id", "sent_at", "notification"]).selectExpr(
         "push_id", "device_id", "sent_at", "received_at AS shown_at"
     )
-    return asked.unionByName(shown, allowMissingColumns=True)
+    both = asked.unionByName(shown, allowMissingColumns=True)
+    return both.withColumn("minute", period_no(F.coalesce("requested_at", "sent_at"), MINUTE))
 
 
 def match_pushes(requests: DataFrame, pushes: DataFrame) -> DataFrame:
-    """Give each request the first push that was sent to its device within ten seconds."""
+    """Add ``push``: the first one sent to the request's device within ten seconds, or null."""
+    distinct = pushes.select("device_id", "sent_at", "push_id", "shown_at").distinct()
     joined = join_next(
         Timed(requests, "device_id", "requested_at", "request_id"),
-        Timed(pushes, "device_id", "sent_at", "push_id"),
+        Timed(distinct, "device_id", "sent_at", "push_id"),
         "push",
     )
-    reached = (F.col("push.sent_at") <= shift("requested_at", MATCH_SECONDS)).eqNullSafe(True)
-    return joined.withColumns(
-        {
-            "push_id": F.when(reached, F.col("push.push_id")),
-            "latency_ms": F.when(reached, millis_between("requested_at", "push.shown_at")),
-            "reached": reached,
-        }
-    ).drop("push")
+    in_time = F.col("push.sent_at") <= shift("requested_at", MATCH_SECONDS)
+    return joined.withColumn("push", F.when(in_time, F.col("push")))
+
+
+def _keep_first_push(statuses: DataFrame) -> DataFrame:
+    return statuses.groupBy(*_REQUEST).agg(F.min("push").alias("push"))
 
 
 class DeliveryMatch(StreamJob):
     """Keeps a status row per request, fed by the stream of `requests_and_pushes`.
 
     Phones log their messages up to days late, longer than a stream-to-stream join could wait. So
-    both sides are stored by day, and each batch matches anew the days that its rows can affect.
+    both sides are stored, and each batch looks up what its devices did in the same minutes.
     """
 
-    input_columns = ("request_id", "push_id", "device_id", "requested_at", "sent_at", "shown_at")
-
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, period_seconds: int = DAY):
         super().__init__(spark, output)
-        self._pushes = VersionedTable(spark, f"{output}/pushes", PUSH_SCHEMA, "day")
-        self._status = VersionedTable(spark, f"{output}/status", STATUS_SCHEMA, "day")
+        self._period_seconds = period_seconds
+        sent, requested = (by_period(time, period_seconds) for time in ("sent_at", "requested_at"))
+        self._pushes = VersionedTable(spark, f"{output}/pushes", PUSH_SCHEMA, sent)
+        self._status = VersionedTable(
+            spark, f"{output}/status", STATUS_SCHEMA, requested, combine=_keep_first_push
+        )
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._status.has_reached(batch_id):
             return
-        arrived = stage(batch.withColumn("day", utc_date(F.coalesce("requested_at", "sent_at"))))
-        self._pushes.append(arrived.where("push_id IS NOT NULL"), batch_id)
-
-        days = self._status.partitions_hit(arrived, _own_day_and("sent_at", -MATCH_SECONDS))
-        columns = ["request_id", "device_id", "requested_at", "day"]
-        requests = self._status.read(days).select(*columns)
-        requests = requests.unionByName(arrived.where("request_id IS NOT NULL").select(*columns))
+        arrived = stage(batch)
+        new_pushes = arrived.where("push_id IS NOT NULL")
+        new_requests = arrived.where("request_id IS NOT NULL").select(*_REQUEST)
 
-        push_days = self._pushes.partitions_hit(requests, _own_day_and("requested_at", MATCH_SECONDS))
-        pushes = self._pushes.read(push_days).drop("day").distinct()
-        self._status.replace(days, match_pushes(requests, pushes), batch_id)
+        affected = self._near(self._status, new_pushes, "sent_at", before=MATCH_SECONDS)
+        requests = new_requests.unionByName(affected.select(*_REQUEST))
+        pushes = self._near(self._pushes, new_requests, "requested_at", after=MATCH_SECONDS)
+        pushes = pushes.unionByName(new_pushes.select(*pushes.columns))
+        self._pushes.merge(new_pushes, batch_id)
+        self._status.merge(match_pushes(requests, pushes), batch_id)
 
     def read(self) -> DataFrame:
-        return self._status.read().drop("requested_at", "day")
-
-
-def _own_day_and(instant: str, seconds: int) -> Column:
-    return F.explode(F.array("day", utc_date(shift(instant, seconds))))
+        return self._status.read().select(
+            "request_id",
+            "device_id",
+            "push.push_id",
+            millis_between("requested_at", "push.shown_at").alias("latency_ms"),
+            F.col("push").isNotNull().alias("reached"),
+        )
+
+    def _near(self, table: VersionedTable, rows: DataFrame, time: str, **reach: int) -> DataFrame:
+        """What the table holds of the rows' devices, in the minutes within reach of their times."""
+        periods = table.partitions_hit(rows, periods_near(time, self._period_seconds, **reach))
+        minutes = rows.select("device_id", periods_near(time, MINUTE, **reach).alias("minute"))
+        return table.read(periods, keys=minutes)
 
 
 def alert_delivery_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:

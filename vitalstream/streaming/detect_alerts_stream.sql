@@ -1 +1 @@
-SELECT * EXCLUDE (produced_at) FROM alerts
+SELECT * EXCLUDE (alert_id, produced_at) FROM alerts

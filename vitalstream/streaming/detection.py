@@ -4,32 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.delivery.alerts import Outbox, alert_messages
-from vitalstream.operators.alerts import alert_payload, filter_alerts
-from vitalstream.plans.detector import REJECT_SCHEMA, Detector, without_scored_bytes
-from vitalstream.schema import ALERT, ddl_of
-from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.operators.alerts import alert_field_sql, alert_id, is_alert
+from vitalstream.plans.detector import ALERT_SCHEMA, REJECT_SCHEMA, Detector
+from vitalstream.schema import ALERT, VITALS, ddl_of
+from vitalstream.sources.tables import HEARTBEAT_RECORDS, column_names
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.files import Location
-from vitalstream.storage.staging import cached, scratch_folder
+from vitalstream.storage.staging import scratch_folder
 from vitalstream.streaming.runner import BatchHandler, StreamJob
 
-ALERT_SCHEMA = f"record_id BIGINT, produced_at TIMESTAMP, {ddl_of(ALERT, widen=True)}"
-NORMAL_SCHEMA = "record_id BIGINT, produced_at TIMESTAMP, device_id STRING, score DOUBLE"
+OUTCOME_SCHEMA = (
+    "record_id BIGINT, produced_at TIMESTAMP, log_partition INT, log_offset BIGINT, "
+    f"alert_id STRING, {ddl_of(ALERT, widen=True)}, score DOUBLE, record_value BINARY, "
+    "reason STRING, bad_fields STRING, run_no INT, outcome STRING"
+)
 
 
 class Detection(StreamJob):
     """Writes each batch's alerts and rejected records, then hands the alerts to a sender.
 
-    ``sender(messages, batch_id)`` gets one row with a JSON ``body`` for each alert. The default
-    sender leaves them in the folder ``outbox``, from which the notifier job can read. With
-    ``keep_normal``, negative predictions are stored too, so that every record is accounted for.
+    Both go to the table ``outcomes`` in a single pass, as the partitions ``alert`` and
+    ``rejected``. With ``keep_normal``, the scores of all other readings go to ``normal``, so that
+    every record is accounted for. Rows carry a ``run_no``, which rises each time the job is set up
+    anew on its output and has work to do.
 
-    Stored rows carry a ``run_no``, which rises each time the job is set up anew on its output and
-    has work to do. It shows which rows were written before and after a restart.
+    ``sender(messages, batch_id)`` gets one row with a JSON ``body`` for each alert. The default
+    sender leaves them in the folder ``outbox``, from which the notifier job can read.
     """
 
-    input_columns = (*StreamJob.input_columns, "topic", "log_partition", "log_offset")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -39,41 +41,36 @@ class Detection(StreamJob):
         keep_normal: bool = False,
     ):
         super().__init__(spark, output)
-        self.alerts = BatchLog(spark, f"{output}/alerts", f"{ALERT_SCHEMA}, run_no INT")
-        self.rejects = BatchLog(spark, f"{output}/rejects", f"{REJECT_SCHEMA}, run_no INT")
-        self.normal = BatchLog(spark, f"{output}/normal", f"{NORMAL_SCHEMA}, run_no INT")
+        self.outcomes = BatchLog(spark, f"{output}/outcomes", OUTCOME_SCHEMA, "outcome")
         self._detector = detector
         self._sender = sender or Outbox(spark, f"{output}/outbox")
         self._keep_normal = keep_normal
         self._run_no: int | None = None
 
-    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._run_no = self._run_no or self._register_run(batch_id)
-        assessed = without_scored_bytes(self._detector.assess(batch))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        assessed = self._detector.assess(rows)
         if not self._keep_normal:
             assessed = assessed.where("NOT prediction <=> 0")
-        with cached(assessed.withColumn("run_no", F.lit(self._run_no))) as kept:
-            alerts = filter_alerts(kept)
-            self.alerts.append(alert_payload(alerts, ["record_id", "produced_at", "run_no"]), batch_id)
-            self.rejects.append(kept.where("reason IS NOT NULL"), batch_id)
-            if self._keep_normal:
-                self.normal.append(kept.where("prediction = 0"), batch_id)
-            self._sender(alert_messages(alerts), batch_id)
+        return assessed.withColumn("alert_id", F.when(is_alert(), alert_id())).selectExpr(
+            *("record_id", "produced_at", "log_partition", "log_offset", "device_id"),
+            *("alert_id", "score", "prediction", "reason", "bad_fields"),
+            *(f"IF(prediction = 1, {alert_field_sql(f)}, NULL) AS {f.column}" for f in VITALS),
+            "IF(prediction IS NULL, record_value, NULL) AS record_value",
+            "decode(prediction, 1, 'alert', 0, 'normal', 'rejected') AS outcome",
+        )
+
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._run_no = self._run_no or self._register_run(batch_id)
+        self.outcomes.append(batch.withColumn("run_no", F.lit(self._run_no)), batch_id)
+        alerts = self.outcomes.read(batch_id).where("outcome = 'alert'")
+        self._sender(alert_messages(alerts), batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self.outcomes.read().where("outcome = 'alert'").select(column_names(ALERT_SCHEMA))
 
-    def outcomes(self) -> DataFrame:
-        """One row per stored record, saying whether it was an alert, normal or rejected."""
-        alert, normal, rejected = (
-            table.read().select("record_id", "device_id", F.lit(outcome).alias("outcome"), "run_no")
-            for outcome, table in (
-                ("alert", self.alerts),
-                ("normal", self.normal),
-                ("rejected", self.rejects),
-            )
-        )
-        return alert.unionByName(normal).unionByName(rejected)
+    def quarantined(self) -> DataFrame:
+        rejected = self.outcomes.read().where("outcome = 'rejected'")
+        return rejected.select(column_names(REJECT_SCHEMA))
 
     def _register_run(self, batch_id: int) -> int:
         runs = Location(self.spark, self.output) / "runs"
@@ -85,4 +82,4 @@ class Detection(StreamJob):
 def detect_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log through the deployed detector, and return the alerts it stored."""
     job = Detection(spark, scratch_folder(spark), Detector.stored(spark, data_dir))
-    return job.catch_up(HEARTBEAT_RECORDS.stream(spark, data_dir)).drop("produced_at", "run_no")
+    return job.catch_up(HEARTBEAT_RECORDS.stream(spark, data_dir)).drop("alert_id", "produced_at")

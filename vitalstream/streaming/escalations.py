@@ -1,4 +1,4 @@
-"""Escalate when three of a device's last five readings are positive, so that single spikes don't."""
+"""Escalate when three of a device's last five readings are positive, so single spikes don't."""
 
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -10,36 +10,40 @@ from vitalstream.plans.detector import Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.staging import cached, scratch_folder, stage
-from vitalstream.streaming.device_state import DeviceState
+from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
 
 WINDOW_READINGS = 5
 ALERTS_NEEDED = 3
 
-STATE_SCHEMA = "record_id BIGINT, device_id STRING, prediction INT, escalation_no BIGINT"
+STATE_SCHEMA = (
+    "device_id STRING, batch_no BIGINT, record_id BIGINT, prediction INT, escalation_no BIGINT"
+)
 ESCALATION_SCHEMA = (
     "record_id BIGINT, device_id STRING, produced_at TIMESTAMP, first_alert_id BIGINT, "
     "escalation_no BIGINT"
 )
 
+_ARRIVAL = ("batch_no", "record_id")
+
 
 def mark_escalations(scored: DataFrame, recent: DataFrame) -> DataFrame:
-    """The ``recent`` readings and the new ones, with ``escalates`` true where a run of alerts begins.
+    """The ``recent`` readings and the new ones, with ``escalates`` where alerts become sustained.
 
-    A reading is sustained if it and the four before it, in ``record_id`` order, hold three alerts.
-    It escalates if the one before it wasn't sustained. ``escalation_no`` counts the device's
-    escalations up to and including each reading, and goes on from that of the recent ones.
+    A reading is sustained if it and the four that arrived before it hold three alerts, and
+    escalates if the one before it wasn't sustained. ``escalation_no`` counts the device's
+    escalations up to and including each reading, going on from that of the recent ones.
     """
-    both = recent.withColumnRenamed("escalation_no", "known_no").unionByName(
-        scored, allowMissingColumns=True
-    )
+    known = recent.withColumnRenamed("escalation_no", "known_no")
     marked = (
-        Ordered.of(both.withColumn("is_new", F.isnull("known_no")), ["device_id"], ["is_new", "record_id"])
+        Ordered.of(known.unionByName(scored, allowMissingColumns=True), ["device_id"], _ARRIVAL)
         .looking_back(WINDOW_READINGS, _mark_onsets)
         .before(onsets=total(F.col("escalates").cast("int")), earlier=highest(F.col("known_no")))
     )
-    number = "coalesce(known_no, coalesce(earlier, 0) + onsets + CAST(escalates AS INT))"
-    return marked.rows.withColumn("escalation_no", F.expr(number)).drop("known_no", "onsets", "earlier")
+    return marked.rows.selectExpr(
+        "* EXCEPT (known_no, onsets, earlier)",
+        "coalesce(known_no, nvl(earlier, 0) + onsets + CAST(escalates AS INT)) AS escalation_no",
+    )
 
 
 def _mark_onsets(readings: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -50,33 +54,38 @@ def _mark_onsets(readings: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
     return readings.withColumns(
         {
-            "escalates": F.col("is_new") & is_sustained & ~was_sustained,
+            "escalates": F.col("known_no").isNull() & is_sustained & ~was_sustained,
             "first_alert_id": F.min(F.when(is_alert(), F.col("record_id"))).over(own),
         }
     )
 
 
+def _keep_recent(readings: DataFrame) -> DataFrame:
+    newest_first = [F.desc(column) for column in _ARRIVAL]
+    return first_per_group(readings, ["device_id"], newest_first, WINDOW_READINGS, "place")
+
+
 class Escalations(StreamJob):
     """Appends each escalation to ``escalations``, remembering five readings of each device."""
 
     def __init__(self, spark: SparkSession, output: str, detector: Detector):
         super().__init__(spark, output)
         self.escalations = BatchLog(spark, f"{output}/escalations", ESCALATION_SCHEMA)
+        self._state = VersionedTable(spark, f"{output}/recent", STATE_SCHEMA, combine=_keep_recent)
         self._detector = detector
-        self._recent = DeviceState(spark, f"{output}/recent_readings", STATE_SCHEMA)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        scored = self._detector.score(rows)
+        return scored.select("record_id", "device_id", "produced_at", "prediction")
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._recent.has_seen(batch_id):
+        if self._state.has_reached(batch_id):
             return
-        scored = self._detector.score(batch)
-        with cached(scored.select("record_id", "device_id", "produced_at", "prediction")) as new:
-            recent, buckets = self._recent.recall(new)
-            marked = stage(mark_escalations(new, recent))
+        with cached(batch.withColumn("batch_no", F.lit(batch_id))) as new:
+            marked = stage(mark_escalations(new, self._state.read(keys=new.select("device_id"))))
         self.escalations.append(marked.where("escalates"), batch_id)
-
-        newest_first = [F.desc("is_new"), F.desc("record_id")]
-        state = first_per_group(marked, ["device_id"], newest_first, WINDOW_READINGS, "place")
-        self._recent.store(state, buckets, batch_id)
+        # The state goes last, because a replay of the batch needs it as it was.
+        self._state.merge(_keep_recent(marked.where(F.col("batch_no") == batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         return self.escalations.read()

@@ -1,72 +1,70 @@
 """What each device shows right now: its current vitals, and its newest alert."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.operators.readings import drop_incomplete, parse_readings
 from vitalstream.operators.summaries import latest_per_key
 from vitalstream.plans.detector import Detector
-from vitalstream.schema import ALERT, VITALS, columns_of, ddl_of
-from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.schema import ALERT, VITALS, ddl_of
+from vitalstream.sources.tables import HEARTBEAT_RECORDS, column_names
 from vitalstream.storage.staging import scratch_folder
-from vitalstream.storage.versioned_table import VersionedTable, bucket_of
+from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
 
-READING_SCHEMA = (
-    f"device_id STRING, record_id BIGINT, produced_at TIMESTAMP, {ddl_of(VITALS)}, bucket INT"
-)
-ALERT_SCHEMA = (
-    f"record_id BIGINT, produced_at TIMESTAMP, {ddl_of(ALERT, widen=True)}, alerts BIGINT, "
-    "bucket INT"
+READING_SCHEMA = f"device_id STRING, record_id BIGINT, produced_at TIMESTAMP, {ddl_of(VITALS)}"
+SHOWN_ALERT_SCHEMA = (
+    f"record_id BIGINT, produced_at TIMESTAMP, {ddl_of(ALERT, widen=True)}, alerts BIGINT"
 )
 
-_keep_latest = partial(latest_per_key, key="device_id")
-_keep_latest_and_count = partial(latest_per_key, key="device_id", sums=["alerts"])
-
 
-def latest_reading(records: DataFrame) -> DataFrame:
-    """Each device's last complete reading in time order, as it was read."""
-    complete = drop_incomplete(parse_readings(records))
-    return _keep_latest(complete.select("device_id", "record_id", "produced_at", *columns_of(VITALS)))
+def latest_reading(readings: DataFrame) -> DataFrame:
+    """Each device's last reading in time order."""
+    return latest_per_key(readings, "device_id")
 
 
 def latest_alert(alerts: DataFrame) -> DataFrame:
-    """Each device's last alert in time order, and the number of all its ``alerts``."""
-    return _keep_latest_and_count(alerts.withColumn("alerts", F.lit(1)))
+    """Each device's last alert in time order, with the counts in ``alerts`` added up."""
+    return latest_per_key(alerts, "device_id", sums=["alerts"])
 
 
 class LatestReadings(StreamJob):
-    """Upserts each device's current vitals. A late record never overwrites a newer one."""
+    """Upserts each device's last complete reading. A late record never overwrites a newer one."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._table = VersionedTable(spark, f"{output}/latest_readings", READING_SCHEMA, "bucket")
+        self._table = VersionedTable(
+            spark, f"{output}/latest_readings", READING_SCHEMA, combine=latest_reading
+        )
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return drop_incomplete(parse_readings(rows)).select(column_names(READING_SCHEMA))
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        latest = latest_reading(batch).withColumn("bucket", bucket_of("device_id"))
-        self._table.merge(latest, _keep_latest, batch_id)
+        self._table.merge(latest_reading(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
 
 class LatestAlerts(StreamJob):
-    """Upserts each device's newest alert. Normal readings don't clear it; late alerts only count."""
+    """Upserts each device's newest alert. Normal readings don't clear it; late ones only count."""
 
     def __init__(self, spark: SparkSession, output: str, detector: Detector):
         super().__init__(spark, output)
         self._detector = detector
-        self._table = VersionedTable(spark, f"{output}/latest_alerts", ALERT_SCHEMA, "bucket")
+        self._table = VersionedTable(
+            spark, f"{output}/latest_alerts", SHOWN_ALERT_SCHEMA, combine=latest_alert
+        )
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return self._detector.detect(rows).drop("alert_id").withColumn("alerts", F.lit(1))
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        latest = latest_alert(self._detector.detect(batch))
-        bucketed = latest.withColumn("bucket", bucket_of("device_id"))
-        self._table.merge(bucketed, _keep_latest_and_count, batch_id)
+        self._table.merge(latest_alert(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
 
 def latest_reading_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

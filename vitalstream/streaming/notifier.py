@@ -1,28 +1,32 @@
-"""The notifier job: write a push message for each valid alert request, and keep the invalid ones."""
+"""The notifier job: write a push message for each valid alert request, and keep the others."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.operators.alerts import validate_alerts
-from vitalstream.plans.notifier import MESSAGE_SCHEMA, REFUSAL_SCHEMA, messages_for, refusals_of
+from vitalstream.plans.notifier import (
+    ANSWER_SCHEMA,
+    answer_requests,
+    messages_among,
+    quarantined_among,
+)
 from vitalstream.storage.batch_log import BatchLog
-from vitalstream.storage.staging import cached
 from vitalstream.streaming.runner import StreamJob
 
 
 class Notifier(StreamJob):
-    """Appends push messages to ``messages``, and invalid requests to ``quarantine``."""
-
-    input_columns = ("request_id", "received_at", "request_body")
+    """Appends push messages and quarantined requests to ``outcomes``, each in its own partition."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.messages = BatchLog(spark, f"{output}/messages", MESSAGE_SCHEMA)
-        self.quarantine = BatchLog(spark, f"{output}/quarantine", REFUSAL_SCHEMA)
+        self._outcomes = BatchLog(spark, f"{output}/outcomes", ANSWER_SCHEMA, "outcome")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return answer_requests(rows)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(validate_alerts(batch)) as validated:
-            self.messages.append(messages_for(validated), batch_id)
-            self.quarantine.append(refusals_of(validated), batch_id)
+        self._outcomes.append(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.messages.read()
+        return messages_among(self._outcomes.read())
+
+    def quarantined(self) -> DataFrame:
+        return quarantined_among(self._outcomes.read())

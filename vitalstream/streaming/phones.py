@@ -2,40 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.functions.time import utc_date
+from vitalstream.functions.time import DAY
 from vitalstream.operators.push import notification_defaults
-from vitalstream.sources.tables import PHONE_MESSAGES
-from vitalstream.storage.staging import cached, scratch_folder
+from vitalstream.sources.tables import PHONE_MESSAGES, column_names
+from vitalstream.storage.partitioning import by_period
+from vitalstream.storage.staging import scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
 
-SCHEMA = (
-    "push_id BIGINT, device_id STRING, received_at TIMESTAMP, title STRING, body STRING, day DATE"
-)
+SCHEMA = "push_id BIGINT, device_id STRING, received_at TIMESTAMP, title STRING, body STRING"
 
 
 class PhoneNotifications(StreamJob):
     """Appends each message that isn't silent once, however often and however late it is logged.
 
-    Copies of a message are equal rows, so only the day it was received is searched for it.
+    Copies of a message are equal rows, so only the period it was received in is searched for it.
     """
 
-    input_columns = ("push_id", "device_id", "received_at", "notification")
-
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, period_seconds: int = DAY):
         super().__init__(spark, output)
-        self._shown = VersionedTable(spark, f"{output}/notifications", SCHEMA, "day")
+        periods = by_period("received_at", period_seconds)
+        self._shown = VersionedTable(spark, f"{output}/notifications", SCHEMA, periods)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return notification_defaults(rows).select(column_names(SCHEMA))
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        texts = notification_defaults(batch).select(
-            "push_id", "device_id", "received_at", "title", "body"
-        )
-        with cached(texts.withColumn("day", utc_date("received_at"))) as arrived:
-            shown = self._shown.read(self._shown.partitions_hit(arrived)).select("push_id")
-            self._shown.append(arrived.join(shown, "push_id", "left_anti").distinct(), batch_id)
+        self._shown.merge(self._shown.unseen(batch, ["push_id"]).distinct(), batch_id)
 
     def read(self) -> DataFrame:
-        return self._shown.read().drop("day")
+        return self._shown.read()
 
 
 def phone_notifications_stream(spark: SparkSession, data_dir: str) -> DataFrame:

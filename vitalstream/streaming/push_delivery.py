@@ -50,8 +50,6 @@ class PushDelivery(StreamJob):
     token was live when the request came.
     """
 
-    input_columns = ("request_id", "received_at", "request_body")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -66,16 +64,18 @@ class PushDelivery(StreamJob):
         self._policy = policy
         self._token_changes = token_changes
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return gateway_messages(notify(rows))
+
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.delivery_log.has(batch_id):
             return
-        messages = gateway_messages(notify(batch))
         if self._token_changes is not None:
-            timed = Timed(messages, "token", "due_at", "source_id")
-            messages = with_last_event(timed, token_events(self._token_changes)).selectExpr(
+            timed = Timed(batch, "token", "due_at", "source_id")
+            batch = with_last_event(timed, token_events(self._token_changes)).selectExpr(
                 "* EXCEPT (event)", "event.is_issued <=> true AS is_registered"
             )
-        self.delivery_log.append(send_push(messages, self._open_client, self._policy), batch_id)
+        self.delivery_log.append(send_push(batch, self._open_client, self._policy), batch_id)
 
     def read(self) -> DataFrame:
         return self.delivery_log.read()

@@ -63,7 +63,7 @@ def run_recovery_drill(records: DataFrame, detector: Detector, folder: str) -> D
     new_run(_Breaker()).catch_up(log.stream())
     idle_run = new_run(_Breaker())
     idle_run.catch_up(log.stream())
-    return idle_run.outcomes()
+    return idle_run.outcomes.read().select("record_id", "device_id", "outcome", "run_no")
 
 
 def detect_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.functions.text import fingerprint
-from vitalstream.functions.time import period_no, shift, utc_date
+from vitalstream.functions.time import DAY, period_no, periods_near, shift
 from vitalstream.operators.relay import DEVICE_TOPIC, filter_topic
-from vitalstream.sources.tables import DEVICE_MESSAGES
+from vitalstream.sources.tables import DEVICE_MESSAGES, column_names
 from vitalstream.storage.batch_log import BatchLog
+from vitalstream.storage.partitioning import by_period
 from vitalstream.storage.staging import scratch_folder, stage
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
@@ -15,7 +16,7 @@ from vitalstream.streaming.runner import StreamJob
 # Senders reuse their packet numbers, so only a copy this close in time is a redelivery.
 REDELIVERY_SECONDS = 60
 
-SIGHTING_SCHEMA = "message_id BIGINT, received_at TIMESTAMP, packet_no INT, digest BINARY, day DATE"
+SIGHTING_SCHEMA = "message_id BIGINT, received_at TIMESTAMP, packet_no INT, digest BINARY"
 
 
 def first_deliveries(sightings: DataFrame) -> DataFrame:
@@ -48,38 +49,41 @@ class RedeliveryFilter(StreamJob):
     """Appends the messages that aren't redeliveries to ``messages``, unchanged.
 
     Messages without a packet number are sent at most once, and always stay. Of the others, a
-    digest is stored by day, so a redelivery is recognised in any later batch or run.
+    digest is stored by period, so a redelivery is recognised in any later batch or run.
     """
 
-    input_columns = ("message_id", "received_at", "topic", "qos", "packet_no", "payload")
-
-    def __init__(self, spark: SparkSession, output: str, device_topic: str = DEVICE_TOPIC):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        device_topic: str = DEVICE_TOPIC,
+        period_seconds: int = DAY,
+    ):
         super().__init__(spark, output)
         self.messages = BatchLog(spark, f"{output}/messages", DEVICE_MESSAGES.schema)
-        self._sightings = VersionedTable(spark, f"{output}/sightings", SIGHTING_SCHEMA, "day")
+        periods = by_period("received_at", period_seconds)
+        self._sightings = VersionedTable(spark, f"{output}/sightings", SIGHTING_SCHEMA, periods)
+        self._within_reach = periods_near(
+            "received_at", period_seconds, before=REDELIVERY_SECONDS, after=REDELIVERY_SECONDS
+        )
         self._device_topic = device_topic
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return filter_topic(rows, self._device_topic)
+
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._sightings.has_reached(batch_id):
             return
-        messages = filter_topic(batch, self._device_topic)
-        sighted = stage(
-            messages.where("packet_no IS NOT NULL").select(
-                "message_id",
-                "received_at",
-                "packet_no",
-                fingerprint("payload").alias("digest"),
-                utc_date("received_at").alias("day"),
-            )
-        )
-        reach = (utc_date(shift("received_at", sign * REDELIVERY_SECONDS)) for sign in (-1, 1))
-        days = self._sightings.partitions_hit(sighted, F.explode(F.array(*reach)))
-        firsts = first_deliveries(self._sightings.read(days).unionByName(sighted))
+        numbered = batch.where("packet_no IS NOT NULL").withColumn("digest", fingerprint("payload"))
+        sighted = stage(numbered.select(column_names(SIGHTING_SCHEMA)))
+        periods = self._sightings.partitions_hit(sighted, self._within_reach)
+        earlier = self._sightings.read(periods, keys=sighted.select("packet_no", "digest"))
+        firsts = first_deliveries(earlier.unionByName(sighted))
 
-        # Redeliveries are usually few, so Spark can broadcast them and leave the payloads in place.
+        # While redeliveries are few, Spark broadcasts them and leaves the payloads in place.
         redelivered = stage(sighted.select("message_id").join(firsts, "message_id", "left_anti"))
-        self.messages.append(messages.join(redelivered, "message_id", "left_anti"), batch_id)
-        self._sightings.append(sighted, batch_id)
+        self.messages.append(batch.join(redelivered, "message_id", "left_anti"), batch_id)
+        self._sightings.merge(sighted, batch_id)
 
     def read(self) -> DataFrame:
         return self.messages.read()

@@ -57,16 +57,17 @@ class StreamJob(ABC):
     same id; ``add_batch`` must then finish what is missing and repeat nothing.
     """
 
-    # Spark can't prune columns through a batch handler, so each job names those it reads.
-    input_columns: Sequence[str] = ("record_id", "record_value", "produced_at")
-
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = str(output)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The job's row-by-row steps. They are planned once, as part of the stream."""
+        return rows
+
     @abstractmethod
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch to the stored tables."""
+        """Apply one batch of prepared rows to the stored tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -86,13 +87,18 @@ class StreamJob(ABC):
                 claimed = True
             self.add_batch(batch, batch_id)
 
-        return batch_sink(stream.select(*self.input_columns), handle, checkpoint, trigger)
+        return batch_sink(self.prepare(stream), handle, checkpoint, trigger)
 
     def catch_up(self, stream: DataFrame, checkpoint: str | None = None) -> DataFrame:
         """Process all input that has arrived, stop, and return the main result."""
         self.start(stream, checkpoint, AVAILABLE_NOW).awaitTermination()
         return self.read()
 
+    def feed(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply the rows of a table as one batch, without a stream."""
+        with staging_scope(self.spark):
+            self.add_batch(self.prepare(rows), batch_id)
+
     def _claim_output(self, checkpoint: str) -> None:
         """Refuse the output of another checkpoint, where new batches would pass for replays."""
         metadata = Location(self.spark, checkpoint) / "metadata"

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.functions.time import shift, utc_date
-from vitalstream.operators.alerts import is_alert
 from vitalstream.operators.stretches import Stretches
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.storage.partitioning import by_day
 from vitalstream.storage.staging import cached, scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
@@ -16,7 +16,7 @@ SESSION_GAP_SECONDS = 30
 
 SCHEMA = (
     "device_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, records BIGINT, scored BIGINT, "
-    "alerts BIGINT, end_day DATE"
+    "alerts BIGINT"
 )
 
 _SESSIONS = Stretches(SESSION_GAP_SECONDS, {"records": F.sum, "scored": F.sum, "alerts": F.sum})
@@ -32,31 +32,30 @@ class DeviceSessions(StreamJob):
     def __init__(self, spark: SparkSession, output: str, detector: Detector):
         super().__init__(spark, output)
         self._detector = detector
-        self._table = VersionedTable(spark, f"{output}/sessions", SCHEMA, "end_day")
+        self._table = VersionedTable(spark, f"{output}/sessions", SCHEMA, by_day("ended_at"))
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        assessed = self._detector.assess(rows).where("device_id IS NOT NULL")
+        return assessed.selectExpr(
+            "device_id",
+            "produced_at AS started_at",
+            "produced_at AS ended_at",
+            "1 AS records",
+            "IF(prediction IS NULL, 0, 1) AS scored",
+            "coalesce(prediction, 0) AS alerts",
+        )
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.has_reached(batch_id):
             return
-        spans = (
-            self._detector.assess(batch)
-            .where("device_id IS NOT NULL")
-            .select(
-                "device_id",
-                F.col("produced_at").alias("started_at"),
-                F.col("produced_at").alias("ended_at"),
-                F.lit(1).alias("records"),
-                F.col("prediction").isNotNull().cast("int").alias("scored"),
-                is_alert().cast("int").alias("alerts"),
-            )
-        )
-        with cached(_SESSIONS.condense(spans)) as arrived:
+        with cached(_SESSIONS.condense(batch)) as arrived:
             reach = utc_date(shift("started_at", -SESSION_GAP_SECONDS))
-            days = self._table.partitions_since(arrived, reach)
-            sessions = _SESSIONS.merge(self._table.read(days).drop("end_day").unionByName(arrived))
-        self._table.replace(days, sessions.withColumn("end_day", utc_date("ended_at")), batch_id)
+            days = self._table.days_since(arrived, reach)
+            sessions = _SESSIONS.merge(self._table.read(days).unionByName(arrived))
+        self._table.replace(days, sessions, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("end_day")
+        return self._table.read()
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,13 @@
 """Try a candidate model on live readings, beside the deployed one, without letting it alert."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalstream.models.linear import CANDIDATE_MODEL, stored_model
 from vitalstream.models.scorer import Scorer
-from vitalstream.operators.alerts import alert_payload, filter_alerts
-from vitalstream.plans.detector import Detector
+from vitalstream.plans.detector import ALERT_SCHEMA, Detector, alerts_among
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.staging import cached, scratch_folder
-from vitalstream.streaming.detection import ALERT_SCHEMA
 from vitalstream.streaming.runner import StreamJob
 
 DISAGREEMENT_SCHEMA = (
@@ -32,20 +29,21 @@ class ShadowModel(StreamJob):
         self._detector = detector
         self._candidate = candidate
 
-    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        shadowed = Detector(self._detector.vocabulary, self._candidate).score(batch)
-        shadowed = shadowed.withColumnsRenamed(
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        shadowed = Detector(self._detector.vocabulary, self._candidate).score(rows)
+        shadowed = shadowed.drop("record_key", "record_value", "text").withColumnsRenamed(
             {"score": "candidate_score", "prediction": "candidate_prediction"}
         )
-        both = self._detector.scorer.score(shadowed.drop("record_value", "text"))
-        with cached(both.where("prediction = 1 OR candidate_prediction = 1")) as flagged:
-            alerts = alert_payload(filter_alerts(flagged), keep=["record_id", "produced_at"])
-            self.alerts.append(alerts, batch_id)
-            disagreements = flagged.where("prediction <> candidate_prediction").withColumns(
-                {
-                    "standard_score": F.col("score"),
-                    "difference": F.expr("IF(prediction = 1, 'lost_alert', 'new_alert')"),
-                }
+        both = self._detector.scorer.score(shadowed)
+        return both.where("prediction = 1 OR candidate_prediction = 1")
+
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.alerts.append(alerts_among(batch), batch_id)
+            disagreements = batch.where("prediction <> candidate_prediction").selectExpr(
+                "*",
+                "score AS standard_score",
+                "IF(prediction = 1, 'lost_alert', 'new_alert') AS difference",
             )
             self.disagreements.append(disagreements, batch_id)
 

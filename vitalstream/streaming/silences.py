@@ -9,6 +9,7 @@ from vitalstream.operators.ordered import Ordered, nearest
 from vitalstream.operators.stretches import Stretches
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.storage.partitioning import Partitioning
 from vitalstream.storage.staging import cached, scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
@@ -21,11 +22,11 @@ NOT_RESUMED = "9999-12-31"
 STRETCH_SCHEMA = (
     "device_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, "
     "last_record STRUCT<produced_at: TIMESTAMP, record_id: BIGINT, is_alert: BOOLEAN>, "
-    "resumed_at TIMESTAMP, resume_day DATE"
+    "resumed_at TIMESTAMP"
 )
 FINDING_SCHEMA = (
     "record_id BIGINT, device_id STRING, produced_at TIMESTAMP, resumed_at TIMESTAMP, "
-    "silence_ms BIGINT, resume_day DATE"
+    "silence_ms BIGINT"
 )
 
 _ACTIVITY = Stretches(SILENCE_SECONDS, {"last_record": F.max})
@@ -45,41 +46,46 @@ class Silences(StreamJob):
     def __init__(self, spark: SparkSession, output: str, detector: Detector):
         super().__init__(spark, output)
         self._detector = detector
-        self._stretches = VersionedTable(spark, f"{output}/activity", STRETCH_SCHEMA, "resume_day")
-        self._findings = VersionedTable(spark, f"{output}/silences", FINDING_SCHEMA, "resume_day")
+        days = Partitioning("day", F.coalesce(utc_date("resumed_at"), F.to_date(F.lit(NOT_RESUMED))))
+        self._stretches = VersionedTable(spark, f"{output}/activity", STRETCH_SCHEMA, days)
+        self._findings = VersionedTable(spark, f"{output}/silences", FINDING_SCHEMA, days)
 
-    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._findings.has_reached(batch_id):
-            return
-        spans = self._detector.assess(batch).select(
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return self._detector.assess(rows).select(
             "device_id",
             F.col("produced_at").alias("started_at"),
             F.col("produced_at").alias("ended_at"),
             F.struct("produced_at", "record_id", is_alert().alias("is_alert")).alias("last_record"),
         )
-        with cached(_ACTIVITY.condense(spans)) as arrived:
-            self._add_activity(arrived.where("device_id IS NOT NULL"), batch_id)
-            earlier = F.lit(self._findings.properties.get("clock"))
-            (clock,) = arrived.agg(F.greatest(F.max(F.unix_micros("ended_at")), earlier)).first()
-            days = {NOT_RESUMED}.union(
-                self._stretches.partitions_since(arrived, utc_date("started_at")),
-                self._findings.partitions_since(arrived, utc_date("started_at")),
-            )
+
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self._findings.has_reached(batch_id):
+            return
+        with cached(_ACTIVITY.condense(batch)) as arrived:
+            self._update_activity(arrived.where("device_id IS NOT NULL"), batch_id)
+            self._update_findings(arrived, batch_id)
+
+    def read(self) -> DataFrame:
+        return self._findings.read()
+
+    def _update_activity(self, arrived: DataFrame, batch_id: int) -> None:
+        days = self._stretches.days_since(arrived, utc_date("started_at"))
+        merged = _ACTIVITY.merge(self._stretches.read(days).drop("resumed_at").unionByName(arrived))
+        in_order = Ordered.of(merged, ["device_id"], ["started_at"])
+        linked = in_order.after(resumed_at=nearest(F.col("started_at")))
+        self._stretches.replace(days, linked.rows, batch_id)
+
+    def _update_findings(self, arrived: DataFrame, batch_id: int) -> None:
+        first_day, clock = arrived.agg(
+            F.coalesce(utc_date(F.min("started_at")).cast("string"), F.lit(NOT_RESUMED)),
+            F.greatest(F.unix_micros(F.max("ended_at")), F.lit(self._findings.properties.get("clock"))),
+        ).first()
+        stored = {*self._stretches.partitions(), *self._findings.partitions()}
+        days = [day for day in stored if day >= first_day]
         now = F.timestamp_micros(F.lit(clock).cast("bigint"))
         findings = _silences(self._stretches.read(days), now)
         self._findings.replace(days, findings, batch_id, {"clock": clock})
 
-    def read(self) -> DataFrame:
-        return self._findings.read().drop("resume_day")
-
-    def _add_activity(self, arrived: DataFrame, batch_id: int) -> None:
-        days = self._stretches.partitions_since(arrived, utc_date("started_at"))
-        stored = self._stretches.read(days).drop("resumed_at", "resume_day")
-        merged = Ordered.of(_ACTIVITY.merge(stored.unionByName(arrived)), ["device_id"], ["started_at"])
-        linked = merged.after(resumed_at=nearest(F.col("started_at"))).rows
-        resume_day = F.coalesce(utc_date("resumed_at"), F.lit(NOT_RESUMED).cast("date"))
-        self._stretches.replace(days, linked.withColumn("resume_day", resume_day), batch_id)
-
 
 def _silences(stretches: DataFrame, now: Column) -> DataFrame:
     has_lasted = F.col("resumed_at").isNotNull() | (shift("ended_at", SILENCE_SECONDS) < now)
@@ -89,7 +95,6 @@ def _silences(stretches: DataFrame, now: Column) -> DataFrame:
         "last_record.produced_at",
         "resumed_at",
         millis_between("ended_at", "resumed_at").alias("silence_ms"),
-        "resume_day",
     )
 
 

@@ -5,9 +5,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.functions.time import HOUR, period_start, shift, utc_date
+from vitalstream.functions.time import HOUR, period_start, periods_near, shift
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.storage.partitioning import by_day
 from vitalstream.storage.staging import cached, scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
@@ -16,20 +17,16 @@ BASELINE_HOURS = 24
 SURGE_FACTOR = Decimal("1.5")
 MIN_DEVICES_ALERTED = 3
 
-SEEN_SCHEMA = "hour_start TIMESTAMP, device_id STRING, as_alerted BOOLEAN, day DATE"
-COUNT_SCHEMA = "hour_start TIMESTAMP, devices BIGINT, devices_alerted BIGINT, day DATE"
+SEEN_SCHEMA = "hour_start TIMESTAMP, device_id STRING, as_alerted BOOLEAN"
+COUNT_SCHEMA = "hour_start TIMESTAMP, devices BIGINT, devices_alerted BIGINT"
 
 
 def flag_surges(hours: DataFrame) -> DataFrame:
     """Compare each hour's share of alerting devices with that of the 24 clock hours before it."""
-    later_hours = F.sequence(
-        F.unix_seconds(shift("hour_start", HOUR)),
-        F.unix_seconds(shift("hour_start", BASELINE_HOURS * HOUR)),
-        F.lit(HOUR),
-    )
+    later_hours = periods_near(shift("hour_start", HOUR), HOUR, after=(BASELINE_HOURS - 1) * HOUR)
     baselines = (
-        hours.withColumn("later", F.explode(later_hours))
-        .groupBy(F.timestamp_seconds("later").alias("hour_start"))
+        hours.withColumn("later", later_hours)
+        .groupBy(F.timestamp_seconds(F.col("later") * HOUR).alias("hour_start"))
         .agg(F.sum("devices").alias("usual"), F.sum("devices_alerted").alias("usual_alerted"))
     )
     # Cross-multiplied in decimals, so that a share exactly on the limit is no surge.
@@ -53,28 +50,26 @@ class FleetSurges(StreamJob):
     def __init__(self, spark: SparkSession, output: str, detector: Detector):
         super().__init__(spark, output)
         self._detector = detector
-        self._counted = VersionedTable(spark, f"{output}/counted_devices", SEEN_SCHEMA, "day")
-        self._hours = VersionedTable(spark, f"{output}/hours", COUNT_SCHEMA, "day")
+        days = by_day("hour_start")
+        self._counted = VersionedTable(spark, f"{output}/counted_devices", SEEN_SCHEMA, days)
+        self._hours = VersionedTable(spark, f"{output}/hours", COUNT_SCHEMA, combine=_add_up)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """One row for each count that a reading puts its device in: scored, and maybe alerted."""
+        counts = "explode(IF(prediction = 1, array(false, true), array(false))) AS as_alerted"
+        hour_start = period_start("produced_at", HOUR).alias("hour_start")
+        return self._detector.score(rows).select(hour_start, "device_id", F.expr(counts))
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = self._detector.score(batch).select(
-            period_start("produced_at", HOUR).alias("hour_start"),
-            "device_id",
-            F.expr("explode(IF(prediction = 1, array(false, true), array(false)))").alias("as_alerted"),
-            utc_date("produced_at").alias("day"),
-        )
-        with cached(sightings.distinct()) as seen:
-            counted = self._counted.read(self._counted.partitions_hit(seen))
-            with cached(seen.join(counted, seen.columns, "left_anti")) as new:
-                increments = new.selectExpr(
-                    "hour_start",
-                    "IF(as_alerted, 0, 1) AS devices",
-                    "IF(as_alerted, 1, 0) AS devices_alerted",
-                    "day",
-                )
-                # Counts go first: a replay can work them out again only while the devices are new.
-                self._hours.merge(_add_up(increments), _add_up, batch_id)
-                self._counted.append(new, batch_id)
+        with cached(batch.distinct()) as seen:
+            new = self._counted.unseen(seen, seen.columns)
+            increments = new.groupBy("hour_start").agg(
+                F.count_if(~F.col("as_alerted")).alias("devices"),
+                F.count_if("as_alerted").alias("devices_alerted"),
+            )
+            # Counts go first: a replay can work them out only while the devices are still new.
+            self._hours.merge(increments, batch_id)
+            self._counted.merge(new, batch_id)
 
     def read(self) -> DataFrame:
         return flag_surges(self._hours.read())
@@ -82,7 +77,7 @@ class FleetSurges(StreamJob):
 
 def _add_up(counts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("devices", "devices_alerted"))
-    return counts.groupBy("hour_start", "day").agg(*sums)
+    return counts.groupBy("hour_start").agg(*sums)
 
 
 def fleet_alert_surges_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.functions.time import period_start, utc_date
+from vitalstream.functions.time import period_start
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.storage.partitioning import by_day
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
@@ -15,48 +16,45 @@ SLIDE_SECONDS = 20
 
 SCHEMA = (
     "device_id STRING, window_start TIMESTAMP, readings BIGINT, alerts BIGINT, bp_sum BIGINT, "
-    "peak_hr INT, peak_oldpeak DOUBLE, day DATE"
+    "peak_hr INT, peak_oldpeak DOUBLE"
 )
 
 
-def window_totals(scored: DataFrame) -> DataFrame:
-    """Totals that can be added up, for each device and sliding window with a reading.
-
-    Readings are summed per slide first, so only those sums are copied to the overlapping windows.
-    """
-    slides = _add_up(
-        scored.select(
-            "device_id",
-            period_start("produced_at", SLIDE_SECONDS).alias("window_start"),
-            F.lit(1).alias("readings"),
-            F.col("prediction").alias("alerts"),
-            F.col("resting_bp").alias("bp_sum"),
-            F.col("max_hr").alias("peak_hr"),
-            F.col("oldpeak").cast("double").alias("peak_oldpeak"),
-        )
-    )
-    window = F.window("window_start", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-    return _add_up(slides.withColumn("window_start", window["start"]))
-
-
 def _add_up(totals: DataFrame) -> DataFrame:
-    summed = totals.groupBy("device_id", "window_start").agg(
+    return totals.groupBy("device_id", "window_start").agg(
         *(F.sum(name).alias(name) for name in ("readings", "alerts", "bp_sum")),
         *(F.max(name).alias(name) for name in ("peak_hr", "peak_oldpeak")),
     )
-    return summed.withColumn("day", utc_date("window_start"))
 
 
 class SlidingWindows(StreamJob):
-    """Adds each batch to the stored windows. Windows never close, so late records count too."""
+    """Adds each batch to the stored windows. Windows never close, so late records count too.
+
+    Readings are summed per slide first, so only those sums are copied to the overlapping windows.
+    """
 
     def __init__(self, spark: SparkSession, output: str, detector: Detector):
         super().__init__(spark, output)
         self._detector = detector
-        self._table = VersionedTable(spark, f"{output}/windows", SCHEMA, "day")
+        self._table = VersionedTable(
+            spark, f"{output}/windows", SCHEMA, by_day("window_start"), combine=_add_up
+        )
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return self._detector.score(rows).select(
+            "device_id",
+            period_start("produced_at", SLIDE_SECONDS).alias("window_start"),
+            F.lit(1).alias("readings"),
+            F.col("prediction").alias("alerts"),
+            F.col("resting_bp").alias("bp_sum"),
+            F.col("max_hr").alias("peak_hr"),
+            F.col("oldpeak").cast("double").alias("peak_oldpeak"),
+        )
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(window_totals(self._detector.score(batch)), _add_up, batch_id)
+        window = F.window("window_start", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+        windows = _add_up(_add_up(batch).withColumn("window_start", window["start"]))
+        self._table.merge(windows, batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(

@@ -5,35 +5,38 @@ from pyspark.sql import functions as F
 
 from vitalstream.operators.ordered import Ordered, nearest
 from vitalstream.sources.replay import increment, increment_ends
-from vitalstream.sources.tables import TOKEN_CHANGES
-from vitalstream.storage.staging import scratch_folder, stage, staging_scope
-from vitalstream.storage.versioned_table import VersionedTable, bucket_of
+from vitalstream.sources.tables import TOKEN_CHANGES, column_names
+from vitalstream.storage.staging import scratch_folder, staging_scope
+from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.tokens.events import CHANGE_ORDER, EVENT_SCHEMA, token_events
 
-PERIOD_SCHEMA = (
-    "token STRING, opened_by BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP, replaced_by STRING"
+HISTORY_SCHEMA = (
+    f"{EVENT_SCHEMA}, period STRUCT<valid_to: TIMESTAMP, replaced_by: STRING>, load_no BIGINT"
 )
 
 
-def live_periods(events: DataFrame) -> DataFrame:
-    """One row per period in which a token was live: from an issue to the next retirement."""
+def mark_periods(events: DataFrame) -> DataFrame:
+    """Add ``period`` to each event that issues a token which wasn't live: how that period ends."""
     retirement = F.when(~F.col("is_issued"), F.struct("changed_at", "replaced_by"))
     walked = (
         Ordered.of(events, ["token"], CHANGE_ORDER)
         .before(was_live=nearest(F.col("is_issued")))
-        .after(end=nearest(retirement))
+        .after(ending=nearest(retirement))
     )
-    return walked.rows.where("is_issued AND NOT was_live <=> true").selectExpr(
-        "token",
-        "change_id AS opened_by",
-        "changed_at AS valid_from",
-        "end.changed_at AS valid_to",
-        "end.replaced_by AS replaced_by",
+    period = "struct(ending.changed_at AS valid_to, ending.replaced_by)"
+    return walked.rows.selectExpr(
+        *events.columns, f"IF(is_issued AND NOT was_live <=> true, {period}, NULL) AS period"
+    )
+
+
+def _keep_last_load(history: DataFrame) -> DataFrame:
+    return history.groupBy(column_names(EVENT_SCHEMA)).agg(
+        F.max_by("period", "load_no").alias("period"), F.max("load_no").alias("load_no")
     )
 
 
 class TokenHistory:
-    """The stored periods, and the events behind them.
+    """A table of all token events, in which those that open a live period also say how it ends.
 
     A change that arrives late can fall anywhere in a token's past. So each load works out anew the
     periods of the tokens that it names, and leaves all other tokens as they are.
@@ -41,40 +44,34 @@ class TokenHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._events = VersionedTable(
-            spark, f"{path}/events", f"{EVENT_SCHEMA}, bucket INT", "bucket"
-        )
-        self._periods = VersionedTable(
-            spark, f"{path}/periods", f"{PERIOD_SCHEMA}, bucket INT", "bucket"
-        )
+        self._table = VersionedTable(spark, path, HISTORY_SCHEMA, combine=_keep_last_load)
 
     def load(self, changes: DataFrame, through_id: int) -> None:
         """Merge in the changes up to ``through_id`` that aren't loaded yet."""
-        if self._periods.has_reached(through_id):
+        if self._table.has_reached(through_id):
             return
+        fresh = token_events(increment(changes, "change_id", self._table.position, through_id))
+        earlier = self._table.read(keys=fresh.select("token")).select(*fresh.columns)
         with staging_scope(self._spark):
-            fresh = token_events(increment(changes, "change_id", self._periods.position, through_id))
-            fresh = stage(fresh.withColumn("bucket", bucket_of("token")))
-            unstored = increment(fresh, "change_id", self._events.position, through_id)
-            self._events.append(unstored, through_id)
-
-            buckets = self._events.partitions_hit(fresh)
-            named = fresh.select("token").distinct()
-            events = self._events.read(buckets).join(named, "token", "left_semi").drop("bucket")
-            redone = live_periods(events).withColumn("bucket", bucket_of("token"))
-            others = self._periods.read(buckets).join(named, "token", "left_anti")
-            self._periods.replace(buckets, others.unionByName(redone), through_id)
+            marked = mark_periods(earlier.unionByName(fresh))
+            load_no = F.lit(through_id).cast("bigint")
+            self._table.merge(marked.withColumn("load_no", load_no), through_id)
 
     def read(self) -> DataFrame:
-        return self._periods.read().drop("bucket")
+        """One row per period; ``valid_to`` and ``replaced_by`` are null while it is open."""
+        return (
+            self._table.read()
+            .where("period IS NOT NULL")
+            .selectExpr("token", "change_id AS opened_by", "changed_at AS valid_from", "period.*")
+        )
 
 
 def token_history_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Load the changes in increments; return the history. A kept ``output`` gets only what is new."""
+    """Load the changes in increments and return the history. A kept output gets only new ones."""
     changes = TOKEN_CHANGES.read(spark, data_dir)
-    history = TokenHistory(spark, output or scratch_folder(spark))
+    history = TokenHistory(spark, f"{output or scratch_folder(spark)}/token_history")
     for through_id in increment_ends(changes, "change_id", increments):
         history.load(changes, through_id)
     return history.read()

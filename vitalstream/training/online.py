@@ -17,7 +17,7 @@ from vitalstream.sources.replay import land_backlog
 from vitalstream.sources.tables import CLINIC_EXAMS
 from vitalstream.storage.files import Location
 from vitalstream.storage.staging import scratch_folder, stage
-from vitalstream.storage.versioned_table import VersionedTable, bucket_of
+from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
 from vitalstream.training.exams import usable_exams
 from vitalstream.training.newton import TERMS, Problem, as_examples, minimise
@@ -68,26 +68,21 @@ class OnlineTraining(StreamJob):
     Only the ids of learned exams are kept, so that a copy in a later batch isn't learned again.
     """
 
-    input_columns = ("*",)
-
     def __init__(self, spark: SparkSession, output: str, vocabulary: Vocabulary):
         super().__init__(spark, output)
         self._vocabulary = vocabulary
         self._versions = Location(spark, f"{output}/versions")
-        self._learned = VersionedTable(
-            spark, f"{output}/learned_exams", "exam_id BIGINT, bucket INT", "bucket"
-        )
+        self._learned = VersionedTable(spark, f"{output}/learned_exams", "exam_id BIGINT")
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._learned.has_reached(batch_id):
             return
         training = usable_exams(batch, self._vocabulary).where("NOT is_holdout")
-        learned = self._learned.read(self._learned.partitions_hit(batch, bucket_of("exam_id")))
-        fresh = stage(training.join(learned, "exam_id", "left_anti"))
+        fresh = stage(self._learned.unseen(training, ["exam_id"]))
         version = self._versions / f"{batch_id:012}.json"
         if not version.exists():
             version.create_text(self.latest().updated(fresh).to_json())
-        self._learned.append(fresh.withColumn("bucket", bucket_of("exam_id")), batch_id)
+        self._learned.merge(fresh, batch_id)
 
     def latest(self) -> Belief:
         names = self._versions.names()
