@@ -66,10 +66,13 @@ def _records(random: Random, count: int = 1_500) -> list[tuple]:
         vitals = random.choice([CALM, CALM, BORDERLINE, ACUTE, ACUTE, ACUTE])
         vitals = {**vitals, "Oldpeak": random.choice([vitals["Oldpeak"], 2.3])}
         if random.random() < 0.02:
-            vitals[random.choice(["RestingBP", "MaxHR"])] = random.choice([400, -(2**31), 2**31 - 1])
+            extreme = random.choice([400, -(2**31), 2**31 - 1])
+            vitals[random.choice(["RestingBP", "MaxHR"])] = extreme
         if number % 500 > 330:
             vitals = {**ACUTE, "RestingECG": random.choice(["ST", "Abnormal"])}
-        value = ODD_VALUES[number // 15 % len(ODD_VALUES)] if number % 15 == 0 else reading(vitals, device)
+        value = reading(vitals, device)
+        if number % 15 == 0:
+            value = ODD_VALUES[number // 15 % len(ODD_VALUES)]
         key = random.choice([device.encode(), b"device_id", None, b"\xff"])
         partition = 0 if number % 100 < 70 else number % 3
         instant = _instant(random, _slot(random, number / count))
@@ -150,7 +153,8 @@ def _outages(random: Random) -> list[tuple]:
     rows = [(100, "gateway", at(150_000), None), (101, "notifier", at(200_000), None)]
     for number in range(30):
         start, slots = 10 * random.randrange(300), random.choice([-1, 0, 1, 3, 30, 31])
-        rows.append((number, ("gateway", "notifier")[number % 2], at(start), at(start + 10 * slots)))
+        service = "notifier" if number % 2 else "gateway"
+        rows.append((number, service, at(start), at(start + 10 * slots)))
     return rows
 
 

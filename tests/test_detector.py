@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from vitalstream.plans.detector import Detector
 from vitalstream.plans.stages import alert_bodies, detected_alerts
 from vitalstream.schema import ALERT, VITALS
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.streaming.detection import Detection
 
 
 def outcomes(detector: Detector, records) -> list[dict]:
@@ -59,6 +61,15 @@ def test_detection_is_one_narrow_stage_with_one_typed_parse(spark, sample_dir, c
     assert "struct<record_id:bigint,record_value:binary,topic:string,produced_at:timestamp>" in plan
 
 
+def test_the_generated_code_is_short_enough_for_the_jvm_to_compile(
+    spark, detector, sample_dir, tmp_path, capsys
+):
+    records = HEARTBEAT_RECORDS.read(spark, sample_dir)
+    Detection(spark, tmp_path, detector).prepare(records).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= 8_000
+
+
 def test_strict_mode_fails_only_on_complete_readings(spark, detector):
     strict = Detector(detector.vocabulary, detector.scorer, strict=True)
     assert strict.detect(log_of(spark, [reading(ACUTE), reading(Sex="?", Age=None)])).count() == 1

@@ -11,7 +11,7 @@ from tests.building import ACUTE, CALM, as_frame, at, reading, record
 from tests.comparing import assert_as_defined, rows_of
 from vitalstream.functions.time import HOUR
 from vitalstream.models.linear import stored_model
-from vitalstream.sources.replay import increment, increment_ends
+from vitalstream.sources.replay import increments
 from vitalstream.sources.tables import (
     ALERT_REQUESTS,
     DEVICE_MESSAGES,
@@ -58,11 +58,6 @@ def feed_with_crashes(open_job: Callable[[], StreamJob], batches: list[DataFrame
     return open_job().read()
 
 
-def in_arrival_order(rows: DataFrame, id_column: str) -> list[DataFrame]:
-    ends = increment_ends(rows, id_column, 3)
-    return [increment(rows, id_column, after, end) for after, end in zip([None, *ends], ends)]
-
-
 def out_of_order(rows: DataFrame, time: str) -> list[DataFrame]:
     """A third of all rows, then the others before midnight, and last the others after it."""
     is_early = F.xxhash64(*rows.columns) % 3 == 0
@@ -93,7 +88,7 @@ def test_views_take_records_in_any_order(spark, awkward_dir, detector, tmp_path,
 
 
 def test_cooldown_goes_on_across_batches(spark, awkward_dir, detector, tmp_path, log):
-    batches = in_arrival_order(log, "record_id")
+    batches = increments(log, "record_id", 3)
     decisions = feed_with_crashes(lambda: Cooldown(spark, tmp_path, detector), batches)
     assert_as_defined(decisions, "alert_cooldown_stream", awkward_dir)
     to_send = Cooldown(spark, tmp_path, detector).to_send.read().select("record_id")
@@ -114,7 +109,7 @@ def test_state_carries_into_a_flood(
 
 
 def test_escalations_go_on_across_batches(spark, awkward_dir, detector, tmp_path, log):
-    batches = in_arrival_order(log, "record_id")
+    batches = increments(log, "record_id", 3)
     result = feed_with_crashes(lambda: Escalations(spark, tmp_path, detector), batches)
     assert_as_defined(result, "sustained_alerts_stream", awkward_dir)
 
@@ -128,7 +123,7 @@ def test_the_candidate_raises_no_alerts(spark, awkward_dir, detector, tmp_path,
 
 def test_redeliveries_are_recognised_across_batches(spark, awkward_dir, tmp_path):
     messages = DEVICE_MESSAGES.read(spark, awkward_dir)
-    batches = in_arrival_order(messages, "message_id")
+    batches = increments(messages, "message_id", 3)
     open_job = partial(RedeliveryFilter, spark, tmp_path, period_seconds=HOUR)
     kept = feed_with_crashes(open_job, batches)
     assert kept.exceptAll(messages).isEmpty()

@@ -74,6 +74,14 @@ def test_no_window_holds_much_of_a_hot_key(spark, sampled_slices):
     assert numbered.rows.agg(F.max("place")).first()[0] < 128
 
 
+def test_the_plan_stays_small_with_thousands_of_slices(spark, small_slices, capsys):
+    rows = spark.range(150_000).withColumn("key", F.lit("hot"))
+    numbered = Ordered.of(rows, ["key"], ["id"]).before(place=total(F.lit(1))).rows
+    numbered.explain()
+    assert len(capsys.readouterr().out) < 30_000
+    assert numbered.where("place <> id").isEmpty()
+
+
 @pytest.mark.parametrize("join, pick", [(join_previous, max), (join_next, min)])
 def test_as_of_joins_include_events_at_the_same_instant(spark, small_slices, join, pick):
     rows, events = skewed_rows(700, seed=1), skewed_rows(300, seed=2)

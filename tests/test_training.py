@@ -144,7 +144,8 @@ def test_online_training_holds_up(spark, sample_dir, tmp_path):
     result = online_model_refresh_stream(spark, sample_dir, str(tmp_path))
     assert_predicts_exams(result, exams, 0.03)
     assert {row.exams_learned for row in result.collect()} == {(~exams.is_holdout).sum()}
-    assert len(list(tmp_path.glob("versions/*.json"))) >= 3
+    versions = [Detector.published(spark, str(path)) for path in tmp_path.glob("versions/0*")]
+    assert len({version.scorer for version in versions}) == 3
 
 
 def test_online_training_skips_copies_and_holdout(spark, detector, awkward_dir, tmp_path):

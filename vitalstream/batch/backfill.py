@@ -48,8 +48,9 @@ class AlertArchive:
     """Alerts with readable labels, and rejected records, each in a table partitioned by day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.alerts = VersionedTable(spark, f"{path}/alerts", ALERT_SCHEMA, by_day("produced_at"))
-        self.rejects = VersionedTable(spark, f"{path}/rejects", REJECT_SCHEMA, by_day("produced_at"))
+        days = by_day("produced_at")
+        self.alerts = VersionedTable(spark, f"{path}/alerts", ALERT_SCHEMA, days)
+        self.rejects = VersionedTable(spark, f"{path}/rejects", REJECT_SCHEMA, days)
 
     def backfill(self, records: DataFrame, detector: Detector, days: DayRange = DayRange()) -> None:
         """Replace the given days, also those that now have no alerts, and leave all others."""

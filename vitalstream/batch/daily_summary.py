@@ -27,7 +27,7 @@ class DailySummary:
         self._detector = detector
 
     def load(self, records: DataFrame, through_id: int) -> None:
-        """Merge in the records up to ``through_id`` that aren't loaded yet, each into its own day."""
+        """Merge in the records up to ``through_id`` that aren't loaded yet, each into its day."""
         fresh = increment(records, "record_id", self.table.position, through_id)
         scored = self._detector.score(fresh).withColumn("reading_date", utc_date("produced_at"))
         singles = scored.selectExpr(
@@ -70,7 +70,7 @@ def _add_up(summaries: DataFrame) -> DataFrame:
 def device_daily_summary_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Load the log in increments, and return the summary. A kept ``output`` gets only what is new."""
+    """Load the log in increments and return the summary. A kept output gets only new records."""
     records = HEARTBEAT_RECORDS.read(spark, data_dir)
     path = f"{output or scratch_folder(spark)}/daily_summary"
     summary = DailySummary(spark, path, Detector.stored(spark, data_dir))

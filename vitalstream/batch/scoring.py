@@ -24,7 +24,7 @@ def score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_supplied_model(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
-    """Every scorable reading as a caller's own model object sees it; by default the stored forest."""
+    """Every scorable reading as a caller's model object sees it; by default the stored forest."""
     if model is None:
         model = Forest.load(spark, FOREST_NODES.path_in(data_dir))
     detector = Detector(Vocabulary.in_use(spark, data_dir), SuppliedModel(model))

@@ -83,7 +83,7 @@ from vitalstream.tokens.families import token_families
 from vitalstream.tokens.history import token_history_merge
 from vitalstream.tokens.reroute import reroute_alerts_to_current_token
 from vitalstream.training.anomalies import vitals_anomaly_distances
-from vitalstream.training.calibration import calibrate_scores
+from vitalstream.training.calibration import alerts_with_risk, calibrate_scores
 from vitalstream.training.classifier import retrain_and_rescore_log, train_and_publish_classifier
 from vitalstream.training.clusters import device_vitals_clusters
 from vitalstream.training.early_warning import early_warning_forecast
@@ -101,6 +101,7 @@ _ALL = (
     alert_rates_by_cohort,
     alert_top_factors,
     alerts_before_diagnosis,
+    alerts_with_risk,
     archive_log,
     bridge_loss_reconciliation,
     bridge_relay_stream,

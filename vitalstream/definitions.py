@@ -16,13 +16,14 @@ SHARED_RELATIONS = (
     "checked_requests",
     "usable_exams",
     "token_events",
+    "calibrate_scores",
 )
 
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def has_definition(name: str) -> bool:
-    """Whether SQL can state the job's result; it can't for estimates, samples and trained models."""
+    """Whether SQL states the job's result; it can't for estimates, samples and trained models."""
     return name in _FILES
 
 

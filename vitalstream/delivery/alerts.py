@@ -3,7 +3,6 @@
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalstream.delivery.clients import ClientFactory
 from vitalstream.delivery.sending import SendPolicy, deliver
@@ -62,7 +61,7 @@ class Outbox:
 
 
 class Poster:
-    """A sender that posts alerts and stores the receipts. A batch with receipts isn't sent again."""
+    """A sender that posts alerts and stores receipts. A batch with receipts isn't sent again."""
 
     def __init__(
         self,

@@ -31,7 +31,8 @@ def find_out_of_range(scored: DataFrame, exams: DataFrame) -> DataFrame:
         scored.select("record_id", "prediction", each_feature(MEASURES))
         .join(F.broadcast(ranges), "feature")  # One row for each of the six measures.
         .where("value NOT BETWEEN exam_min AND exam_max")
-        .selectExpr("record_id", "feature", "value AS observed", "exam_min", "exam_max", "prediction")
+        .withColumnRenamed("value", "observed")
+        .select("record_id", "feature", "observed", "exam_min", "exam_max", "prediction")
     )
 
 
@@ -83,4 +84,5 @@ def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the log has drifted from the exams, day by day."""
     vocabulary = Vocabulary.in_use(spark, data_dir)
     scorable = encode_log(HEARTBEAT_RECORDS.read(spark, data_dir), vocabulary).where(is_scorable())
-    return population_stability(scorable, usable_exams(CLINIC_EXAMS.read(spark, data_dir), vocabulary))
+    exams = usable_exams(CLINIC_EXAMS.read(spark, data_dir), vocabulary)
+    return population_stability(scorable, exams)

@@ -3,26 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.models.linear import LinearModel
-from vitalstream.models.scorer import predict_above
 from vitalstream.operators.ordered import Ordered, total
 
 _CELLS = {"true_pos": (1, 1), "false_pos": (1, 0), "false_neg": (0, 1), "true_neg": (0, 0)}
 
 
-def score_under_each(encoded: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """One row per encoded row and model, with ``model_name``, ``score`` and ``prediction``."""
-
-    def under(model: LinearModel) -> Column:
-        return F.struct(F.lit(model.name).alias("model_name"), model.score_column().alias("score"))
-
-    scored = encoded.select("*", F.inline(F.array(*map(under, models))))
-    return scored.withColumn("prediction", predict_above("score", 0))
-
-
 def classification_metrics(
     scored: DataFrame, group: Sequence[str], label: str = "heart_disease"
 ) -> DataFrame:
@@ -42,7 +30,10 @@ def classification_metrics(
     half_wins = f"CAST({positives} AS DECIMAL(16, 0)) * (2 * outranked + {negatives})"
     return (
         ranked.rows.groupBy(*group)
-        .agg(*(F.sum(cell).alias(cell) for cell in _CELLS), F.expr(f"sum({half_wins}) AS half_wins"))
+        .agg(
+            *(F.sum(cell).alias(cell) for cell in _CELLS),
+            F.sum(F.expr(half_wins)).alias("half_wins"),
+        )
         .selectExpr(
             *group,
             *_CELLS,
@@ -55,7 +46,7 @@ def classification_metrics(
 
 
 def write_holdout_metrics(scored_exams: Mapping[str, DataFrame], path: str) -> None:
-    """Write one row of metrics per named model, measured on the holdout ones of its scored exams."""
+    """Write one row of metrics per named model, measured on its scored holdout exams."""
     holdouts = (
         exams.where("is_holdout").select(
             F.lit(name).alias("model_name"), "score", "prediction", "heart_disease"

@@ -6,8 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.evaluation.metrics import classification_metrics, score_under_each
-from vitalstream.models.linear import LinearModel, stored_model, stored_models
+from vitalstream.evaluation.metrics import classification_metrics
+from vitalstream.models.linear import (
+    LinearModel,
+    as_array,
+    score_under,
+    stored_model,
+    stored_models,
+)
 from vitalstream.operators.summaries import count_above
 from vitalstream.plans.detector import Detector
 from vitalstream.schema import VITALS
@@ -23,7 +29,7 @@ def evaluate_by_group(exams: DataFrame, models: Sequence[LinearModel]) -> DataFr
         "stack(3, 'all', 'all', 'sex', sex, 'clinic', coalesce(clinic, '(none)')) "
         "AS (group_kind, group_value)"
     )
-    scored = score_under_each(exams, models).selectExpr("*", groups)
+    scored = score_under(exams, as_array(models)).selectExpr("*", groups)
     return classification_metrics(scored, ["model_name", "group_kind", "group_value"])
 
 
@@ -39,7 +45,7 @@ def rank_features(exams: DataFrame, model: LinearModel) -> DataFrame:
     for field in VITALS:
         weights = tuple(0.0 if other == field else w for other, w in zip(VITALS, model.weights))
         variants.append(dataclasses.replace(model, name=field.key, weights=weights))
-    metrics = classification_metrics(score_under_each(exams, variants), ["model_name"])
+    metrics = classification_metrics(score_under(exams, as_array(variants)), ["model_name"])
 
     # One row holds the twelve figures, and exists even if there are no exams.
     aucs = metrics.agg(F.expr("map_from_entries(collect_list(struct(model_name, auc))) AS auc"))
@@ -47,7 +53,8 @@ def rank_features(exams: DataFrame, model: LinearModel) -> DataFrame:
         f"struct(auc['{field.key}'] AS auc_without, {index} AS index, '{field.key}' AS feature)"
         for index, field in enumerate(VITALS)
     )
-    ranked = aucs.selectExpr("auc", f"posexplode(sort_array(array({features}))) AS (position, vital)")
+    in_order = F.sort_array(F.expr(f"array({features})"))
+    ranked = aucs.select("auc", F.posexplode(in_order).alias("position", "vital"))
     return ranked.selectExpr(
         "vital.feature", "auc['full'] AS auc_full", "vital.auc_without", "position + 1 AS place"
     )
@@ -61,7 +68,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_thresholds(
     scored_exams: DataFrame, scored_readings: DataFrame, thresholds: Sequence[float] = THRESHOLDS
 ) -> DataFrame:
-    """For each threshold, the exams it would flag rightly and wrongly, and the pushes it would cause."""
+    """For each threshold, the exams it flags rightly and wrongly, and the pushes it causes."""
     score, is_ill = F.col("score"), F.col("heart_disease") == 1
     ill, healthy = scored_exams.agg(F.count_if(is_ill), F.count_if(~is_ill)).first()
     exams = count_above(scored_exams, score, thresholds, {"true_pos": is_ill, "false_pos": ~is_ill})

@@ -1,11 +1,12 @@
 """Functions on numbers."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitalstream.functions.literals import literal
+
 
 def whole_part(value: Column) -> Column:
     """The floor of a double, as a double.
@@ -16,12 +17,16 @@ def whole_part(value: Column) -> Column:
     return F.when(F.abs(value) < 1e18, F.floor(value).cast("double")).otherwise(value)
 
 
-def count_reached(value: Column, rising: Sequence[int]) -> Column:
-    """How many of the rising integers are at most the value, by binary search."""
-    bounds = F.from_json(F.lit(json.dumps(list(rising))), "ARRAY<BIGINT>")
-    steps = F.lit([1 << bit for bit in range(len(rising).bit_length(), -1, -1)])
+def count_leading(numbers: Sequence[float], holds: Callable[[Column], Column]) -> Column:
+    """How many of the numbers meet a condition that holds only for a leading part of them.
+
+    This is a binary search, for placing a value among sorted bounds.
+    """
+    element = "BIGINT" if all(isinstance(number, int) for number in numbers) else "DOUBLE"
+    listed = literal(list(numbers), f"ARRAY<{element}>")
+    steps = literal([1 << bit for bit in reversed(range(len(numbers).bit_length()))], "ARRAY<INT>")
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, found + step - 1) <= value, found + step).otherwise(found)
+        return F.when(holds(F.get(listed, found + step - 1)), found + step).otherwise(found)
 
     return F.aggregate(steps, F.lit(0), advance)

@@ -1,11 +1,13 @@
 """Linear classifiers, which are stored as table rows and run as one column expression."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.functions.literals import literal
 from vitalstream.models.scorer import predict_above
 from vitalstream.operators.features import feature_sql
 from vitalstream.schema import VITALS
@@ -53,6 +55,26 @@ class LinearModel:
         )
 
 
+def as_array(models: Iterable[LinearModel]) -> Column:
+    """Models as one literal array of structs, from which a plan can pick or list them."""
+    fields = "name: STRING, intercept: DOUBLE, weights: ARRAY<DOUBLE>, rollout_micros: BIGINT"
+    return literal([asdict(model) for model in models], f"ARRAY<STRUCT<{fields}>>")
+
+
+def score_under(encoded: DataFrame, models: Column) -> DataFrame:
+    """One row per encoded row and element of `as_array`, with its name, score and prediction."""
+    terms = (f"_model.weights[{place}] * {feature_sql(f)}" for place, f in enumerate(VITALS))
+    return (
+        encoded.withColumn("_model", F.explode(models))
+        .selectExpr(
+            "* EXCEPT (_model)",
+            "_model.name AS model_name",
+            f"_model.intercept + {' + '.join(terms)} AS score",
+        )
+        .withColumn("prediction", predict_above("score", 0))
+    )
+
+
 def load_linear_models(spark: SparkSession, path: str) -> dict[str, LinearModel]:
     """All models of a ``linear_models`` table, by name."""
     table = LINEAR_MODELS.read_from(spark, path).selectExpr(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.models.scorer import predict_above
+from vitalstream.operators.barriers import flatten
 from vitalstream.operators.features import feature_array, has_features
-from vitalstream.operators.readings import flatten
 from vitalstream.schema import VITALS
 
 

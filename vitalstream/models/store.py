@@ -4,6 +4,8 @@ A version holds only JSON and Parquet files. Unlike a pickle, it runs no stored
 """
 
 import json
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -14,30 +16,41 @@ from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.schema import VITALS
 from vitalstream.storage.files import Location
 
-# Written last, so a version without it is unfinished.
 DESCRIPTION = "model.json"
 
 StorableModel = LinearModel | SparkMLModel
 
 
 def save_model(
-    spark: SparkSession, path: str, vocabulary: Vocabulary, scorer: StorableModel
+    spark: SparkSession,
+    path: str,
+    vocabulary: Vocabulary,
+    scorer: StorableModel,
+    notes: Mapping[str, Any] | None = None,
 ) -> None:
-    """Publish a new model version at ``path``."""
-    vocabulary.save(f"{path}/vocabulary")
+    """Publish a new model version, whole or not at all. ``notes`` are for the job that made it."""
+    version = Location(spark, path)
+    draft = version.draft()
+    vocabulary.save(f"{draft.path}/vocabulary")
     if isinstance(scorer, LinearModel):
         kind = "linear"
-        scorer.as_table(spark).write.parquet(f"{path}/classifier")
+        scorer.as_table(spark).write.parquet(f"{draft.path}/classifier")
     else:
         kind = "spark_ml"
-        scorer.model.save(f"{path}/classifier")
-    description = {"kind": kind, "features": [field.key for field in VITALS]}
-    (Location(spark, path) / DESCRIPTION).create_text(json.dumps(description))
+        scorer.model.save(f"{draft.path}/classifier")
+    description = {"kind": kind, "features": [field.key for field in VITALS], "notes": notes}
+    (draft / DESCRIPTION).create_text(json.dumps(description))
+    version.publish(draft)
+
+
+def describe_model(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The ``kind``, ``features`` and ``notes`` of a published version."""
+    return json.loads((Location(spark, path) / DESCRIPTION).read_text())
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[Vocabulary, StorableModel]:
     """The vocabulary and classifier of a published version."""
-    description = json.loads((Location(spark, path) / DESCRIPTION).read_text())
+    description = describe_model(spark, path)
     if description["features"] != [field.key for field in VITALS]:
         raise ValueError(f"The model at {path} takes other features: {description['features']}")
     if description["kind"] == "linear":

@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalstream.operators.barriers import flatten
 from vitalstream.operators.features import select_features
-from vitalstream.operators.readings import flatten
 from vitalstream.session import ship_code_with_tasks
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.functions.text import ascii_lower
+from vitalstream.operators.barriers import compute_once
 from vitalstream.operators.lookup import CategoryLookup
 from vitalstream.operators.readings import normalize_categories
 from vitalstream.schema import CATEGORIES, LABEL_ALIASES, Field
@@ -33,14 +34,16 @@ class Vocabulary:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Resolve aliases, then add a ``_code`` column per category; null for an unknown label."""
-        return self._codes.apply(
+        encoded = self._codes.apply(
             normalize_categories(rows),
             key=lambda field: F.col(field.column),
             target=lambda field: field.feature_column,
         )
+        # Copies of the lookups would make the generated method too long for the JVM to compile.
+        return compute_once(encoded, [field.feature_column for field in CATEGORIES])
 
     def decode(self, alerts: DataFrame) -> DataFrame:
-        """Replace each category's code, in plain decimal text, by its label; null if it has none."""
+        """Replace each category's code, in plain decimal text, by its label, or by null."""
         return self._labels.apply(
             alerts, key=lambda field: F.col(field.column), target=lambda field: field.column
         )
@@ -54,7 +57,8 @@ class Vocabulary:
         def spelling(field: Field) -> Column:
             folded = resolved = ascii_lower(F.trim(field.column))
             for alias, label in LABEL_ALIASES.get(field, {}).items():
-                resolved = F.when(folded == ascii_lower(F.lit(alias)), ascii_lower(F.lit(label))).otherwise(resolved)
+                is_alias = folded == ascii_lower(F.lit(alias))
+                resolved = F.when(is_alias, ascii_lower(F.lit(label))).otherwise(resolved)
             return resolved
 
         guessed = self._spellings.apply(encoded, spelling, lambda field: f"_{field.column}_guess")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.text import keys_where
-from vitalstream.operators.readings import flatten
+from vitalstream.operators.barriers import flatten
 from vitalstream.schema import ALERT, CATEGORIES, OLDPEAK, Field
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -108,7 +108,8 @@ def _acceptable_value(field: Field, body: str) -> str:
     if field.is_text:
         return value
     if field != OLDPEAK:
-        return f"IF(abs({value}) < 1e15D AND {value} = rint({value}), CAST({value} AS BIGINT), NULL)"
+        is_whole = f"abs({value}) < 1e15D AND {value} = rint({value})"
+        return f"IF({is_whole}, CAST({value} AS BIGINT), NULL)"
     # A variant holds -0.0 as a decimal, which has no signed zero.
     may_be_signed_zero = (
         f"{value} = 0 AND contains({body}, '-0.0') "

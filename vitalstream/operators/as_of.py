@@ -86,7 +86,7 @@ def _interleave(left: Timed, events: Timed, events_first: bool) -> Ordered:
         F.col(events.key).alias(left.key),
         F.col(events.time).alias(left.time),
         F.col(events.id).alias(left.id),
-        F.struct(*(column for column in events.rows.columns if column != events.key)).alias("_event"),
+        F.expr(f"struct(* EXCEPT ({events.key}))").alias("_event"),
     )
     both = left.rows.unionByName(event_rows, allowMissingColumns=True)
     both = both.withColumn("_goes_second", F.col("_event").isNull() == events_first)

@@ -1,8 +1,8 @@
-"""From readings to the eleven numbers that a model takes, and the reasons why some don't get there."""
+"""The eleven numbers that a model takes, and the reasons why a reading may lack some."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitalstream.functions.text import keys_where
@@ -54,7 +54,8 @@ def unknown_keys() -> Column:
 def unknown_labels() -> Column:
     """The categories without a code, as an array of ``(feature, category)`` in schema order."""
     labels = (
-        f"IF({f.feature_column} IS NULL, struct('{f.key}' AS feature, {f.column} AS category), NULL)"
+        f"IF({f.feature_column} IS NULL, "
+        f"struct('{f.key}' AS feature, {f.column} AS category), NULL)"
         for f in CATEGORIES
     )
     return F.expr(f"array_compact(array({', '.join(labels)}))")

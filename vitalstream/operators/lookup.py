@@ -1,11 +1,11 @@
 """Per-category lookups that stay inside the plan while they are small."""
 
-import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from vitalstream.functions.literals import literal
 from vitalstream.schema import CATEGORIES, Field
 
 # Spark searches a map literal entry by entry, so a join is faster for larger tables.
@@ -39,10 +39,10 @@ class CategoryLookup:
             rows = rows.withColumn(target(field), F.col("_value")).drop("_key", "_value")
         return rows
 
-    def _as_literals(self, entries: list) -> dict[Field, Column]:
+    def _as_literals(self, entries: list[Row]) -> dict[Field, Column]:
         map_type = f"MAP<STRING, {dict(self._entries.dtypes)['value']}>"
         maps = {}
         for field in CATEGORIES:
             values = {entry.key: entry.value for entry in entries if entry.feature == field.key}
-            maps[field] = F.from_json(F.lit(json.dumps(values)), map_type)
+            maps[field] = literal(values, map_type)
         return maps

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vitalstream.operators.barriers import compute_once
 from vitalstream.storage.staging import stage
 
 # Overrides the number of rows in a slice, which otherwise follows from the size of the input.
@@ -81,15 +82,14 @@ class Ordered:
         if not most_cuts:
             return cls(rows, key, order, is_sliced=False)
         with_cuts = rows.join(F.broadcast(cuts), list(key), "left")
-        located = _with_slice(with_cuts, order, most_cuts)
-        return cls(located.selectExpr(*rows.columns, _SLICE), key, order, is_sliced=True)
+        return cls(_with_slice(with_cuts, order, most_cuts), key, order, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE)
 
     def split(self) -> tuple[DataFrame, "Ordered | None"]:
-        """The rows of the keys that one task can take whole, and the sliced keys if there are any."""
+        """The rows of the keys that one task can take whole, and the sliced keys, if any."""
         if not self.is_sliced:
             return self._rows, None
         sliced = dataclasses.replace(self, _rows=self._rows.where(F.col(_SLICE).isNotNull()))
@@ -224,4 +224,5 @@ def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFr
         further = f"{_SLICE} + {1 << bit}"
         step = f"IF(get(_cuts, {further} - 1) <= _place, {further}, {_SLICE})"
         rows = rows.withColumn(_SLICE, F.expr(step))
-    return rows
+    # A filter that was pushed down through the steps would triple in size with each.
+    return compute_once(rows.drop("_cuts", "_place"), [_SLICE])

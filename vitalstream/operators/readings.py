@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.text import keys_where, utf8_text
+from vitalstream.operators.barriers import flatten
 from vitalstream.schema import LABEL_ALIASES, OLDPEAK, READING, Field, columns_of
 
 _FLAW = "_flaw"
@@ -67,15 +68,6 @@ def _accepted_value(field: Field) -> str:
     return f"IF(_readable AND (_sent IS NULL OR {well_typed}), _typed.{field.key}, NULL)"
 
 
-def flatten(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, and keep later filters from moving below it.
-
-    With a plain projection, Catalyst would copy the JSON parser into every filter on a field. It
-    can't push a filter through a generator.
-    """
-    return rows.select("*", F.inline(F.array(struct)))
-
-
 def missing_keys(fields: Sequence[Field] = READING) -> Column:
     """The JSON keys of the fields that are null or NaN, joined by commas."""
     return keys_where(fields, _is_missing)

@@ -43,4 +43,5 @@ class Stretches:
     def _group(self, spans: DataFrame, by: Column) -> DataFrame:
         aggregates = {"started_at": F.min, "ended_at": F.max, **self.measures}
         grouped = spans.groupBy("device_id", by.alias("_group"))
-        return grouped.agg(*(agg(name).alias(name) for name, agg in aggregates.items())).drop("_group")
+        merged = grouped.agg(*(fold(name).alias(name) for name, fold in aggregates.items()))
+        return merged.drop("_group")

@@ -5,6 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalstream.functions.literals import literal
+from vitalstream.functions.numbers import count_leading
+from vitalstream.operators.barriers import flatten
+
 # Records are in time order by their event time, and then by their order of arrival.
 TIME_ORDER = ("produced_at", "record_id")
 
@@ -47,10 +51,11 @@ def count_above(
     exceed, so that none is copied for each threshold.
     """
     rising = sorted(map(float, thresholds))
-    exceeded = " + ".join(f"CAST(_value > {threshold}D AS INT)" for threshold in rising)
-    group = [F.expr(exceeded).alias("level"), *([] if item is None else [item.alias("item")])]
+    level = count_leading(rising, lambda threshold: threshold < F.col("_value"))
+    group = ["level"] if item is None else ["level", item.alias("item")]
     tallies = (F.count_if(condition).alias(name) for name, condition in counts.items())
-    levels = rows.withColumn("_value", value).groupBy(*group).agg(*tallies)
+    valued = flatten(rows, F.struct(value.alias("_value")))
+    levels = valued.withColumn("level", level).groupBy(*group).agg(*tallies)
     if item is not None:
         # An item has at most one row per level here, and is counted at the highest of them.
         highest = F.max("level").over(Window.partitionBy("item"))
@@ -58,7 +63,7 @@ def count_above(
         levels = levels.withColumn("items", counted.cast("int")).drop("item")
 
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in levels.columns[1:]]
-    listed = F.expr(f"array({', '.join(f'{threshold}D' for threshold in rising)})")
+    listed = literal(rising, "ARRAY<DOUBLE>")
     top_level = rows.sparkSession.range(1, numPartitions=1).selectExpr(f"{len(rising)} AS level")
     return (
         levels.groupBy("level")

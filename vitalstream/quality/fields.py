@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.functions.literals import literal
 from vitalstream.functions.text import ascii_lower
 from vitalstream.functions.time import utc_date
-from vitalstream.operators.readings import decode_value, flatten, parse_readings, values_as_sent
+from vitalstream.operators.barriers import flatten
+from vitalstream.operators.readings import decode_value, parse_readings, values_as_sent
 from vitalstream.schema import DEVICE, OLDPEAK, READING, Field
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 
@@ -19,7 +21,8 @@ def profile_fields(records: DataFrame) -> DataFrame:
     rows per record that the report implies never exist.
     """
     lacks_value = F.expr(" OR ".join(f"{field.column} IS NULL" for field in READING))
-    readings = parse_readings(records).withColumn("sent", F.when(lacks_value, values_as_sent(READING)))
+    as_sent = F.when(lacks_value, values_as_sent(READING))
+    readings = parse_readings(records).withColumn("sent", as_sent)
     keys = [field.key for field in READING]
     combinations = (
         readings.where("readable")
@@ -51,9 +54,9 @@ def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_ignored_keys(records: DataFrame) -> DataFrame:
     """One row per top-level JSON key outside the schema, with its use and what it resembles."""
-    schema_keys = ", ".join(f"'{field.key}'" for field in READING)
+    schema_keys = [field.key for field in READING]
     keys = F.map_keys(F.from_json("text", "MAP<STRING, STRING>"))
-    ignored = F.array_except(keys, F.expr(f"array({schema_keys})")).alias("ignored")
+    ignored = F.array_except(keys, literal(schema_keys, "ARRAY<STRING>")).alias("ignored")
     device = F.from_json("text", f"{DEVICE.key} STRING")[DEVICE.key]
     uses = (
         flatten(decode_value(records), F.struct(ignored))
@@ -61,8 +64,8 @@ def find_ignored_keys(records: DataFrame) -> DataFrame:
         .withColumn("device_id", device)
         .select("produced_at", "device_id", F.explode("ignored").alias("json_key"))
     )
-    by_lower_case = ", ".join(f"'{field.key.lower()}', '{field.key}'" for field in READING)
-    resembles = F.try_element_at(F.expr(f"map({by_lower_case})"), ascii_lower("json_key"))
+    by_lower_case = literal({key.lower(): key for key in schema_keys}, "MAP<STRING, STRING>")
+    resembles = F.try_element_at(by_lower_case, ascii_lower("json_key"))
     return (
         uses.groupBy("json_key")
         .agg(

@@ -15,9 +15,10 @@ def count_unknown_labels(encoded: DataFrame) -> DataFrame:
 
     ``sole_cause`` counts the readings that adding just this label would make scorable.
     """
-    blocked = encoded.where(is_complete() & ~has_known_labels()).withColumn("unknown", unknown_labels())
+    blocked = encoded.where(is_complete() & ~has_known_labels())
     return (
-        blocked.select("*", F.inline("unknown"))
+        blocked.withColumn("unknown", unknown_labels())
+        .select("*", F.inline("unknown"))
         .groupBy("feature", "category")
         .agg(
             F.count("*").alias("readings"),

@@ -68,11 +68,12 @@ def audit_offsets(records: DataFrame) -> DataFrame:
         F.expr(f"bit_or(IF(step = 0, {bit}, 0)) AS offsets"),
         F.expr(f"bit_or(IF(step = 1, {bit}, 0)) AS successors"),
     )
+    span = F.max("last_offset") - F.min("first_offset") + 1
     return words.groupBy("log_partition").agg(
         F.expr("sum(records) AS records"),
         F.expr("min(first_offset) AS first_offset"),
         F.expr("max(last_offset) AS last_offset"),
-        F.expr("max(last_offset) - min(first_offset) + 1 - sum(bit_count(offsets)) AS missing_offsets"),
+        (span - F.sum(F.bit_count("offsets"))).alias("missing_offsets"),
         F.expr("sum(bit_count(offsets & ~successors)) - 1 AS gaps"),
     )
 
@@ -103,7 +104,8 @@ def profile_lateness(
     order = ["log_offset", "record_id"]
     alerted_device = F.when(is_alert(), F.col("device_id")).alias("alerted_device")
     records = assessed.select("log_partition", *order, "produced_at", alerted_device)
-    seen = Ordered.of(records, ["log_partition"], order).before(latest=highest(F.col("produced_at")))
+    in_order = Ordered.of(records, ["log_partition"], order)
+    seen = in_order.before(latest=highest(F.col("produced_at")))
     lateness = (F.unix_micros("latest") - F.unix_micros("produced_at")) / MICROS_PER_SECOND
     counts = {"late_records": F.lit(True), "late_alerts": F.col("alerted_device").isNotNull()}
     late = seen.rows.where("latest > produced_at")

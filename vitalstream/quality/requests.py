@@ -13,7 +13,7 @@ from vitalstream.sources.tables import ALERT_REQUESTS
 
 
 def find_repeats(alerts: DataFrame, within_seconds: int = DAY) -> DataFrame:
-    """The valid requests that soon follow one with the same 13 values, however those are spelled."""
+    """The valid requests that soon follow one with the same 13 values, however spelled."""
     order = ["received_at", "request_id"]
     # Adding zero turns -0.0 into 0.0, which is the same value but another text.
     requests = alerts.withColumn("oldpeak", F.col("oldpeak") + 0.0).select(

@@ -30,7 +30,8 @@ def find_deviations(scored: DataFrame) -> DataFrame:
     )
     return (
         judged.selectExpr("*", f"inline(array({baselines}))")
-        .selectExpr("*", f"{n} * squares - total * total AS spread", f"{n}L * observed - total AS gap")
+        .withColumn("spread", F.expr(f"{n} * squares - total * total"))
+        .withColumn("gap", F.expr(f"{n}L * observed - total"))
         .where(f"spread > 0 AND gap * gap > {MAX_DEVIATIONS**2} * spread")
         .selectExpr(
             "record_id",

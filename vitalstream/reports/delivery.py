@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.delivery.stand_in import outage_spans
-from vitalstream.functions.numbers import count_reached
+from vitalstream.functions.numbers import count_leading
 from vitalstream.functions.time import millis_between, utc_date
 from vitalstream.operators.alerts import filter_alerts
 from vitalstream.plans.detector import scored_log
@@ -23,7 +23,7 @@ def alerts_in_outages(alerts: DataFrame, outages: DataFrame) -> DataFrame:
     edges = sorted({edge for span in outage_spans(outages) for edge in span if edge is not None})
 
     def segment_of(instant: str) -> Column:
-        return count_reached(F.unix_micros(instant), edges)
+        return count_leading(edges, lambda edge: edge <= F.unix_micros(instant))
 
     per_segment = (
         alerts.withColumn("segment", segment_of("produced_at"))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.functions.time import MINUTE, millis_between, shift
 from vitalstream.operators.alerts import is_alert
-from vitalstream.operators.as_of import Timed, with_look_back
-from vitalstream.operators.ordered import Ordered, nearest
+from vitalstream.operators.ordered import Ordered, nearest, total
 from vitalstream.operators.summaries import TIME_ORDER
 from vitalstream.plans.detector import scored_log
 
@@ -53,25 +52,38 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_lead_up(scored: DataFrame, seconds: int = LEAD_UP_SECONDS) -> DataFrame:
-    """For each alert, the device's readings in the time before it, and its last normal reading."""
+    """For each alert, the device's readings in the time before it, and its last normal reading.
+
+    Each alert puts a mark among the readings at both ends of its lead-up. The difference of the
+    running totals at the two marks describes the lead-up, however many readings it holds.
+    """
     readings = scored.select("device_id", *TIME_ORDER, "resting_bp", "prediction")
-    normal = F.when(F.col("prediction") == 0, F.struct(*TIME_ORDER, "resting_bp"))
-    with_normal = Ordered.of(readings, ["device_id"], TIME_ORDER)
-    alerts = with_normal.before(normal=nearest(normal)).rows.where(is_alert())
-    return with_look_back(
-        Timed(alerts, "device_id", *TIME_ORDER),
-        Timed(with_normal.rows, "device_id", *TIME_ORDER),
-        seconds,
-        sums={"prior_readings": F.lit(1), "prior_alerts": F.col("prediction"), "prior_bp": F.col("resting_bp")},
-    ).select(
-        "record_id",
-        "device_id",
-        "prior_readings",
-        "prior_alerts",
-        F.try_divide("prior_bp", "prior_readings").alias("prior_mean_bp"),
-        F.col("normal.record_id").alias("last_normal_id"),
-        millis_between("normal.produced_at", "produced_at").alias("since_normal_ms"),
-        (F.col("resting_bp").cast("bigint") - F.col("normal.resting_bp")).alias("bp_rise"),
+    # The sign is 0 for a reading, -1 for the mark at the start and 1 for the mark at the end.
+    sign = F.col("sign")
+    marked = readings.withColumn("sign", F.expr("explode(sequence(-prediction, prediction))"))
+    place = F.when(sign == -1, shift("produced_at", -seconds)).otherwise(F.col("produced_at"))
+    marked = marked.withColumns({"place": place, "is_reading": sign == 0})
+
+    summed = {"readings": F.lit(1), "alerts": F.col("prediction"), "bp": F.col("resting_bp")}
+    walked = Ordered.of(marked, ["device_id"], ["place", "is_reading", "record_id"]).before(
+        normal=nearest(F.when(F.col("prediction") == 0, F.struct(*TIME_ORDER, "resting_bp"))),
+        **{name: total(F.when(sign == 0, value)) for name, value in summed.items()},
+    )
+    since_normal = {
+        "last_normal_id": F.col("normal.record_id"),
+        "since_normal_ms": millis_between("normal.produced_at", "produced_at"),
+        "bp_rise": F.col("resting_bp").cast("bigint") - F.col("normal.resting_bp"),
+    }
+    prior = {name: F.sum(sign * F.col(name)) for name in summed}
+    return (
+        walked.rows.where(is_alert())
+        .groupBy("record_id", "device_id")
+        .agg(
+            prior["readings"].alias("prior_readings"),
+            prior["alerts"].alias("prior_alerts"),
+            F.try_divide(prior["bp"], prior["readings"]).alias("prior_mean_bp"),
+            *(F.max(F.when(sign == 0, value)).alias(name) for name, value in since_normal.items()),
+        )
     )
 
 

@@ -35,9 +35,10 @@ def cohort_rates(scored: DataFrame) -> DataFrame:
     """Alert rates for every combination and subtotal of age band, sex and chest pain type."""
     age = F.col("age")
     band = F.when(age < 40, "under_40").when(age < 55, "40_54").when(age < 70, "55_69")
+    banded = scored.withColumn("age_band", band.otherwise("70_plus"))
     cohort = ("age_band", "sex", "chest_pain_type")
     # The cube multiplies its input by eight, so it is given devices rather than readings.
-    devices = _readings_and_alerts(scored.withColumn("age_band", band.otherwise("70_plus")), *cohort)
+    devices = _readings_and_alerts(banded, *cohort)
     return (
         devices.cube(*cohort)
         .agg(
@@ -63,7 +64,12 @@ def rank_alerting_devices(scored: DataFrame, count: int = TOP_DEVICES) -> DataFr
     days = alerting.groupBy("alert_date").agg(F.sum("alerts").alias("day_alerts"))
     top = first_per_group(alerting, ["alert_date"], [F.desc("alerts"), "device_id"], count, "place")
     return top.join(days, "alert_date").selectExpr(
-        "alert_date", "place", "device_id", "alerts", "readings", "alerts / day_alerts AS share_of_day"
+        "alert_date",
+        "place",
+        "device_id",
+        "alerts",
+        "readings",
+        "alerts / day_alerts AS share_of_day",
     )
 
 
@@ -110,13 +116,12 @@ def active_devices_approx(
 def daily_quantiles(scorable: DataFrame) -> DataFrame:
     """Approximate percentiles of each measured vital per day. Each is a value that occurs."""
     shares = list(VITAL_QUANTILES.values())
-    days = scorable.groupBy(utc_date("produced_at").alias("reading_date")).agg(
-        F.count("*").alias("readings"),
-        *(
-            F.percentile_approx(F.expr(feature_sql(field)), shares, QUANTILE_ACCURACY).alias(field.key)
-            for field in MEASURED
-        ),
+    estimates = (
+        F.percentile_approx(F.expr(feature_sql(field)), shares, QUANTILE_ACCURACY).alias(field.key)
+        for field in MEASURED
     )
+    by_day = scorable.groupBy(utc_date("produced_at").alias("reading_date"))
+    days = by_day.agg(F.count("*").alias("readings"), *estimates)
     named = (f"quantiles[{index}] AS {name}" for index, name in enumerate(VITAL_QUANTILES))
     by_feature = days.unpivot(["reading_date", "readings"], None, "feature", "quantiles")
     return by_feature.selectExpr("reading_date", "feature", "readings", *named)

@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Also split a skewed join when a later step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A megabyte of compressed JSON takes about a second to parse, so small files are worth splitting.
+    # A megabyte of compressed JSON takes a core some time to parse, so split small files too.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression takes longer than a small batch runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

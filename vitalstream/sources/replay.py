@@ -1,10 +1,13 @@
 """Feeding a retained table to an incremental job in several steps, as it once arrived."""
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def increment_ends(rows: DataFrame, id_column: str, increments: int) -> list[int]:
+def increment_ends(rows: DataFrame, id_column: str, count: int) -> list[int]:
     """Rising ids that cut the rows into increments of about equal size; the last is the greatest.
 
     There are fewer increments than asked for only if there are too few distinct ids.
@@ -14,7 +17,7 @@ def increment_ends(rows: DataFrame, id_column: str, increments: int) -> list[int
         return []
     # Quantiles are found in doubles, which can't tell large ids apart, but can their offsets.
     offset = (F.col(id_column).cast("decimal(20, 0)") - least).cast("double")
-    shares = [step / increments for step in range(1, increments + 1)]
+    shares = [step / count for step in range(1, count + 1)]
     (offsets,) = rows.agg(F.percentile_approx(offset, shares)).first()
     return sorted({min(least + int(offset), greatest) for offset in offsets[:-1]} | {greatest})
 
@@ -25,13 +28,18 @@ def increment(rows: DataFrame, id_column: str, after: int | None, through: int)
     return rows if after is None else rows.where(F.col(id_column) > after)
 
 
-def land_backlog(rows: DataFrame, id_column: str, folder: str, batches: int) -> int:
+def increments(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:
+    """The rows cut into increments of about equal size, in the order of their ids."""
+    ends = increment_ends(rows, id_column, count)
+    return [increment(rows, id_column, after, end) for after, end in pairwise([None, *ends])]
+
+
+def land_backlog(rows: DataFrame, folder: str, batches: int) -> int:
     """Write the rows as a backlog of files, and return how many files make one of the batches.
 
     Each batch gets a file for every core, so replaying it keeps the whole cluster busy.
     """
     spark = rows.sparkSession
-    files = batches * spark.sparkContext.defaultParallelism
-    rows.repartitionByRange(files, id_column).write.parquet(folder)
-    written = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return max(1, written // batches)
+    rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return math.ceil(len(spark.read.schema(rows.schema).parquet(folder).inputFiles()) / batches)

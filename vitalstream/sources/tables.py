@@ -97,7 +97,7 @@ def column_names(schema: str) -> list[str]:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as a model's numbers, held in the plan so that no Python worker is needed."""
+    """A few rows, such as a model's numbers, held in the plan so that tasks need no Python."""
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)

@@ -31,7 +31,8 @@ class BatchLog:
         target = self._batch_folder(batch_id)
         if not target.exists():
             draft = target.draft()
-            rows.selectExpr(*self._columns).write.parquet(draft.path, partitionBy=self._partition_by)
+            declared = rows.selectExpr(*self._columns)
+            declared.write.parquet(draft.path, partitionBy=self._partition_by)
             target.publish(draft)
 
     def read(self, batch_id: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import copy
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,12 +11,16 @@ class Location:
     """A file or folder on whichever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path)
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = self._fs.makeQualified(given)
 
     def __truediv__(self, name: str) -> "Location":
-        return self._other(f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}"))
+        return self._other(self._hadoop_path.suffix(f"/{name}"))
+
+    @property
+    def path(self) -> str:
+        return self._hadoop_path.toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
@@ -46,13 +51,14 @@ class Location:
 
     def draft(self) -> "Location":
         """A fresh hidden name beside this one, to be filled and then published under this name."""
-        parent = self._other(self.path.rpartition("/")[0], self._hadoop_path.getParent())
-        return parent / f".draft-{uuid.uuid4().hex}"
+        return self._other(self._hadoop_path.getParent()) / f".draft-{uuid.uuid4().hex}"
 
     def publish(self, draft: "Location") -> None:
         """Give a finished draft this name, which must be free."""
-        if self.exists() or not self._fs.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(f"Could not publish {self.path}; is another job writing there?")
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists")
+        if not self._fs.rename(draft._hadoop_path, self._hadoop_path):
+            raise OSError(f"Could not rename {draft.path} to {self.path}")
 
     def create_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
@@ -70,8 +76,8 @@ class Location:
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path)
 
-    def _other(self, path: str, hadoop_path) -> "Location":
+    def _other(self, hadoop_path: JavaObject) -> "Location":
         """Another place on the same file system, which saves looking that up again."""
         other = copy.copy(self)
-        other.path, other._hadoop_path = path, hadoop_path
+        other._hadoop_path = hadoop_path
         return other

@@ -157,7 +157,8 @@ class VersionedTable:
         if self._partitioning:
             # Rebalancing gives a small partition one file, and a large one as many tasks as needed.
             divided = rows.withColumn(self._layout, self._partitioning.value)
-            divided.hint("rebalance", self._layout).write.parquet(target.path, partitionBy=self._layout)
+            writer = divided.hint("rebalance", self._layout).write
+            writer.parquet(target.path, partitionBy=self._layout)
             folders = {name.partition("=")[2]: f"{version}/{name}" for name in target.names()}
         else:
             rows.write.parquet(target.path)

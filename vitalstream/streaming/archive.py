@@ -1,4 +1,4 @@
-"""Keep the log as a Parquet table, so that batch jobs can read it after the topic has expired it."""
+"""Keep the log as a Parquet table, so that batch jobs can read what the topic has expired."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,5 +29,9 @@ def archive_log(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     reader = spark.read.schema(f"{HEARTBEAT_RECORDS.schema}, log_date DATE")
     return reader.parquet(f"{folder}/log").selectExpr(
-        "record_id", "log_date", "log_partition", "log_offset", "length(record_value) AS value_bytes"
+        "record_id",
+        "log_date",
+        "log_partition",
+        "log_offset",
+        "length(record_value) AS value_bytes",
     )

@@ -109,7 +109,7 @@ def detection_lag_monitor(spark: SparkSession, data_dir: str, batches: int = 4)
     """Let the detector catch up on the whole log with a bounded intake, and return its batches."""
     folder = scratch_folder(spark)
     backlog = f"{folder}/log"
-    intake = land_backlog(HEARTBEAT_RECORDS.read(spark, data_dir), "record_id", backlog, batches)
+    intake = land_backlog(HEARTBEAT_RECORDS.read(spark, data_dir), backlog, batches)
     job = Detection(spark, f"{folder}/detector", Detector.stored(spark, data_dir))
     monitor = LagMonitor(spark, f"{folder}/lag", backlog)
     monitor.follow(job.start(read_records(spark, backlog, intake), trigger=AVAILABLE_NOW))

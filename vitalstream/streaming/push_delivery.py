@@ -37,7 +37,7 @@ def gateway_messages(pushes: DataFrame) -> DataFrame:
 def send_push(
     messages: DataFrame, open_client: ClientFactory, policy: SendPolicy = PUSH_POLICY
 ) -> DataFrame:
-    """A log row for each gateway message. Computing the result sends them, so write it only once."""
+    """A log row for each gateway message. Computing the result sends them, so write it once."""
     return deliver(messages, open_client, policy).selectExpr(
         "source_id AS request_id", "token", "ok", "error_code", "reply_id AS gateway_message_id"
     )

@@ -4,7 +4,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.plans.detector import Detector
-from vitalstream.sources.replay import increment, increment_ends
+from vitalstream.sources.replay import increments
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.staging import scratch_folder
@@ -36,12 +36,12 @@ def run_recovery_drill(records: DataFrame, detector: Detector, folder: str) -> D
     """
     spark = records.sparkSession
     log = BatchLog(spark, f"{folder}/log", HEARTBEAT_RECORDS.schema)
-    ends = increment_ends(records, "record_id", 3)
+    parts = increments(records, "record_id", 3)
 
     def arrive(part: int) -> None:
-        if part < len(ends):
-            after = ends[part - 1] if part else None
-            log.append(increment(records, "record_id", after, ends[part]), part)
+        if part < len(parts):
+            # A range of ids lies in few files; spread it, so that all cores parse it later.
+            log.append(parts[part].hint("rebalance", "record_id"), part)
 
     def new_run(breaker: _Breaker) -> Detection:
         return Detection(spark, f"{folder}/detector", detector, breaker, keep_normal=True)

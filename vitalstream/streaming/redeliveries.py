@@ -1,4 +1,4 @@
-"""Remove the broker's redeliveries from the device stream, but keep readings that are merely equal."""
+"""Remove the broker's redeliveries from the device stream, but keep merely equal readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

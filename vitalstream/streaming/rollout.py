@@ -2,12 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalstream.models.linear import DEPLOYED_MODEL, LinearModel, stored_models
-from vitalstream.models.scorer import predict_above
+from vitalstream.functions.numbers import count_leading
+from vitalstream.models.linear import (
+    DEPLOYED_MODEL,
+    LinearModel,
+    as_array,
+    score_under,
+    stored_models,
+)
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
@@ -25,21 +31,14 @@ class RolloutSchedule:
     """
 
     def __init__(self, models: Mapping[str, LinearModel], fallback: str = DEPLOYED_MODEL):
-        scheduled = (model for model in models.values() if model.rollout_micros is not None)
-        self._newest_first = sorted(scheduled, key=lambda model: (-model.rollout_micros, model.name))
-        self._fallback = models[fallback]
+        by_name = (models[name] for name in sorted(models, reverse=True))
+        by_time = {model.rollout_micros: model for model in by_name}
+        self._times = sorted(by_time.keys() - {None})
+        self._models = [models[fallback], *(by_time[time] for time in self._times)]
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        def under(model: LinearModel) -> Column:
-            return F.struct(F.lit(model.name).alias("name"), model.score_column().alias("score"))
-
-        rolled_out = (
-            F.when(F.unix_micros("produced_at") >= model.rollout_micros, under(model))
-            for model in self._newest_first
-        )
-        chosen = F.coalesce(*rolled_out, under(self._fallback))
-        scored = encoded.withColumns({"model_name": chosen["name"], "score": chosen["score"]})
-        return scored.withColumn("prediction", predict_above("score", 0))
+        rolled_out = count_leading(self._times, lambda time: time <= F.unix_micros("produced_at"))
+        return score_under(encoded, F.slice(as_array(self._models), rolled_out + 1, 1))
 
 
 def start_rollout(
@@ -50,7 +49,7 @@ def start_rollout(
     checkpoint: str,
     trigger: str = EVERY_SECOND,
 ) -> StreamingQuery:
-    """Append every scorable reading's prediction, with its model's name, to the table ``output``."""
+    """Append every scorable reading's prediction, with its model's name, to a table."""
     scored = Detector(vocabulary, schedule).score(records)
     predictions = scored.select("record_id", "device_id", "model_name", "score", "prediction")
     return folder_sink(predictions, output, checkpoint, trigger)

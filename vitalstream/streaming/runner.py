@@ -107,4 +107,4 @@ class StreamJob(ABC):
         if not owner.exists():
             owner.create_text(stream_id)
         elif owner.read_text() != stream_id:
-            raise RuntimeError(f"{self.output} was written from another checkpoint than {checkpoint}")
+            raise RuntimeError(f"{self.output} belongs to another checkpoint than {checkpoint}")

@@ -17,7 +17,7 @@ DISAGREEMENT_SCHEMA = (
 
 
 class ShadowModel(StreamJob):
-    """Writes the detector's ``alerts`` as usual, and where the candidate differs, ``disagreements``.
+    """Writes the detector's ``alerts`` as usual, and the candidate's ``disagreements``.
 
     Each record is parsed and encoded once, so both models see the same features.
     """

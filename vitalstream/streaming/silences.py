@@ -46,7 +46,8 @@ class Silences(StreamJob):
     def __init__(self, spark: SparkSession, output: str, detector: Detector):
         super().__init__(spark, output)
         self._detector = detector
-        days = Partitioning("day", F.coalesce(utc_date("resumed_at"), F.to_date(F.lit(NOT_RESUMED))))
+        resume_day = F.coalesce(utc_date("resumed_at"), F.to_date(F.lit(NOT_RESUMED)))
+        days = Partitioning("day", resume_day)
         self._stretches = VersionedTable(spark, f"{output}/activity", STRETCH_SCHEMA, days)
         self._findings = VersionedTable(spark, f"{output}/silences", FINDING_SCHEMA, days)
 
@@ -76,9 +77,10 @@ class Silences(StreamJob):
         self._stretches.replace(days, linked.rows, batch_id)
 
     def _update_findings(self, arrived: DataFrame, batch_id: int) -> None:
+        earlier_clock = F.lit(self._findings.properties.get("clock"))
         first_day, clock = arrived.agg(
             F.coalesce(utc_date(F.min("started_at")).cast("string"), F.lit(NOT_RESUMED)),
-            F.greatest(F.unix_micros(F.max("ended_at")), F.lit(self._findings.properties.get("clock"))),
+            F.greatest(F.unix_micros(F.max("ended_at")), earlier_clock),
         ).first()
         stored = {*self._stretches.partitions(), *self._findings.partitions()}
         days = [day for day in stored if day >= first_day]

@@ -1,4 +1,4 @@
-"""The hourly share of devices that alert, and surges that suggest a bad release or a common cause."""
+"""The hourly share of devices that alert. A surge suggests a bad release or a common cause."""
 
 from decimal import Decimal
 

@@ -13,6 +13,8 @@ from vitalstream.sources.tables import TOKEN_CHANGES
 from vitalstream.storage.staging import stage
 from vitalstream.tokens.events import CHANGE_ORDER, token_events, with_last_event
 
+_ALERT = ("record_id", "device_id", "produced_at")
+
 
 def reroute_alerts(alerts: DataFrame, changes: DataFrame) -> DataFrame:
     """Follow the replacements of each alert's token, as far as they were made by the alert's time.
@@ -25,7 +27,7 @@ def reroute_alerts(alerts: DataFrame, changes: DataFrame) -> DataFrame:
     nearly all of a long chain, are crossed by shortcuts instead.
     """
     events = stage(token_events(changes))
-    start = alerts.selectExpr("record_id", "device_id", "produced_at", "device_id AS token", "0 AS hops")
+    start = alerts.selectExpr(*_ALERT, "device_id AS token", "0 AS hops")
     steps = [stage(_step(start, events).where("NOT outcome <=> 'rerouted'"))]
     shortcuts = None
     while not (underway := steps[-1].where("outcome IS NULL").drop("outcome")).isEmpty():
@@ -68,9 +70,9 @@ def _shortcuts(events: DataFrame) -> list[DataFrame]:
     tables = []
     while not (table := stage(table)).isEmpty():
         tables.append(table)
-        onward = table.toDF("target", "next_target", "next_since", "next_length")
+        onward = table.drop("length").toDF("target", "next_target", "next_since")
         table = table.join(onward, "target").selectExpr(
-            "token", "next_target AS target", "next_since AS since", "length + next_length AS length"
+            "token", "next_target AS target", "next_since AS since", "2 * length AS length"
         )
     return tables
 
@@ -78,9 +80,7 @@ def _shortcuts(events: DataFrame) -> list[DataFrame]:
 def _take_shortcut(walks: DataFrame, shortcut: DataFrame) -> DataFrame:
     holds = "since <= produced_at"
     return walks.join(shortcut, "token", "left").selectExpr(
-        "record_id",
-        "device_id",
-        "produced_at",
+        *_ALERT,
         f"IF({holds}, target, token) AS token",
         f"IF({holds}, hops + length, hops) AS hops",
     )

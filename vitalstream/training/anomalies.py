@@ -42,7 +42,11 @@ class HealthyShape:
         pairs = ", ".join(f"covar_samp({a}, {b})" for a in _VALUES for b in _VALUES)
         measured = (
             exams.where("heart_disease = 0")
-            .agg(F.expr("count(*) AS exams"), Scaling.aggregate(_VALUES), F.expr(f"array({pairs}) AS pairs"))
+            .agg(
+                F.count("*").alias("exams"),
+                Scaling.aggregate(_VALUES),
+                F.expr(f"array({pairs})").alias("pairs"),
+            )
             .first()
         )
         if measured.exams <= len(COMPARED):
@@ -62,14 +66,14 @@ class HealthyShape:
         """The squared Mahalanobis distance, as a sum of squares so that it is never negative."""
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
         centred = [f"({value} - {mean}D)" for value, mean in zip(_VALUES, self.mean)]
-        axes = (" + ".join(f"{w}D * {value}" for w, value in zip(row, centred)) for row in whitening)
+        axes = (" + ".join(f"{w}D * {x}" for w, x in zip(row, centred)) for row in whitening)
         return F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
 
 
 def vitals_anomaly_distances(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fit and save the shape of the healthy exams, and measure each reading of the log against it."""
+    """Fit and save the shape of the healthy exams, and measure the log's readings against it."""
     vocabulary = Vocabulary.in_use(spark, data_dir)
     shape = HealthyShape.fit(usable_exams(CLINIC_EXAMS.read(spark, data_dir), vocabulary))
     if shape is None:

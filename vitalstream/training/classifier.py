@@ -35,8 +35,14 @@ RESCORED_SCHEMA = "origin STRING, row_id BIGINT, probability DOUBLE, prediction
 
 
 def train_classifier(encoded: DataFrame, pipeline: Pipeline) -> SparkMLModel:
-    """Learn ``heart_disease`` from the eleven features, and from nothing else."""
-    examples = encoded.select(
+    """Learn ``heart_disease`` from the eleven features, and from nothing else.
+
+    Tree models sample rows by their place in a partition. Giving each exam a fixed place makes the
+    model depend only on the exams, not on their order or on what was filtered out before.
+    """
+    partitions = encoded.sparkSession.sparkContext.defaultParallelism
+    in_place = encoded.repartition(partitions, "exam_id").sortWithinPartitions("exam_id")
+    examples = in_place.select(
         array_to_vector(feature_array()).alias("features"),
         F.col("heart_disease").cast("double").alias("label"),
     )

@@ -24,7 +24,7 @@ CENTRE_SCHEMA = "cluster_no INT, vital STRING, centre DOUBLE, mean DOUBLE, stdde
 
 
 def cluster_devices(scorable: DataFrame, path: str, clusters: int = CLUSTERS) -> DataFrame:
-    """Run k-means on the devices' standardised mean vitals; save centres and scaling at ``path``."""
+    """Run k-means on the devices' standardised mean vitals, and save its centres and scaling."""
     means = (F.avg(field.column).alias(name) for name, field in MEANS.items())
     devices = stage(scorable.groupBy("device_id").agg(*means))
     if devices.isEmpty():

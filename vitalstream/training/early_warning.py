@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from vitalstream.functions.time import DAY, millis_between, period_no, shift
 from vitalstream.operators.alerts import is_alert
-from vitalstream.operators.ordered import Ordered, nearest
+from vitalstream.operators.as_of import Timed, join_next
+from vitalstream.operators.ordered import Ordered
 from vitalstream.operators.summaries import TIME_ORDER
 from vitalstream.plans.detector import scored_log
 from vitalstream.storage.staging import scratch_folder, stage
@@ -34,22 +35,18 @@ def build_examples(scored: DataFrame) -> DataFrame:
     """
     level = F.greatest(F.least("score", F.lit(SCORE_LIMIT)), F.lit(-SCORE_LIMIT))
     readings = scored.select("device_id", *TIME_ORDER, "prediction", level.alias("level"))
-    # An alert at the reading's own instant doesn't follow it, so the last reading of each instant
-    # looks ahead for all of them.
-    ends_instant = ~F.col("next_at").eqNullSafe(F.col("produced_at"))
-    described = (
-        Ordered.of(readings, ["device_id"], TIME_ORDER)
-        .looking_back(HISTORY_READINGS, _with_inputs)
-        .after(
-            next_at=nearest(F.col("produced_at")),
-            alert_at=nearest(F.when(is_alert(), F.col("produced_at"))),
-        )
-        .with_columns(own_view=F.when(ends_instant, F.struct("alert_at")))
-        .after(shared_view=nearest(F.col("own_view")))
+    in_order = Ordered.of(readings, ["device_id"], TIME_ORDER)
+    described = in_order.looking_back(HISTORY_READINGS, _with_inputs).rows
+    # An alert at the reading's own instant doesn't follow it.
+    just_after = F.timestamp_micros(F.unix_micros("produced_at") + 1)
+    alerts = in_order.rows.where(is_alert()).select("device_id", *TIME_ORDER)
+    joined = join_next(
+        Timed(described.withColumn("since", just_after), "device_id", "since", "record_id"),
+        Timed(alerts, "device_id", *TIME_ORDER),
+        "alert",
     )
-    alert_at = F.coalesce("own_view", "shared_view")["alert_at"]
-    follows = (alert_at <= shift("produced_at", HORIZON_SECONDS)).eqNullSafe(True)
-    return described.rows.select(
+    follows = (F.col("alert.produced_at") <= shift("produced_at", HORIZON_SECONDS)).eqNullSafe(True)
+    return joined.select(
         "device_id", *TIME_ORDER, "prediction", *INPUTS, follows.cast("int").alias("alert_follows")
     )
 

@@ -58,7 +58,7 @@ def fit_logistic(training: DataFrame, penalty: float = DEFAULT_PENALTY) -> Logis
     examples = training.select(
         array_to_vector(scaling.standardise(_FEATURES)).alias("features"), "heart_disease"
     )
-    estimator = LogisticRegression(labelCol="heart_disease", regParam=penalty, tol=1e-9, maxIter=200)
+    estimator = LogisticRegression(labelCol="heart_disease", regParam=penalty, tol=1e-9)
     model = estimator.fit(examples)
     weights = model.coefficients.toArray()
     raw_weights = weights * scaling.factor
@@ -132,7 +132,7 @@ def _training_exams(spark: SparkSession, data_dir: str) -> tuple[Vocabulary, Dat
 def fit_logistic_weights(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fit a logistic model to the training exams, publish it as a linear model, and list its terms."""
+    """Fit a logistic model to the training exams, publish it, and list its weights."""
     vocabulary, training = _training_exams(spark, data_dir)
     if not has_both_labels(training):
         return empty_table(spark, WEIGHT_SCHEMA)

@@ -28,7 +28,10 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True, eq=False)
 class Problem:
-    """Minimise the summed log loss on some folds plus ``(w - centre)' precision (w - centre) / 2``."""
+    """What to minimise: the summed log loss on some folds, plus a penalty on the model ``w``.
+
+    The penalty is ``(w - centre) @ precision @ (w - centre) / 2``.
+    """
 
     folds: Sequence[int]
     centre: np.ndarray

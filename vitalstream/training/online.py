@@ -1,6 +1,5 @@
 """Keep a classifier current as diagnosed exams arrive, without retraining on all of them."""
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,15 +9,17 @@ from pyspark.sql import functions as F
 from vitalstream.evaluation.metrics import write_holdout_metrics
 from vitalstream.models.linear import LinearModel
 from vitalstream.models.scorer import predict_above
+from vitalstream.models.store import describe_model, save_model
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.plans.detector import Detector
 from vitalstream.schema import AGE, CHOLESTEROL, MAX_HR, RESTING_BP, VITALS
-from vitalstream.sources.replay import land_backlog
+from vitalstream.sources.replay import increments
 from vitalstream.sources.tables import CLINIC_EXAMS
+from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.files import Location
 from vitalstream.storage.staging import scratch_folder, stage
 from vitalstream.storage.versioned_table import VersionedTable
-from vitalstream.streaming.runner import StreamJob
+from vitalstream.streaming.runner import AVAILABLE_NOW, StreamJob
 from vitalstream.training.exams import usable_exams
 from vitalstream.training.newton import TERMS, Problem, as_examples, minimise
 
@@ -46,12 +47,11 @@ class Belief:
         return cls(np.zeros(TERMS), np.diag([INTERCEPT_PRECISION, *firmness]), 0)
 
     @classmethod
-    def from_json(cls, text: str) -> "Belief":
-        saved = json.loads(text)
-        return cls(np.array(saved["weights"]), np.array(saved["precision"]), saved["exams_learned"])
+    def from_notes(cls, notes: dict) -> "Belief":
+        return cls(np.array(notes["weights"]), np.array(notes["precision"]), notes["exams_learned"])
 
-    def to_json(self) -> str:
-        return json.dumps(vars(self), default=np.ndarray.tolist)
+    def as_notes(self) -> dict:
+        return {name: np.asarray(value).tolist() for name, value in vars(self).items()}
 
     def updated(self, encoded_exams: DataFrame) -> "Belief":
         problem = Problem(folds=[0], centre=self.weights, precision=self.precision)
@@ -63,8 +63,9 @@ class Belief:
 
 
 class OnlineTraining(StreamJob):
-    """Updates the model with each batch's usable training exams, and saves a version each time.
+    """Updates the model with each batch's usable training exams.
 
+    Each batch publishes a model version under ``versions``, which a detector can load.
     Only the ids of learned exams are kept, so that a copy in a later batch isn't learned again.
     """
 
@@ -79,16 +80,19 @@ class OnlineTraining(StreamJob):
             return
         training = usable_exams(batch, self._vocabulary).where("NOT is_holdout")
         fresh = stage(self._learned.unseen(training, ["exam_id"]))
-        version = self._versions / f"{batch_id:012}.json"
+        version = self._versions / f"{batch_id:012}"
         if not version.exists():
-            version.create_text(self.latest().updated(fresh).to_json())
+            belief = self.latest().updated(fresh)
+            model = belief.as_linear_model()
+            save_model(self.spark, version.path, self._vocabulary, model, belief.as_notes())
         self._learned.merge(fresh, batch_id)
 
     def latest(self) -> Belief:
         names = self._versions.names()
         if not names:
             return Belief.untrained()
-        return Belief.from_json((self._versions / names[-1]).read_text())
+        newest = self._versions / names[-1]
+        return Belief.from_notes(describe_model(self.spark, newest.path)["notes"])
 
     def read(self) -> DataFrame:
         """The latest model, as a row of a ``linear_models`` table."""
@@ -98,12 +102,14 @@ class OnlineTraining(StreamJob):
 def online_model_refresh_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Learn from the exams as a stream of several batches, then predict every usable exam."""
-    output, backlog = output or scratch_folder(spark), f"{scratch_folder(spark)}/exams"
+    """Let the exams arrive in batches and learn from each; then predict every usable exam."""
+    output = output or scratch_folder(spark)
     exams, deployed = CLINIC_EXAMS.read(spark, data_dir), Detector.stored(spark, data_dir)
-    intake = land_backlog(exams, "exam_id", backlog, batches)
+    inbox = BatchLog(spark, scratch_folder(spark), CLINIC_EXAMS.schema)
     job = OnlineTraining(spark, output, deployed.vocabulary)
-    job.catch_up(CLINIC_EXAMS.stream_from(spark, backlog, intake))
+    for batch_id, arrival in enumerate(increments(exams, "exam_id", batches)):
+        inbox.append(arrival, batch_id)
+        job.start(inbox.stream(), trigger=AVAILABLE_NOW).awaitTermination()
 
     belief = job.latest()
     model = belief.as_linear_model()

@@ -11,10 +11,11 @@ from vitalstream.storage.staging import scratch_folder, write_table
 
 
 def number_labels(exams: DataFrame) -> DataFrame:
-    """Code each category's labels from 0 in code point order, and count the exams that have each."""
-    distinct = normalize_categories(exams).selectExpr("exam_id", *wire_columns(CATEGORIES)).distinct()
+    """Code each category's labels from 0 in code point order, and count the exams of each."""
+    named = normalize_categories(exams).selectExpr("exam_id", *wire_columns(CATEGORIES))
     labels = (
-        distinct.unpivot([], [field.key for field in CATEGORIES], "feature", "category")
+        named.distinct()
+        .unpivot([], [field.key for field in CATEGORIES], "feature", "category")
         .where("category IS NOT NULL")
         .groupBy("feature", "category")
         .agg(F.count("*").alias("exams"))
