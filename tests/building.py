@@ -13,6 +13,9 @@ from vitalstream.schema import VITALS
 # Ten minutes before midnight UTC, on the night before North America changes its clocks.
 START = datetime(2025, 3, 8, 23, 50, tzinfo=UTC)
 
+# A zone that changes its clocks then, and is off by half an hour as well.
+FOREIGN_ZONE = "America/St_Johns"
+
 CALM = dict(
     zip((f.key for f in VITALS), (45, "M", "ATA", 120, 200, 0, "Normal", 175, "N", 1.0, "Up"))
 )

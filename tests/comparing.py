@@ -39,10 +39,13 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert all(_same(name, got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
-    expected = run_sql(definition(name), data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), expected.to_pylist())
+    assert_same_table(result.toArrow(), run_sql(definition(name), data_dir))
 
 
 def _exact_part(row: dict) -> list[str]:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.building import write_folder
+from tests.building import FOREIGN_ZONE, write_folder
 from vitalstream.operators.ordered import SAMPLES_PER_SLICE, SLICE_ROWS_SETTING
 from vitalstream.plans.detector import Detector
 from vitalstream.session import build_session
@@ -28,8 +28,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(autouse=True)
 def foreign_time_zone(spark) -> None:
-    """Results must not depend on the session's zone; this one is off by half an hour as well."""
-    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    """Results must not depend on the session's time zone."""
+    spark.conf.set("spark.sql.session.timeZone", FOREIGN_ZONE)
 
 
 @pytest.fixture

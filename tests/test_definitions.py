@@ -1,20 +1,54 @@
-"""Every job that has a SQL definition returns exactly what the definition says."""
+"""Every job returns exactly what its SQL definition says, and copes with tables without rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
-from tests.comparing import assert_as_defined, defined_rows
+from tests.building import FOREIGN_ZONE
+from tests.comparing import assert_same_table, run_sql
 from vitalstream.catalog import JOBS
-from vitalstream.definitions import has_definition
+from vitalstream.definitions import definition, has_definition
+from vitalstream.operators.ordered import SAMPLES_PER_SLICE, SLICE_ROWS_SETTING
 
 DEFINED = [name for name in JOBS if has_definition(name)]
+UNDEFINED = [name for name in JOBS if not has_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_traffic(spark, sample_dir, name):
-    assert_as_defined(JOBS[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """Starts all selected cases side by side; on small tables, one job leaves most cores idle."""
+    folders = {"realistic": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    sessions = {tables: spark.newSession() for tables in folders}
+    for session in sessions.values():
+        session.conf.set("spark.sql.session.timeZone", FOREIGN_ZONE)
+    sessions["awkward"].conf.set(SLICE_ROWS_SETTING, SAMPLES_PER_SLICE)
+
+    def run(tables: str, name: str) -> tuple[pa.Table, pa.Table | None]:
+        expected = run_sql(definition(name), folders[tables]) if name in DEFINED else None
+        return JOBS[name](sessions[tables], folders[tables]).toArrow(), expected
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, small_slices, name):
-    assert defined_rows(name, awkward_dir), "the awkward tables should give this job some work"
-    assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir)
+def test_job_equals_its_definition(runs, tables, name):
+    actual, expected = runs[tables, name].result()
+    assert expected.num_rows or tables == "empty", "these tables should give the job some work"
+    assert_same_table(actual, expected)
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", UNDEFINED)
+def test_job_makes_nothing_out_of_nothing(runs, tables, name):
+    actual, _ = runs[tables, name].result()
+    if name == "detection_lag_monitor":
+        assert not any(actual["records"].to_pylist())
+    else:
+        assert actual.num_rows == 0

@@ -2,6 +2,7 @@
 
 import http.client
 import json
+import time
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.building import ACUTE, POSTED, as_frame, at, log_of, reading
-from vitalstream.delivery.alerts import Poster, alert_messages
+from vitalstream.delivery.alerts import Poster, alert_messages, post_backlog
 from vitalstream.delivery.clients import Answer, ClientFactory, HttpClient
 from vitalstream.delivery.sending import SendPolicy
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
@@ -28,7 +29,8 @@ def journalling(folder: Path) -> ClientFactory:
             self.file = (folder / uuid.uuid4().hex).open("w")
 
         def send(self, message, at_micros, timeout):
-            print(json.dumps({**message, "timeout": timeout}), file=self.file)
+            call = {**message, "timeout": timeout, "clock": time.monotonic_ns()}
+            print(json.dumps(call), file=self.file)
             failures = {"times-out": TimeoutError, "has-a-bug": KeyError}
             if message["token"] in failures:
                 raise failures[message["token"]]
@@ -61,6 +63,16 @@ def test_each_device_is_served_by_one_client_in_time_order(spark, detector, awkw
         assert {call["timeout"] for call in calls} == {2.5}
 
 
+def test_a_backlog_goes_out_in_short_waves_and_in_order(spark, detector, tmp_path):
+    alerts = detector.detect(log_of(spark, [reading(ACUTE)] * 90))
+    poster = Poster(spark, str(tmp_path / "receipts"), journalling(tmp_path / "calls"), DRY_RUN)
+    post_backlog(alert_messages(alerts), poster, per_wave=30)
+    clients = journals(tmp_path / "calls")
+    assert [len(calls) for calls in clients] == [30, 30, 30]
+    in_turn = sorted((call for calls in clients for call in calls), key=lambda call: call["clock"])
+    assert [call["source_id"] for call in in_turn] == list(range(90))
+
+
 def test_failures_become_receipts_and_only_passing_ones_are_retried(spark, detector, tmp_path):
     tokens = ["times-out", "has-a-bug", "is-refused", "is-fine"]
     alerts = detector.detect(log_of(spark, [reading(ACUTE, token) for token in tokens]))

@@ -38,7 +38,7 @@ def test_scores_of_known_readings(spark, detector):
 
 def test_alerts_carry_codes_or_labels(spark, detector):
     log = log_of(spark, [reading(ACUTE, RestingECG="Abnormal", Oldpeak=2.3)])
-    coded, labelled = (tuple(detector.detect(log, labels).first())[2:] for labels in (False, True))
+    coded, labelled = (tuple(detector.detect(log, labels).first())[3:] for labels in (False, True))
     oldpeak = 2.299999952316284
     assert coded == (68, "1", "3", 160, 320, 1, "1", 120, "1", oldpeak, "0", "dev-test", 1)
     assert labelled == (68, "M", "TA", 160, 320, 1, "ST", 120, "Y", oldpeak, "Down", "dev-test", 1)

@@ -45,6 +45,7 @@ PAYLOADS = {
     "oldpeak as text": (reading(ACUTE, Oldpeak="2.3"), {"oldpeak": None}),
     "huge oldpeak": (reading(ACUTE, Oldpeak=1e50), {"oldpeak": math.inf}),
     "quoted infinity": (reading(ACUTE, Oldpeak="-Infinity"), {"oldpeak": -math.inf}),
+    "other word for infinity": (reading(ACUTE, Oldpeak="+INF"), {"oldpeak": None}),
     "two faults": (reading(ACUTE, Oldpeak=math.inf, Age=""), {"oldpeak": math.inf, "age": None}),
     "empty object": (b"{}", NOTHING),
     "null value": (None, None),

@@ -3,6 +3,7 @@
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from vitalstream.storage.versioned_table import VersionedTable
 SCHEMA = "part INT, amount BIGINT"
 
 
+def local(uri: str) -> Path:
+    return Path(urlsplit(uri).path)
+
+
 def contents(table) -> list[tuple]:
     return sorted(map(tuple, table.read().collect()))
 
@@ -105,15 +110,15 @@ def test_only_files_of_the_same_run_are_tidied_away(open_table, rows, monkeypatc
     for amount in (1, 2, 3):
         folders += table.folders()
         table.replace(["1"], rows((1, amount)))
-    assert [Path(folder).exists() for folder in folders] == [True, False, True]
+    assert [local(folder).exists() for folder in folders] == [True, False, True]
     assert contents(open_table()) == [(1, 3)]
 
 
 def test_staged_rows_live_in_the_shared_folder_until_their_scope_ends(spark, rows):
     with staging_scope(spark):
-        file = Path(stage(rows((1, 1))).inputFiles()[0].removeprefix("file://"))
+        file = local(stage(rows((1, 1))).inputFiles()[0])
         assert file.exists()
-        assert Path(scratch_folder(spark).removeprefix("file:")).parent in file.parents
+        assert local(scratch_folder(spark)).parent in file.parents
     assert not file.exists()
 
 

@@ -1,8 +1,10 @@
 """Getting alerts from the detector to the notifier: through a table, or by posting them."""
 
 import dataclasses
+import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalstream.delivery.clients import ClientFactory
 from vitalstream.delivery.sending import SendPolicy, deliver
@@ -10,13 +12,16 @@ from vitalstream.delivery.stand_in import stand_in_for
 from vitalstream.operators.readings import serialize_json
 from vitalstream.plans.detector import detected_alerts
 from vitalstream.schema import ALERT
+from vitalstream.sources.replay import increments
 from vitalstream.sources.tables import ALERT_REQUESTS, SERVICE_OUTAGES
 from vitalstream.storage.batch_log import BatchLog
-from vitalstream.storage.staging import scratch_folder, write_table
+from vitalstream.storage.staging import scratch_folder, stage, staging_scope
 
 # An alert is posted at once, and again 30 seconds and five minutes after its reading.
 POST_POLICY = SendPolicy(delays=(0, 30, 300))
 
+ALERTS_PER_WAVE = 50_000
+
 RECEIPT_SCHEMA = (
     "record_id BIGINT, alert_id STRING, device_id STRING, attempts INT, ok BOOLEAN, "
     "delivered_at TIMESTAMP, error_code STRING"
@@ -78,9 +83,25 @@ class Poster:
         self.receipts.append(post_alerts(messages, self._open_client, self._policy), batch_id)
 
 
+def post_backlog(messages: DataFrame, poster: Poster, per_wave: int = ALERTS_PER_WAVE) -> None:
+    """Post a backlog oldest first, in waves that hold about ``per_wave`` of the busiest device.
+
+    Keeping a device's alerts in order means one task per device. Waves keep that task short, and
+    with it the number of alerts that a lost executor sends twice.
+    """
+    with staging_scope(messages.sparkSession):
+        backlog = stage(messages.withColumn("_due", F.unix_micros("due_at")))
+        (busiest,) = backlog.groupBy("token").count().agg(F.max("count")).first()
+        count = math.ceil((busiest or 0) / per_wave)
+        waves = increments(backlog, "_due", count) if count > 1 else [backlog]
+        for number, wave in enumerate(waves):
+            poster(wave.drop("_due"), number)
+
+
 def post_alerts_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the log's alerts to a stand-in notifier, to see which ones its outages would cost."""
-    messages = alert_messages(detected_alerts(spark, data_dir))
     notifier = stand_in_for("notifier", SERVICE_OUTAGES.read(spark, data_dir))
-    receipts = post_alerts(messages, notifier, dataclasses.replace(POST_POLICY, wait=False))
-    return write_table(receipts, f"{scratch_folder(spark)}/receipts")
+    dry_run = dataclasses.replace(POST_POLICY, wait=False)
+    poster = Poster(spark, f"{scratch_folder(spark)}/receipts", notifier, dry_run)
+    post_backlog(alert_messages(detected_alerts(spark, data_dir)), poster)
+    return poster.receipts.read()

@@ -1,5 +1,6 @@
 """From bytes on the log to typed readings, and back. Nothing here shuffles or calls Python."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,9 @@ def parse_readings(
     schema = ", ".join(f"{field.key} {field.sql_type}" for field in fields)
     typed = F.from_json("text", f"{schema}, {_FLAW} STRING", {"columnNameOfCorruptRecord": _FLAW})
     flawed = F.col(f"_typed.{_FLAW}").isNotNull()
+    if OLDPEAK in fields:
+        # The parser also takes spellings such as "+INF", which no device is meant to send.
+        flawed |= F.abs(f"_typed.{OLDPEAK.key}") == math.inf
     is_object = F.from_json("text", "MAP<STRING, STRING>").isNotNull()
     parsed = (
         decode_value(records, column)

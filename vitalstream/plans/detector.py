@@ -10,6 +10,7 @@ from vitalstream.models.scorer import Scorer
 from vitalstream.models.store import load_model
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.operators.alerts import alert_id, alert_payload, filter_alerts
+from vitalstream.operators.barriers import compute_once
 from vitalstream.operators.features import (
     has_features,
     has_finite_oldpeak,
@@ -18,7 +19,7 @@ from vitalstream.operators.features import (
     unknown_labels,
 )
 from vitalstream.operators.readings import is_complete, missing_keys, parse_readings
-from vitalstream.schema import ALERT, OLDPEAK, ddl_of
+from vitalstream.schema import ALERT, CATEGORIES, OLDPEAK, READING, columns_of, ddl_of
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 
 # Why a record can't be scored. The first that applies is its reason.
@@ -46,7 +47,11 @@ def encode_log(records: DataFrame, vocabulary: Vocabulary, strict: bool = False)
     If ``strict``, a complete reading with an unknown label fails the job, naming feature and label.
     """
     encoded = vocabulary.encode(parse_readings(records))
-    return encoded.where(_fail_on_unknown_label()) if strict else encoded
+    if not strict:
+        return encoded
+    # No later filter may run first and drop a reading that should have failed the job.
+    checked = [*columns_of(READING), *(field.feature_column for field in CATEGORIES)]
+    return compute_once(encoded.where(_fail_on_unknown_label()), checked)
 
 
 def _fail_on_unknown_label() -> Column:

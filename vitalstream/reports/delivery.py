@@ -1,6 +1,6 @@
 """How well the services between the detector and the phones have worked."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstream.delivery.stand_in import outage_spans
@@ -18,33 +18,36 @@ def alerts_in_outages(alerts: DataFrame, outages: DataFrame) -> DataFrame:
     """One row per outage, with the alerts raised while it lasted and their distinct devices.
 
     The starts and ends of all outages cut time into segments, each wholly inside or outside any
-    outage. Alerts are summed per segment and device, which turns the range join into an equi-join.
+    outage. A device is counted in the first of an outage's segments in which it alerted. So it is
+    enough to sum alerts by their segment and their device's previous one, and the join with the
+    outages doesn't grow with the traffic, however much they overlap.
     """
     edges = sorted({edge for span in outage_spans(outages) for edge in span if edge is not None})
 
     def segment_of(instant: str) -> Column:
         return count_leading(edges, lambda edge: edge <= F.unix_micros(instant))
 
-    per_segment = (
+    totals = F.sum("alerts").alias("alerts"), F.min("first_alert_at").alias("first_alert_at")
+    # A device has at most one row per segment in this window.
+    previous = F.lag("segment", default=-1).over(Window.partitionBy("device_id").orderBy("segment"))
+    segments = (
         alerts.withColumn("segment", segment_of("produced_at"))
         .groupBy("segment", "device_id")
         .agg(F.count("*").alias("alerts"), F.min("produced_at").alias("first_alert_at"))
+        .withColumn("previous", previous)
+        .groupBy("segment", "previous")
+        .agg(*totals, F.count("*").alias("devices"))
     )
     last = F.when(F.col("ended_at").isNull(), len(edges)).otherwise(segment_of("ended_at") - 1)
-    covered = outages.where("ended_at IS NULL OR ended_at > started_at").select(
-        "outage_id", F.explode(F.sequence(segment_of("started_at"), last)).alias("segment")
+    covered = (
+        outages.where("ended_at IS NULL OR ended_at > started_at")
+        .withColumn("first", segment_of("started_at"))
+        .withColumn("segment", F.explode(F.sequence("first", last)))
     )
-    caught = (
-        per_segment.join(covered, "segment")
-        .groupBy("outage_id")
-        .agg(
-            F.sum("alerts").alias("alerts"),
-            F.count_distinct("device_id").alias("devices"),
-            F.min("first_alert_at").alias("first_alert_at"),
-        )
-    )
-    listed = outages.select("outage_id", "service_name").join(caught, "outage_id", "left")
-    return listed.fillna(0, subset=["alerts", "devices"])
+    devices = F.expr("sum(IF(previous < first, devices, 0)) AS devices")
+    caught = segments.join(covered, "segment").groupBy("outage_id").agg(*totals, devices)
+    listed = outages.join(caught, "outage_id", "left").fillna(0, subset=["alerts", "devices"])
+    return listed.select("outage_id", "service_name", "alerts", "devices", "first_alert_at")
 
 
 def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vitalstream.sources.tables import column_names, empty_table
 from vitalstream.storage.files import Location
 from vitalstream.storage.partitioning import Partitioning
+from vitalstream.storage.staging import stage
 
 # Parts up to this size are always worth rewriting together with newer ones.
 SMALL_PART_BYTES = 64 << 20
@@ -111,7 +112,8 @@ class VersionedTable:
         parts = self._parts_of(partitions)
         rows = self._scan(parts)
         if parts and keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            # Staged keys have a known size, so Spark broadcasts few and shuffles only for many.
+            rows = rows.join(stage(keys.distinct()), keys.columns, "left_semi")
         if self._combine and len(parts) > len({part.partition for part in parts}):
             rows = self._combine(rows)
         return rows.selectExpr(*self._columns)

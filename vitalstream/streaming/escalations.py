@@ -56,6 +56,7 @@ def _mark_onsets(readings: DataFrame, in_order: WindowSpec) -> DataFrame:
         {
             "escalates": F.col("known_no").isNull() & is_sustained & ~was_sustained,
             "first_alert_id": F.min(F.when(is_alert(), F.col("record_id"))).over(own),
+            "may_be_recent": F.lead("record_id", WINDOW_READINGS).over(in_order).isNull(),
         }
     )
 
@@ -82,10 +83,11 @@ class Escalations(StreamJob):
         if self._state.has_reached(batch_id):
             return
         with cached(batch.withColumn("batch_no", F.lit(batch_id))) as new:
-            marked = stage(mark_escalations(new, self._state.read(keys=new.select("device_id"))))
+            marked = mark_escalations(new, self._state.read(keys=new.select("device_id")))
+        marked = stage(marked.where(f"batch_no = {batch_id} AND (escalates OR may_be_recent)"))
         self.escalations.append(marked.where("escalates"), batch_id)
         # The state goes last, because a replay of the batch needs it as it was.
-        self._state.merge(_keep_recent(marked.where(F.col("batch_no") == batch_id)), batch_id)
+        self._state.merge(_keep_recent(marked), batch_id)
 
     def read(self) -> DataFrame:
         return self.escalations.read()

@@ -30,7 +30,8 @@ def link_families(changes: DataFrame) -> DataFrame:
         F.count("*").alias("family_size"),
         F.max("last_change")["new_token"].alias("current_token"),
     )
-    return members.select("token", "component").join(families, "component").drop("component")
+    # Spark splits a huge family among tasks only if neither side of the join is an aggregation.
+    return members.select("token", "component").join(stage(families), "component").drop("component")
 
 
 def token_families(spark: SparkSession, data_dir: str) -> DataFrame:

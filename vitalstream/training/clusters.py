@@ -32,7 +32,7 @@ def cluster_devices(scorable: DataFrame, path: str, clusters: int = CLUSTERS) ->
 
     scaling = Scaling.from_row(devices.agg(Scaling.aggregate(list(MEANS))).first())
     points = devices.withColumn("features", array_to_vector(scaling.standardise(list(MEANS))))
-    model = KMeans(k=clusters, predictionCol="cluster_no", maxIter=50, tol=0.01, seed=0).fit(points)
+    model = KMeans(k=clusters, predictionCol="cluster_no", maxIter=30, tol=0.0, seed=0).fit(points)
     centres = (
         (cluster_no, *values)
         for cluster_no, centre in enumerate(model.clusterCenters())
