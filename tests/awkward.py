@@ -39,6 +39,7 @@ ODD_VALUES = [
     reading(ACUTE, "dev-a", Sex="m", ST_Slope="Sideways"),
     reading(ACUTE, "dev-a", Sex=1),
     reading(ACUTE, "dev-a", RestingECG=""),
+    reading(ACUTE, "dev-a", RestingECG="LVH"),
     reading(ACUTE, "dev-a", age=3, extra=None, meta={"Age": 1}),
     reading(ACUTE, "dev-a")[:-1] + b', "Age": "again", "x": 1, "x": 2}',
     reading(CALM, "dev-a")[:-1] + b', "RestingBP": 300}',
@@ -135,6 +136,7 @@ def _exams(random: Random, count: int = 900) -> list[tuple]:
         vitals = {**CALM, **{feature: random.choice(labels) for feature, labels in LABELS.items()}}
         vitals |= {"Age": random.randrange(30, 80), "RestingBP": random.randrange(120, 170)}
         vitals |= {"Oldpeak": random.choice([-0.5, 1.0, 2.3])}
+        vitals |= {"Cholesterol": 200 * (number % 11 > 0), "MaxHR": 160 + 4 * (number % 5)}
         is_ill = int(random.random() < (vitals["Age"] - 25) / 60)
         if number % 12 == 0:
             vitals |= random.choice(

@@ -2,12 +2,15 @@
 
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
+from tests.building import LABELS
 from tests.comparing import assert_as_defined, defined_rows
 from vitalstream.batch.backfill import AlertArchive
 from vitalstream.cli import streams
 from vitalstream.cli.main import build_parser, main
+from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.streaming import runner
 
 
@@ -49,6 +52,28 @@ def test_every_stream_is_wired_up(spark, empty_dir, tmp_path, monkeypatch, comma
     assert trigger == "7 seconds"
 
 
+def own_model():
+    class HighPressure:
+        def predict(self, frame):
+            return (frame["RestingBP"] > 150) & (frame["Sex"] == 0)
+
+    return HighPressure()
+
+
+def test_detection_with_encoders_and_a_model_from_elsewhere(spark, awkward_dir, tmp_path):
+    vocabulary = Vocabulary.from_labels(spark, LABELS | {"Sex": np.array(["M", "F"])})
+    vocabulary.save(f"{tmp_path}/category_codes.parquet")
+    run(
+        f"detect --source {awkward_dir}/heartbeat_records.parquet --output {tmp_path}/out "
+        f"--tables {tmp_path} --model-object {__name__}:own_model --trigger available-now"
+    )
+    scored = defined_rows("scored", awkward_dir)
+    posted = spark.read.parquet(f"{tmp_path}/out/outbox").collect()
+    assert sorted(request.request_id for request in posted) == sorted(
+        row["record_id"] for row in scored if row["resting_bp"] > 150 and row["sex"] == "M"
+    )
+
+
 def test_detection_runs_every_second_by_default():
     assert build_parser().parse_args("detect --source a --output b".split()).trigger == "1 second"
 

@@ -2,6 +2,7 @@
 
 import bisect
 from datetime import timedelta
+from itertools import starmap
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import CALM, reading, record, write_folder
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from vitalstream.definitions import definition
 from vitalstream.models.store import load_model
@@ -18,7 +20,12 @@ from vitalstream.schema import VITALS, columns_of
 from vitalstream.sources.tables import CLINIC_EXAMS, HEARTBEAT_RECORDS
 from vitalstream.streaming.detection import Detection
 from vitalstream.training.anomalies import COMPARED, HealthyShape, vitals_anomaly_distances
-from vitalstream.training.classifier import retrain_and_rescore_log, train_and_publish_classifier
+from vitalstream.training.classifier import (
+    FAMILIES,
+    retrain_and_rescore_log,
+    train_and_publish_classifier,
+    train_classifier,
+)
 from vitalstream.training.clusters import MEANS, cluster_devices, device_vitals_clusters
 from vitalstream.training.early_warning import INPUTS, build_examples, early_warning_forecast
 from vitalstream.training.exams import stored_usable_exams
@@ -118,30 +125,39 @@ def test_the_published_classifier_holds_up_and_detects(spark, data_dir, tmp_path
     assert job.quarantined().count() == len(rejected)
 
 
-def test_retraining_scores_labels_that_were_unknown(spark, sample_dir):
-    result = retrain_and_rescore_log(spark, sample_dir).toPandas().set_index(["origin", "row_id"])
+def test_retraining_scores_labels_that_were_unknown(spark, data_dir):
+    result = retrain_and_rescore_log(spark, data_dir).toPandas().set_index(["origin", "row_id"])
     assert result.index.is_unique
     assert (result.prediction == (result.probability > 0.5)).all()
-    holdout = exams_of(sample_dir).query("is_holdout")
+    holdout = exams_of(data_dir).query("is_holdout")
     new_auc = auc(result.probability["exam"][holdout.index], holdout.heart_disease)
     assert new_auc >= auc(holdout.score, holdout.heart_disease) - 0.03
 
-    exams = run_sql("FROM clinic_exams WHERE isfinite(oldpeak)", sample_dir).to_pandas()
+    exams = run_sql("FROM clinic_exams WHERE isfinite(oldpeak)", data_dir).to_pandas()
     exams = exams.dropna(subset=columns_of(VITALS)).query("heart_disease in (0, 1)")
     exams = exams.assign(ecg_label=exams.resting_ecg.replace("Abnormal", "ST"))
     labels = ["sex", "chest_pain_type", "ecg_label", "exercise_angina", "st_slope"]
     known = {label: set(exams[exams.patient_id % 7 != 0][label]) for label in labels}
     exams = exams[exams[labels].isin(known).all(axis=1) & (exams.patient_id % 7 == 0)]
-    log = defined("assessed", sample_dir, "record_id").query("complete and abs(oldpeak) < inf")
+    log = defined("assessed", data_dir, "record_id").query("complete and abs(oldpeak) < inf")
     log = log[log[labels].isin(known).all(axis=1)]
     assert log.score.isna().any()
     assert set(result.loc["exam"].index) == set(exams.exam_id)
     assert set(result.loc["record"].index) == set(log.index)
 
 
-def test_online_training_holds_up(spark, sample_dir, tmp_path):
-    exams = exams_of(sample_dir)
-    result = online_model_refresh_stream(spark, sample_dir, str(tmp_path))
+def test_a_forest_depends_only_on_its_exams_and_not_on_their_order(spark, awkward_dir):
+    exams = stored_usable_exams(spark, awkward_dir)
+    first, second = (
+        rows_of(train_classifier(order, FAMILIES["forest"]()).score(exams))
+        for order in (exams, exams.repartition(3, "age"))
+    )
+    assert_same_rows(first, second)
+
+
+def test_online_training_holds_up(spark, data_dir, tmp_path):
+    exams = exams_of(data_dir)
+    result = online_model_refresh_stream(spark, data_dir, str(tmp_path))
     assert_predicts_exams(result, exams, 0.03)
     assert {row.exams_learned for row in result.collect()} == {(~exams.is_holdout).sum()}
     versions = [Detector.published(spark, str(path)) for path in tmp_path.glob("versions/0*")]
@@ -194,6 +210,21 @@ def test_clusters_are_tight_and_settled(spark, sample_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "cluster_centres")) == 20
 
 
+def test_five_plain_profiles_are_found_among_odd_records(spark, tmp_path):
+    profiles = [{"RestingBP": 200}, {"Cholesterol": 400}, {"MaxHR": 60}, {"Oldpeak": 5.0}, {}]
+    values = [
+        reading(CALM | {"MaxHR": 170 + member} | profile, f"{number}-{member}")
+        for number, profile in enumerate(profiles)
+        for member in [*range(12), *[0] * 40]
+    ]
+    values += [None, b"{", reading(device="0-1", Oldpeak="Infinity"), reading(device=None)]
+    folder = write_folder(tmp_path, heartbeat_records=list(starmap(record, enumerate(values))))
+    devices = device_vitals_clusters(spark, folder).collect()
+    assert len(devices) == 60
+    assert len({device.cluster_no for device in devices}) == 5
+    assert len({(device.device_id[0], device.cluster_no) for device in devices}) == 5
+
+
 def test_devices_with_equal_means_share_a_cluster(spark, awkward_dir, tmp_path):
     is_calm = "resting_bp = 120 AND max_hr = 175 AND oldpeak = 1"
     alike = scorable_log(spark, awkward_dir).where(is_calm)
@@ -202,11 +233,11 @@ def test_devices_with_equal_means_share_a_cluster(spark, awkward_dir, tmp_path):
     assert len({device.cluster_no for device in clusters}) == 1
 
 
-def test_anomaly_distances_are_mahalanobis_distances(spark, sample_dir):
-    healthy = exams_of(sample_dir).query("heart_disease == 0")[columns_of(COMPARED)]
-    offsets = defined("scored", sample_dir, "record_id")[healthy.columns] - healthy.mean()
+def test_anomaly_distances_are_mahalanobis_distances(spark, data_dir):
+    healthy = exams_of(data_dir).query("heart_disease == 0")[columns_of(COMPARED)]
+    offsets = defined("scored", data_dir, "record_id")[healthy.columns] - healthy.mean()
     expected = (offsets * (offsets.to_numpy() @ np.linalg.inv(healthy.cov()))).sum(axis=1)
-    result = vitals_anomaly_distances(spark, sample_dir).orderBy("record_id").toPandas()
+    result = vitals_anomaly_distances(spark, data_dir).orderBy("record_id").toPandas()
     assert list(result.record_id) == list(expected.index)
     assert np.allclose(result.squared_distance, expected, rtol=1e-9)
     assert list(result.is_unusual) == list(expected > 20.5)

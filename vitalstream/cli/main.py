@@ -1,5 +1,6 @@
 """Score heart-vitals readings and raise alerts, on Spark."""
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -22,4 +23,6 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("vitalstream").setLevel(logging.INFO)
     args.command.run(build_session(f"vitalstream-{args.command.name}"), args)

@@ -3,11 +3,15 @@
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
+from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from vitalstream.models.linear import DEPLOYED_MODEL
+from vitalstream.models.linear import DEPLOYED_MODEL, stored_model
+from vitalstream.models.store import load_model
+from vitalstream.models.supplied import SuppliedModel
+from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.plans.detector import Detector
 from vitalstream.streaming.runner import AVAILABLE_NOW, EVERY_SECOND
 
@@ -53,6 +57,11 @@ OWN_CHECKPOINT = option("--checkpoint", "folder for the stream's progress", requ
 DETECTOR = (
     option("--tables", "folder with the tables category_codes and linear_models"),
     option("--model", "name of a linear model in --tables", default=DEPLOYED_MODEL),
+    option(
+        "--model-object",
+        "module:function that returns your own object with predict(), to use instead of --model",
+        type=resolve_name,
+    ),
     option("--model-version", "a published model version, to use instead of --tables"),
     option("--strict", "fail on an unknown label instead of rejecting it", action="store_true"),
 )
@@ -61,9 +70,13 @@ DETECTOR = (
 def chosen_detector(spark: SparkSession, args: Namespace) -> Detector:
     """The detector that the ``DETECTOR`` options describe."""
     if args.model_version:
-        detector = Detector.published(spark, args.model_version)
-    elif args.tables:
-        detector = Detector.stored(spark, args.tables, args.model)
-    else:
+        vocabulary, scorer = load_model(spark, args.model_version)
+    elif not args.tables:
         raise SystemExit("Give either --tables or --model-version")
-    return Detector(detector.vocabulary, detector.scorer, args.strict)
+    elif args.model_object:
+        vocabulary = Vocabulary.in_use(spark, args.tables)
+        scorer = SuppliedModel(args.model_object())
+    else:
+        vocabulary = Vocabulary.in_use(spark, args.tables)
+        scorer = stored_model(spark, args.tables, args.model)
+    return Detector(vocabulary, scorer, args.strict)

@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -150,10 +151,17 @@ def notify(spark: SparkSession, args: Namespace) -> None:
     _run(Notifier(spark, args.output), _landed(ALERT_REQUESTS, spark, args), args)
 
 
-@command(*FROM_REQUESTS, *INTO_FOLDER, option("--gateway-url", "where to post", required=True))
+@command(
+    *FROM_REQUESTS,
+    *INTO_FOLDER,
+    option("--gateway-url", "post each push message here as JSON"),
+    option("--client", "module:callable that opens your own gateway client", type=resolve_name),
+)
 def push(spark: SparkSession, args: Namespace) -> None:
     """Send a push message for each valid alert request, and log the deliveries."""
-    job = PushDelivery(spark, args.output, HttpClient.factory(args.gateway_url))
+    if not (args.client or args.gateway_url):
+        raise SystemExit("Give either --gateway-url or --client")
+    job = PushDelivery(spark, args.output, args.client or HttpClient.factory(args.gateway_url))
     _run(job, _landed(ALERT_REQUESTS, spark, args), args)
 
 

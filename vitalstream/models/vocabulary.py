@@ -1,5 +1,6 @@
 """The labels that each category may have, and the integer code that models know each by."""
 
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from vitalstream.operators.barriers import compute_once
 from vitalstream.operators.lookup import CategoryLookup
 from vitalstream.operators.readings import normalize_categories
 from vitalstream.schema import CATEGORIES, LABEL_ALIASES, Field
-from vitalstream.sources.tables import CATEGORY_CODES
+from vitalstream.sources.tables import CATEGORY_CODES, small_table
 
 
 class Vocabulary:
@@ -29,6 +30,16 @@ class Vocabulary:
         """The vocabulary of a data folder."""
         return cls.load(spark, CATEGORY_CODES.path_in(data_dir))
 
+    @classmethod
+    def from_labels(cls, spark: SparkSession, labels: Mapping[str, Iterable[str]]) -> "Vocabulary":
+        """Code the labels of each JSON key by their place, as in a label encoder's ``classes_``."""
+        rows = (
+            (feature, str(label), code)
+            for feature, known in labels.items()
+            for code, label in enumerate(known)
+        )
+        return cls(small_table(spark, rows, CATEGORY_CODES.schema))
+
     def save(self, path: str) -> None:
         self.table.write.parquet(path)
 

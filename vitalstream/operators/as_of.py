@@ -43,7 +43,7 @@ def with_look_back(
     events: Timed,
     seconds: int,
     sums: Mapping[str, Column],
-    first_times: Mapping[str, Column] | None = None,
+    first_times: Mapping[str, Column],
 ) -> DataFrame:
     """Describe the key's events from ``seconds`` before each row's time up to, not including, it.
 
@@ -51,7 +51,6 @@ def with_look_back(
     whose earliest time is wanted. Each row puts a mark at both ends of its period, and subtracts
     the running totals there, so long and overlapping periods cost no more than short ones.
     """
-    first_times = first_times or {}
     place = [left.key, left.time, left.id]
     times = {name: F.when(holds, F.col(events.time)) for name, holds in first_times.items()}
     values = [value.alias(name) for name, value in {**sums, **times}.items()]
@@ -63,9 +62,9 @@ def with_look_back(
         replace(left, rows=marks),
         replace(events, rows=events.rows.select(events.key, events.time, events.id, *values)),
         events_first=False,
-    ).before(**{name: total(F.col(f"_event.{name}")) for name in sums})
-    if first_times:
-        merged = merged.after(**{name: nearest(F.col(f"_event.{name}")) for name in first_times})
+    )
+    merged = merged.before(**{name: total(F.col(f"_event.{name}")) for name in sums})
+    merged = merged.after(**{name: nearest(F.col(f"_event.{name}")) for name in first_times})
 
     described = (
         merged.rows.where("_event IS NULL")

@@ -10,6 +10,7 @@ The sample only decides where the work is divided; results are exact and don't d
 """
 
 import dataclasses
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from vitalstream.operators.barriers import compute_once
 from vitalstream.storage.staging import stage
 
+logger = logging.getLogger(__name__)
+
 # Overrides the number of rows in a slice, which otherwise follows from the size of the input.
 SLICE_ROWS_SETTING = "spark.vitalstream.sliceRows"
 MIN_SLICE_ROWS = 2_000
@@ -81,6 +84,7 @@ class Ordered:
         cuts, most_cuts = _cut_points(rows, key, order)
         if not most_cuts:
             return cls(rows, key, order, is_sliced=False)
+        logger.info("The largest %s is cut into %d slices", "/".join(key), most_cuts + 1)
         with_cuts = rows.join(F.broadcast(cuts), list(key), "left")
         return cls(_with_slice(with_cuts, order, most_cuts), key, order, is_sliced=True)
 

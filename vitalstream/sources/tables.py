@@ -100,7 +100,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A few rows, such as a model's numbers, held in the plan so that tasks need no Python."""
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(named, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

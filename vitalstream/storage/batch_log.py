@@ -1,10 +1,14 @@
 """An append-only Parquet table to which each micro-batch is added exactly once."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.sources.tables import column_names
 from vitalstream.storage.files import Location
 
+logger = logging.getLogger(__name__)
+
 
 class BatchLog:
     """A plain Parquet table with one ``batch_id=N`` folder for each batch.
@@ -29,11 +33,12 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. If it is there already, the rows are not even computed."""
         target = self._batch_folder(batch_id)
-        if not target.exists():
-            draft = target.draft()
-            declared = rows.selectExpr(*self._columns)
-            declared.write.parquet(draft.path, partitionBy=self._partition_by)
-            target.publish(draft)
+        if target.exists():
+            logger.info("%s was written before, and is left as it is", target.path)
+            return
+        draft = target.draft()
+        rows.selectExpr(*self._columns).write.parquet(draft.path, partitionBy=self._partition_by)
+        target.publish(draft)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All batches, or the given one."""

@@ -3,7 +3,6 @@
 import json
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.log import read_records
 from vitalstream.sources.replay import land_backlog
-from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.sources.tables import HEARTBEAT_RECORDS, small_table
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.streaming.detection import Detection
@@ -69,9 +68,11 @@ class LagMonitor:
         ]
         if not batches:
             return
-        on_log = self._log_path and HEARTBEAT_RECORDS.read_from(self._spark, self._log_path).count()
-        rows = pa.Table.from_pylist([self._describe(report, on_log) for report in batches])
-        self._table.append(self._spark.createDataFrame(rows, SCHEMA).coalesce(1), self._next_batch)
+        on_log = None
+        if self._log_path:
+            on_log = HEARTBEAT_RECORDS.read_from(self._spark, self._log_path).count()
+        rows = [tuple(self._describe(report, on_log).values()) for report in batches]
+        self._table.append(small_table(self._spark, rows, SCHEMA), self._next_batch)
         self._next_batch = batches[-1]["batchId"] + 1
 
     def read(self) -> DataFrame:

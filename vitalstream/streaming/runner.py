@@ -1,6 +1,8 @@
 """Starting streams, and the shape that all micro-batch jobs share."""
 
 import json
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vitalstream.storage.files import Location
 from vitalstream.storage.staging import staging_scope
 
+logger = logging.getLogger(__name__)
+
 # A trigger is an interval between batches, or AVAILABLE_NOW to take what is there and then stop.
 EVERY_SECOND = "1 second"
 BACK_TO_BACK = "0 seconds"
@@ -85,7 +89,9 @@ class StreamJob(ABC):
             if not claimed:
                 self._claim_output(checkpoint)
                 claimed = True
+            began = time.monotonic()
             self.add_batch(batch, batch_id)
+            logger.info("%s: batch %d took %.2f s", self.output, batch_id, time.monotonic() - began)
 
         return batch_sink(self.prepare(stream), handle, checkpoint, trigger)
 
