@@ -1,5 +1,6 @@
 """Sending: order, retries, receipts and replays. No test opens a connection."""
 
+import dataclasses
 import http.client
 import json
 import time
@@ -63,10 +64,12 @@ def test_each_device_is_served_by_one_client_in_time_order(spark, detector, awkw
         assert {call["timeout"] for call in calls} == {2.5}
 
 
-def test_a_backlog_goes_out_in_short_waves_and_in_order(spark, detector, tmp_path):
+def test_a_backlog_goes_out_in_short_waves_and_resumes(spark, detector, tmp_path):
     alerts = detector.detect(log_of(spark, [reading(ACUTE)] * 90))
     poster = Poster(spark, str(tmp_path / "receipts"), journalling(tmp_path / "calls"), DRY_RUN)
+    post_backlog(alert_messages(alerts.where("record_id < 30")), poster, per_wave=30)
     post_backlog(alert_messages(alerts), poster, per_wave=30)
+    assert poster.receipts.read().count() == 90
     clients = journals(tmp_path / "calls")
     assert [len(calls) for calls in clients] == [30, 30, 30]
     in_turn = sorted((call for calls in clients for call in calls), key=lambda call: call["clock"])
@@ -87,6 +90,16 @@ def test_failures_become_receipts_and_only_passing_ones_are_retried(spark, detec
     ]
 
 
+def test_a_retry_holds_up_only_its_own_device(spark, detector, tmp_path):
+    tokens = ["times-out", "times-out", "is-fine"]
+    alerts = detector.detect(log_of(spark, [reading(ACUTE, token) for token in tokens]))
+    one_task = dataclasses.replace(DRY_RUN, in_order=False)
+    poster = Poster(spark, str(tmp_path / "receipts"), journalling(tmp_path / "calls"), one_task)
+    poster(alert_messages(alerts).coalesce(1), 0)
+    (calls,) = journals(tmp_path / "calls")
+    assert [call["source_id"] for call in calls] == [0, 2, 0, 0, 1, 1, 1]
+
+
 def test_a_replayed_batch_sends_no_push_again(spark, tmp_path):
     requests = as_frame(spark, "alert_requests", [(1, at(0), json.dumps(POSTED)), (2, at(0), "{}")])
     job = PushDelivery(spark, tmp_path / "out", journalling(tmp_path / "calls"))

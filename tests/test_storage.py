@@ -111,6 +111,7 @@ def test_only_files_of_the_same_run_are_tidied_away(open_table, rows, monkeypatc
         folders += table.folders()
         table.replace(["1"], rows((1, amount)))
     assert [local(folder).exists() for folder in folders] == [True, False, True]
+    assert not local(folders[1]).parent.exists()
     assert contents(open_table()) == [(1, 3)]
 
 

@@ -87,14 +87,17 @@ def post_backlog(messages: DataFrame, poster: Poster, per_wave: int = ALERTS_PER
     """Post a backlog oldest first, in waves that hold about ``per_wave`` of the busiest device.
 
     Keeping a device's alerts in order means one task per device. Waves keep that task short, and
-    with it the number of alerts that a lost executor sends twice.
+    with it the number of alerts that a lost executor sends twice. Alerts that have a receipt are
+    left out, so a run that was cut short can simply be repeated.
     """
+    done = poster.receipts.read().selectExpr("alert_id AS message_key")
+    unsent = messages.join(done, "message_key", "left_anti")
     with staging_scope(messages.sparkSession):
-        backlog = stage(messages.withColumn("_due", F.unix_micros("due_at")))
+        backlog = stage(unsent.withColumn("_due", F.unix_micros("due_at")))
         (busiest,) = backlog.groupBy("token").count().agg(F.max("count")).first()
         count = math.ceil((busiest or 0) / per_wave)
         waves = increments(backlog, "_due", count) if count > 1 else [backlog]
-        for number, wave in enumerate(waves):
+        for number, wave in enumerate(waves, start=poster.receipts.next_batch_id()):
             poster(wave.drop("_due"), number)
 
 

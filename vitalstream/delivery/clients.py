@@ -10,6 +10,9 @@ from urllib.parse import urlsplit
 UNAVAILABLE = "unavailable"
 UNREGISTERED = "unregistered"
 
+# One row to send, with at least ``message_key``, ``token`` and ``body``.
+Message = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Answer:
@@ -22,7 +25,7 @@ class Answer:
 class Client(Protocol):
     """A connection to the notifier or to a push gateway."""
 
-    def send(self, message: Mapping[str, Any], at_micros: int, timeout: float) -> Answer:
+    def send(self, message: Message, at_micros: int, timeout: float) -> Answer:
         """Make one call, at the given time, waiting at most ``timeout`` seconds.
 
         Only ``UNAVAILABLE`` and raised ``OSError``s, such as timeouts, are tried again.
@@ -55,7 +58,7 @@ class HttpClient:
         cls(url).close()
         return partial(cls, url)
 
-    def send(self, message: Mapping[str, Any], at_micros: int, timeout: float) -> Answer:
+    def send(self, message: Message, at_micros: int, timeout: float) -> Answer:
         headers = {"Content-Type": "application/json", "Idempotency-Key": message["message_key"]}
         self._connection.timeout = timeout
         try:

@@ -1,16 +1,17 @@
 """Sending messages from the executors, with bounded retries and a receipt for each."""
 
+import heapq
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vitalstream.delivery.clients import UNAVAILABLE, Answer, Client, ClientFactory
+from vitalstream.delivery.clients import UNAVAILABLE, Answer, Client, ClientFactory, Message
 from vitalstream.functions.time import MICROS_PER_SECOND
 from vitalstream.session import ship_code_with_tasks
 
@@ -64,7 +65,7 @@ def deliver(messages: DataFrame, open_client: ClientFactory, policy: SendPolicy)
             client = None
             for batch in batches:
                 client = client or cleanup.enter_context(closing(open_client()))
-                receipts = [_send(client, message, policy) for message in batch.to_pylist()]
+                receipts = list(_send_batch(client, batch.to_pylist(), policy))
                 yield pa.RecordBatch.from_pylist(receipts, _RECEIPT)
 
     due = messages.selectExpr("* EXCEPT (due_at)", "unix_micros(due_at) AS due_micros")
@@ -73,16 +74,37 @@ def deliver(messages: DataFrame, open_client: ClientFactory, policy: SendPolicy)
     )
 
 
-def _send(client: Client, message: Mapping[str, Any], policy: SendPolicy) -> dict[str, Any]:
-    for attempts, delay in enumerate(policy.delays, start=1):
-        at = message["due_micros"] + int(delay * MICROS_PER_SECOND)
+def _send_batch(client: Client, messages: list[Message], policy: SendPolicy) -> Iterator[dict]:
+    """Make the calls as they fall due. A message that awaits a retry holds up only its token."""
+    queues: dict[str, deque[Message]] = defaultdict(deque)
+    for message in messages:
+        queues[message["token"]].append(message)
+
+    def next_call(token: str, attempt: int) -> tuple[int, int, int, str]:
+        head, delay = queues[token][0], int(policy.delays[attempt - 1] * MICROS_PER_SECOND)
+        return head["due_micros"] + delay, head["source_id"], attempt, token
+
+    calls = sorted(next_call(token, 1) for token in queues)
+    while calls:
+        at, _, attempt, token = heapq.heappop(calls)
         if policy.wait:
-            # Never longer than the delay itself, even if a wrong clock dated the message ahead.
-            time.sleep(min(max(at / MICROS_PER_SECOND - time.time(), 0), delay))
-            at = int(time.time() * MICROS_PER_SECOND)
-        answer = _call(client, message, at, policy.timeout)
-        if answer.error_code != UNAVAILABLE:
-            break
+            at = _wait_until(at, at_most=policy.delays[attempt - 1])
+        answer = _call(client, queues[token][0], at, policy.timeout)
+        if answer.error_code == UNAVAILABLE and attempt < len(policy.delays):
+            heapq.heappush(calls, next_call(token, attempt + 1))
+            continue
+        yield _receipt(queues[token].popleft(), answer, attempt, at)
+        if queues[token]:
+            heapq.heappush(calls, next_call(token, 1))
+
+
+def _wait_until(at: int, at_most: float) -> int:
+    """Sleep until a time and return the clock's. The limit guards against messages dated ahead."""
+    time.sleep(min(max(at / MICROS_PER_SECOND - time.time(), 0), at_most))
+    return int(time.time() * MICROS_PER_SECOND)
+
+
+def _receipt(message: Message, answer: Answer, attempts: int, at: int) -> dict:
     ok = answer.error_code is None
     return {
         **message,
@@ -94,7 +116,7 @@ def _send(client: Client, message: Mapping[str, Any], policy: SendPolicy) -> dic
     }
 
 
-def _call(client: Client, message: Mapping[str, Any], at: int, timeout: float) -> Answer:
+def _call(client: Client, message: Message, at: int, timeout: float) -> Answer:
     try:
         return client.send(message, at, timeout)
     except OSError:

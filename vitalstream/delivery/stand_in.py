@@ -3,14 +3,13 @@
 import bisect
 import itertools
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.delivery.clients import UNAVAILABLE, UNREGISTERED, Answer, ClientFactory
+from vitalstream.delivery.clients import UNAVAILABLE, UNREGISTERED, Answer, ClientFactory, Message
 from vitalstream.sources.tables import collect_bounded
 
 # Outages are recorded per service, so their number doesn't grow with devices or traffic.
@@ -36,7 +35,7 @@ class StandIn:
         self._starts = [start for start, _ in spans]
         self._down_until = list(itertools.accumulate((end for _, end in spans), max))
 
-    def send(self, message: Mapping[str, Any], at_micros: int, timeout: float) -> Answer:
+    def send(self, message: Message, at_micros: int, timeout: float) -> Answer:
         started = bisect.bisect_right(self._starts, at_micros)
         if started and at_micros < self._down_until[started - 1]:
             return Answer(UNAVAILABLE)

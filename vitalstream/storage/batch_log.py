@@ -30,6 +30,9 @@ class BatchLog:
     def has(self, batch_id: int) -> bool:
         return self._batch_folder(batch_id).exists()
 
+    def next_batch_id(self) -> int:
+        return max((int(name.partition("=")[2]) + 1 for name in self._folder.names()), default=0)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. If it is there already, the rows are not even computed."""
         target = self._batch_folder(batch_id)

@@ -193,7 +193,13 @@ class VersionedTable:
         self._retired.append([self._commit_name(), *(part.folder for part in replaced)])
         if len(self._retired) > UPDATES_KEPT:
             for name in self._retired.popleft():
-                (self._root / name).remove()
+                self._remove_own(name)
+
+    def _remove_own(self, name: str) -> None:
+        (self._root / name).remove()
+        version = self._root / name.partition("/")[0]
+        if name.startswith("version=") and not version.names():
+            version.remove()
 
     def _commit_name(self, ahead: int = 0) -> str:
         return f"commits/{self._commit_no + ahead}.json"

@@ -51,9 +51,11 @@ class Detection(StreamJob):
         assessed = self._detector.assess(rows)
         if not self._keep_normal:
             assessed = assessed.where("NOT prediction <=> 0")
+        origin = ("record_id", "produced_at", "log_partition", "log_offset", "device_id")
+        verdict = ("alert_id", "score", "prediction", "reason", "bad_fields")
         return assessed.withColumn("alert_id", F.when(is_alert(), alert_id())).selectExpr(
-            *("record_id", "produced_at", "log_partition", "log_offset", "device_id"),
-            *("alert_id", "score", "prediction", "reason", "bad_fields"),
+            *origin,
+            *verdict,
             *(f"IF(prediction = 1, {alert_field_sql(f)}, NULL) AS {f.column}" for f in VITALS),
             "IF(prediction IS NULL, record_value, NULL) AS record_value",
             "decode(prediction, 1, 'alert', 0, 'normal', 'rejected') AS outcome",
