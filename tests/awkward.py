@@ -96,6 +96,7 @@ def _messages(random: Random, records: list[tuple]) -> list[tuple]:
 def _requests(random: Random, count: int = 800) -> list[tuple]:
     spellings = [{"Age": 68.0}, {"Age": "68"}, {"prediction": True}, {"Oldpeak": "2.50"}, {"x": 1}]
     others = [{"Sex": "01"}, {"Age": 68.5}, {"Sex": 1}, {"Oldpeak": -0.0}, {"Oldpeak": 0}]
+    others += [{"prediction": 0}, {"RestingBP": -(10**14)}, {"ST_Slope": "9", "prediction": 0}]
     rows = []
     for number in range(count):
         change = random.choice(others if number % 10 == 0 else spellings)

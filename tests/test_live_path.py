@@ -13,9 +13,17 @@ from tests.comparing import defined_rows
 from vitalstream.operators.relay import relay_records
 from vitalstream.sources.kafka import KafkaTopic, from_kafka_columns, to_kafka_columns
 from vitalstream.sources.log import read_records
-from vitalstream.sources.tables import DEVICE_MESSAGES, HEARTBEAT_RECORDS, empty_table, small_table
+from vitalstream.sources.tables import (
+    ALERT_REQUESTS,
+    DEVICE_MESSAGES,
+    HEARTBEAT_RECORDS,
+    PHONE_MESSAGES,
+    empty_table,
+    small_table,
+)
 from vitalstream.streaming.bridge import Bridge
 from vitalstream.streaming.chain import Chain
+from vitalstream.streaming.delivery_match import DeliveryMatch, requests_and_pushes
 from vitalstream.streaming.detection import Detection
 from vitalstream.streaming.lag import LagMonitor, detection_lag_monitor
 from vitalstream.streaming.monitor import start_monitor
@@ -135,6 +143,27 @@ def test_the_chain_runs_its_stages_side_by_side_from_nothing(spark, detector, in
     assert ids(chain.detection.quarantined()) == [13, 23]
 
 
+def test_both_streams_of_the_delivery_match_resume(spark, inbox, tmp_path):
+    phones = tmp_path / "phones"
+    phones.mkdir()
+
+    def pushes_by_request() -> dict[int, int | None]:
+        both = requests_and_pushes(
+            ALERT_REQUESTS.stream_from(spark, str(inbox)),
+            PHONE_MESSAGES.stream_from(spark, str(phones)),
+        )
+        status = DeliveryMatch(spark, tmp_path / "out").catch_up(both)
+        return {row.request_id: row.push_id for row in status.collect()}
+
+    land(inbox, "alert_requests", (1, at(595), json.dumps(POSTED)))
+    assert pushes_by_request() == {1: None}
+    land(phones, "phone_messages", (9, "dev-test", at(605), at(606), {}))
+    assert pushes_by_request() == {1: 9}
+    land(inbox, "alert_requests", (2, at(599), json.dumps(POSTED)))
+    land(phones, "phone_messages", (8, "dev-test", at(596), at(90_000), {}))
+    assert pushes_by_request() == {1: 8, 2: 9}
+
+
 def test_the_backlog_falls_to_zero_in_bounded_batches(spark, awkward_dir):
     batches = detection_lag_monitor(spark, awkward_dir, batches=3).orderBy("batch_no").collect()
     total = HEARTBEAT_RECORDS.read(spark, awkward_dir).count()

@@ -16,12 +16,14 @@ from vitalstream.batch.requests import (
 )
 from vitalstream.batch.scoring import score_readings, score_with_supplied_model
 from vitalstream.delivery.alerts import post_alerts_with_receipts
+from vitalstream.delivery.follow_up import alerts_to_resend, dead_tokens
 from vitalstream.evaluation.drift import feature_drift_daily, readings_outside_training_range
 from vitalstream.evaluation.models import (
     evaluate_stored_models,
     feature_importance,
     threshold_curve,
 )
+from vitalstream.evaluation.vocabulary import vocabulary_swap_impact
 from vitalstream.plans.detector import detected_alerts
 from vitalstream.plans.stages import (
     alert_bodies,
@@ -40,14 +42,18 @@ from vitalstream.quality.devices import (
     stuck_device_runs,
 )
 from vitalstream.quality.fields import field_quality_profile, payload_key_drift
-from vitalstream.quality.funnel import detection_funnel, missed_alerts_without_token
+from vitalstream.quality.funnel import (
+    detection_funnel,
+    misrouted_readings,
+    missed_alerts_without_token,
+)
 from vitalstream.quality.labels import strict_mode_stop_points, unknown_label_report
 from vitalstream.quality.log import (
     bridge_loss_reconciliation,
     late_record_profile,
     log_partition_audit,
 )
-from vitalstream.quality.requests import repeated_alert_requests
+from vitalstream.quality.requests import contradicted_alert_requests, repeated_alert_requests
 from vitalstream.reports.baselines import personal_baseline_deviations
 from vitalstream.reports.clinical import alerts_before_diagnosis, review_sample
 from vitalstream.reports.delivery import outage_impact, push_latency_quantiles_approx
@@ -59,6 +65,7 @@ from vitalstream.reports.fleet import (
     top_alerting_devices,
     vitals_quantiles_approx,
 )
+from vitalstream.reports.wear_time import daily_wear_time
 from vitalstream.streaming.archive import archive_log
 from vitalstream.streaming.bridge import bridge_relay_stream
 from vitalstream.streaming.chain import device_to_push_end_to_end
@@ -101,13 +108,17 @@ _ALL = (
     alert_rates_by_cohort,
     alert_top_factors,
     alerts_before_diagnosis,
+    alerts_to_resend,
     alerts_with_risk,
     archive_log,
     bridge_loss_reconciliation,
     bridge_relay_stream,
     calibrate_scores,
     complete_readings,
+    contradicted_alert_requests,
     cross_validate_penalty,
+    daily_wear_time,
+    dead_tokens,
     decode_alert_labels,
     decoded_values,
     detect_alerts_stream,
@@ -136,6 +147,7 @@ _ALL = (
     latest_alert_upsert_stream,
     latest_reading_upsert_stream,
     log_partition_audit,
+    misrouted_readings,
     missed_alerts_without_token,
     model_inputs,
     model_rollout_stream,
@@ -179,6 +191,7 @@ _ALL = (
     vitals_anomaly_distances,
     vitals_quantiles_approx,
     vitals_sliding_windows_stream,
+    vocabulary_swap_impact,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _ALL}

@@ -2,23 +2,12 @@
 
 Beside the code of most jobs lies a ``.sql`` file of the same name. It says what the job returns in
 the most direct way, with no regard for scale, and the tests hold the job to it. Jobs never run it.
+A file may select from the input tables and from any other file, by its name.
 """
 
+import re
 from pathlib import Path
 
-# Relations that any definition may use. Each may itself use those before it.
-SHARED_RELATIONS = (
-    "parsed_payloads",
-    "assessed_payloads",
-    "assessed",
-    "scored",
-    "alerts",
-    "checked_requests",
-    "usable_exams",
-    "token_events",
-    "calibrate_scores",
-)
-
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
@@ -28,9 +17,15 @@ def has_definition(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """One DuckDB statement for the job ``name``, over the input tables as views."""
-    shared = ",\n".join(f"{relation} AS (\n{_text(relation)})" for relation in SHARED_RELATIONS)
-    return f"WITH {shared}\nSELECT * FROM (\n{_text(name)})"
+    """One DuckDB statement for ``name``, over the input tables as views."""
+    relations = ",\n".join(f"{needed} AS (\n{_text(needed)})" for needed in _with_sources(name))
+    return f"WITH {relations}\nSELECT * FROM {name}"
+
+
+def _with_sources(name: str) -> list[str]:
+    """The files that this one builds on, each after its own sources, and then itself."""
+    used = (word for word in re.findall(r"(?:FROM|JOIN) (\w+)", _text(name)) if word in _FILES)
+    return [*dict.fromkeys(needed for source in used for needed in _with_sources(source)), name]
 
 
 def _text(name: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.delivery.clients import ClientFactory
+from vitalstream.delivery.outages import NOTIFIER
 from vitalstream.delivery.sending import SendPolicy, deliver
 from vitalstream.delivery.stand_in import stand_in_for
 from vitalstream.operators.readings import serialize_json
@@ -23,8 +24,8 @@ POST_POLICY = SendPolicy(delays=(0, 30, 300))
 ALERTS_PER_WAVE = 50_000
 
 RECEIPT_SCHEMA = (
-    "record_id BIGINT, alert_id STRING, device_id STRING, attempts INT, ok BOOLEAN, "
-    "delivered_at TIMESTAMP, error_code STRING"
+    "record_id BIGINT, alert_id STRING, device_id STRING, produced_at TIMESTAMP, attempts INT, "
+    "ok BOOLEAN, delivered_at TIMESTAMP, error_code STRING"
 )
 
 
@@ -47,6 +48,7 @@ def post_alerts(
         "source_id AS record_id",
         "message_key AS alert_id",
         "token AS device_id",
+        "due_at AS produced_at",
         "attempts",
         "ok",
         "delivered_at",
@@ -101,10 +103,15 @@ def post_backlog(messages: DataFrame, poster: Poster, per_wave: int = ALERTS_PER
             poster(wave.drop("_due"), number)
 
 
-def post_alerts_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post the log's alerts to a stand-in notifier, to see which ones its outages would cost."""
-    notifier = stand_in_for("notifier", SERVICE_OUTAGES.read(spark, data_dir))
+def dry_run_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post the log's alerts to a stand-in for the notifier, and return the stored receipts."""
+    notifier = stand_in_for(NOTIFIER, SERVICE_OUTAGES.read(spark, data_dir))
     dry_run = dataclasses.replace(POST_POLICY, wait=False)
     poster = Poster(spark, f"{scratch_folder(spark)}/receipts", notifier, dry_run)
     post_backlog(alert_messages(detected_alerts(spark, data_dir)), poster)
     return poster.receipts.read()
+
+
+def post_alerts_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How posting each alert of the log ends, given the notifier's recorded outages."""
+    return dry_run_receipts(spark, data_dir).drop("produced_at")

@@ -1,0 +1,6 @@
+SELECT token, count(*) FILTER (error_code = 'unregistered') AS refused,
+    count(*) FILTER (ok) AS delivered, nullif(min(current_token), token) AS successor
+FROM send_push_delivery_log LEFT JOIN token_families USING (token)
+WHERE error_code IS DISTINCT FROM 'unavailable'
+GROUP BY token
+HAVING NOT last(ok ORDER BY request_id)

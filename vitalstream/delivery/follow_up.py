@@ -1,0 +1,72 @@
+"""What to do about the deliveries that failed: alerts to post again, and tokens to give up on."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitalstream.delivery.alerts import POST_POLICY, dry_run_receipts
+from vitalstream.delivery.clients import UNAVAILABLE, UNREGISTERED
+from vitalstream.delivery.outages import NOTIFIER, downtimes
+from vitalstream.functions.literals import literal
+from vitalstream.functions.numbers import count_leading
+from vitalstream.functions.time import millis_between, shift
+from vitalstream.operators.summaries import TIME_ORDER
+from vitalstream.sources.tables import SERVICE_OUTAGES
+from vitalstream.streaming.push_delivery import send_push_delivery_log
+from vitalstream.tokens.families import token_families
+
+
+def plan_resends(receipts: DataFrame, outages: DataFrame) -> DataFrame:
+    """The alerts to post again once the notifier is back, at ``resend_at``; null while it isn't.
+
+    A phone shows only its newest alert. So of those that a device lost to one downtime, only the
+    newest is worth sending, and ``stale_ms`` says how old it is by then.
+    """
+    ends = [end for _, end in downtimes(NOTIFIER, outages) if math.isfinite(end)]
+    last_attempt = F.unix_micros(shift("produced_at", POST_POLICY.delays[-1]))
+    next_end = count_leading(ends, lambda end: end <= last_attempt)
+    lost = (
+        receipts.where(F.col("error_code") == UNAVAILABLE)
+        .withColumn("resend_at", F.timestamp_micros(F.get(literal(ends, "ARRAY<LONG>"), next_end)))
+        .groupBy("device_id", "resend_at")
+        .agg(F.max(F.struct(*TIME_ORDER)).alias("newest"), F.count("*").alias("alerts_lost"))
+    )
+    return lost.select(
+        "newest.record_id",
+        "device_id",
+        "resend_at",
+        millis_between("newest.produced_at", "resend_at").alias("stale_ms"),
+        "alerts_lost",
+    )
+
+
+def alerts_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each device and downtime of the notifier, the newest alert that was lost to it."""
+    return plan_resends(dry_run_receipts(spark, data_dir), SERVICE_OUTAGES.read(spark, data_dir))
+
+
+def find_dead_tokens(delivery_log: DataFrame, families: DataFrame) -> DataFrame:
+    """The tokens whose last push, outages aside, the gateway refused as unregistered.
+
+    ``successor`` is the current token of the same phone, if that is another one.
+    """
+    is_refused = F.col("error_code").eqNullSafe(UNREGISTERED)
+    return (
+        delivery_log.where(F.col("ok") | is_refused)
+        .groupBy("token")
+        .agg(
+            F.count_if(is_refused).alias("refused"),
+            F.count_if("ok").alias("delivered"),
+            F.max_by(is_refused, "request_id").alias("is_dead"),
+        )
+        .where("is_dead")
+        .join(families, "token", "left")
+        .selectExpr("token", "refused", "delivered", "nullif(current_token, token) AS successor")
+    )
+
+
+def dead_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens that should no longer be pushed to, and where to push instead."""
+    delivery_log = send_push_delivery_log(spark, data_dir)
+    return find_dead_tokens(delivery_log, token_families(spark, data_dir))

@@ -20,6 +20,7 @@ _RECEIPT = pa.schema(
         "source_id": pa.int64(),
         "message_key": pa.string(),
         "token": pa.string(),
+        "due_micros": pa.int64(),
         "attempts": pa.int32(),
         "ok": pa.bool_(),
         "delivered_micros": pa.int64(),
@@ -70,7 +71,9 @@ def deliver(messages: DataFrame, open_client: ClientFactory, policy: SendPolicy)
 
     due = messages.selectExpr("* EXCEPT (due_at)", "unix_micros(due_at) AS due_micros")
     return due.mapInArrow(send_all, from_arrow_schema(_RECEIPT)).selectExpr(
-        "* EXCEPT (delivered_micros)", "timestamp_micros(delivered_micros) AS delivered_at"
+        "* EXCEPT (due_micros, delivered_micros)",
+        "timestamp_micros(due_micros) AS due_at",
+        "timestamp_micros(delivered_micros) AS delivered_at",
     )
 
 

@@ -1,43 +1,27 @@
 """A client for dry runs, which answers as a service did according to its outage records."""
 
 import bisect
-import itertools
-import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitalstream.delivery.clients import UNAVAILABLE, UNREGISTERED, Answer, ClientFactory, Message
-from vitalstream.sources.tables import collect_bounded
-
-# Outages are recorded per service, so their number doesn't grow with devices or traffic.
-MAX_OUTAGES = 100_000
-
-Span = tuple[int, int | None]
-
-
-def outage_spans(outages: DataFrame) -> list[Span]:
-    """Each outage's start and end in microseconds since 1970; no end while it lasts."""
-    spans = outages.select(F.unix_micros("started_at"), F.unix_micros("ended_at"))
-    return [tuple(span) for span in collect_bounded(spans, MAX_OUTAGES, "outages")]
+from vitalstream.delivery.outages import Span, downtimes
 
 
 class StandIn:
-    """Refuses calls during outages, and messages whose ``is_registered`` is false.
+    """Refuses calls while the service was down, and messages whose ``is_registered`` is false.
 
     It opens no connection and never waits.
     """
 
-    def __init__(self, outages: Iterable[Span] = ()):
-        spans = sorted((start, math.inf if end is None else end) for start, end in outages)
-        self._starts = [start for start, _ in spans]
-        self._down_until = list(itertools.accumulate((end for _, end in spans), max))
+    def __init__(self, down: Sequence[Span]):
+        self._down = down
 
     def send(self, message: Message, at_micros: int, timeout: float) -> Answer:
-        started = bisect.bisect_right(self._starts, at_micros)
-        if started and at_micros < self._down_until[started - 1]:
+        started = bisect.bisect_right(self._down, at_micros, key=lambda span: span[0])
+        if started and at_micros < self._down[started - 1][1]:
             return Answer(UNAVAILABLE)
         if not message.get("is_registered", True):
             return Answer(UNREGISTERED)
@@ -49,4 +33,4 @@ class StandIn:
 
 def stand_in_for(service: str, outages: DataFrame) -> ClientFactory:
     """Opens stand-ins for one service of the outage table."""
-    return partial(StandIn, outage_spans(outages.where(F.col("service_name") == service)))
+    return partial(StandIn, downtimes(service, outages))

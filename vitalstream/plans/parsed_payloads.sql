@@ -1,11 +1,12 @@
--- Every log record, and every message that the bridge forwards, with its reading.
+-- Every log record, and every device message that is text, with its reading.
 WITH payloads AS (
     SELECT 'log' AS source, record_id AS id, try(decode(record_value)) AS text
     FROM heartbeat_records
     UNION ALL
-    SELECT 'broker', message_id, try(decode(payload)) AS text
+    SELECT if(topic = 'watch/heartbeat', 'broker', 'other topic'), message_id,
+        try(decode(payload)) AS text
     FROM device_messages
-    WHERE topic = 'watch/heartbeat' AND text IS NOT NULL
+    WHERE text IS NOT NULL
 ),
 objects AS (
     SELECT *,

@@ -9,8 +9,9 @@ from vitalstream.models.linear import stored_model
 from vitalstream.operators.alerts import filter_alerts, is_alert
 from vitalstream.operators.features import has_features
 from vitalstream.operators.readings import is_complete
-from vitalstream.operators.relay import CONSTANT_KEY
-from vitalstream.plans.detector import assessed_log, encoded_log
+from vitalstream.operators.relay import CONSTANT_KEY, DEVICE_TOPIC
+from vitalstream.plans.detector import Detector, assessed_log, encoded_log
+from vitalstream.sources.tables import DEVICE_MESSAGES
 
 GRAINS = {"hour": HOUR, "day": DAY}
 
@@ -60,3 +61,23 @@ def missed_alerts_without_token(spark: SparkSession, data_dir: str) -> DataFrame
     missed = filter_alerts(stored_model(spark, data_dir).score(tokenless))
     lead = F.nullif(utf8_text("record_key"), F.lit(CONSTANT_KEY))
     return missed.select("record_id", "produced_at", "score", lead.alias("key_token"))
+
+
+def count_misrouted(messages: DataFrame, detector: Detector) -> DataFrame:
+    """The other topics that carry scorable readings, and the alerts that nobody raises for them."""
+    stray = messages.where(F.col("topic") != DEVICE_TOPIC)
+    return (
+        detector.score(stray.withColumnRenamed("payload", "record_value"))
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(is_alert()).alias("missed_alerts"),
+            F.count_distinct("device_id").alias("devices"),
+            F.max("received_at").alias("last_seen"),
+        )
+    )
+
+
+def misrouted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that devices publish on a wrong topic, which the bridge never forwards."""
+    return count_misrouted(DEVICE_MESSAGES.read(spark, data_dir), Detector.stored(spark, data_dir))

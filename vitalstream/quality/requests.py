@@ -1,4 +1,4 @@
-"""Alerts that were posted again, as happens when a detector replays a batch after a failure."""
+"""Posted alerts that point to a faulty detector: repeated ones, and contradicted ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from vitalstream.functions.text import fingerprint
 from vitalstream.functions.time import DAY, millis_between, shift
 from vitalstream.operators.alerts import valid_alerts
+from vitalstream.operators.features import has_known_labels
 from vitalstream.operators.ordered import Ordered, nearest
 from vitalstream.operators.readings import serialize_json
+from vitalstream.plans.detector import Detector
 from vitalstream.schema import ALERT
 from vitalstream.sources.tables import ALERT_REQUESTS
 
@@ -30,5 +32,20 @@ def find_repeats(alerts: DataFrame, within_seconds: int = DAY) -> DataFrame:
 
 
 def repeated_alert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posted alerts that repeat one from the 24 hours before."""
+    """Posted alerts that repeat one from the last 24 hours, as when a detector replays a batch."""
     return find_repeats(valid_alerts(ALERT_REQUESTS.read(spark, data_dir)))
+
+
+def find_contradictions(alerts: DataFrame, detector: Detector) -> DataFrame:
+    """The valid requests with known codes whose prediction isn't the detector's own."""
+    posted = alerts.withColumnRenamed("prediction", "posted_prediction")
+    encoded = detector.vocabulary.encode(detector.vocabulary.decode(posted))
+    scored = detector.scorer.score(encoded.where(has_known_labels()))
+    differing = scored.where("prediction <> posted_prediction")
+    return differing.select("request_id", "received_at", "device_id", "posted_prediction", "score")
+
+
+def contradicted_alert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted alerts that the deployed model disagrees with, as from a detector left out of date."""
+    alerts = valid_alerts(ALERT_REQUESTS.read(spark, data_dir))
+    return find_contradictions(alerts, Detector.stored(spark, data_dir))

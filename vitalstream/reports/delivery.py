@@ -1,9 +1,11 @@
 """How well the services between the detector and the phones have worked."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalstream.delivery.stand_in import outage_spans
+from vitalstream.delivery.outages import outage_spans
 from vitalstream.functions.numbers import count_leading
 from vitalstream.functions.time import millis_between, utc_date
 from vitalstream.operators.alerts import filter_alerts
@@ -22,7 +24,7 @@ def alerts_in_outages(alerts: DataFrame, outages: DataFrame) -> DataFrame:
     enough to sum alerts by their segment and their device's previous one, and the join with the
     outages doesn't grow with the traffic, however much they overlap.
     """
-    edges = sorted({edge for span in outage_spans(outages) for edge in span if edge is not None})
+    edges = sorted({edge for span in outage_spans(outages) for edge in span if math.isfinite(edge)})
 
     def segment_of(instant: str) -> Column:
         return count_leading(edges, lambda edge: edge <= F.unix_micros(instant))

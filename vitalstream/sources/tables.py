@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitalstream.schema import VITALS, ddl_of
+from vitalstream.session import prefer_small_splits
 from vitalstream.storage.files import Location
 
 
@@ -32,12 +33,14 @@ class Table:
 
     def read_from(self, spark: SparkSession, path: str) -> DataFrame:
         """Rows of this kind from a Parquet file or folder."""
+        prefer_small_splits(spark)
         return spark.read.schema(self.schema).parquet(path)
 
     def stream_from(
         self, spark: SparkSession, path: str, max_files: int | None = None
     ) -> DataFrame:
         """Rows of this kind as their files arrive, oldest first, ``max_files`` to a batch."""
+        prefer_small_splits(spark)
         # Declaring batch_id lets the stream follow another job's output, even from empty.
         reader = spark.readStream.schema(f"{self.schema}, batch_id BIGINT")
         if max_files:

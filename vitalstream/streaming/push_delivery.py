@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.delivery.clients import ClientFactory
+from vitalstream.delivery.outages import GATEWAY
 from vitalstream.delivery.sending import SendPolicy, deliver
 from vitalstream.delivery.stand_in import stand_in_for
 from vitalstream.operators.as_of import Timed
@@ -86,7 +87,7 @@ def send_push_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     job = PushDelivery(
         spark,
         scratch_folder(spark),
-        open_client=stand_in_for("gateway", SERVICE_OUTAGES.read(spark, data_dir)),
+        open_client=stand_in_for(GATEWAY, SERVICE_OUTAGES.read(spark, data_dir)),
         policy=SendPolicy(wait=False, in_order=False),
         token_changes=TOKEN_CHANGES.read(spark, data_dir),
     )

@@ -23,7 +23,7 @@ from vitalstream.training.vocabulary import number_labels
 FAMILIES: dict[str, Callable[[], Pipeline]] = {
     "logistic": lambda: Pipeline(stages=[LogisticRegression(regParam=0.001)]),
     "forest": lambda: Pipeline(
-        stages=[RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=5, seed=0)]
+        stages=[RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=0)]
     ),
     "boosted": lambda: Pipeline(stages=[GBTClassifier(maxIter=30, maxDepth=3, seed=0)]),
 }
