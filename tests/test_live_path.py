@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tests.building import ACUTE, CALM, POSTED, as_arrow, as_frame, at, reading, record
 from tests.comparing import defined_rows
+from vitalstream.frames import empty_table, small_table
 from vitalstream.operators.relay import relay_records
 from vitalstream.sources.kafka import KafkaTopic, from_kafka_columns, to_kafka_columns
 from vitalstream.sources.log import read_records
@@ -18,8 +19,6 @@ from vitalstream.sources.tables import (
     DEVICE_MESSAGES,
     HEARTBEAT_RECORDS,
     PHONE_MESSAGES,
-    empty_table,
-    small_table,
 )
 from vitalstream.streaming.bridge import Bridge
 from vitalstream.streaming.chain import Chain

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.building import at
 from tests.comparing import assert_same_rows, rows_of
+from vitalstream.frames import small_table
 from vitalstream.operators.as_of import Timed, join_next, join_previous, with_look_back
 from vitalstream.operators.graph import connected_components, reachable
 from vitalstream.operators.ordered import SLICE_ROWS_SETTING, Ordered, highest, nearest, total
-from vitalstream.sources.tables import small_table
 
 
 def skewed_rows(count: int, seed: int = 0) -> list[tuple]:

@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from vitalstream.sources.tables import collect_bounded, small_table
+from vitalstream.frames import collect_bounded, small_table
 from vitalstream.storage import versioned_table
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.partitioning import Partitioning

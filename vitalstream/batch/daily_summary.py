@@ -10,6 +10,7 @@ from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.partitioning import Partitioning
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable
+from vitalstream.streaming.runner import StreamJob
 
 # Sums are stored as exact integers, so the result doesn't depend on how the log was cut.
 SCHEMA = (
@@ -18,19 +19,26 @@ SCHEMA = (
 )
 
 
-class DailySummary:
-    """One row per device and day, in a table partitioned by day."""
+class DailySummary(StreamJob):
+    """One row per device and day, in a table partitioned by day. A late record updates its own day.
 
-    def __init__(self, spark: SparkSession, path: str, detector: Detector):
-        by_day = Partitioning("day", F.col("reading_date"))
-        self.table = VersionedTable(spark, path, SCHEMA, by_day, combine=_add_up)
+    Fill an output either as a stream or by `load`, not both. Loading needs ids that rise over the
+    whole log, which those of a Kafka topic do only within each partition.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, detector: Detector):
+        super().__init__(spark, output)
+        days = Partitioning("day", F.col("reading_date"))
+        self.table = VersionedTable(spark, f"{output}/daily_summary", SCHEMA, days, combine=_add_up)
         self._detector = detector
 
     def load(self, records: DataFrame, through_id: int) -> None:
-        """Merge in the records up to ``through_id`` that aren't loaded yet, each into its day."""
-        fresh = increment(records, "record_id", self.table.position, through_id)
-        scored = self._detector.score(fresh).withColumn("reading_date", utc_date("produced_at"))
-        singles = scored.selectExpr(
+        """Merge in the records up to ``through_id`` that aren't loaded yet, reading only those."""
+        self.feed(increment(records, "record_id", self.table.position, through_id), through_id)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        scored = self._detector.score(rows).withColumn("reading_date", utc_date("produced_at"))
+        return scored.selectExpr(
             "device_id",
             "reading_date",
             "1 AS readings",
@@ -41,7 +49,9 @@ class DailySummary:
             "score AS max_score",
             "IF(prediction = 1, produced_at, NULL) AS first_alert_at",
         )
-        self.table.merge(_add_up(singles), through_id)
+
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.merge(_add_up(batch), batch_id)
 
     def read(self) -> DataFrame:
         spread = "readings * bp_squares - CAST(bp_sum AS DECIMAL(19, 0)) * bp_sum"
@@ -72,8 +82,7 @@ def device_daily_summary_merge(
 ) -> DataFrame:
     """Load the log in increments and return the summary. A kept output gets only new records."""
     records = HEARTBEAT_RECORDS.read(spark, data_dir)
-    path = f"{output or scratch_folder(spark)}/daily_summary"
-    summary = DailySummary(spark, path, Detector.stored(spark, data_dir))
+    summary = DailySummary(spark, output or scratch_folder(spark), Detector.stored(spark, data_dir))
     for through_id in increment_ends(records, "record_id", increments):
         summary.load(records, through_id)
     return summary.read()

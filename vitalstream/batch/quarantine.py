@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import column_names
 from vitalstream.plans.detector import (
     REJECT_SCHEMA,
     UNKNOWN_LABEL,
@@ -13,7 +14,7 @@ from vitalstream.plans.detector import (
     is_scorable,
     without_scored_bytes,
 )
-from vitalstream.sources.tables import HEARTBEAT_RECORDS, column_names
+from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.partitioning import Partitioning, by_day
 from vitalstream.storage.staging import scratch_folder, stage, staging_scope, write_table
 from vitalstream.storage.versioned_table import VersionedTable

@@ -6,6 +6,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalstream.batch.daily_summary import DailySummary
 from vitalstream.cli.options import (
     CHECKPOINT,
     DETECTOR,
@@ -271,6 +272,7 @@ COMMANDS = (
     _scored_view("escalations", Escalations, "Escalate three alerts in five readings."),
     _scored_view("silences", Silences, "Find devices that fall silent after an alert."),
     _scored_view("surges", FleetSurges, "Watch the hourly share of devices that alert."),
+    _scored_view("daily-summary", DailySummary, "Keep a summary of each device's day."),
     rollout,
     shadow,
     learn,

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.sources.tables import collect_bounded
+from vitalstream.frames import collect_bounded
 
 NOTIFIER = "notifier"
 GATEWAY = "gateway"

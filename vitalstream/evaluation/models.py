@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.evaluation.metrics import classification_metrics
 from vitalstream.models.linear import (
     LinearModel,
     as_array,
@@ -14,6 +13,7 @@ from vitalstream.models.linear import (
     stored_model,
     stored_models,
 )
+from vitalstream.operators.metrics import classification_metrics
 from vitalstream.operators.summaries import count_above
 from vitalstream.plans.detector import Detector
 from vitalstream.schema import VITALS

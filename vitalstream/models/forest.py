@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
 
+from vitalstream.frames import collect_bounded
 from vitalstream.schema import VITALS
-from vitalstream.sources.tables import FOREST_NODES, collect_bounded
+from vitalstream.sources.tables import FOREST_NODES
 
 # Every task holds the whole forest, at 40 bytes a node.
 MAX_NODES = 2_000_000

@@ -7,11 +7,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import collect_bounded
 from vitalstream.functions.literals import literal
 from vitalstream.models.scorer import predict_above
 from vitalstream.operators.features import feature_sql
 from vitalstream.schema import VITALS
-from vitalstream.sources.tables import LINEAR_MODELS, collect_bounded
+from vitalstream.sources.tables import LINEAR_MODELS
 
 DEPLOYED_MODEL = "standard"
 CANDIDATE_MODEL = "candidate"

@@ -6,12 +6,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import small_table
 from vitalstream.functions.text import ascii_lower
 from vitalstream.operators.barriers import compute_once
 from vitalstream.operators.lookup import CategoryLookup
 from vitalstream.operators.readings import normalize_categories
 from vitalstream.schema import CATEGORIES, LABEL_ALIASES, Field
-from vitalstream.sources.tables import CATEGORY_CODES, small_table
+from vitalstream.sources.tables import CATEGORY_CODES
 
 
 class Vocabulary:

@@ -6,6 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROW_GROUP_BYTES = 2 << 20
+
 
 def increment_ends(rows: DataFrame, id_column: str, count: int) -> list[int]:
     """Rising ids that cut the rows into increments of about equal size; the last is the greatest.
@@ -34,6 +36,14 @@ def increments(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:
     return [increment(rows, id_column, after, end) for after, end in pairwise([None, *ends])]
 
 
+def land(rows: DataFrame, folder: str) -> None:
+    """Add rows to a folder that a stream reads, while that stream isn't running.
+
+    An increment comes from few files. Small row groups let all cores share it without a shuffle.
+    """
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, mode="append")
+
+
 def land_backlog(rows: DataFrame, folder: str, batches: int) -> int:
     """Write the rows as a backlog of files, and return how many files make one of the batches.
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.sources.tables import column_names
+from vitalstream.frames import column_names
 from vitalstream.storage.files import Location
 
 logger = logging.getLogger(__name__)

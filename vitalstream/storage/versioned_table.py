@@ -19,7 +19,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.sources.tables import column_names, empty_table
+from vitalstream.frames import column_names, empty_table
 from vitalstream.storage.files import Location
 from vitalstream.storage.partitioning import Partitioning
 from vitalstream.storage.staging import stage

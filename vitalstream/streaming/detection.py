@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.delivery.alerts import Outbox, alert_messages
+from vitalstream.frames import column_names
 from vitalstream.operators.alerts import alert_field_sql, alert_id, is_alert
 from vitalstream.plans.detector import ALERT_SCHEMA, REJECT_SCHEMA, Detector
 from vitalstream.schema import ALERT, VITALS, ddl_of
-from vitalstream.sources.tables import HEARTBEAT_RECORDS, column_names
+from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.files import Location
 from vitalstream.storage.staging import scratch_folder

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitalstream.frames import small_table
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.log import read_records
 from vitalstream.sources.replay import land_backlog
-from vitalstream.sources.tables import HEARTBEAT_RECORDS, small_table
+from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.streaming.detection import Detection

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import column_names
 from vitalstream.operators.readings import drop_incomplete, parse_readings
 from vitalstream.operators.summaries import latest_per_key
 from vitalstream.plans.detector import Detector
 from vitalstream.schema import ALERT, VITALS, ddl_of
-from vitalstream.sources.tables import HEARTBEAT_RECORDS, column_names
+from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob

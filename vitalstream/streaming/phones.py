@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalstream.frames import column_names
 from vitalstream.functions.time import DAY
 from vitalstream.operators.push import notification_defaults
-from vitalstream.sources.tables import PHONE_MESSAGES, column_names
+from vitalstream.sources.tables import PHONE_MESSAGES
 from vitalstream.storage.partitioning import by_period
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.storage.versioned_table import VersionedTable

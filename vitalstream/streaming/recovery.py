@@ -4,9 +4,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.plans.detector import Detector
-from vitalstream.sources.replay import increments
+from vitalstream.sources.log import read_records
+from vitalstream.sources.replay import increments, land
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
-from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.streaming.detection import Detection
 
@@ -35,13 +35,13 @@ def run_recovery_drill(records: DataFrame, detector: Detector, folder: str) -> D
     with nothing new. Returns the outcome of every record as the outputs hold it at the end.
     """
     spark = records.sparkSession
-    log = BatchLog(spark, f"{folder}/log", HEARTBEAT_RECORDS.schema)
+    inbox = scratch_folder(spark)
+    log = read_records(spark, inbox)
     parts = increments(records, "record_id", 3)
 
     def arrive(part: int) -> None:
         if part < len(parts):
-            # A range of ids lies in few files; spread it, so that all cores parse it later.
-            log.append(parts[part].hint("rebalance", "record_id"), part)
+            land(parts[part], inbox)
 
     def new_run(breaker: _Breaker) -> Detection:
         return Detection(spark, f"{folder}/detector", detector, breaker, keep_normal=True)
@@ -49,20 +49,20 @@ def run_recovery_drill(records: DataFrame, detector: Detector, folder: str) -> D
     breaker = _Breaker()
     first_run = new_run(breaker)
     arrive(0)
-    first_run.catch_up(log.stream())
+    first_run.catch_up(log)
 
     arrive(1)
     breaker.armed = True
     try:
-        first_run.catch_up(log.stream())
+        first_run.catch_up(log)
     except StreamingQueryException:
         if not breaker.tripped:
             raise
 
     arrive(2)
-    new_run(_Breaker()).catch_up(log.stream())
+    new_run(_Breaker()).catch_up(log)
     idle_run = new_run(_Breaker())
-    idle_run.catch_up(log.stream())
+    idle_run.catch_up(log)
     return idle_run.outcomes.read().select("record_id", "device_id", "outcome", "run_no")
 
 

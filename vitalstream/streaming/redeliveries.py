@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import column_names
 from vitalstream.functions.text import fingerprint
 from vitalstream.functions.time import DAY, period_no, periods_near, shift
 from vitalstream.operators.relay import DEVICE_TOPIC, filter_topic
-from vitalstream.sources.tables import DEVICE_MESSAGES, column_names
+from vitalstream.sources.tables import DEVICE_MESSAGES
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.partitioning import by_period
 from vitalstream.storage.staging import scratch_folder, stage

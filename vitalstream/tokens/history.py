@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import column_names
 from vitalstream.operators.ordered import Ordered, nearest
 from vitalstream.sources.replay import increment, increment_ends
-from vitalstream.sources.tables import TOKEN_CHANGES, column_names
+from vitalstream.sources.tables import TOKEN_CHANGES
 from vitalstream.storage.staging import scratch_folder, staging_scope
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.tokens.events import CHANGE_ORDER, EVENT_SCHEMA, token_events

@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import empty_table, small_table
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.operators.features import feature_sql
 from vitalstream.plans.detector import encode_log, is_scorable
 from vitalstream.schema import AGE, CHOLESTEROL, MAX_HR, OLDPEAK, RESTING_BP
-from vitalstream.sources.tables import CLINIC_EXAMS, HEARTBEAT_RECORDS, empty_table, small_table
+from vitalstream.sources.tables import CLINIC_EXAMS, HEARTBEAT_RECORDS
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.training.exams import usable_exams
 from vitalstream.training.scaling import Scaling

@@ -4,13 +4,14 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import collect_bounded
 from vitalstream.functions.literals import literal
 from vitalstream.functions.numbers import count_leading, whole_part
 from vitalstream.models.store import save_model
 from vitalstream.operators.alerts import filter_alerts
 from vitalstream.operators.barriers import compute_once
 from vitalstream.plans.detector import Detector, scored_log
-from vitalstream.sources.tables import CLINIC_EXAMS, collect_bounded
+from vitalstream.sources.tables import CLINIC_EXAMS
 from vitalstream.storage.staging import scratch_folder, stage, write_table
 from vitalstream.training.exams import usable_exams
 

@@ -8,13 +8,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.evaluation.metrics import write_holdout_metrics
+from vitalstream.frames import empty_table
 from vitalstream.models.mllib import SparkMLModel
 from vitalstream.models.store import save_model
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.operators.features import feature_array, has_known_labels
+from vitalstream.operators.metrics import write_holdout_metrics
 from vitalstream.plans.detector import Detector
-from vitalstream.sources.tables import CLINIC_EXAMS, HEARTBEAT_RECORDS, empty_table
+from vitalstream.sources.tables import CLINIC_EXAMS, HEARTBEAT_RECORDS
 from vitalstream.storage.staging import scratch_folder, stage, write_table
 from vitalstream.training.exams import has_both_labels, labelled_exams
 from vitalstream.training.vocabulary import number_labels

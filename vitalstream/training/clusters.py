@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import small_table
 from vitalstream.plans.detector import scorable_log
 from vitalstream.schema import CHOLESTEROL, MAX_HR, OLDPEAK, RESTING_BP
-from vitalstream.sources.tables import small_table
 from vitalstream.storage.staging import scratch_folder, stage
 from vitalstream.training.scaling import Scaling
 

@@ -10,12 +10,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstream.frames import empty_table, small_table
 from vitalstream.models.linear import LinearModel
 from vitalstream.models.store import save_model
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.operators.features import feature_sql
 from vitalstream.schema import VITALS
-from vitalstream.sources.tables import CLINIC_EXAMS, empty_table, small_table
+from vitalstream.sources.tables import CLINIC_EXAMS
 from vitalstream.storage.staging import scratch_folder, stage
 from vitalstream.training.exams import has_both_labels, usable_exams
 from vitalstream.training.newton import TERMS, Problem, as_examples, minimise, sum_losses

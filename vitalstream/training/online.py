@@ -6,16 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.evaluation.metrics import write_holdout_metrics
 from vitalstream.models.linear import LinearModel
 from vitalstream.models.scorer import predict_above
 from vitalstream.models.store import describe_model, save_model
 from vitalstream.models.vocabulary import Vocabulary
+from vitalstream.operators.metrics import write_holdout_metrics
 from vitalstream.plans.detector import Detector
 from vitalstream.schema import AGE, CHOLESTEROL, MAX_HR, RESTING_BP, VITALS
-from vitalstream.sources.replay import increments
+from vitalstream.sources.replay import increments, land
 from vitalstream.sources.tables import CLINIC_EXAMS
-from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.files import Location
 from vitalstream.storage.staging import scratch_folder, stage
 from vitalstream.storage.versioned_table import VersionedTable
@@ -105,11 +104,11 @@ def online_model_refresh_stream(
     """Let the exams arrive in batches and learn from each; then predict every usable exam."""
     output = output or scratch_folder(spark)
     exams, deployed = CLINIC_EXAMS.read(spark, data_dir), Detector.stored(spark, data_dir)
-    inbox = BatchLog(spark, scratch_folder(spark), CLINIC_EXAMS.schema)
+    inbox = scratch_folder(spark)
     job = OnlineTraining(spark, output, deployed.vocabulary)
-    for batch_id, arrival in enumerate(increments(exams, "exam_id", batches)):
-        inbox.append(arrival, batch_id)
-        job.start(inbox.stream(), trigger=AVAILABLE_NOW).awaitTermination()
+    for arrival in increments(exams, "exam_id", batches):
+        land(arrival, inbox)
+        job.start(CLINIC_EXAMS.stream_from(spark, inbox), trigger=AVAILABLE_NOW).awaitTermination()
 
     belief = job.latest()
     model = belief.as_linear_model()
