@@ -1,12 +1,11 @@
 """Spark session set-up. Results never depend on these settings; they only affect speed."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-import vitalstream
-
 MIN_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
 
 SETTINGS = {
@@ -43,4 +42,5 @@ def prefer_small_splits(spark: SparkSession) -> None:
 
 def ship_code_with_tasks() -> None:
     """Send this package's task-side functions by value, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(vitalstream)
+    # Looked up by name, or a shipped class that calls this would take the whole package along.
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
