@@ -30,9 +30,12 @@ MAX_LANGUAGES = 500
 MIN_MARGIN = 0.01
 
 # Texts are compressed in blocks, or else a long one would soon be its own best dictionary.
-BLOCK_BYTES = 2_048
+BLOCK_BYTES = 1_024
 
-_LEVEL = 3
+# A few words alone would be stored uncompressed, at one size under every dictionary.
+_PADDING = bytes(64)
+
+_LEVEL = 5
 
 
 def train_dictionaries(
@@ -102,7 +105,7 @@ def _best_language(data: bytes, compressors: Mapping[str, Callable]) -> tuple[st
     blocks = [lowered[at : at + BLOCK_BYTES] for at in range(0, len(lowered), BLOCK_BYTES)]
 
     def size(compress: Callable[[bytes], bytes]) -> int:
-        return sum(len(compress(block)) for block in blocks)
+        return sum(len(compress(block + _PADDING)) for block in blocks)
 
     (best, language), *others = sorted((size(c), lang) for lang, c in compressors.items())
     runner_up = others[0][0] if others else size(zstandard.compress)
