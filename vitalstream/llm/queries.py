@@ -13,6 +13,7 @@ from vitalstream.llm.neighbours import with_next
 from vitalstream.llm.substring_dedup import remove_repeated_passages
 from vitalstream.llm.suffix_dedup import remove_repeated_bytes
 from vitalstream.llm.tables import corpus_vocabulary, is_held_out, read_table
+from vitalstream.llm.toxicity import score_toxicity, train_toxicity
 from vitalstream.llm.url_filter import ALLOW, BLOCK, filter_urls
 
 # The crawl's policy: verdict, host and start of the path.
@@ -113,6 +114,13 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model of the labels that aren't held out."""
+    docs = _texts(spark, data_dir).withColumn("held_out", is_held_out())
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl's policy allows each page, and by which rule."""
     rules = small_table(spark, URL_RULES, "verdict STRING, host STRING, path STRING")
