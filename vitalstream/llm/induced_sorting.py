@@ -41,8 +41,8 @@ class Budget(NamedTuple):
 def sorted_suffixes(text: np.ndarray, alphabet: int, budget: Budget = Budget()) -> Iterator[Page]:
     """All suffixes in descending order, a page at a time.
 
-    The symbols of ``text`` are below ``alphabet``, and its last symbol is its only 0. A page takes
-    one step for each symbol of the longest run of equal symbols, so runs should be short.
+    The symbols of ``text`` are below ``alphabet``, and its last symbol is its only 0. A page follows
+    each of its runs of equal symbols to the end, so such runs should be short.
     """
     if len(text) == 1:
         return iter([(np.zeros(1, np.int64), np.zeros(1, np.int64))])
@@ -175,30 +175,43 @@ class _Level:
                 neighbours = np.append(previous, positions)[unknown]
                 prefixes[unknown] = self._compare(positions[unknown], neighbours)
                 induced, previous = minima.induce(page, prefixes, sources, placed), positions[-1]
-            later = placed.slots >= stop
+            later = slice(None) if tuples is popped else placed.slots >= stop
             queue.push(placed.slots[later], positions[sources[later]] - 1, induced[later])
             yield tuples
 
     def _fill_page(self, popped: np.ndarray, kind: int, free: np.ndarray, stop: int) -> np.ndarray:
-        """Add the suffixes that a page induces into itself, one more link of each chain a step."""
+        """Add the suffixes that a page induces into itself, which no queue could hand back in time.
 
-        def inducing(tuples: np.ndarray) -> np.ndarray:
-            before = self._buckets.take(tuples[1] - 1)
-            return tuples[:, (before & 1 == kind) & (free.take(before) < stop) & (tuples[1] > 0)]
+        They form chains that lead backwards through the text from suffixes that were popped.
+        """
 
-        roots, added = inducing(popped), popped[:, :0]
-        if not roots.size:
-            return popped
-        while True:
-            positions = _by_slot(roots, inducing(added))[1] - 1
-            placed = _place(self._buckets[positions], free)
-            found = [placed.slots, positions[placed.order], np.full(len(positions), _UNKNOWN)]
-            inside = np.stack(found)[:, placed.slots < stop]
-            if np.array_equal(inside, added):
-                return _by_slot(popped, added)
-            added = inside
+        def inducing(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            before = self._buckets.take(positions - 1)
+            found = np.flatnonzero((before & 1 == kind) & (positions > 0))
+            found = found[free.take(before.take(found)) < stop]
+            return found, free.take(before.take(found))
 
-    def _compare(self, a: np.ndarray, b: np.ndarray, limits: np.ndarray | int = _ENDLESS):
+        roots, first_free = inducing(popped[1])
+        if not len(roots):
+            return popped
+        links = np.arange(len(roots))
+        slots, positions, sources, count = [popped[0, roots]], [popped[1, roots]], [links], 0
+        while len(links):
+            sources.append(count + links)
+            count += len(positions[-1])
+            slots.append(first_free)
+            positions.append(positions[-1][links] - 1)
+            links, first_free = inducing(positions[-1])
+
+        slots = _break_ties(np.concatenate(slots), np.concatenate(sources))
+        added = np.stack([slots, np.concatenate(positions), np.full(len(slots), _UNKNOWN)])
+        inside = len(roots) + np.flatnonzero(slots[len(roots) :] < stop)
+        tuples = np.concatenate([popped, added.take(inside, axis=1)], axis=1)
+        return tuples.take(np.argsort(tuples[0], kind="stable"), axis=1)
+
+    def _compare(
+        self, a: np.ndarray, b: np.ndarray, limits: np.ndarray | int = _ENDLESS
+    ) -> np.ndarray:
         """The common prefixes of pairs of suffixes, up to the limits. A suffix with itself has 0."""
         limits = np.where(a == b, 0, limits)
         shared, pairs, width = np.zeros(len(a), np.int64), np.flatnonzero(limits), 1
@@ -252,9 +265,20 @@ def _place(buckets: np.ndarray, free: np.ndarray) -> _Placement:
     return _Placement(by_bucket & 0xFFFFFF, slots, distinct, offsets)
 
 
-def _by_slot(*parts: np.ndarray) -> np.ndarray:
-    tuples = np.concatenate(parts, axis=1)
-    return tuples.take(np.argsort(tuples[0], kind="stable"), axis=1)
+def _break_ties(slots: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Spread suffixes that want the same slot over the following ones, in their sources' order.
+
+    Sources may tie as well, so each step looks twice as far along the chains.
+    """
+    tied, lowest = np.arange(len(slots)), slots.min()
+    while len(tied):
+        keys = (slots[tied] - lowest) << 32 | (slots[sources[tied]] - lowest)
+        order = np.argsort(keys)
+        tied, keys = tied[order], keys[order]
+        before, now = run_offsets(keys >> 32), run_offsets(keys)
+        slots[tied] += np.repeat(now[:-1], np.diff(now)) - np.repeat(before[:-1], np.diff(before))
+        tied, sources = tied[np.repeat(np.diff(now) > 1, np.diff(now))], sources[sources]
+    return slots
 
 
 class _Minima:
