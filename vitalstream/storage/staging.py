@@ -44,14 +44,18 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def staging_path(spark: SparkSession) -> str:
+    """A new path that lasts as long as the present scope, or else as the application."""
+    return f"{_scope_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scan of a written table.
 
     This cuts the lineage, lets each later reader prune columns, and tells Spark the true size, by
     which it decides whether a join may broadcast them.
     """
-    folder = _scope_folder.get() or scratch_folder(rows.sparkSession)
-    return write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    return write_table(rows, staging_path(rows.sparkSession))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
