@@ -50,7 +50,7 @@ def test_texts_of_two_words_fill_few_buckets(spark, window, segments_per_sort):
 def test_a_passage_in_a_third_of_all_documents(spark):
     ids = random.Random(1).sample(range(10_000), 600)
     shared = [corpora.edited(prose(0, 120), i, i % 2) if i % 3 == 0 else "" for i in ids]
-    docs = [(i, f"{prose(i + 1, i % 40)} {text} {prose(-i - 1, 9)}") for i, text in zip(ids, shared)]
+    docs = [(i, f"{prose(i + 1, i % 40)} {own} {prose(-i - 1, 9)}") for i, own in zip(ids, shared)]
     assert_cut_as_by_counting(spark, docs, segments_per_sort=20)
 
 

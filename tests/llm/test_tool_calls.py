@@ -126,7 +126,8 @@ def test_clashing_columns(spark):
     [
         ('{"terms": [9], "unit": "km"}', []),
         ('{"terms": [], "unit": true}', ["$.terms minItems", "$.unit anyOf"]),
-        ('{"terms": [true, 1.5, 10]}', ["$.terms[0] type", "$.terms[1] type", "$.terms[2] maximum"]),
+        ('{"terms": [true, 1.5]}', ["$.terms[0] type", "$.terms[1] type"]),
+        ('{"terms": [1, 10]}', ["$.terms[1] maximum"]),
         ('{"other": 1}', ["$ required", "$.other not allowed"]),
         ("[]", ["$ type"]),
     ],
@@ -136,7 +137,9 @@ def test_violations(arguments, expected):
 
 
 @pytest.mark.parametrize(
-    "text", ["", '{"a": 1, "a": 1}', "NaN", "1e999", '"\\ud800"', "[" * 5_000 + "]" * 5_000], ids=len
+    "text",
+    ["", '{"a": 1, "a": 1}', "NaN", "1e999", '"\\ud800"', "[" * 5_000 + "]" * 5_000],
+    ids=len,
 )
 def test_ambiguous_json_is_refused(text):
     with pytest.raises(ValueError):

@@ -52,7 +52,8 @@ def test_null_and_empty_texts_score_alike_and_low(spark, model):
 
 @pytest.mark.parametrize(("marks", "share"), [([], 0.1), ([(1, 1)], 0.55), ([(1, 0)], 0.05)])
 def test_without_both_labels_all_score_the_toxic_share(spark, marks, share):
-    flat = train_toxicity(documents(spark, [(1, "some text")] if marks else []), labels(spark, marks))
+    docs = documents(spark, [(1, "some text")] if marks else [])
+    flat = train_toxicity(docs, labels(spark, marks))
     assert scores(spark, ["some text", None], flat) == pytest.approx([share, share])
 
 

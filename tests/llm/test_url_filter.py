@@ -21,7 +21,7 @@ URLS += [None, "", "example.com/en/", "x?u=ftp://a.net/es/://b", "://a.com/" + "
 URLS += URLS[:20]
 
 RULES = [*URL_RULES, *URL_RULES, ("allow", "b.org", "/"), ("block", "org", "/x/")]
-UNUSABLE_RULES = [("block", None, "/"), ("block", "com", None), (None, "com", "/"), ("block", "", "")]
+UNUSABLE = [("block", None, "/"), ("block", "com", None), (None, "com", "/"), ("block", "", "")]
 
 
 def pages(spark, urls):
@@ -48,7 +48,7 @@ def judge(url, rules):
 @pytest.mark.parametrize("options", [{}, {"bits_per_entry": 0, "max_broadcast_bytes": 0}], ids=len)
 def test_odd_urls(spark, options):
     rules = RULES + [("block", f"other{i}.org", "/") for i in range(100)]
-    result = filter_urls(pages(spark, URLS), rule_table(spark, rules + UNUSABLE_RULES), **options)
+    result = filter_urls(pages(spark, URLS), rule_table(spark, rules + UNUSABLE), **options)
     assert in_any_order(result.collect()) == in_any_order((url, *judge(url, rules)) for url in URLS)
 
 

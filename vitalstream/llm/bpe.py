@@ -72,7 +72,7 @@ class Vocabulary(NamedTuple):
 
         ids, special_ids = model["vocab"], {token["content"]: token["id"] for token in added}
         by_id = {number: token for token, number in (ids | special_ids).items()}
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         vocabulary = cls(
@@ -86,7 +86,7 @@ class Vocabulary(NamedTuple):
             text_rules=json.dumps(spec | no_model),
         )
         splitter = _Splitter(vocabulary)
-        if splitter.words("".join(_PROBE)) != [w for chunk in _PROBE for w in splitter.words(chunk)]:
+        if splitter.words("".join(_PROBE)) != sum(map(splitter.words, _PROBE), []):
             raise ValueError(f"The words of {path} run on into the white space after them")
         return vocabulary
 
@@ -109,7 +109,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYT
                 yield _encode_texts(texts[part], model, splitter)
 
     carried = Carried(docs, "text")
-    return carried.restore(carried.rows.withColumn("token_ids", token_ids(text_bytes())), "token_ids")
+    encoded = carried.rows.withColumn("token_ids", token_ids(text_bytes()))
+    return carried.restore(encoded, "token_ids")
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

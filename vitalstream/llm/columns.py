@@ -1,11 +1,12 @@
 """Keeping a caller's columns apart from the ones that an operator works with."""
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalstream.functions.text import ascii_lower
+
 # Together these identify a document even where ids repeat or are null.
 DOC_KEY = ["rank", "tag"]
 
@@ -38,11 +39,11 @@ def text_bytes(name: str = "text") -> Column:
     return text_or_empty(name).cast("binary")
 
 
-def ascii_lower(text: Column) -> Column:
-    """A-Z in lower case, and all other characters as they are."""
-    # ``translate`` is slow, and on ASCII text ``lower`` does the same.
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
+def lowered_text() -> Column:
+    """The text with A-Z in lower case. On ASCII text the much faster ``lower`` does just that."""
+    text = text_or_empty()
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
 
 
 def with_doc_key(docs: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from vitalstream.llm.columns import (
     DOC_KEY,
     Carried,
-    ascii_lower,
     bind,
+    lowered_text,
     text_or_empty,
     with_doc_key,
 )
@@ -93,7 +93,7 @@ def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, **options: int) -
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(_WORD), 0).alias("words")
+    return F.regexp_extract_all(lowered_text(), F.lit(_WORD), 0).alias("words")
 
 
 def _windows(rows: DataFrame, *keys: str) -> DataFrame:

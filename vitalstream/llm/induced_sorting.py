@@ -41,8 +41,8 @@ class Budget(NamedTuple):
 def sorted_suffixes(text: np.ndarray, alphabet: int, budget: Budget = Budget()) -> Iterator[Page]:
     """All suffixes in descending order, a page at a time.
 
-    The symbols of ``text`` are below ``alphabet``, and its last symbol is its only 0. A page follows
-    each of its runs of equal symbols to the end, so such runs should be short.
+    The symbols of ``text`` are below ``alphabet``, and its last symbol is its only 0. A page
+    follows each of its runs of equal symbols to the end, so such runs should be short.
     """
     if len(text) == 1:
         return iter([(np.zeros(1, np.int64), np.zeros(1, np.int64))])
@@ -98,7 +98,7 @@ class _Level:
         return self._buckets.take(positions) & 1 > self._buckets.take(positions - 1) & 1
 
     def _name_stretches(self) -> tuple[np.ndarray, int]:
-        """Rank the stretches from each valley to the next, equal ones alike, and count the ranks."""
+        """Rank the stretches from each valley to the next, equal ones alike, and count them."""
         names = self._zeros(len(self._valleys) - 1)
         unsorted = (self._valleys[block] for block in self._blocks(len(names)))
         seeds = ((positions, np.zeros_like(positions)) for positions in unsorted)
@@ -129,7 +129,7 @@ class _Level:
         """Suffixes of the names as valleys, each with its common prefix with the next."""
         numbers, shared_names = page
         positions = self._valleys[numbers]
-        own, other = (self._valleys[ends + shared_names[1:]] for ends in (numbers[:-1], numbers[1:]))
+        own, other = (self._valleys[at + shared_names[1:]] for at in (numbers[:-1], numbers[1:]))
         return positions, np.append(own - positions[:-1] + self._compare(own, other), _UNKNOWN)
 
     def _induce(self, seeds: Iterator[Page], with_prefixes: bool) -> Iterator[Page]:
@@ -212,7 +212,7 @@ class _Level:
     def _compare(
         self, a: np.ndarray, b: np.ndarray, limits: np.ndarray | int = _ENDLESS
     ) -> np.ndarray:
-        """The common prefixes of pairs of suffixes, up to the limits. A suffix with itself has 0."""
+        """The common prefixes of pairs of suffixes, up to the limits; 0 for one with itself."""
         limits = np.where(a == b, 0, limits)
         shared, pairs, width = np.zeros(len(a), np.int64), np.flatnonzero(limits), 1
         while len(pairs):

@@ -9,12 +9,13 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.frames import collect_bounded
 from vitalstream.llm.columns import Carried, text_bytes, text_or_empty
 from vitalstream.operators.barriers import flatten
+from vitalstream.operators.summaries import first_per_group
 from vitalstream.session import ship_code_with_tasks
 
 UNDETERMINED = "und"
@@ -53,9 +54,7 @@ def train_dictionaries(
         F.xxhash64("doc_id", text).alias("draw"),
         F.substring(text, middle, F.lit(excerpt_chars)).alias("excerpt"),
     )
-    # Spark applies the limit in every task before it shuffles, so a large language stays spread.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_docs)
+    sample = first_per_group(excerpts, ["lang"], ["draw"], sample_docs, "place")
     rows = collect_bounded(sample, MAX_LANGUAGES * sample_docs, "excerpts of all languages")
 
     by_language: dict[str, list[str]] = {}
@@ -89,7 +88,8 @@ def identify_language(
     carried = Carried(docs, "text")
     judged = flatten(carried.rows, classify(text_bytes()))
     rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_margin)
-    return carried.restore(judged.withColumn("rejected", rejected), "lang_pred", "score", "rejected")
+    judged = judged.withColumn("rejected", rejected)
+    return carried.restore(judged, "lang_pred", "score", "rejected")
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:

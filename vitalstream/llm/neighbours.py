@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstream.functions.literals import literal
+from vitalstream.functions.numbers import count_leading
 from vitalstream.llm.columns import with_doc_key
 
 # Ids are cut into this many ranges for each shuffle partition, up to a fixed number.
@@ -26,13 +27,12 @@ def with_next(
     """
     keyed = with_doc_key(docs)
     tops = _range_tops(keyed)
-    ends = literal(tops, "ARRAY<BIGINT>")
     own = F.struct(F.col("home").alias("range"), F.lit(False).alias("lent"))
     above = F.struct(((F.col("home") + 1) % len(tops)).alias("range"), F.lit(True).alias("lent"))
-    is_top = ends[F.col("home")] == F.col("rank")
+    is_top = literal(tops, "ARRAY<BIGINT>")[F.col("home")] == F.col("rank")
     order = [F.desc("lent"), "rank", "tag"]
     dealt = (
-        keyed.withColumn("home", _count_below(ends, len(tops), F.col("rank")))
+        keyed.withColumn("home", count_leading(tops, lambda top: top < F.col("rank")))
         .select("*", F.inline(F.when(is_top, F.array(own, above)).otherwise(F.array(own))))
         .repartition("range")
         .sortWithinPartitions("range", *order)
@@ -48,15 +48,6 @@ def _range_tops(keyed: DataFrame) -> list[int]:
     partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
     shares = literal([i / count for i in range(1, count)], "ARRAY<DOUBLE>")
-    quantiles, top = keyed.agg(F.percentile_approx("rank", shares, 4 * count), F.max("rank")).first()
+    spread = F.percentile_approx("rank", shares, 4 * count)
+    quantiles, top = keyed.agg(spread, F.max("rank")).first()
     return sorted({*quantiles, top}) if quantiles else [0]
-
-
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """A binary search for how many entries are less than the value."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
-
-    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

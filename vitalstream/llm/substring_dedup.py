@@ -114,7 +114,8 @@ def _sort_windows(segments: pa.RecordBatch, packing: Packing, width: int) -> pa.
     """The spans of the windows that also occur, in these segments, under a smaller rank."""
     sizes = np.diff(arrays.run_offsets(segments["minimiser"].to_numpy()))
     segments = segments.filter(np.repeat(sizes > 1, sizes))
-    data, offsets = arrays.flat_bytes(pa.array(packing.unpack(segments["packed"]), pa.large_binary()))
+    texts = pa.array(packing.unpack(segments["packed"]), pa.large_binary())
+    data, offsets = arrays.flat_bytes(texts)
     words = arrays.split_words(data, offsets)
     edges = np.append(np.column_stack([words.starts, words.stops]), len(data))
     word_numbers = arrays.byte_strings(data, edges).dictionary_encode().indices.to_numpy()[::2]

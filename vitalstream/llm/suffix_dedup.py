@@ -2,8 +2,8 @@
 
 No machine could sort the suffixes of a whole corpus. Texts are cut into overlapping segments, which
 are dealt out by minimiser, so that all occurrences of a string reach one shard. A task then sorts
-its shard's suffixes on disk (``induced_sorting``). A string is repeated exactly if its suffix shares
-that many bytes with a neighbour.
+its shard's suffixes on disk (``induced_sorting``). A string is repeated exactly if its suffix
+shares that many bytes with a neighbour.
 """
 
 from collections.abc import Iterator

@@ -24,15 +24,16 @@ TOOL_CALLS = "ARRAY<STRUCT<id: STRING, name: STRING, arguments: STRING, depends_
 MAX_SCHEMA_BYTES = 32 << 20
 
 _CONTENT = ("role", "text", "tool_calls", "tool_call_id")
-_ADDED = {"json": pa.string(), "call_order": pa.list_(pa.string()), "problems": pa.list_(pa.string())}
+_TEXTS = pa.list_(pa.string())
+_ADDED = {"json": pa.string(), "call_order": _TEXTS, "problems": _TEXTS}
 
 
 def format_tool_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Add each message's canonical ``json``, its ``call_order`` and its ``problems``.
 
-    A message has ``conv_id``, an integer ``turn``, ``role`` and ``text``. It may make ``tool_calls``
-    (see ``TOOL_CALLS``), or be the result of the call ``tool_call_id``. ``tools`` has the JSON
-    Schema of each tool's arguments.
+    A message has ``conv_id``, an integer ``turn``, ``role`` and ``text``. It may make
+    ``tool_calls`` (see ``TOOL_CALLS``), or be the result of the call ``tool_call_id``. ``tools``
+    has the JSON Schema of each tool's arguments.
 
     ``json`` is an array of messages, and a conversation is these arrays joined in the order of
     turns. A message's calls are put in topological order, ties as they were listed, and their
@@ -57,8 +58,8 @@ def format_tool_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataF
     def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             for start in range(0, len(rows), 1_000):
-                done = [_render(row, shared.value) for row in rows[start : start + 1_000].to_pylist()]
-                yield pa.array(done, pa.struct(_ADDED))
+                some = rows[start : start + 1_000].to_pylist()
+                yield pa.array([_render(row, shared.value) for row in some], pa.struct(_ADDED))
 
     carried = Carried(messages, "conv_id", "turn", *_CONTENT)
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_RANK)).alias("turn")

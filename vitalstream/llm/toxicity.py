@@ -159,11 +159,9 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         expected = share * (F.col("clean") + F.col("toxic") + smoothing)
         return F.coalesce(F.log((F.col(label) + share * smoothing) / expected), F.lit(0.0))
 
-    rated = counts.select(
-        "gram",
-        (surprise("toxic", _SMOOTHING) - surprise("clean", _SMOOTHING)).alias("ratio"),
-        sum(2 * F.col(label) * surprise(label, 0) for label in ("clean", "toxic")).alias("evidence"),
-    )
+    ratio = surprise("toxic", _SMOOTHING) - surprise("clean", _SMOOTHING)
+    evidence = sum(2 * F.col(label) * surprise(label, 0) for label in ("clean", "toxic"))
+    rated = counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
     telling = rated.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "gram")
     best = telling.limit(MAX_FEATURES).toArrow().sort_by("gram")
     return best["gram"].to_numpy(), best["ratio"].to_numpy()

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.llm.columns import Carried, ascii_lower, bind
+from vitalstream.functions.text import ascii_lower
+from vitalstream.llm.columns import Carried, bind
 from vitalstream.llm.staging import settle
 from vitalstream.session import ship_code_with_tasks
 
