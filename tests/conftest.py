@@ -43,6 +43,8 @@ def small_slices(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A week of realistic traffic from some hundred devices."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder with sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -64,6 +66,13 @@ def empty_dir(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    """An empty folder for a stream to follow."""
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
 @pytest.fixture(scope="session")
 def detector(spark, empty_dir) -> Detector:
     return Detector.stored(spark, empty_dir)

@@ -1,5 +1,6 @@
 """Every job returns exactly what its SQL definition says, and copes with tables without rows."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -15,11 +16,16 @@ from vitalstream.operators.ordered import SAMPLES_PER_SLICE, SLICE_ROWS_SETTING
 DEFINED = [name for name in JOBS if has_definition(name)]
 UNDEFINED = [name for name in JOBS if not has_definition(name)]
 
+HAS_SAMPLE = "TEST_DATA_DIR" in os.environ
+REALISTIC = pytest.param("realistic", marks=pytest.mark.skipif(not HAS_SAMPLE, reason="no sample"))
+
 
 @pytest.fixture(scope="module")
-def runs(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+def runs(request, spark, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
     """Starts all selected cases side by side; on small tables, one job leaves most cores idle."""
-    folders = {"realistic": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+    if HAS_SAMPLE:
+        folders["realistic"] = request.getfixturevalue("sample_dir")
     sessions = {tables: spark.newSession() for tables in folders}
     for session in sessions.values():
         session.conf.set("spark.sql.session.timeZone", FOREIGN_ZONE)
@@ -30,13 +36,13 @@ def runs(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[tu
         return JOBS[name](sessions[tables], folders[tables]).toArrow(), expected
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
+    cases = [item.callspec.params for item in selected if item.callspec.params["tables"] in folders]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
+@pytest.mark.parametrize("tables", [REALISTIC, "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_equals_its_definition(runs, tables, name):
     actual, expected = runs[tables, name].result()

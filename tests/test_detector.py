@@ -5,10 +5,22 @@ import math
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.building import ACUTE, CALM, INTERCEPT, WEIGHTS, as_frame, log_of, reading
+from tests.building import (
+    ACUTE,
+    CALM,
+    INTERCEPT,
+    WEIGHTS,
+    as_arrow,
+    as_frame,
+    land,
+    log_of,
+    reading,
+    record,
+)
 from tests.comparing import assert_same_rows, defined_rows, rows_of
 from vitalstream.models.linear import LinearModel, stored_model
 from vitalstream.models.store import save_model
@@ -86,6 +98,23 @@ def test_a_large_vocabulary_is_joined_with_the_same_result(spark, detector, awkw
     assert_same_rows(outcomes(Detector(large, detector.scorer), log), outcomes(detector, log))
 
 
+@pytest.mark.parametrize("extra_labels", [0, 300])
+def test_a_vocabulary_file_that_changes_under_a_running_detector_is_ignored(
+    spark, detector, inbox, tmp_path, extra_labels
+):
+    entries = [tuple(row) for row in detector.vocabulary.table.collect()]
+    entries += [("Sex", f"label-{n}", 2 + n) for n in range(extra_labels)]
+    pq.write_table(as_arrow("category_codes", entries), path := str(tmp_path / "codes.parquet"))
+    loaded = Detector(Vocabulary.load(spark, path), detector.scorer)
+    job = Detection(spark, tmp_path / "out", loaded)
+    query = job.start(HEARTBEAT_RECORDS.stream_from(spark, str(inbox)))
+    pq.write_table(as_arrow("category_codes", [(*entry[:2], 0) for entry in entries]), path)
+    land(inbox, "heartbeat_records", record(1, reading(ACUTE)))
+    query.processAllAvailable()
+    query.stop()
+    assert [alert.sex for alert in job.read().collect()] == ["1"]
+
+
 def test_a_supplied_object_sees_only_usable_named_features(spark, detector, awkward_dir):
     keys = [field.key for field in VITALS]
 

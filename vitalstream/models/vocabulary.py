@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from vitalstream.frames import small_table
 from vitalstream.functions.text import ascii_lower
 from vitalstream.operators.barriers import compute_once
-from vitalstream.operators.lookup import CategoryLookup
+from vitalstream.operators.lookup import CategoryLookup, snapshot
 from vitalstream.operators.readings import normalize_categories
 from vitalstream.schema import CATEGORIES, LABEL_ALIASES, Field
 from vitalstream.sources.tables import CATEGORY_CODES
 
 
 class Vocabulary:
-    """A table of ``(feature, category, code)`` with one row for each feature and label."""
+    """A table of ``(feature, category, code)`` with one row for each feature and label.
+
+    It is read once. Codes must go on fitting the model, whatever becomes of their file.
+    """
 
     def __init__(self, table: DataFrame):
-        self.table = table.select("feature", "category", "code")
+        self.table = snapshot(table.select("feature", "category", "code"))
         self._codes = CategoryLookup(self.table)
 
     @classmethod

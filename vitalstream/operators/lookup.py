@@ -5,18 +5,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from vitalstream.frames import small_table
 from vitalstream.functions.literals import literal
 from vitalstream.schema import CATEGORIES, Field
+from vitalstream.storage.staging import scratch_folder, write_table
 
 # Spark searches a map literal entry by entry, so a join is faster for larger tables.
 MAX_INLINE_ENTRIES = 256
 
 
+def snapshot(entries: DataFrame) -> DataFrame:
+    """The entries as they are now, for as long as the application runs, however many they are."""
+    spark, fetched = entries.sparkSession, entries.limit(MAX_INLINE_ENTRIES + 1).collect()
+    if len(fetched) <= MAX_INLINE_ENTRIES:
+        return small_table(spark, fetched, entries.schema.toDDL())
+    return write_table(entries, f"{scratch_folder(spark)}/entries")
+
+
 class CategoryLookup:
     """A table of ``(feature, key, value)`` with at most one row for each feature and key.
 
     A small table is fetched once and becomes map literals, which need no shuffle. A larger one
-    stays distributed and is joined.
+    stays distributed and is joined, so it should come from a `snapshot`.
     """
 
     def __init__(self, entries: DataFrame):
