@@ -30,6 +30,8 @@ PAYLOADS = {
     "repeated key": (followed_by('"Age": 7'), {"age": 7}),
     "repeated as null": (followed_by('"Age": null'), {"age": None}),
     "repeated as text": (followed_by('"Age": "7"'), {"age": None}),
+    "repeated as an object that repeats": (followed_by('"Age": {"a": 1, "a": 2}'), {"age": None}),
+    "oldpeak repeated likewise": (followed_by('"Oldpeak": [{"a": 1, "a": 2}]'), {"oldpeak": None}),
     "miscased key": (SOUND.replace(b"Age", b"age"), {"age": None}),
     "integer as text": (reading(ACUTE, Age="45"), {"age": None}),
     "integer as float": (reading(ACUTE, Age=45.0), {"age": None}),
@@ -94,6 +96,11 @@ BODIES = {
     "any text": (body(Sex="", DEVICE_ID=" "), ""),
     "extra keys": (body(extra={"a": None}, _end="x"), ""),
     "last of a repeated key": (body(Age="old")[:-1] + ', "Age": 3}', ""),
+    "repeated as an object that repeats": (body()[:-1] + ', "Age": {"a": 1, "a": 2}}', "Age"),
+    "text repeated likewise": (body()[:-1] + ', "Sex": [{"a": 1, "a": 2}]}', "Sex"),
+    "braces in a text": (body(Sex='{"a": 1}'), ""),
+    "a fraction too small for a double": (body().replace("68", "999999999999999.01"), "Age"),
+    "whole with many zeros": (body().replace("68", "1000.000"), ""),
     "fifteen digits": (body(Age=10**15 - 1), ""),
     "sixteen digits": (body(Age=10**15), "Age"),
     "not whole": (body(Age=45.5, prediction="0.5"), "Age,prediction"),

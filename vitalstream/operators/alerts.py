@@ -64,7 +64,7 @@ def validate_alerts(requests: DataFrame, column: str = "request_body") -> DataFr
     )
     return (
         flatten(parsed, F.expr(f"struct({values})"))
-        .drop("_sent", "_values")
+        .drop("_sent", "_last", "_values")
         .withColumn("bad_fields", keys_where(ALERT, lambda field: f"{field.column} IS NULL"))
         .withColumn("is_valid", F.col("bad_fields") == "")
     )
@@ -80,26 +80,36 @@ def _with_strict_object(requests: DataFrame, column: str) -> DataFrame:
 
     ``from_json`` ignores whatever follows the first value. So the body is parsed as the first
     element of a list, and is whole only if the parser then arrives at the list's end marker.
+
+    No variant can hold an object that repeats a key, and the parser then keeps the field's earlier
+    value. So a body with nested objects also gets ``_last``: each field's last value, as text.
     """
     marker = F.xxhash64(column)
     listed = F.concat(F.lit("["), column, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
     fields = ", ".join(f"{field.key}: VARIANT" for field in ALERT)
     elements = F.from_json(listed, f"ARRAY<STRUCT<{fields}, _end: BIGINT>>", _STRICT_JSON)
     is_whole = (F.size("_sent") == 2) & (F.expr("get(_sent, 1)._end") == marker)
-    return requests.withColumn("_sent", elements).withColumn(
-        "_sent", F.when(is_whole, F.get("_sent", 0))
+    as_text = F.from_json(column, ", ".join(f"{field.key} STRING" for field in ALERT))
+    return requests.withColumn("_sent", elements).withColumns(
+        {
+            "_sent": F.when(is_whole, F.get("_sent", 0)),
+            "_last": F.when(F.locate("{", column, 2) > 0, as_text),
+        }
     )
 
 
 def _converted_value(field: Field) -> str:
     """SQL for a field as text or as a double; null if its JSON type or spelling doesn't fit."""
-    sent = f"_sent.{field.key}"
-    is_string, text = f"schema_of_variant({sent}) = 'STRING'", f"CAST({sent} AS STRING)"
+    sent, last = f"_sent.{field.key}", f"_last.{field.key}"
+    kind, text = f"schema_of_variant({sent})", f"CAST({sent} AS STRING)"
+    is_last = f"({last} IS NULL OR NOT contains({last}, '{{') OR {last} = {text})"
     if field.is_text:
-        return f"IF({is_string}, {text}, NULL) AS {field.key}"
+        return f"IF({is_last} AND {kind} = 'STRING', {text}, NULL) AS {field.key}"
+    # A decimal is judged by its digits too, as a double would round a small fraction away.
+    has_digits = f"substring_index({kind}, '(', 1) IN ('STRING', 'DECIMAL')"
     spelling = _PLAIN_DECIMAL if field == OLDPEAK else _PLAIN_INTEGER
-    fits = f"NOT ({is_string}) OR {text} RLIKE r'{spelling}'"
-    return f"IF({fits}, try_cast({sent} AS DOUBLE), NULL) AS {field.key}"
+    fits = f"NOT {has_digits} OR {text} RLIKE r'{spelling}'"
+    return f"IF({is_last} AND ({fits}), try_cast({sent} AS DOUBLE), NULL) AS {field.key}"
 
 
 def _acceptable_value(field: Field, body: str) -> str:

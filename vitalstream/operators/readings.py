@@ -42,6 +42,7 @@ def parse_readings(
         # The parser also takes spellings such as "+INF", which no device is meant to send.
         flawed |= F.abs(f"_typed.{OLDPEAK.key}") == math.inf
     is_object = F.from_json("text", "MAP<STRING, STRING>").isNotNull()
+    as_text = F.from_json("text", ", ".join(f"{field.key} STRING" for field in fields))
     parsed = (
         decode_value(records, column)
         .withColumn("_typed", typed)
@@ -49,27 +50,32 @@ def parse_readings(
             {
                 "_readable": F.when(flawed, is_object).otherwise(F.col("_typed").isNotNull()),
                 "_sent": F.when(flawed, values_as_sent(fields)),
+                "_last": F.when(flawed, as_text),
             }
         )
     )
     values = ", ".join(f"{_accepted_value(field)} AS {field.column}" for field in fields)
     reading = F.expr(f"struct(_readable AS readable, {values})")
-    return flatten(parsed, reading).drop("_typed", "_readable", "_sent")
+    return flatten(parsed, reading).drop("_typed", "_readable", "_sent", "_last")
 
 
 def _accepted_value(field: Field) -> str:
-    """SQL for a field's value. The parser keeps an earlier value if a repeat of it is mistyped."""
-    sent = f"_sent.{field.key}"
+    """SQL for a field's value. The parser keeps an earlier value if a repeat of it is mistyped.
+
+    It does so even for variants, if the repeat is an object that itself repeats a key.
+    """
     if field.is_text:
-        well_typed = "true"
-    elif field == OLDPEAK:
+        return f"IF(_readable, _typed.{field.key}, NULL)"
+    sent = f"_sent.{field.key}"
+    if field == OLDPEAK:
         well_typed = (
             f"schema_of_variant({sent}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' "
             f"OR try_cast({sent} AS STRING) IN ('NaN', 'Infinity', '-Infinity')"
         )
     else:
         well_typed = f"schema_of_variant({sent}) = 'BIGINT' AND try_cast({sent} AS INT) IS NOT NULL"
-    return f"IF(_readable AND (_sent IS NULL OR {well_typed}), _typed.{field.key}, NULL)"
+    accepted = f"NOT contains(_last.{field.key}, '{{') AND ({well_typed})"
+    return f"IF(_readable AND (_sent IS NULL OR {accepted}), _typed.{field.key}, NULL)"
 
 
 def missing_keys(fields: Sequence[Field] = READING) -> Column:
