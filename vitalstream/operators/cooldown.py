@@ -5,17 +5,13 @@ turn. That is done for every device that one task can take. For the others, the
 found by joins.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.functions.time import MICROS_PER_SECOND, shift
+from vitalstream.functions.time import shift
 from vitalstream.operators.as_of import Timed, join_next
 from vitalstream.operators.graph import reachable
 from vitalstream.operators.ordered import Ordered, highest, nearest
-from vitalstream.session import ship_code_with_tasks
 from vitalstream.storage.staging import stage
 
 _ALERT = ("record_id", "device_id", "produced_at")
@@ -42,23 +38,29 @@ def apply_cooldown(alerts: DataFrame, last_sent: DataFrame, seconds: int) -> Dat
 
 def _decide_in_turn(alerts: DataFrame, seconds: int) -> DataFrame:
     """Add ``sent_id``: the device's last sent alert up to and including each one."""
-    ship_code_with_tasks()
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        device = sent_id = ready_at = None
-        for batch in batches:
-            ids, devices = batch["record_id"].to_pylist(), batch["device_id"].to_pylist()
-            times = batch["produced_at"].cast(pa.int64()).to_pylist()
-            sent_ids = []
-            for record_id, device_id, at in zip(ids, devices, times):
-                if device_id != device or at >= ready_at:
-                    device, sent_id = device_id, record_id
-                    ready_at = at + seconds * MICROS_PER_SECOND
-                sent_ids.append(sent_id)
-            yield batch.append_column("sent_id", pa.array(sent_ids, pa.int64()))
-
-    in_turn = alerts.repartition("device_id").sortWithinPartitions("device_id", *_ARRIVAL)
-    return in_turn.mapInArrow(decide, f"{alerts.schema.toDDL()}, sent_id BIGINT")
+    queue = F.col("queue")
+
+    def state(seen: Column, ready_at: Column, sent: Column) -> Column:
+        return F.struct(seen.alias("seen"), ready_at.alias("ready_at"), sent.alias("sent"))
+
+    def decide(so_far: Column, alert: Column) -> Column:
+        seen, ready_at, sent = (so_far[name] for name in ("seen", "ready_at", "sent"))
+        sending = state(seen + 1, shift(alert["produced_at"], seconds), F.array_append(sent, seen))
+        holding = state(seen + 1, ready_at, sent)
+        return F.when(alert["produced_at"] < ready_at, holding).otherwise(sending)
+
+    def held_with(place: Column, i: Column) -> Column:
+        return F.slice(queue, place + 1, F.coalesce(F.get("sent", i + 1), F.size(queue)) - place)
+
+    start = state(F.lit(0), F.lit(None).cast("timestamp"), F.array().cast("ARRAY<INT>"))
+    return (
+        alerts.groupBy("device_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*_ARRIVAL, "produced_at"))).alias("queue"))
+        .withColumn("sent", F.aggregate(queue, start, decide)["sent"])
+        .select("device_id", F.explode(F.transform("sent", held_with)).alias("run"))
+        .selectExpr("device_id", "run[0].record_id AS sent_id", "run")
+        .selectExpr("device_id", "sent_id", "inline(run)")
+    )
 
 
 def _decide_by_joins(arrived: Ordered, seconds: int) -> DataFrame:
