@@ -28,7 +28,12 @@ class DayRange:
     last: date | None = None
 
     def select(self, records: DataFrame) -> DataFrame:
-        """The records of these days. Comparing the bare column lets the scan skip other files."""
+        """The records of these days. Comparing the bare column lets the scan skip other files.
+
+        In an archive of the log, the folders of other days aren't even opened.
+        """
+        if "log_date" in records.columns:
+            records = records.where(F.col("log_date").between(*self._bounds()))
         if self.first:
             records = records.where(F.col("produced_at") >= _midnight(self.first))
         if self.last:
@@ -36,9 +41,12 @@ class DayRange:
         return records
 
     def among(self, days: list[str]) -> list[str]:
-        first, last = (self.first or date.min).isoformat(), (self.last or date.max).isoformat()
+        first, last = self._bounds()
         return [day for day in days if first <= day <= last]
 
+    def _bounds(self) -> tuple[str, str]:
+        return (self.first or date.min).isoformat(), (self.last or date.max).isoformat()
+
 
 def _midnight(day: date, days_later: int = 0) -> Column:
     return F.timestamp_seconds(F.lit(calendar.timegm(day.timetuple()) + days_later * DAY))

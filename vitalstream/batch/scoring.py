@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.models.forest import Forest
+from vitalstream.models.forest import MAJORITY, Forest
 from vitalstream.models.supplied import SuppliedModel
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.operators.features import feature_sql
@@ -26,7 +26,9 @@ def score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_supplied_model(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
     """Every scorable reading as a caller's model object sees it; by default the stored forest."""
     if model is None:
-        model = Forest.load(spark, FOREST_NODES.path_in(data_dir))
-    detector = Detector(Vocabulary.in_use(spark, data_dir), SuppliedModel(model))
+        scorer = SuppliedModel(Forest.load(spark, FOREST_NODES.path_in(data_dir)), MAJORITY)
+    else:
+        scorer = SuppliedModel(model)
+    detector = Detector(Vocabulary.in_use(spark, data_dir), scorer)
     scored = detector.score(HEARTBEAT_RECORDS.read(spark, data_dir))
     return scored.selectExpr("record_id", "device_id", "score AS probability", "prediction")

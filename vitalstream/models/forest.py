@@ -13,6 +13,9 @@ from vitalstream.sources.tables import FOREST_NODES
 # Every task holds the whole forest, at 40 bytes a node.
 MAX_NODES = 2_000_000
 
+# A forest predicts 1 if its chance of class 1 is above this.
+MAJORITY = 0.5
+
 
 @dataclass(frozen=True, eq=False)
 class Forest:
@@ -50,7 +53,7 @@ class Forest:
         return np.column_stack([1 - positive, positive])
 
     def predict(self, features: pd.DataFrame) -> np.ndarray:
-        return (self.predict_proba(features)[:, 1] > 0.5).astype(int)
+        return (self.predict_proba(features)[:, 1] > MAJORITY).astype(int)
 
     def _leaves(self, root: int, values: np.ndarray) -> np.ndarray:
         """Move all rows down one tree together, a level at a time."""

@@ -20,32 +20,34 @@ class SuppliedModel:
 
     The frame has the eleven features under their JSON keys, in schema order. It never holds the
     device token, a row with a missing feature, or no rows at all. The score is the second column
-    of ``predict_proba(frame)`` if the model has that method, and the prediction otherwise.
+    of ``predict_proba(frame)`` if the model has that method, and the prediction otherwise. With a
+    ``threshold``, the prediction is whether that score is above it, and ``predict`` isn't called.
     """
 
     model: Any
+    threshold: float | None = None
 
     def score(self, encoded: DataFrame) -> DataFrame:
         ship_code_with_tasks()
-        model = self.model
+        model, threshold = self.model, self.threshold
 
         @F.pandas_udf("score DOUBLE, prediction INT")
         def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for features in batches:
-                yield _predict_batch(model, features)
+                yield _predict_batch(model, threshold, features)
 
         return flatten(encoded, predict(select_features()))
 
 
-def _predict_batch(model: Any, features: pd.DataFrame) -> pd.DataFrame:
+def _predict_batch(model: Any, threshold: float | None, features: pd.DataFrame) -> pd.DataFrame:
     usable = np.isfinite(features.to_numpy(dtype=float)).all(axis=1)
     scores = np.full(len(features), np.nan)
     predictions = np.zeros(len(features), dtype=np.int32)
     if usable.any():
         rows = features[usable].reset_index(drop=True)
-        predictions[usable] = model.predict(rows)
         if hasattr(model, "predict_proba"):
-            scores[usable] = np.asarray(model.predict_proba(rows))[:, 1]
+            scores[usable] = chances = np.asarray(model.predict_proba(rows))[:, 1]
+            predictions[usable] = model.predict(rows) if threshold is None else chances > threshold
         else:
-            scores[usable] = predictions[usable]
+            scores[usable] = predictions[usable] = model.predict(rows)
     return pd.DataFrame({"score": scores, "prediction": predictions})

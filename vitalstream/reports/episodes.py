@@ -27,21 +27,19 @@ def fold_episodes(scored: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) ->
         .before(previous=nearest(F.struct("produced_at", "prediction")))
         .with_columns(opens=F.when(~continues.eqNullSafe(True), F.col("record_id")))
         .before(opened_by=nearest(F.col("opens")))
-        .after(next_at=nearest(F.col("produced_at")))
     )
     worst_first = F.struct(-F.col("score"), *TIME_ORDER)
-    is_followed = (F.col("next_at") <= shift("produced_at", gap_seconds)).eqNullSafe(True)
+    # The normal reading with which an episode recovers is grouped with its alerts.
     return (
-        marked.rows.where(is_alert())
+        marked.rows.where(is_alert() | F.col("opens").isNull())
         .groupBy(F.coalesce("opens", "opened_by").alias("first_record_id"), "device_id")
         .agg(
             F.min("produced_at").alias("started_at"),
-            F.max("produced_at").alias("ended_at"),
-            F.count("*").alias("alerts"),
-            F.max("score").alias("peak_score"),
-            F.min_by("record_id", worst_first).alias("peak_record_id"),
-            # Inside an episode every alert is followed in time, so only the last can fail this.
-            F.every(is_followed).alias("recovered"),
+            F.max(F.when(is_alert(), F.col("produced_at"))).alias("ended_at"),
+            F.count_if(is_alert()).alias("alerts"),
+            F.max(F.when(is_alert(), F.col("score"))).alias("peak_score"),
+            F.min_by("record_id", F.when(is_alert(), worst_first)).alias("peak_record_id"),
+            F.some(~is_alert()).alias("recovered"),
         )
     )
 
