@@ -1,5 +1,7 @@
 """Time arithmetic on instants. Periods are UTC and aligned to 1970, whatever the session's zone."""
 
+import time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
 
+def clock_micros() -> int:
+    """The present instant by this machine's clock, in microseconds since 1970."""
+    return time.time_ns() // 1_000
+
+
 def period_no(instant: Column | str, seconds: int) -> Column:
     """The number of the period of ``seconds`` that holds the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

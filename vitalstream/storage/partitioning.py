@@ -4,22 +4,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from vitalstream.functions.time import period_no, utc_date
+from vitalstream.functions.time import DAY, period_no, utc_date
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders named ``<name>=<value>``; the value is a date, an integer or a word, never null."""
+    """Folders named ``<name>=<value>``; the value is a date, an integer or a word, never null.
+
+    If the value is the period of so many ``seconds`` that holds the column ``time``, files are
+    sorted by that column, and a scan for a short time skips nearly all of them.
+    """
 
     name: str
     value: Column
+    time: str | None = None
+    seconds: int = DAY
 
 
-def by_day(instant: Column | str) -> Partitioning:
+def by_day(instant: str) -> Partitioning:
     """By the UTC day of an instant."""
-    return Partitioning("day", utc_date(instant))
+    return Partitioning("day", utc_date(instant), instant)
 
 
-def by_period(instant: Column | str, seconds: int) -> Partitioning:
-    """By periods of any length. Shorter ones leave a busy stream less to search in each batch."""
-    return Partitioning(f"period_of_{seconds}s", period_no(instant, seconds))
+def by_period(instant: str, seconds: int) -> Partitioning:
+    """By periods of any length. Shorter ones are compacted in smaller pieces."""
+    return Partitioning(f"period_of_{seconds}s", period_no(instant, seconds), instant, seconds)

@@ -25,7 +25,7 @@ from vitalstream.storage.partitioning import Partitioning
 from vitalstream.storage.staging import stage
 
 # Parts up to this size are always worth rewriting together with newer ones.
-SMALL_PART_BYTES = 64 << 20
+SMALL_PART_BYTES = 64 << 10
 
 # Where rows needn't be combined, parts are merged only to save files, and this many at a time.
 PARTS_PER_COMPACTION = 8
@@ -33,6 +33,12 @@ PARTS_PER_COMPACTION = 8
 # Replaced folders stay for this many further updates, so that running readers can finish.
 UPDATES_KEPT = 100
 
+# A scan for a range of time skips sorted files in pages of this many rows.
+PAGE_ROWS = 2_000
+
+# Files also hold their time as a number, because Spark's default timestamps carry no statistics.
+TIME_MICROS = "_time_micros"
+
 
 class Part(NamedTuple):
     """One folder of files. A table without partitions has the one partition ''."""
@@ -66,7 +72,7 @@ class VersionedTable:
         self._root = Location(spark, path)
         self._schema = schema
         self._columns = column_names(schema)
-        self._partitioning = partitioning
+        self.partitioning = partitioning
         self._layout = partitioning.name if partitioning else None
         self._combine = combine
         self._own_parts: set[Part] = set()
@@ -88,29 +94,27 @@ class VersionedTable:
         """The values of the stored partitions, as text."""
         return sorted({part.partition for part in self._parts})
 
-    def partitions_hit(self, rows: DataFrame, value: Column | None = None) -> list[str]:
-        """The stored partitions that the rows belong in, or that their ``value`` names."""
-        if not self._parts or not self._partitioning:
+    def partitions_hit(self, rows: DataFrame) -> list[str]:
+        """The stored partitions that the rows belong in."""
+        if not self._parts or not self.partitioning:
             return self.partitions()
-        named = rows.select(self._partitioning.value if value is None else value).toDF("value")
+        named = rows.select(self.partitioning.value.alias("value"))
         values = named.distinct().selectExpr("CAST(value AS STRING) AS value").collect()
         return sorted({row.value for row in values}.intersection(self.partitions()))
 
-    def days_since(self, rows: DataFrame, day: Column) -> list[str]:
-        """The stored days from the earliest ``day`` of the rows on."""
-        first = rows.agg(F.min(day).cast("string")).first()[0] if self._parts else None
-        return [value for value in self.partitions() if first is not None and value >= first]
-
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that are current. All other data folders are safe to expire."""
         return [f"{self._root.path}/{part.folder}" for part in self._parts_of(partitions)]
 
     def read(
-        self, partitions: Iterable[str] | None = None, keys: DataFrame | None = None
+        self,
+        partitions: Iterable[str] | None = None,
+        keys: DataFrame | None = None,
+        times: Column | None = None,
     ) -> DataFrame:
-        """The current rows, perhaps only of some partitions and of the given key values."""
+        """The current rows, perhaps only of some partitions, key values and ``TIME_MICROS``."""
         parts = self._parts_of(partitions)
-        rows = self._scan(parts)
+        rows = self._scan(parts, times)
         if parts and keys is not None:
             # Staged keys have a known size, so Spark broadcasts few and shuffles only for many.
             rows = rows.join(stage(keys.distinct()), keys.columns, "left_semi")
@@ -143,23 +147,42 @@ class VersionedTable:
         position = self.position if position is None else position
         self._commit(parts, position, self.properties | (properties or {}))
 
+    def remove_replaced(self) -> list[str]:
+        """Remove and return the replaced folders that this object wrote, sparing no reader."""
+        removed = []
+        for names in self._retired:
+            _, *folders = names
+            del names[1:]
+            for folder in folders:
+                self._remove_own(folder)
+                removed.append(f"{self._root.path}/{folder}")
+        return removed
+
     def _parts_of(self, partitions: Iterable[str] | None) -> list[Part]:
         wanted = set(self.partitions() if partitions is None else partitions)
         return [part for part in self._parts if part.partition in wanted]
 
-    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+    def _scan(self, parts: Iterable[Part], times: Column | None = None) -> DataFrame:
         folders = [f"{self._root.path}/{part.folder}" for part in parts]
         if not folders:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self._spark.read.schema(f"{self._schema}, {TIME_MICROS} BIGINT")
+        rows = reader.parquet(*folders, recursiveFileLookup=True)
+        if times is not None:
+            rows = rows.where(F.col(TIME_MICROS).isNull() | times)
+        return rows.drop(TIME_MICROS)
 
     def _write(self, rows: DataFrame) -> list[Part]:
         version = f"version={uuid.uuid4().hex}"
         target, rows = self._root / version, rows.selectExpr(*self._columns)
-        if self._partitioning:
+        if self.partitioning:
             # Rebalancing gives a small partition one file, and a large one as many tasks as needed.
-            divided = rows.withColumn(self._layout, self._partitioning.value)
-            writer = divided.hint("rebalance", self._layout).write
+            divided = rows.withColumn(self._layout, self.partitioning.value)
+            divided = divided.hint("rebalance", self._layout)
+            if self.partitioning.time:
+                timed = divided.withColumn(TIME_MICROS, F.unix_micros(self.partitioning.time))
+                divided = timed.sortWithinPartitions(self._layout, TIME_MICROS)
+            writer = divided.write.option("parquet.page.row.count.limit", PAGE_ROWS)
             writer.parquet(target.path, partitionBy=self._layout)
             folders = {name.partition("=")[2]: f"{version}/{name}" for name in target.names()}
         else:

@@ -9,6 +9,7 @@ from vitalstream.operators.as_of import Timed, join_next
 from vitalstream.sources.tables import ALERT_REQUESTS, PHONE_MESSAGES
 from vitalstream.storage.partitioning import by_period
 from vitalstream.storage.staging import scratch_folder, stage
+from vitalstream.storage.time_lookup import read_near
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
 
@@ -63,7 +64,6 @@ class DeliveryMatch(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, period_seconds: int = DAY):
         super().__init__(spark, output)
-        self._period_seconds = period_seconds
         sent, requested = (by_period(time, period_seconds) for time in ("sent_at", "requested_at"))
         self._pushes = VersionedTable(spark, f"{output}/pushes", PUSH_SCHEMA, sent)
         self._status = VersionedTable(
@@ -95,9 +95,8 @@ class DeliveryMatch(StreamJob):
 
     def _near(self, table: VersionedTable, rows: DataFrame, time: str, **reach: int) -> DataFrame:
         """What the table holds of the rows' devices, in the minutes within reach of their times."""
-        periods = table.partitions_hit(rows, periods_near(time, self._period_seconds, **reach))
         minutes = rows.select("device_id", periods_near(time, MINUTE, **reach).alias("minute"))
-        return table.read(periods, keys=minutes)
+        return read_near(table, rows, time, minutes, **reach)
 
 
 def alert_delivery_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:

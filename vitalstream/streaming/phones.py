@@ -8,6 +8,7 @@ from vitalstream.operators.push import notification_defaults
 from vitalstream.sources.tables import PHONE_MESSAGES
 from vitalstream.storage.partitioning import by_period
 from vitalstream.storage.staging import scratch_folder
+from vitalstream.storage.time_lookup import unseen_near
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
 
@@ -17,7 +18,7 @@ SCHEMA = "push_id BIGINT, device_id STRING, received_at TIMESTAMP, title STRING,
 class PhoneNotifications(StreamJob):
     """Appends each message that isn't silent once, however often and however late it is logged.
 
-    Copies of a message are equal rows, so only the period it was received in is searched for it.
+    Copies of a message are equal rows, so only the minute it was received in is searched for it.
     """
 
     def __init__(self, spark: SparkSession, output: str, period_seconds: int = DAY):
@@ -29,7 +30,7 @@ class PhoneNotifications(StreamJob):
         return notification_defaults(rows).select(column_names(SCHEMA))
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._shown.merge(self._shown.unseen(batch, ["push_id"]).distinct(), batch_id)
+        self._shown.merge(unseen_near(self._shown, batch, ["push_id"]).distinct(), batch_id)
 
     def read(self) -> DataFrame:
         return self._shown.read()

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from vitalstream.frames import column_names
 from vitalstream.functions.text import fingerprint
-from vitalstream.functions.time import DAY, period_no, periods_near, shift
+from vitalstream.functions.time import DAY, period_no, shift
 from vitalstream.operators.relay import DEVICE_TOPIC, filter_topic
 from vitalstream.sources.tables import DEVICE_MESSAGES
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.partitioning import by_period
 from vitalstream.storage.staging import scratch_folder, stage
+from vitalstream.storage.time_lookup import read_near
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
 
@@ -64,9 +65,6 @@ class RedeliveryFilter(StreamJob):
         self.messages = BatchLog(spark, f"{output}/messages", DEVICE_MESSAGES.schema)
         periods = by_period("received_at", period_seconds)
         self._sightings = VersionedTable(spark, f"{output}/sightings", SIGHTING_SCHEMA, periods)
-        self._within_reach = periods_near(
-            "received_at", period_seconds, before=REDELIVERY_SECONDS, after=REDELIVERY_SECONDS
-        )
         self._device_topic = device_topic
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -77,8 +75,9 @@ class RedeliveryFilter(StreamJob):
             return
         numbered = batch.where("packet_no IS NOT NULL").withColumn("digest", fingerprint("payload"))
         sighted = stage(numbered.select(column_names(SIGHTING_SCHEMA)))
-        periods = self._sightings.partitions_hit(sighted, self._within_reach)
-        earlier = self._sightings.read(periods, keys=sighted.select("packet_no", "digest"))
+        reach = {"before": REDELIVERY_SECONDS, "after": REDELIVERY_SECONDS}
+        packets = sighted.select("packet_no", "digest")
+        earlier = read_near(self._sightings, sighted, "received_at", packets, **reach)
         firsts = first_deliveries(earlier.unionByName(sighted))
 
         # While redeliveries are few, Spark broadcasts them and leaves the payloads in place.

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.functions.time import shift, utc_date
+from vitalstream.functions.time import shift
 from vitalstream.operators.stretches import Stretches
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.partitioning import by_day
+from vitalstream.storage.revisable_table import RevisableTable
 from vitalstream.storage.staging import cached, scratch_folder
-from vitalstream.storage.versioned_table import VersionedTable
+from vitalstream.storage.time_lookup import read_since
 from vitalstream.streaming.runner import StreamJob
 
 SESSION_GAP_SECONDS = 30
@@ -25,14 +26,14 @@ _SESSIONS = Stretches(SESSION_GAP_SECONDS, {"records": F.sum, "scored": F.sum, "
 class DeviceSessions(StreamJob):
     """Keeps one row per session. Any record with a device counts, even if it can't be scored.
 
-    Sessions are stored by the day they end. A record can only extend or join sessions that end no
-    earlier than one gap before it, so earlier days are neither read nor rewritten.
+    A record can only extend or join sessions of its device that end no earlier than one gap before
+    it. Only those are read, and only the ones that change are written.
     """
 
     def __init__(self, spark: SparkSession, output: str, detector: Detector):
         super().__init__(spark, output)
         self._detector = detector
-        self._table = VersionedTable(spark, f"{output}/sessions", SCHEMA, by_day("ended_at"))
+        self._table = RevisableTable(spark, f"{output}/sessions", SCHEMA, by_day("ended_at"))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         assessed = self._detector.assess(rows).where("device_id IS NOT NULL")
@@ -49,10 +50,9 @@ class DeviceSessions(StreamJob):
         if self._table.has_reached(batch_id):
             return
         with cached(_SESSIONS.condense(batch)) as arrived:
-            reach = utc_date(shift("started_at", -SESSION_GAP_SECONDS))
-            days = self._table.days_since(arrived, reach)
-            sessions = _SESSIONS.merge(self._table.read(days).unionByName(arrived))
-        self._table.replace(days, sessions, batch_id)
+            reach = shift("started_at", -SESSION_GAP_SECONDS)
+            stored = read_since(self._table, arrived, reach, "device_id")
+            self._table.revise(stored, _SESSIONS.merge(stored.unionByName(arrived)), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -10,8 +10,9 @@ from vitalstream.operators.stretches import Stretches
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.partitioning import Partitioning
+from vitalstream.storage.revisable_table import RevisableTable
 from vitalstream.storage.staging import cached, scratch_folder
-from vitalstream.storage.versioned_table import VersionedTable
+from vitalstream.storage.time_lookup import read_since
 from vitalstream.streaming.runner import StreamJob
 
 SILENCE_SECONDS = 60
@@ -40,16 +41,16 @@ class Silences(StreamJob):
 
     Instead of the records, the job remembers each device's stretches of activity. They are stored
     by the day on which the next one begins, because a record can't change a stretch whose silence
-    ended before it.
+    ended before it. A batch reads only its own devices' stretches, and writes only what changes.
     """
 
     def __init__(self, spark: SparkSession, output: str, detector: Detector):
         super().__init__(spark, output)
         self._detector = detector
         resume_day = F.coalesce(utc_date("resumed_at"), F.to_date(F.lit(NOT_RESUMED)))
-        days = Partitioning("day", resume_day)
-        self._stretches = VersionedTable(spark, f"{output}/activity", STRETCH_SCHEMA, days)
-        self._findings = VersionedTable(spark, f"{output}/silences", FINDING_SCHEMA, days)
+        days = Partitioning("day", resume_day, "resumed_at")
+        self._stretches = RevisableTable(spark, f"{output}/activity", STRETCH_SCHEMA, days)
+        self._findings = RevisableTable(spark, f"{output}/silences", FINDING_SCHEMA, days)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return self._detector.assess(rows).select(
@@ -60,33 +61,33 @@ class Silences(StreamJob):
         )
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._findings.has_reached(batch_id):
+        if self._stretches.has_reached(batch_id):
             return
         with cached(_ACTIVITY.condense(batch)) as arrived:
-            self._update_activity(arrived.where("device_id IS NOT NULL"), batch_id)
-            self._update_findings(arrived, batch_id)
+            named = arrived.where("device_id IS NOT NULL")
+            old = read_since(self._stretches, named, F.col("started_at"), "device_id")
+            merged = _ACTIVITY.merge(old.drop("resumed_at").unionByName(named))
+            (latest,) = arrived.agg(F.unix_micros(F.max("ended_at"))).first()
+        in_order = Ordered.of(merged, ["device_id"], ["started_at"])
+        new = in_order.after(resumed_at=nearest(F.col("started_at"))).rows
+        self._update_findings(old, new, latest, batch_id)
+        # The stretches go last, because a replay of the batch needs them as they were.
+        self._stretches.revise(old, new, batch_id)
 
     def read(self) -> DataFrame:
         return self._findings.read()
 
-    def _update_activity(self, arrived: DataFrame, batch_id: int) -> None:
-        days = self._stretches.days_since(arrived, utc_date("started_at"))
-        merged = _ACTIVITY.merge(self._stretches.read(days).drop("resumed_at").unionByName(arrived))
-        in_order = Ordered.of(merged, ["device_id"], ["started_at"])
-        linked = in_order.after(resumed_at=nearest(F.col("started_at")))
-        self._stretches.replace(days, linked.rows, batch_id)
-
-    def _update_findings(self, arrived: DataFrame, batch_id: int) -> None:
-        earlier_clock = F.lit(self._findings.properties.get("clock"))
-        first_day, clock = arrived.agg(
-            F.coalesce(utc_date(F.min("started_at")).cast("string"), F.lit(NOT_RESUMED)),
-            F.greatest(F.unix_micros(F.max("ended_at")), earlier_clock),
-        ).first()
-        stored = {*self._stretches.partitions(), *self._findings.partitions()}
-        days = [day for day in stored if day >= first_day]
-        now = F.timestamp_micros(F.lit(clock).cast("bigint"))
-        findings = _silences(self._stretches.read(days), now)
-        self._findings.replace(days, findings, batch_id, {"clock": clock})
+    def _update_findings(
+        self, old: DataFrame, new: DataFrame, latest: int | None, batch_id: int
+    ) -> None:
+        """Report open silences that have now lasted, and correct those of changed stretches."""
+        before = self._findings.properties.get("clock")
+        clock = max((micros for micros in (before, latest) if micros is not None), default=None)
+        then, now = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (before, clock))
+        is_unreported = F.col("ended_at") >= shift(then, -SILENCE_SECONDS)
+        unreported = self._stretches.read([NOT_RESUMED]).where(is_unreported)
+        added = _silences(unreported.unionByName(new), now)
+        self._findings.revise(_silences(old, now), added, batch_id, {"clock": clock})
 
 
 def _silences(stretches: DataFrame, now: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from vitalstream.plans.detector import Detector
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.partitioning import by_day
 from vitalstream.storage.staging import cached, scratch_folder
+from vitalstream.storage.time_lookup import unseen_near
 from vitalstream.storage.versioned_table import VersionedTable
 from vitalstream.streaming.runner import StreamJob
 
@@ -62,7 +63,7 @@ class FleetSurges(StreamJob):
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as seen:
-            new = self._counted.unseen(seen, seen.columns)
+            new = unseen_near(self._counted, seen, seen.columns)
             increments = new.groupBy("hour_start").agg(
                 F.count_if(~F.col("as_alerted")).alias("devices"),
                 F.count_if("as_alerted").alias("devices_alerted"),
