@@ -6,13 +6,13 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-MIN_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Also split a skewed join when a later step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a task gets at least 4 MB, which in compressed JSON is seconds of parsing.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression takes longer than a small batch runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -30,16 +30,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def prefer_small_splits(spark: SparkSession) -> None:
-    """Let Spark cut small inputs into more tasks, unless the session has a setting of its own.
-
-    Spark gives a task at least 4 MB by default, which in compressed JSON is seconds of parsing.
-    Large inputs are cut by ``spark.sql.files.maxPartitionBytes`` either way.
-    """
-    if spark.conf.get(MIN_SPLIT_SETTING, None) is None:
-        spark.conf.set(MIN_SPLIT_SETTING, "512k")
-
-
 def ship_code_with_tasks() -> None:
     """Send this package's task-side functions by value, so executors need not have it installed."""
     # Looked up by name, or a shipped class that calls this would take the whole package along.

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.schema import VITALS, ddl_of
-from vitalstream.session import prefer_small_splits
+from vitalstream.storage.batch_log import ARCHIVE, BatchLog
 from vitalstream.storage.files import Location
 
 
@@ -28,25 +28,32 @@ class Table:
         return self.stream_from(spark, self.path_in(data_dir))
 
     def read_from(self, spark: SparkSession, path: str) -> DataFrame:
-        """Rows of this kind from a Parquet file or folder."""
-        prefer_small_splits(spark)
+        """Rows of this kind from a Parquet file or folder, with any batches archived in it."""
+        if _is_consumed(Location(spark, path)):
+            return BatchLog(spark, path, self.schema).read()
         return spark.read.schema(self.schema).parquet(path)
 
     def stream_from(
         self, spark: SparkSession, path: str, max_files: int | None = None
     ) -> DataFrame:
         """Rows of this kind as their files arrive, oldest first, ``max_files`` to a batch."""
-        prefer_small_splits(spark)
         # Declaring batch_id lets the stream follow another job's output, even from empty.
         reader = spark.readStream.schema(f"{self.schema}, batch_id BIGINT")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        if Location(spark, path).is_file():
+        source = Location(spark, path)
+        if _is_consumed(source):
+            raise ValueError(f"A stream would miss batches of {path}, as another archives them")
+        if source.is_file():
             # A file stream takes a folder or a pattern, so name the one file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.parquet(path).drop("batch_id")
 
 
+def _is_consumed(source: Location) -> bool:
+    return not source.is_file() and (source / ARCHIVE).exists()
+
+
 HEARTBEAT_RECORDS = Table(
     "heartbeat_records",
     "record_id BIGINT, record_key BINARY, record_value BINARY, topic STRING, log_partition INT, "

@@ -1,20 +1,31 @@
 """An append-only Parquet table to which each micro-batch is added exactly once."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitalstream.frames import column_names
 from vitalstream.storage.files import Location
 
 logger = logging.getLogger(__name__)
 
+# Spark doesn't look into a folder whose name starts like this, unless it is told to.
+ARCHIVE = "_archive"
+
+# The archive has a folder for every so many batches.
+BATCHES_PER_BLOCK = 1_000
+
 
 class BatchLog:
     """A plain Parquet table with one ``batch_id=N`` folder for each batch.
 
     A batch is written under a hidden name and then renamed, and is never written again. Other
     streams can therefore follow the table without seeing a half or a repeated batch.
+
+    A stream lists all those folders at every trigger. So a sole follower moves the batches that it
+    is done with to ``_archive/block=K``, where they still belong to the table.
     """
 
     def __init__(
@@ -22,35 +33,86 @@ class BatchLog:
     ):
         self._spark = spark
         self._folder = Location(spark, path)
-        self._schema = f"{schema}, batch_id BIGINT"
+        self._archive = self._folder / ARCHIVE
+        # A stream that starts on an empty table needs the folder columns last, outermost first.
+        fields = StructType.fromDDL(f"{schema}, batch_id BIGINT")
+        self._schema = StructType(sorted(fields, key=lambda field: field.name == partition_by))
         self._columns = column_names(schema)
         self._partition_by = partition_by
+        self._own_batches: set[int] = set()
         self._folder.make_folder()
 
     def has(self, batch_id: int) -> bool:
         return self._batch_folder(batch_id).exists()
 
     def next_batch_id(self) -> int:
-        return max((int(name.partition("=")[2]) + 1 for name in self._folder.names()), default=0)
+        return max(self.live_ids() or self.archived_ids(), default=-1) + 1
+
+    def live_ids(self) -> list[int]:
+        """The batches that a stream would find."""
+        return _numbers_in(self._folder)
+
+    def archived_ids(self, after: int = -1) -> list[int]:
+        blocks = (no for no in _numbers_in(self._archive) if no >= after // BATCHES_PER_BLOCK)
+        return [i for no in blocks for i in _numbers_in(self._archive / f"block={no}") if i > after]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. If it is there already, the rows are not even computed."""
-        target = self._batch_folder(batch_id)
-        if target.exists():
+        target = self._live_folder(batch_id)
+        if self.has(batch_id):
             logger.info("%s was written before, and is left as it is", target.path)
             return
         draft = target.draft()
         rows.selectExpr(*self._columns).write.parquet(draft.path, partitionBy=self._partition_by)
         target.publish(draft)
+        self._own_batches.add(batch_id)
+
+    def archive(self, batch_ids: Iterable[int]) -> None:
+        """Move batches out of the sight of streams, oldest first."""
+        self._archive.make_folder()
+        for batch_id in sorted(set(batch_ids).intersection(self.live_ids())):
+            (self._archive / f"block={batch_id // BATCHES_PER_BLOCK}").make_folder()
+            self._archived_folder(batch_id).publish(self._live_folder(batch_id))
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """All batches, or the given one."""
-        folder = self._folder if batch_id is None else self._batch_folder(batch_id)
-        return self._spark.read.schema(self._schema).parquet(folder.path).drop("batch_id")
+    def release(self, batch_ids: Iterable[int]) -> list[str]:
+        """Give up the rows of archived batches, and return the folders left to empty by hand.
+
+        Only files that this very object wrote are removed. The folders stay, so that a replay of
+        their batches is still recognised.
+        """
+        folders = {batch_id: self._archived_folder(batch_id) for batch_id in batch_ids}
+        for batch_id in self._own_batches.intersection(folders):
+            folders[batch_id].remove()
+            folders.pop(batch_id).make_folder()
+        return [folder.path for folder in folders.values()]
+
+    def read(self, *batch_ids: int) -> DataFrame:
+        """All batches, or the given ones."""
+        reader = self._spark.read.schema(self._schema)
+        if batch_ids:
+            rows = reader.parquet(*(self._batch_folder(batch_id).path for batch_id in batch_ids))
+            return rows.select(self._columns)
+        live = reader.parquet(self._folder.path).select(self._columns)
+        if not self._archive.names():
+            return live
+        blocks = reader.option("basePath", self._archive.path).parquet(f"{self._archive.path}/*")
+        return blocks.select(self._columns).union(live)
 
     def stream(self) -> DataFrame:
+        """The batches that aren't archived, and those to come."""
         reader = self._spark.readStream.schema(self._schema)
         return reader.parquet(self._folder.path).drop("batch_id")
 
     def _batch_folder(self, batch_id: int) -> Location:
+        live = self._live_folder(batch_id)
+        return live if live.exists() else self._archived_folder(batch_id)
+
+    def _live_folder(self, batch_id: int) -> Location:
         return self._folder / f"batch_id={batch_id}"
+
+    def _archived_folder(self, batch_id: int) -> Location:
+        return self._archive / f"block={batch_id // BATCHES_PER_BLOCK}/batch_id={batch_id}"
+
+
+def _numbers_in(folder: Location) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in folder.names())

@@ -4,11 +4,13 @@ import json
 import logging
 import time
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.files import Location
 from vitalstream.storage.staging import staging_scope
 
@@ -53,6 +55,12 @@ def batch_sink(
     return run_stream(rows.writeStream.foreachBatch(handle_and_tidy), checkpoint, trigger)
 
 
+def await_any(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of the streams stops, and raise its error if it failed."""
+    while not any(query.awaitTermination(timeout=1) for query in queries):
+        pass
+
+
 class StreamJob(ABC):
     """A job that folds each micro-batch into tables under its ``output`` folder.
 
@@ -78,7 +86,11 @@ class StreamJob(ABC):
         """The job's main result as it is stored now."""
 
     def start(
-        self, stream: DataFrame, checkpoint: str | None = None, trigger: str = EVERY_SECOND
+        self,
+        stream: DataFrame,
+        checkpoint: str | None = None,
+        trigger: str = EVERY_SECOND,
+        before_batch: Callable[[], None] | None = None,
     ) -> StreamingQuery:
         """Start or resume the job. The checkpoint lies in the output folder by default."""
         checkpoint = checkpoint or f"{self.output}/checkpoint"
@@ -90,11 +102,43 @@ class StreamJob(ABC):
                 self._claim_output(checkpoint)
                 claimed = True
             began = time.monotonic()
+            if before_batch:
+                before_batch()
             self.add_batch(batch, batch_id)
             logger.info("%s: batch %d took %.2f s", self.output, batch_id, time.monotonic() - began)
 
         return batch_sink(self.prepare(stream), handle, checkpoint, trigger)
 
+    def consume(
+        self,
+        source: BatchLog,
+        stream: DataFrame | None = None,
+        checkpoint: str | None = None,
+        trigger: str = EVERY_SECOND,
+    ) -> StreamingQuery:
+        """Start as the only follower of ``source``, and archive its batches once they are done.
+
+        Finding new input then takes the same time however old the source is. ``stream`` may be
+        derived from the source's, without a bound on its intake. With ``AVAILABLE_NOW`` this
+        returns only when the job has caught up.
+        """
+        listings: deque[list[int]] = deque(maxlen=2)
+
+        def archive_finished() -> None:
+            # What one batch saw, the next has taken, and that is committed when a third begins.
+            source.archive(listings[0] if len(listings) == 2 else ())
+            listings.append(source.live_ids())
+
+        source.archive(())
+        waiting = source.live_ids()
+        rows = source.stream() if stream is None else stream
+        if trigger != AVAILABLE_NOW:
+            return self.start(rows, checkpoint, trigger, archive_finished)
+        query = self.start(rows, checkpoint, trigger)
+        query.awaitTermination()
+        source.archive(waiting)
+        return query
+
     def catch_up(self, stream: DataFrame, checkpoint: str | None = None) -> DataFrame:
         """Process all input that has arrived, stop, and return the main result."""
         self.start(stream, checkpoint, AVAILABLE_NOW).awaitTermination()
