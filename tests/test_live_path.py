@@ -1,25 +1,26 @@
 """Bridge, detector, monitor and notifier as running streams, on payloads made up for the tests."""
 
 import json
-from pathlib import Path
+import statistics
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.building import ACUTE, CALM, POSTED, as_arrow, as_frame, at, reading, record
+from tests.building import ACUTE, CALM, POSTED, as_frame, at, land, message, reading, record
 from tests.comparing import defined_rows
 from vitalstream.frames import empty_table, small_table
 from vitalstream.operators.relay import relay_records
 from vitalstream.sources.kafka import KafkaTopic, from_kafka_columns, to_kafka_columns
 from vitalstream.sources.log import read_records
+from vitalstream.sources.progress import FolderProgress
 from vitalstream.sources.tables import (
     ALERT_REQUESTS,
     DEVICE_MESSAGES,
     HEARTBEAT_RECORDS,
     PHONE_MESSAGES,
 )
+from vitalstream.storage.batch_log import BatchLog
 from vitalstream.streaming.bridge import Bridge
 from vitalstream.streaming.chain import Chain
 from vitalstream.streaming.delivery_match import DeliveryMatch, requests_and_pushes
@@ -28,23 +29,7 @@ from vitalstream.streaming.lag import LagMonitor, detection_lag_monitor
 from vitalstream.streaming.monitor import start_monitor
 from vitalstream.streaming.notifier import Notifier
 from vitalstream.streaming.recovery import detect_resume_after_stop, run_recovery_drill
-from vitalstream.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK
-
-
-@pytest.fixture
-def inbox(tmp_path) -> Path:
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
-
-
-def land(inbox: Path, table: str, *rows: tuple) -> None:
-    """Add a file in one step, as a running stream requires."""
-    pq.write_table(as_arrow(table, list(rows)), inbox / ".landing")
-    (inbox / ".landing").rename(inbox / f"{rows[0][0]}.parquet")
-
-
-def message(message_id: int, payload: bytes, topic: str = "watch/heartbeat") -> tuple:
-    return (message_id, at(message_id), topic, 0, None, payload)
+from vitalstream.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, run_stream
 
 
 def ids(rows: DataFrame) -> list[int]:
@@ -142,6 +127,46 @@ def test_the_chain_runs_its_stages_side_by_side_from_nothing(spark, detector, in
     assert ids(chain.detection.quarantined()) == [13, 23]
 
 
+def test_finding_new_input_is_quick_after_an_hour_of_batches(spark, detector, inbox, tmp_path):
+    log = BatchLog(spark, str(inbox), HEARTBEAT_RECORDS.schema)
+    for batch_id in range(3_600):
+        (inbox / f"batch_id={batch_id}").mkdir()
+    land(inbox / "batch_id=7", "heartbeat_records", record(7, reading(ACUTE)))
+    job = Detection(spark, tmp_path / "out", detector)
+    job.consume(log, trigger=AVAILABLE_NOW)
+
+    query = job.consume(log, trigger=BACK_TO_BACK)
+    for batch_id in range(3_600, 3_605):
+        arrival = as_frame(spark, "heartbeat_records", [record(batch_id, reading(ACUTE))])
+        log.append(arrival, batch_id)
+        query.processAllAvailable()
+    query.stop()
+    assert statistics.median(p.durationMs["latestOffset"] for p in query.recentProgress) < 500
+    assert log.live_ids() == [3_603, 3_604]
+    everything = HEARTBEAT_RECORDS.read_from(spark, str(inbox))
+    assert ids(job.read()) == ids(everything) == [7, *range(3_600, 3_605)]
+    with pytest.raises(ValueError, match="would miss batches"):
+        read_records(spark, str(inbox))
+
+
+def test_no_batch_is_archived_before_its_follower_is_done(spark, detector, inbox, tmp_path):
+    def fail(messages, batch_id):
+        raise OSError("down")
+
+    log = BatchLog(spark, str(inbox), HEARTBEAT_RECORDS.schema)
+    log.append(as_frame(spark, "heartbeat_records", [record(1, reading(ACUTE))]), 0)
+    with pytest.raises(StreamingQueryException, match="down"):
+        Detection(spark, tmp_path / "out", detector, fail).consume(log, trigger=AVAILABLE_NOW)
+    log.append(as_frame(spark, "heartbeat_records", [record(2, reading(ACUTE))]), 1)
+    assert log.live_ids() == [0, 1]
+
+    job = Detection(spark, tmp_path / "out", detector)
+    job.consume(log, trigger=AVAILABLE_NOW)
+    log.append(as_frame(spark, "heartbeat_records", [record(2, reading(ACUTE))]), 1)
+    assert (log.live_ids(), log.next_batch_id()) == ([], 2)
+    assert ids(job.read()) == ids(log.read()) == [1, 2]
+
+
 def test_both_streams_of_the_delivery_match_resume(spark, inbox, tmp_path):
     phones = tmp_path / "phones"
     phones.mkdir()
@@ -173,6 +198,28 @@ def test_the_backlog_falls_to_zero_in_bounded_batches(spark, awkward_dir):
     assert max(batch.records for batch in batches) < total / 2
 
 
+def test_every_one_of_many_fast_batches_is_recorded_also_after_a_late_start(spark, inbox, tmp_path):
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def start(record_ids: range):
+        for record_id in record_ids:
+            land(inbox, "heartbeat_records", record(record_id, None))
+        writer = read_records(spark, str(inbox), max_intake=1).writeStream.format("noop")
+        return run_stream(writer, checkpoint, AVAILABLE_NOW)
+
+    def new_monitor() -> LagMonitor:
+        progress = FolderProgress(spark, str(inbox), checkpoint)
+        return LagMonitor(spark, str(tmp_path / "lag"), progress)
+
+    start(range(2)).awaitTermination()
+    new_monitor().follow(start(range(2, 112)))
+    start(range(112, 113)).awaitTermination()
+    new_monitor().follow(start(range(113, 115)))
+    figures = new_monitor().read().select("batch_no", "records_done", "backlog_records").collect()
+    expected = [(n, n + 1, 111 - n) for n in range(2, 112)] + [(113, 114, 1), (114, 115, 0)]
+    assert sorted(map(tuple, figures)) == expected
+
+
 def test_kafka_backlog_comes_from_offsets_and_each_batch_is_recorded_once(spark, tmp_path):
     source = {"endOffset": {"log": {"0": 5}}, "latestOffset": {"log": {"0": 9, "1": 2}}}
     report = {

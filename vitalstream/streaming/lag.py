@@ -1,15 +1,18 @@
 """Whether the detector keeps up: its backlog, throughput and batch times."""
 
 import json
+import queue
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from vitalstream.frames import small_table
 from vitalstream.plans.detector import Detector
 from vitalstream.sources.log import read_records
+from vitalstream.sources.progress import FolderProgress
 from vitalstream.sources.replay import land_backlog
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.batch_log import BatchLog
@@ -19,9 +22,6 @@ from vitalstream.streaming.runner import AVAILABLE_NOW
 
 TRIGGER_MS = 1_000
 
-# Spark remembers the last 100 batches, so at one batch a second this misses none.
-POLL_SECONDS = 30
-
 SCHEMA = (
     "batch_no BIGINT, started_at TIMESTAMP, records BIGINT, records_done BIGINT, "
     "backlog_records BIGINT, batch_ms BIGINT, records_per_second DOUBLE, overrun_ms BIGINT, "
@@ -29,49 +29,87 @@ SCHEMA = (
 )
 
 
+class _Reports(StreamingQueryListener):
+    """Queues the progress report of each of one stream's batches, as the batch ends."""
+
+    def __init__(self, query: StreamingQuery):
+        self._run_id = str(query.runId)
+        self._queue: queue.SimpleQueue[dict] = queue.SimpleQueue()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.runId) == self._run_id:
+            self._queue.put(json.loads(event.progress.json))
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def take(self, timeout: float) -> list[dict]:
+        """All queued reports, as soon as there is one."""
+        try:
+            first = self._queue.get(timeout=timeout)
+        except queue.Empty:
+            return []
+        return [first, *(self._queue.get() for _ in range(self._queue.qsize()))]
+
+
 class LagMonitor:
-    """Records one row for each batch of a running stream.
+    """Records one row for each batch of a running stream, as soon as the batch has ended.
 
-    Kafka tells how far a stream is behind. For a folder log, pass its ``log_path``: the backlog is
-    then the records in it, counted from the Parquet footers, less those done.
+    Kafka tells how far a stream is behind. For a folder log, pass its ``progress``. The figures
+    then follow the stream's checkpoint, so they are right even if the monitor missed batches.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        log_path: str | None = None,
+        progress: FolderProgress | None = None,
         trigger_ms: int = TRIGGER_MS,
     ):
         self._spark = spark
         self._table = BatchLog(spark, path, SCHEMA)
-        self._log_path = log_path
+        self._progress = progress
         self._trigger_ms = trigger_ms
-        last_batch, done = self.read().agg(F.max("batch_no"), F.max("records_done")).first()
+        newest = self._table.read(*self._table.live_ids()[-1:])
+        last_batch, done = newest.agg(F.max("batch_no"), F.max("records_done")).first()
         self._next_batch = 0 if last_batch is None else last_batch + 1
         self._done = done or 0
 
-    def follow(self, query: StreamingQuery) -> None:
-        """Record the stream's progress until it stops."""
-        stopped = False
-        while not stopped:
-            try:
-                stopped = query.awaitTermination(POLL_SECONDS)
-            finally:
-                self.record([json.loads(progress.json) for progress in query.recentProgress])
+    def follow(self, query: StreamingQuery, others: Sequence[StreamingQuery] = ()) -> None:
+        """Record the progress of a stream that has just started, until it or another one stops."""
+
+        def remembered() -> list[dict]:
+            return [json.loads(progress.json) for progress in query.recentProgress]
+
+        reports = _Reports(query)
+        self._spark.streams.addListener(reports)
+        try:
+            # Spark's short memory covers the time before the listener, and its delay at the end.
+            self.record(remembered())
+            while all(stream.isActive for stream in (query, *others)):
+                self.record(reports.take(timeout=0.2))
+        finally:
+            self._spark.streams.removeListener(reports)
+            self.record(reports.take(timeout=0) + remembered())
+        if error := query.exception():
+            raise error
 
     def record(self, reports: list[dict]) -> None:
         """Store those of Spark's progress reports that describe a batch not stored yet."""
-        batches = [
-            report
-            for report in reports
-            if "addBatch" in report["durationMs"] and report["batchId"] >= self._next_batch
-        ]
+        by_id = {r["batchId"]: r for r in reports if "addBatch" in r["durationMs"]}
+        batches = [by_id[batch_id] for batch_id in sorted(by_id) if batch_id >= self._next_batch]
         if not batches:
             return
         on_log = None
-        if self._log_path:
-            on_log = HEARTBEAT_RECORDS.read_from(self._spark, self._log_path).count()
+        if self._progress:
+            offset = batches[-1]["sources"][0]["endOffset"]["logOffset"]
+            records = sum(batch["sources"][0]["numInputRows"] for batch in batches)
+            if batches[0]["batchId"] > self._next_batch:
+                self._done = max(self._done, self._progress.taken_records(offset) - records)
+            on_log = self._done + records + self._progress.waiting_records(offset)
         rows = [tuple(self._describe(report, on_log).values()) for report in batches]
         self._table.append(small_table(self._spark, rows, SCHEMA), self._next_batch)
         self._next_batch = batches[-1]["batchId"] + 1
@@ -113,6 +151,7 @@ def detection_lag_monitor(spark: SparkSession, data_dir: str, batches: int = 4)
     backlog = f"{folder}/log"
     intake = land_backlog(HEARTBEAT_RECORDS.read(spark, data_dir), backlog, batches)
     job = Detection(spark, f"{folder}/detector", Detector.stored(spark, data_dir))
-    monitor = LagMonitor(spark, f"{folder}/lag", backlog)
+    progress = FolderProgress(spark, backlog, f"{job.output}/checkpoint")
+    monitor = LagMonitor(spark, f"{folder}/lag", progress)
     monitor.follow(job.start(read_records(spark, backlog, intake), trigger=AVAILABLE_NOW))
     return monitor.read()
