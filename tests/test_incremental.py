@@ -22,6 +22,7 @@ from vitalstream.storage.files import Location
 from vitalstream.streaming.cooldown import Cooldown
 from vitalstream.streaming.delivery_match import DeliveryMatch, requests_and_pushes
 from vitalstream.streaming.escalations import Escalations
+from vitalstream.streaming.gap_filling import GapFilling
 from vitalstream.streaming.latest import LatestAlerts, LatestReadings
 from vitalstream.streaming.phones import PhoneNotifications
 from vitalstream.streaming.redeliveries import RedeliveryFilter
@@ -114,6 +115,13 @@ def test_escalations_go_on_across_batches(spark, awkward_dir, detector, tmp_path
     assert_as_defined(result, "sustained_alerts_stream", awkward_dir)
 
 
+def test_donors_are_found_across_batches(spark, awkward_dir, detector, tmp_path, log):
+    batches = increments(log, "record_id", 3)
+    filled = feed_with_crashes(lambda: GapFilling(spark, tmp_path, detector), batches)
+    shown = ("record_id", "device_id", "donor_id", "filled_fields", "score", "prediction")
+    assert_as_defined(filled.select(*shown), "fill_missing_vitals_stream", awkward_dir)
+
+
 def test_the_candidate_raises_no_alerts(spark, awkward_dir, detector, tmp_path, log):
     job = ShadowModel(spark, tmp_path, detector, stored_model(spark, awkward_dir, "candidate"))
     result = feed_with_crashes(lambda: job, out_of_order(log, "produced_at"))
