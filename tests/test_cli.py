@@ -1,5 +1,7 @@
 """The subcommands pass their options on to the jobs."""
 
+import math
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -10,6 +12,8 @@ from tests.comparing import assert_as_defined, defined_rows
 from vitalstream.batch.backfill import AlertArchive
 from vitalstream.cli import streams
 from vitalstream.cli.main import build_parser, main
+from vitalstream.delivery.clients import UNREGISTERED, Answer, HttpClient
+from vitalstream.delivery.stand_in import StandIn
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.streaming import runner
 
@@ -84,6 +88,39 @@ def test_backfill_takes_a_date_range(spark, awkward_dir, tmp_path):
     assert AlertArchive(spark, str(tmp_path)).alerts.partitions() == ["2025-03-08"]
 
 
+def refusing_gateway():
+    return Mock(send=Mock(return_value=Answer(UNREGISTERED)))
+
+
+def test_follow_ups_take_the_logs_that_the_live_path_stored(spark, awkward_dir, tmp_path, capsys):
+    out, tables = tmp_path, f"--tables {awkward_dir}"
+    run(
+        f"chain --source {awkward_dir}/device_messages.parquet --output {out} {tables} "
+        f"--client {__name__}:refusing_gateway --trigger available-now"
+    )
+    run(f"dead-tokens --delivery-log {out}/sending/delivery_log {tables} --output {out}/dead")
+    pushed = {row["token"] for row in defined_rows("device_to_push_end_to_end", awkward_dir)}
+    assert set() < {row.token for row in spark.read.parquet(f"{out}/dead").collect()} <= pushed
+
+    run(f"maintain-log --source {out}/bridge/log {tables} --output {out}/history")
+    assert capsys.readouterr().out.strip().endswith("log/_archive/block=0/batch_id=0")
+    assert list(tmp_path.glob("bridge/log/_archive/*/*/*.parquet"))
+
+
+def test_detection_posts_its_outbox_and_lost_alerts_are_listed(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(HttpClient, "factory", lambda url: partial(StandIn, [(0, math.inf)]))
+    out, tables = tmp_path, f"--tables {awkward_dir}"
+    run(
+        f"detect --source {awkward_dir}/heartbeat_records.parquet --output {out} {tables} "
+        "--notifier-url http://notifier.invalid/ --post-delays 0 --trigger available-now"
+    )
+    run(f"resends --receipts {out}/posting/receipts {tables} --output {out}/again")
+    lost = sum(row.alerts_lost for row in spark.read.parquet(f"{out}/again").collect())
+    assert lost == len(defined_rows("alerts", awkward_dir))
+
+
 def test_a_report_can_be_run_by_name(spark, awkward_dir, tmp_path):
     run(f"run log_partition_audit --tables {awkward_dir} --result {tmp_path}/audit")
     assert_as_defined(spark.read.parquet(f"{tmp_path}/audit"), "log_partition_audit", awkward_dir)

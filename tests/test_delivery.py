@@ -1,24 +1,34 @@
 """Sending: order, retries, receipts and replays. No test opens a connection."""
 
-import dataclasses
 import http.client
 import json
 import time
 import uuid
+from datetime import UTC, datetime
+from operator import itemgetter
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.building import ACUTE, POSTED, as_frame, at, log_of, reading
-from vitalstream.delivery.alerts import Poster, alert_messages, post_backlog
+from tests.building import ACUTE, POSTED, as_frame, at, land, log_of, message, reading
+from tests.comparing import rows_of
+from vitalstream.delivery.alerts import Outbox, Poster, alert_messages, post_backlog
 from vitalstream.delivery.clients import Answer, ClientFactory, HttpClient
-from vitalstream.delivery.sending import SendPolicy
-from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.delivery.sending import MESSAGE_SCHEMA, SendPolicy
+from vitalstream.frames import small_table
+from vitalstream.plans.notifier import notify
+from vitalstream.sources.tables import DEVICE_MESSAGES, HEARTBEAT_RECORDS
+from vitalstream.streaming.chain import Chain
+from vitalstream.streaming.posting import Posting
 from vitalstream.streaming.push_delivery import PushDelivery
+from vitalstream.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK
 
-DRY_RUN = SendPolicy(delays=(0, 30, 300), timeout=2.5, wait=False)
+DRY_RUN = SendPolicy(delays=(0, 30, 300), timeout=2.5, dry_run=True)
 
 
 def journalling(folder: Path) -> ClientFactory:
@@ -31,7 +41,8 @@ def journalling(folder: Path) -> ClientFactory:
 
         def send(self, message, at_micros, timeout):
             call = {**message, "timeout": timeout, "clock": time.monotonic_ns()}
-            print(json.dumps(call), file=self.file)
+            print(json.dumps(call | {"task": TaskContext.get().partitionId()}), file=self.file)
+            time.sleep(0.05 if message["token"].startswith("is-slow") else 0)
             failures = {"times-out": TimeoutError, "has-a-bug": KeyError}
             if message["token"] in failures:
                 raise failures[message["token"]]
@@ -60,7 +71,8 @@ def test_each_device_is_served_by_one_client_in_time_order(spark, detector, awkw
     tokens = [token for calls in clients for token in {call["token"] for call in calls}]
     assert len(tokens) == len(set(tokens))
     for calls in clients:
-        assert calls == sorted(calls, key=lambda call: (call["due_micros"], call["source_id"]))
+        by_token = sorted(calls, key=lambda call: call["token"])
+        assert by_token == sorted(calls, key=itemgetter("token", "due_micros", "source_id"))
         assert {call["timeout"] for call in calls} == {2.5}
 
 
@@ -90,22 +102,95 @@ def test_failures_become_receipts_and_only_passing_ones_are_retried(spark, detec
     ]
 
 
-def test_a_retry_holds_up_only_its_own_device(spark, detector, tmp_path):
-    tokens = ["times-out", "times-out", "is-fine"]
-    alerts = detector.detect(log_of(spark, [reading(ACUTE, token) for token in tokens]))
-    one_task = dataclasses.replace(DRY_RUN, in_order=False)
-    poster = Poster(spark, str(tmp_path / "receipts"), journalling(tmp_path / "calls"), one_task)
-    poster(alert_messages(alerts).coalesce(1), 0)
-    (calls,) = journals(tmp_path / "calls")
-    assert [call["source_id"] for call in calls] == [0, 2, 0, 0, 1, 1, 1]
+def due_now(spark, tokens: list[str], first_id: int = 0) -> DataFrame:
+    now = datetime.now(UTC)
+    rows = [(n, f"key-{n}", token, "{}", now) for n, token in enumerate(tokens, first_id)]
+    return small_table(spark, rows, MESSAGE_SCHEMA)
+
+
+def attempts_by_id(poster: Poster | Posting) -> dict[int, int]:
+    receipts = poster.receipts.read().select("record_id", "attempts").collect()
+    assert len(receipts) == len(dict(receipts))
+    return dict(receipts)
+
+
+def test_a_retry_holds_up_only_its_own_device_in_this_batch_and_the_next(spark, tmp_path):
+    in_an_hour = SendPolicy(delays=(0, 3_600), tasks=1, connections=1)
+    poster = Poster(spark, str(tmp_path / "out"), journalling(tmp_path / "calls"), in_an_hour)
+    poster(due_now(spark, ["times-out", "times-out", "is-fine"]), 0)
+    poster(due_now(spark, ["times-out", "is-fine"], first_id=3), 1)
+    assert attempts_by_id(poster) == {2: 1, 4: 1}
+    pending = poster.pending.read().select("source_id", "attempts")
+    assert dict(pending.collect()) == {0: 1, 1: 0, 3: 0}
+    assert sum(map(len, journals(tmp_path / "calls"))) == 3
+
+
+def test_pending_retries_survive_a_restart_and_need_no_new_input(spark, tmp_path):
+    outbox, open_client = Outbox(spark, str(tmp_path / "outbox")), journalling(tmp_path / "calls")
+    policy = SendPolicy(delays=(0, 3), tasks=1)
+    dated_ahead = due_now(spark, ["times-out", "times-out", "is-fine"]).withColumn(
+        "due_at", F.expr("due_at + INTERVAL 1 DAY")
+    )
+    outbox(dated_ahead, 0)
+    posting = Posting(spark, tmp_path / "out", open_client, policy)
+    posting.consume(outbox.requests, trigger=AVAILABLE_NOW)
+    assert attempts_by_id(posting) == {2: 1}
+
+    query = Posting(spark, tmp_path / "out", open_client, policy).consume(outbox.requests)
+    deadline = time.monotonic() + 90
+    while len(attempts_by_id(posting)) < 3 and time.monotonic() < deadline:
+        query.awaitTermination(1)
+    query.stop()
+    assert attempts_by_id(posting) == {0: 2, 1: 2, 2: 1}
+    calls = sorted(sum(journals(tmp_path / "calls"), []), key=itemgetter("clock"))
+    assert [call["source_id"] for call in calls if call["token"] == "times-out"] == [0, 0, 1, 1]
+
+
+def test_a_crash_after_the_receipts_loses_no_pending_alert(spark, tmp_path):
+    open_client, policy = journalling(tmp_path / "calls"), SendPolicy(delays=(0, 3_600), tasks=1)
+    messages = due_now(spark, ["times-out", "is-fine"])
+    dying = Poster(spark, str(tmp_path / "out"), open_client, policy)
+    dying.pending.replace = Mock(side_effect=OSError)
+    with pytest.raises(OSError):
+        dying(messages, 0)
+    poster = Poster(spark, str(tmp_path / "out"), open_client, policy)
+    poster(messages, 0)
+    assert attempts_by_id(poster) == {1: 1}
+    assert [row.source_id for row in poster.pending.read().collect()] == [0]
+
+
+def test_a_small_batch_uses_many_clients_and_a_flood_its_own_task_and_turn(spark, tmp_path):
+    policy = SendPolicy(tasks=3, turn_seconds=0.2)
+    poster = Poster(spark, str(tmp_path / "out"), journalling(tmp_path / "calls"), policy)
+    poster(due_now(spark, [f"is-slow-{n}" for n in range(60)] + ["is-slow"] * 60), 0)
+    clients = journals(tmp_path / "calls")
+    tasks = {(call["task"], call["token"] == "is-slow") for calls in clients for call in calls}
+    assert tasks == {(0, True), (1, False), (2, False), (3, False)}
+    assert len(clients) > 2 * len(tasks)
+    done = sorted(attempts_by_id(poster))
+    assert done == list(range(len(done))) and 60 < len(done) < 70
+    assert poster.pending.read().count() == 120 - len(done)
+
+
+def test_the_chain_sends_through_any_client_under_the_alerts_id(spark, detector, inbox, tmp_path):
+    sending = PushDelivery(spark, tmp_path / "sending", journalling(tmp_path / "calls"))
+    chain = Chain(spark, str(tmp_path / "out"), detector, sending=sending)
+    with chain.running(DEVICE_MESSAGES.stream_from(spark, str(inbox)), BACK_TO_BACK) as queries:
+        land(inbox, "device_messages", message(1, reading(ACUTE)), message(2, reading()))
+        for query in queries:
+            query.processAllAvailable()
+    ((call,),), (logged,) = journals(tmp_path / "calls"), sending.read().collect()
+    assert call["message_key"] == logged.alert_id == chain.detection.read().first().alert_id
+    assert (logged.request_id, logged.token, logged.ok) == (1, "dev-test", True)
 
 
 def test_a_replayed_batch_sends_no_push_again(spark, tmp_path):
     requests = as_frame(spark, "alert_requests", [(1, at(0), json.dumps(POSTED)), (2, at(0), "{}")])
     job = PushDelivery(spark, tmp_path / "out", journalling(tmp_path / "calls"))
-    job.feed(requests, 0)
-    job.feed(requests, 0)
-    assert [tuple(row) for row in job.read().collect()] == [(1, "dev-test", True, None, "reply")]
+    job.feed(notify(requests), 0)
+    job.feed(notify(requests), 0)
+    (logged,) = rows_of(job.read())
+    assert tuple(logged.values()) == (1, "dev-test", True, None, "reply", at(0), "request-1")
     ((call,),) = journals(tmp_path / "calls")
     assert json.loads(call["body"]) == {
         "token": "dev-test",
@@ -119,6 +204,9 @@ def test_a_replayed_batch_sends_no_push_again(spark, tmp_path):
     [
         (SimpleNamespace(status=200, read=lambda: b"id-1"), Answer(None, "id-1")),
         (SimpleNamespace(status=422, read=lambda: b"no"), Answer("http_422")),
+        (SimpleNamespace(status=404, read=lambda: b"no such page"), Answer("http_404")),
+        (SimpleNamespace(status=404, read=lambda: b'{"e":"UNREGISTERED"}'), Answer("unregistered")),
+        (SimpleNamespace(status=410, read=lambda: b""), Answer("unregistered")),
         (SimpleNamespace(status=429, read=lambda: b""), Answer("unavailable")),
         (SimpleNamespace(status=503, read=lambda: b""), Answer("unavailable")),
         (TimeoutError(), Answer("unavailable")),

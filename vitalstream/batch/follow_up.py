@@ -1,20 +1,18 @@
 """What to do about the deliveries that failed: alerts to post again, and tokens to give up on."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.delivery.alerts import POST_POLICY, dry_run_receipts
+from vitalstream.delivery.alerts import dry_run_receipts
 from vitalstream.delivery.clients import UNAVAILABLE, UNREGISTERED
-from vitalstream.delivery.outages import NOTIFIER, downtimes
-from vitalstream.functions.literals import literal
-from vitalstream.functions.numbers import count_leading
-from vitalstream.functions.time import millis_between, shift
+from vitalstream.delivery.outages import NOTIFIER, outage_edges
+from vitalstream.functions.time import millis_between
+from vitalstream.operators.as_of import join_next, on_one_axis
 from vitalstream.operators.summaries import TIME_ORDER
-from vitalstream.sources.tables import SERVICE_OUTAGES
-from vitalstream.streaming.push_delivery import send_push_delivery_log
-from vitalstream.tokens.families import token_families
+from vitalstream.sources.tables import SERVICE_OUTAGES, TOKEN_CHANGES
+from vitalstream.streaming.push_delivery import dry_run_delivery_log
+from vitalstream.tokens.events import CHANGE_ORDER, token_events
+from vitalstream.tokens.families import link_families
 
 
 def plan_resends(receipts: DataFrame, outages: DataFrame) -> DataFrame:
@@ -23,13 +21,16 @@ def plan_resends(receipts: DataFrame, outages: DataFrame) -> DataFrame:
     A phone shows only its newest alert. So of those that a device lost to one downtime, only the
     newest is worth sending, and ``stale_ms`` says how old it is by then.
     """
-    ends = [end for _, end in downtimes(NOTIFIER, outages) if math.isfinite(end)]
-    last_attempt = F.unix_micros(shift("produced_at", POST_POLICY.delays[-1]))
-    next_end = count_leading(ends, lambda end: end <= last_attempt)
+    edges = outage_edges(outages.where(F.col("service_name") == NOTIFIER))
+    refused = receipts.where(F.col("error_code") == UNAVAILABLE)
+    last_calls = refused.select("device_id", *TIME_ORDER, "called_at")
     lost = (
-        receipts.where(F.col("error_code") == UNAVAILABLE)
-        .withColumn("resend_at", F.timestamp_micros(F.get(literal(ends, "ARRAY<LONG>"), next_end)))
-        .groupBy("device_id", "resend_at")
+        join_next(
+            on_one_axis(last_calls, "called_at", "record_id"),
+            on_one_axis(edges.where("open_outages = 0"), "edge_at", "edge_no"),
+            "recovery",
+        )
+        .groupBy("device_id", F.col("recovery.edge_at").alias("resend_at"))
         .agg(F.max(F.struct(*TIME_ORDER)).alias("newest"), F.count("*").alias("alerts_lost"))
     )
     return lost.select(
@@ -46,27 +47,32 @@ def alerts_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_resends(dry_run_receipts(spark, data_dir), SERVICE_OUTAGES.read(spark, data_dir))
 
 
-def find_dead_tokens(delivery_log: DataFrame, families: DataFrame) -> DataFrame:
+def find_dead_tokens(delivery_log: DataFrame, token_changes: DataFrame) -> DataFrame:
     """The tokens whose last push, outages aside, the gateway refused as unregistered.
 
-    ``successor`` is the current token of the same phone, if that is another one.
+    A token that was issued after that push and is still live isn't dead: the push merely came too
+    early. ``successor`` is the current token of the same phone, if that is another one.
     """
     is_refused = F.col("error_code").eqNullSafe(UNREGISTERED)
+    last_push = F.max(F.struct("received_at", "request_id", is_refused.alias("is_refused")))
+    last_event = F.max(F.struct(*CHANGE_ORDER, "is_issued")).alias("event")
     return (
         delivery_log.where(F.col("ok") | is_refused)
         .groupBy("token")
         .agg(
             F.count_if(is_refused).alias("refused"),
             F.count_if("ok").alias("delivered"),
-            F.max_by(is_refused, "request_id").alias("is_dead"),
+            last_push.alias("push"),
         )
-        .where("is_dead")
-        .join(families, "token", "left")
+        .where("push.is_refused")
+        .join(token_events(token_changes).groupBy("token").agg(last_event), "token", "left")
+        .where("(event.is_issued AND event.changed_at > push.received_at) IS NOT TRUE")
+        .join(link_families(token_changes), "token", "left")
         .selectExpr("token", "refused", "delivered", "nullif(current_token, token) AS successor")
     )
 
 
 def dead_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that should no longer be pushed to, and where to push instead."""
-    delivery_log = send_push_delivery_log(spark, data_dir)
-    return find_dead_tokens(delivery_log, token_families(spark, data_dir))
+    delivery_log = dry_run_delivery_log(spark, data_dir)
+    return find_dead_tokens(delivery_log, TOKEN_CHANGES.read(spark, data_dir))

@@ -25,7 +25,7 @@ def notify_push_messages(
     """Run the notifier over all posted alerts, and return the push messages it wrote."""
     requests = ALERT_REQUESTS.read(spark, data_dir)
     messages = write_push_messages(requests, f"{output or scratch_folder(spark)}/outcomes")
-    return spread_push_data(messages.drop("received_at"))
+    return spread_push_data(messages.drop("received_at", "alert_id"))
 
 
 def validate_alert_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,15 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from vitalstream.batch.backfill import AlertArchive, DayRange
+from vitalstream.batch.follow_up import find_dead_tokens, plan_resends
 from vitalstream.batch.keyed_relay import LOG_PARTITIONS, relay_keyed_by_device
+from vitalstream.batch.log_maintenance import RECENT_DAYS, LogHistory
 from vitalstream.catalog import JOBS
 from vitalstream.cli.options import DETECTOR, OUTPUT, TABLES, chosen_detector, command, option
-from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.delivery.alerts import RECEIPT_SCHEMA
+from vitalstream.sources.tables import HEARTBEAT_RECORDS, SERVICE_OUTAGES, TOKEN_CHANGES
+from vitalstream.storage.batch_log import BatchLog
+from vitalstream.streaming.push_delivery import LOG_SCHEMA
 from vitalstream.training.classifier import (
     FAMILIES,
     retrain_and_rescore_log,
@@ -56,6 +61,34 @@ def train(spark: SparkSession, args: Namespace) -> None:
     spark.read.parquet(f"{args.output}/holdout_metrics").show()
 
 
+@command(option("--receipts", "folder of the alerts' receipts", required=True), TABLES, OUTPUT)
+def resends(spark: SparkSession, args: Namespace) -> None:
+    """List the alerts to post again after each downtime of the notifier."""
+    receipts = BatchLog(spark, args.receipts, RECEIPT_SCHEMA).read()
+    plan_resends(receipts, SERVICE_OUTAGES.read(spark, args.tables)).write.parquet(args.output)
+
+
+@command(option("--delivery-log", "folder of the delivery log", required=True), TABLES, OUTPUT)
+def dead_tokens(spark: SparkSession, args: Namespace) -> None:
+    """List the tokens that the gateway refuses, and their successors."""
+    log = BatchLog(spark, args.delivery_log, LOG_SCHEMA).read()
+    find_dead_tokens(log, TOKEN_CHANGES.read(spark, args.tables)).write.parquet(args.output)
+
+
+@command(
+    option("--source", "folder of a log whose detector archives what it has read", required=True),
+    OUTPUT,
+    *DETECTOR,
+    option("--days", "latest days of which all records stay", type=int, default=RECENT_DAYS),
+)
+def maintain_log(spark: SparkSession, args: Namespace) -> None:
+    """Merge a log's archived batches by day, expire old records, and print the spent folders."""
+    log = BatchLog(spark, args.source, HEARTBEAT_RECORDS.schema)
+    spent = LogHistory(spark, args.output).maintain(log, chosen_detector(spark, args), args.days)
+    for folder in spent:
+        print(folder)
+
+
 @command(
     option("name", "the job; one of %(choices)s", choices=JOBS, metavar="NAME"),
     TABLES,
@@ -74,4 +107,4 @@ def run(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
-COMMANDS = (backfill, keyed_relay, train, run)
+COMMANDS = (backfill, keyed_relay, train, resends, dead_tokens, maintain_log, run)

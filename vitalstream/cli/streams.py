@@ -1,10 +1,13 @@
 """Subcommands that start a stream and run until it is stopped, or has caught up."""
 
+import dataclasses
 from argparse import Namespace
 from collections.abc import Callable
+from contextlib import ExitStack
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from vitalstream.batch.daily_summary import DailySummary
 from vitalstream.cli.options import (
@@ -19,16 +22,17 @@ from vitalstream.cli.options import (
     option,
     stream_options,
 )
-from vitalstream.delivery.alerts import POST_POLICY, Poster
-from vitalstream.delivery.clients import HttpClient
-from vitalstream.delivery.sending import SendPolicy
+from vitalstream.delivery.alerts import POST_POLICY, Outbox
+from vitalstream.delivery.clients import ClientFactory, HttpClient
 from vitalstream.functions.time import DAY
 from vitalstream.models.linear import CANDIDATE_MODEL, stored_model, stored_models
 from vitalstream.models.vocabulary import Vocabulary
 from vitalstream.operators.relay import DEVICE_TOPIC, LOG_TOPIC
 from vitalstream.plans.detector import Detector
+from vitalstream.plans.notifier import notify as push_messages
 from vitalstream.sources.kafka import KafkaTopic
 from vitalstream.sources.log import read_records
+from vitalstream.sources.progress import FolderProgress
 from vitalstream.sources.tables import (
     ALERT_REQUESTS,
     CLINIC_EXAMS,
@@ -45,15 +49,17 @@ from vitalstream.streaming.cooldown import Cooldown
 from vitalstream.streaming.delivery_match import DeliveryMatch, requests_and_pushes
 from vitalstream.streaming.detection import Detection
 from vitalstream.streaming.escalations import Escalations
+from vitalstream.streaming.gap_filling import GapFilling
 from vitalstream.streaming.lag import LagMonitor
 from vitalstream.streaming.latest import LatestAlerts, LatestReadings
 from vitalstream.streaming.monitor import start_monitor
 from vitalstream.streaming.notifier import Notifier
 from vitalstream.streaming.phones import PhoneNotifications
+from vitalstream.streaming.posting import Posting
 from vitalstream.streaming.push_delivery import PushDelivery
 from vitalstream.streaming.redeliveries import RedeliveryFilter
 from vitalstream.streaming.rollout import RolloutSchedule, start_rollout
-from vitalstream.streaming.runner import BACK_TO_BACK, StreamJob
+from vitalstream.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, StreamJob, await_any
 from vitalstream.streaming.sessions import DeviceSessions
 from vitalstream.streaming.shadow import ShadowModel
 from vitalstream.streaming.silences import Silences
@@ -69,10 +75,20 @@ INTO_FOLDER = (OUTPUT, CHECKPOINT)
 TOPIC = option("--device-topic", "the topic on which devices publish", default=DEVICE_TOPIC)
 PERIOD = option(
     "--period-seconds",
-    "length of the periods by which past rows are stored; shorten it for a busy fleet",
+    "length of the periods by which past rows are stored and compacted",
     type=int,
     default=DAY,
 )
+KEEP_NORMAL = option("--keep-normal", "also store negative predictions", action="store_true")
+CONSUME = option(
+    "--consume",
+    "be the only follower of another job's output, and archive its batches when they are done",
+    action="store_true",
+)
+GATEWAY = (
+    option("--gateway-url", "post each push message here as JSON"),
+    option("--client", "module:callable that opens your own gateway client", type=resolve_name),
+)
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -87,6 +103,27 @@ def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     job.start(stream, args.checkpoint, args.trigger).awaitTermination()
 
 
+def _start_stage(
+    job: StreamJob,
+    table: Table,
+    args: Namespace,
+    adapt: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    """Start a stage of the live path, which has the option to consume its source."""
+    if not args.consume:
+        is_log = table is HEARTBEAT_RECORDS
+        rows = _log(job.spark, args) if is_log else _landed(table, job.spark, args)
+        return job.start(adapt(rows), args.checkpoint, args.trigger)
+    if args.max_intake or KafkaTopic.parse(args.source):
+        raise SystemExit("--consume works on a folder, and without --max-intake")
+    source = BatchLog(job.spark, args.source, table.schema)
+    return job.consume(source, adapt(source.stream()), args.checkpoint, args.trigger)
+
+
+def _gateway(args: Namespace) -> ClientFactory | None:
+    return args.client or (HttpClient.factory(args.gateway_url) if args.gateway_url else None)
+
+
 @command(
     *FROM_BROKER,
     *INTO_FOLDER,
@@ -111,7 +148,7 @@ def bridge(spark: SparkSession, args: Namespace) -> None:
     *FROM_LOG,
     *INTO_FOLDER,
     *DETECTOR,
-    option("--notifier-url", "post alerts here, instead of leaving them in the outbox"),
+    option("--notifier-url", "post the outbox's alerts here, in a stream of their own"),
     option(
         "--post-delays",
         "seconds after its reading at which an alert is tried",
@@ -119,21 +156,39 @@ def bridge(spark: SparkSession, args: Namespace) -> None:
         type=float,
         default=POST_POLICY.delays,
     ),
-    option("--keep-normal", "also store negative predictions", action="store_true"),
+    KEEP_NORMAL,
+    CONSUME,
     option("--record-lag", "keep backlog and batch times in the table 'lag'", action="store_true"),
 )
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Score the readings on the log and raise alerts."""
-    sender = None
-    if args.notifier_url:
-        open_client, policy = HttpClient.factory(args.notifier_url), SendPolicy(args.post_delays)
-        sender = Poster(spark, f"{args.output}/receipts", open_client, policy)
-    job = Detection(spark, args.output, chosen_detector(spark, args), sender, args.keep_normal)
-    query = job.start(_log(spark, args), args.checkpoint, args.trigger)
-    if args.record_lag:
-        log_path = None if KafkaTopic.parse(args.source) else args.source
-        LagMonitor(spark, f"{args.output}/lag", log_path).follow(query)
-    query.awaitTermination()
+    notifier = HttpClient.factory(args.notifier_url) if args.notifier_url else None
+    outbox = Outbox(spark, f"{args.output}/outbox")
+    job = Detection(spark, args.output, chosen_detector(spark, args), outbox, args.keep_normal)
+
+    def start_posting() -> StreamingQuery:
+        policy = dataclasses.replace(POST_POLICY, delays=args.post_delays)
+        posting = Posting(spark, f"{args.output}/posting", notifier, policy)
+        return posting.consume(outbox.requests, trigger=args.trigger)
+
+    with ExitStack() as stops:
+        beside = [start_posting()] if notifier and args.trigger != AVAILABLE_NOW else []
+        for stream in beside:
+            stops.callback(stream.stop)
+        query = _start_stage(job, HEARTBEAT_RECORDS, args)
+        stops.callback(query.stop)
+        if args.record_lag:
+            _lag_monitor(spark, args).follow(query, beside)
+        await_any([query, *beside])
+    if notifier and not beside:
+        start_posting()
+
+
+def _lag_monitor(spark: SparkSession, args: Namespace) -> LagMonitor:
+    if KafkaTopic.parse(args.source):
+        return LagMonitor(spark, f"{args.output}/lag")
+    progress = FolderProgress(spark, args.source, args.checkpoint or f"{args.output}/checkpoint")
+    return LagMonitor(spark, f"{args.output}/lag", progress)
 
 
 @command(
@@ -146,30 +201,40 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     start_monitor(_log(spark, args), args.checkpoint, args.output, args.trigger).awaitTermination()
 
 
-@command(*FROM_REQUESTS, *INTO_FOLDER)
+@command(*FROM_REQUESTS, *INTO_FOLDER, CONSUME)
 def notify(spark: SparkSession, args: Namespace) -> None:
     """Validate alert requests and write a push message for each valid one."""
-    _run(Notifier(spark, args.output), _landed(ALERT_REQUESTS, spark, args), args)
+    _start_stage(Notifier(spark, args.output), ALERT_REQUESTS, args).awaitTermination()
 
 
-@command(
-    *FROM_REQUESTS,
-    *INTO_FOLDER,
-    option("--gateway-url", "post each push message here as JSON"),
-    option("--client", "module:callable that opens your own gateway client", type=resolve_name),
-)
+@command(*FROM_REQUESTS, *INTO_FOLDER, *GATEWAY, CONSUME)
 def push(spark: SparkSession, args: Namespace) -> None:
     """Send a push message for each valid alert request, and log the deliveries."""
-    if not (args.client or args.gateway_url):
+    if not (gateway := _gateway(args)):
         raise SystemExit("Give either --gateway-url or --client")
-    job = PushDelivery(spark, args.output, args.client or HttpClient.factory(args.gateway_url))
-    _run(job, _landed(ALERT_REQUESTS, spark, args), args)
+    job = PushDelivery(spark, args.output, gateway)
+    _start_stage(job, ALERT_REQUESTS, args, push_messages).awaitTermination()
 
 
-@command(*FROM_BROKER, OUTPUT, *DETECTOR)
+@command(
+    *FROM_BROKER,
+    OUTPUT,
+    *DETECTOR,
+    *GATEWAY,
+    KEEP_NORMAL,
+    option("--keep-batches", "archive nothing, for other streams to follow", action="store_true"),
+)
 def chain(spark: SparkSession, args: Namespace) -> None:
-    """Run bridge, detector and notifier together."""
-    stages = Chain(spark, args.output, chosen_detector(spark, args))
+    """Run bridge, detector and notifier together, and send the pushes if given a gateway."""
+    gateway = _gateway(args)
+    stages = Chain(
+        spark,
+        args.output,
+        chosen_detector(spark, args),
+        sending=PushDelivery(spark, f"{args.output}/sending", gateway) if gateway else None,
+        keep_normal=args.keep_normal,
+        keep_batches=args.keep_batches,
+    )
     stages.run(_landed(DEVICE_MESSAGES, spark, args), args.trigger)
 
 
@@ -271,6 +336,7 @@ COMMANDS = (
     _scored_view("cooldown", Cooldown, "Let through one alert a minute for each device."),
     _scored_view("escalations", Escalations, "Escalate three alerts in five readings."),
     _scored_view("silences", Silences, "Find devices that fall silent after an alert."),
+    _scored_view("fill-gaps", GapFilling, "Score incomplete readings by filling their gaps."),
     _scored_view("surges", FleetSurges, "Watch the hourly share of devices that alert."),
     _scored_view("daily-summary", DailySummary, "Keep a summary of each device's day."),
     rollout,

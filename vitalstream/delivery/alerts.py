@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from vitalstream.delivery.clients import ClientFactory
 from vitalstream.delivery.outages import NOTIFIER
-from vitalstream.delivery.sending import SendPolicy, deliver
+from vitalstream.delivery.sending import MESSAGE_SCHEMA, SendPolicy, deliver
 from vitalstream.delivery.stand_in import stand_in_for
+from vitalstream.frames import column_names
+from vitalstream.functions.time import clock_micros
 from vitalstream.operators.readings import serialize_json
 from vitalstream.plans.detector import detected_alerts
 from vitalstream.schema import ALERT
@@ -17,16 +19,26 @@ from vitalstream.sources.replay import increments
 from vitalstream.sources.tables import ALERT_REQUESTS, SERVICE_OUTAGES
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.staging import scratch_folder, stage, staging_scope
+from vitalstream.storage.versioned_table import VersionedTable
 
 # An alert is posted at once, and again 30 seconds and five minutes after its reading.
-POST_POLICY = SendPolicy(delays=(0, 30, 300))
+POST_POLICY = SendPolicy(delays=(0, 30, 300), turn_seconds=0.5)
+DRY_RUN_POLICY = dataclasses.replace(POST_POLICY, dry_run=True)
 
 ALERTS_PER_WAVE = 50_000
 
 RECEIPT_SCHEMA = (
     "record_id BIGINT, alert_id STRING, device_id STRING, produced_at TIMESTAMP, attempts INT, "
-    "ok BOOLEAN, delivered_at TIMESTAMP, error_code STRING"
+    "ok BOOLEAN, delivered_at TIMESTAMP, error_code STRING, called_at TIMESTAMP, body STRING"
 )
+PENDING_SCHEMA = f"{MESSAGE_SCHEMA}, attempts INT, retry_at TIMESTAMP"
+
+_REQUEST_NAMES = {
+    "source_id": "request_id",
+    "due_at": "received_at",
+    "body": "request_body",
+    "message_key": "alert_id",
+}
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
@@ -42,47 +54,89 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
 
 def post_alerts(
     messages: DataFrame, open_client: ClientFactory, policy: SendPolicy = POST_POLICY
-) -> DataFrame:
-    """A receipt for each alert message. Computing the result posts them, so write it only once."""
-    return deliver(messages, open_client, policy).selectExpr(
+) -> tuple[DataFrame, DataFrame]:
+    """Post alert messages. Returns the receipts, and the messages that are left for a later call.
+
+    If the policy leaves none, computing the receipts is what posts them, so write them only once.
+    """
+    results = deliver(messages, open_client, policy)
+    results = stage(results) if policy.defers else results
+    receipts = results.where("retry_at IS NULL").selectExpr(
         "source_id AS record_id",
         "message_key AS alert_id",
         "token AS device_id",
         "due_at AS produced_at",
         "attempts",
         "ok",
-        "delivered_at",
+        "IF(ok, called_at, NULL) AS delivered_at",
         "error_code",
+        "called_at",
+        "body",
+    )
+    return receipts, results.where(F.lit(policy.defers) & F.col("retry_at").isNotNull())
+
+
+def posted_requests(receipts: DataFrame) -> DataFrame:
+    """The alerts that reached the notifier, as the requests that it received."""
+    return receipts.where("ok").selectExpr(
+        "record_id AS request_id", "delivered_at AS received_at", "body AS request_body", "alert_id"
     )
 
 
 class Outbox:
-    """A sender that appends alerts to a table of requests, for the notifier job to follow."""
+    """A sender that appends alerts to a table of requests, for a later stage to follow."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.requests = BatchLog(spark, path, ALERT_REQUESTS.schema)
+        schema = f"{ALERT_REQUESTS.schema}, alert_id STRING, token STRING"
+        self.requests = BatchLog(spark, path, schema)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        names = {"source_id": "request_id", "due_at": "received_at", "body": "request_body"}
-        self.requests.append(messages.withColumnsRenamed(names), batch_id)
+        self.requests.append(messages.withColumnsRenamed(_REQUEST_NAMES), batch_id)
+
+    @staticmethod
+    def as_messages(requests: DataFrame) -> DataFrame:
+        """The table's rows as the alert messages that they were made from."""
+        names = {request: message for message, request in _REQUEST_NAMES.items()}
+        return requests.withColumnsRenamed(names).select(column_names(MESSAGE_SCHEMA))
 
 
 class Poster:
-    """A sender that posts alerts and stores receipts. A batch with receipts isn't sent again."""
+    """Posts batches of alerts and stores their ``receipts``. A batch with them isn't sent again.
+
+    An alert that has to be tried later goes to the table ``pending``, and its device's later alerts
+    queue behind it there. They join every following batch, also after a restart.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        folder: str,
         open_client: ClientFactory,
         policy: SendPolicy = POST_POLICY,
     ):
-        self.receipts = BatchLog(spark, path, RECEIPT_SCHEMA)
+        self.receipts = BatchLog(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
+        self.pending = VersionedTable(spark, f"{folder}/pending", PENDING_SCHEMA)
         self._open_client = open_client
         self._policy = policy
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        self.receipts.append(post_alerts(messages, self._open_client, self._policy), batch_id)
+        if self.pending.has_reached(batch_id):
+            return
+        next_retry = self.pending.properties.get("next_retry")
+        queue = messages.selectExpr("*", "0 AS attempts", "timestamp(NULL) AS retry_at")
+        queue = queue if next_retry is None else queue.unionByName(self.pending.read())
+        if self.receipts.has(batch_id):
+            # The last run ended between the two writes. What has no receipt is still to do.
+            done = self.receipts.read(batch_id).selectExpr("alert_id AS message_key")
+            left = queue.join(done, "message_key", "left_anti")
+        elif (next_retry is None or next_retry > clock_micros()) and messages.isEmpty():
+            return
+        else:
+            receipts, left = post_alerts(queue, self._open_client, self._policy)
+            self.receipts.append(receipts, batch_id)
+        (soonest,) = left.selectExpr("min(nvl(unix_micros(retry_at), 0))").first()
+        if soonest is not None or next_retry is not None:
+            self.pending.replace(self.pending.partitions(), left, batch_id, {"next_retry": soonest})
 
 
 def post_backlog(messages: DataFrame, poster: Poster, per_wave: int = ALERTS_PER_WAVE) -> None:
@@ -106,12 +160,11 @@ def post_backlog(messages: DataFrame, poster: Poster, per_wave: int = ALERTS_PER
 def dry_run_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the log's alerts to a stand-in for the notifier, and return the stored receipts."""
     notifier = stand_in_for(NOTIFIER, SERVICE_OUTAGES.read(spark, data_dir))
-    dry_run = dataclasses.replace(POST_POLICY, wait=False)
-    poster = Poster(spark, f"{scratch_folder(spark)}/receipts", notifier, dry_run)
+    poster = Poster(spark, scratch_folder(spark), notifier, DRY_RUN_POLICY)
     post_backlog(alert_messages(detected_alerts(spark, data_dir)), poster)
     return poster.receipts.read()
 
 
 def post_alerts_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How posting each alert of the log ends, given the notifier's recorded outages."""
-    return dry_run_receipts(spark, data_dir).drop("produced_at")
+    return dry_run_receipts(spark, data_dir).drop("produced_at", "called_at", "body")

@@ -1,6 +1,7 @@
-"""Clients that make the calls. Each task opens one and uses it for all its messages."""
+"""Clients that make the calls. A task opens a few, and each is used by one thread only."""
 
 import http.client
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,6 +11,8 @@ from urllib.parse import urlsplit
 UNAVAILABLE = "unavailable"
 UNREGISTERED = "unregistered"
 
+_RETIRED_TOKEN = re.compile(r"unregistered|not[ _-]?registered", re.IGNORECASE)
+
 # One row to send, with at least ``message_key``, ``token`` and ``body``.
 Message = Mapping[str, Any]
 
@@ -41,7 +44,8 @@ class HttpClient:
     """Posts each body as JSON over one kept-alive connection.
 
     The message's id travels as ``Idempotency-Key``, by which a receiver can drop the repeats that
-    a retried task sends.
+    a retried task sends. A token counts as unregistered if the status is 410, or if a refusal says
+    so in its text. A bare 404 doesn't, because a wrong address would then retire every token.
     """
 
     def __init__(self, url: str):
@@ -70,8 +74,10 @@ class HttpClient:
             return Answer(UNAVAILABLE)
         if response.status < 300:
             return Answer(reply_id=reply or None)
-        may_pass = response.status >= 500 or response.status in (408, 429)
-        return Answer(UNAVAILABLE if may_pass else f"http_{response.status}")
+        if response.status >= 500 or response.status in (408, 429):
+            return Answer(UNAVAILABLE)
+        is_retired = response.status == 410 or _RETIRED_TOKEN.search(reply)
+        return Answer(UNREGISTERED if is_retired else f"http_{response.status}")
 
     def close(self) -> None:
         self._connection.close()

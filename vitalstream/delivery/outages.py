@@ -6,31 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.frames import collect_bounded
+from vitalstream.operators.ordered import Ordered, total
 
 NOTIFIER = "notifier"
 GATEWAY = "gateway"
 
-# Outages are recorded per service, so their number doesn't grow with devices or traffic.
+# Every task of a dry run holds one service's outages, which don't grow with devices or traffic.
 MAX_OUTAGES = 100_000
 
 # A start and an end in microseconds since 1970. The end is infinite while the outage lasts.
 Span = tuple[int, float]
 
 
-def outage_spans(outages: DataFrame) -> list[Span]:
-    """All outages that last any time, in the order of their starts."""
-    rows = outages.select(F.unix_micros("started_at"), F.unix_micros("ended_at"))
-    fetched = collect_bounded(rows, MAX_OUTAGES, "outages")
-    spans = ((start, math.inf if end is None else end) for start, end in fetched)
-    return sorted((start, end) for start, end in spans if start < end)
+def outage_edges(outages: DataFrame) -> DataFrame:
+    """Each instant ``edge_at`` at which an outage that lasts any time starts or ends.
+
+    Edges are numbered from 1 in ``edge_no``, and ``open_outages`` last from there to the next.
+    """
+    steps = (
+        outages.where("ended_at IS NULL OR ended_at > started_at")
+        .selectExpr("stack(2, started_at, 1, ended_at, -1) AS (edge_at, step)")
+        .where("edge_at IS NOT NULL")
+        .groupBy(F.lit("all").alias("edges"), "edge_at")
+        .agg(F.sum("step").alias("step"))
+    )
+    passed = Ordered.of(steps, ["edges"], ["edge_at"]).before(
+        earlier=total(F.lit(1)), opened=total(F.col("step"))
+    )
+    return passed.rows.selectExpr(
+        "edge_at", "earlier + 1 AS edge_no", "opened + step AS open_outages"
+    )
 
 
 def downtimes(service: str, outages: DataFrame) -> list[Span]:
-    """One service's outages, with those that overlap or touch joined into one."""
+    """One service's outages, fetched, with those that overlap or touch joined into one."""
+    own = outages.where(F.col("service_name") == service)
+    rows = own.select(F.unix_micros("started_at"), F.unix_micros("ended_at"))
+    fetched = collect_bounded(rows, MAX_OUTAGES, "outages")
     joined: list[Span] = []
-    for start, end in outage_spans(outages.where(F.col("service_name") == service)):
+    for start, end in sorted((start, math.inf if end is None else end) for start, end in fetched):
         if joined and start <= joined[-1][1]:
             joined[-1] = (joined[-1][0], max(joined[-1][1], end))
-        else:
+        elif start < end:
             joined.append((start, end))
     return joined

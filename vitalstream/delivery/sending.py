@@ -1,128 +1,165 @@
 """Sending messages from the executors, with bounded retries and a receipt for each."""
 
-import heapq
+import threading
 import time
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vitalstream.delivery.clients import UNAVAILABLE, Answer, Client, ClientFactory, Message
-from vitalstream.functions.time import MICROS_PER_SECOND
+from vitalstream.delivery.clients import UNAVAILABLE, Answer, ClientFactory, Message
+from vitalstream.functions.literals import literal
+from vitalstream.functions.time import MICROS_PER_SECOND, clock_micros
 from vitalstream.session import ship_code_with_tasks
 
-_RECEIPT = pa.schema(
+MESSAGE_SCHEMA = "source_id BIGINT, message_key STRING, token STRING, body STRING, due_at TIMESTAMP"
+
+_RESULT = pa.schema(
     {
         "source_id": pa.int64(),
         "message_key": pa.string(),
         "token": pa.string(),
+        "body": pa.string(),
         "due_micros": pa.int64(),
         "attempts": pa.int32(),
         "ok": pa.bool_(),
-        "delivered_micros": pa.int64(),
+        "called_micros": pa.int64(),
         "error_code": pa.string(),
         "reply_id": pa.string(),
+        "retry_micros": pa.int64(),
     }
 )
 
 
 @dataclass(frozen=True)
 class SendPolicy:
-    """When calls are made.
+    """When calls are made, and how many at once.
 
     ``delays`` are the seconds after a message is due at which it is tried, until a call succeeds.
-    With ``wait``, a task sleeps until then and receipts carry the clock's time; without, the times
-    are only nominal, as in a dry run.
+    No task ever sleeps: a message whose next attempt lies ahead is handed back. So is the rest of a
+    token's messages once it has had ``turn_seconds``. In a ``dry_run`` all attempts are made at
+    once, under their nominal times.
 
-    With ``in_order``, all messages of a token pass through one client in the order they are due.
-    That is serial by nature, so a token with very many messages makes its task the slowest.
+    With ``in_order``, a token's messages are sent one after the other, in the order they are due.
+    Each of the ``tasks``, by default one for each core, serves ``connections`` tokens at a time.
     """
 
     delays: Sequence[float] = (0,)
     timeout: float = 5.0
-    wait: bool = True
+    dry_run: bool = False
     in_order: bool = True
+    turn_seconds: float | None = None
+    tasks: int | None = None
+    connections: int = 8
+
+    @property
+    def defers(self) -> bool:
+        """Whether messages may be handed back unfinished."""
+        return not self.dry_run and (any(self.delays) or self.turn_seconds is not None)
 
 
 def deliver(messages: DataFrame, open_client: ClientFactory, policy: SendPolicy) -> DataFrame:
-    """A receipt for each message. A failed call becomes a receipt, never a failed job.
+    """What became of each message. A failed call becomes a row, never a failed job.
 
     A message has the ``source_id`` of the row it came from, a ``message_key`` that is the same in
     every run, a ``token``, a ``body`` and the time ``due_at``. Clients also see any other column.
+    A row with a ``retry_at`` is unfinished; pass it in again, with that and its ``attempts``.
 
     Calls are made whenever the result is computed, so write it once and read the written table.
     A lost task is run again, which makes delivery at least once.
     """
     ship_code_with_tasks()
-    if policy.in_order:
-        messages = messages.repartition("token").sortWithinPartitions("due_at", "source_id")
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ExitStack() as cleanup:
-            client = None
+        with ExitStack() as clients, ThreadPoolExecutor(policy.connections) as pool:
+            sender = _Sender(open_client, policy, clients)
             for batch in batches:
-                client = client or cleanup.enter_context(closing(open_client()))
-                receipts = list(_send_batch(client, batch.to_pylist(), policy))
-                yield pa.RecordBatch.from_pylist(receipts, _RECEIPT)
-
-    due = messages.selectExpr("* EXCEPT (due_at)", "unix_micros(due_at) AS due_micros")
-    return due.mapInArrow(send_all, from_arrow_schema(_RECEIPT)).selectExpr(
-        "* EXCEPT (due_micros, delivered_micros)",
-        "timestamp_micros(due_micros) AS due_at",
-        "timestamp_micros(delivered_micros) AS delivered_at",
+                queues = defaultdict(list)
+                for message in batch.to_pylist():
+                    queues[sender.queue_of(message)].append(message)
+                results = [row for done in pool.map(sender.serve, queues.values()) for row in done]
+                yield pa.RecordBatch.from_pylist(results, _RESULT)
+
+    if "retry_at" not in messages.columns:
+        messages = messages.selectExpr("*", "0 AS attempts", "timestamp(NULL) AS retry_at")
+    timed = messages.selectExpr(
+        "* EXCEPT (due_at, retry_at)",
+        *(f"unix_micros({name}_at) AS {name}_micros" for name in ("due", "retry")),
+    )
+    times = ("due", "called", "retry")
+    results = _deal(timed, policy).mapInArrow(send_all, from_arrow_schema(_RESULT))
+    return results.selectExpr(
+        f"* EXCEPT ({', '.join(f'{name}_micros' for name in times)})",
+        *(f"timestamp_micros({name}_micros) AS {name}_at" for name in times),
     )
 
 
-def _send_batch(client: Client, messages: list[Message], policy: SendPolicy) -> Iterator[dict]:
-    """Make the calls as they fall due. A message that awaits a retry holds up only its token."""
-    queues: dict[str, deque[Message]] = defaultdict(deque)
-    for message in messages:
-        queues[message["token"]].append(message)
-
-    def next_call(token: str, attempt: int) -> tuple[int, int, int, str]:
-        head, delay = queues[token][0], int(policy.delays[attempt - 1] * MICROS_PER_SECOND)
-        return head["due_micros"] + delay, head["source_id"], attempt, token
-
-    calls = sorted(next_call(token, 1) for token in queues)
-    while calls:
-        at, _, attempt, token = heapq.heappop(calls)
-        if policy.wait:
-            at = _wait_until(at, at_most=policy.delays[attempt - 1])
-        answer = _call(client, queues[token][0], at, policy.timeout)
-        if answer.error_code == UNAVAILABLE and attempt < len(policy.delays):
-            heapq.heappush(calls, next_call(token, attempt + 1))
-            continue
-        yield _receipt(queues[token].popleft(), answer, attempt, at)
-        if queues[token]:
-            heapq.heappush(calls, next_call(token, 1))
-
-
-def _wait_until(at: int, at_most: float) -> int:
-    """Sleep until a time and return the clock's. The limit guards against messages dated ahead."""
-    time.sleep(min(max(at / MICROS_PER_SECOND - time.time(), 0), at_most))
-    return int(time.time() * MICROS_PER_SECOND)
-
-
-def _receipt(message: Message, answer: Answer, attempts: int, at: int) -> dict:
-    ok = answer.error_code is None
-    return {
-        **message,
-        "attempts": attempts,
-        "ok": ok,
-        "delivered_micros": at if ok else None,
-        "error_code": answer.error_code,
-        "reply_id": answer.reply_id,
-    }
-
+def _deal(messages: DataFrame, policy: SendPolicy) -> DataFrame:
+    """Spread messages over a stated number of tasks, which Spark would merge for being small.
 
-def _call(client: Client, message: Message, at: int, timeout: float) -> Answer:
-    try:
-        return client.send(message, at, timeout)
-    except OSError:
-        return Answer(UNAVAILABLE)
-    except Exception as error:
-        return Answer(type(error).__name__)
+    A token with more than one task's share of the messages gets a task of its own.
+    """
+    tasks = policy.tasks or messages.sparkSession.sparkContext.defaultParallelism
+    if not policy.in_order:
+        return messages.repartition(tasks, "source_id")
+    largest = messages.rollup("token").count().orderBy(F.desc("count")).take(tasks + 1)
+    busy = [token for token, count in largest if token and count * tasks > largest[0]["count"]]
+    own_task = F.nullif(F.array_position(literal(busy, "ARRAY<STRING>"), F.col("token")), F.lit(0))
+    task = F.coalesce(own_task - 1, len(busy) + F.pmod(F.hash("token"), F.lit(tasks)))
+    dealt = messages.repartitionById(len(busy) + tasks, task.cast("int"))
+    return dealt.sortWithinPartitions("due_micros", "source_id")
+
+
+class _Sender:
+    """Serves the queues of one task. Each thread opens a client of its own when it needs one."""
+
+    def __init__(self, open_client: ClientFactory, policy: SendPolicy, clients: ExitStack):
+        self._open_client = open_client
+        self._policy = policy
+        self._clients = clients
+        self._thread = threading.local()
+        self._turn_starts: dict[str | int, float] = {}
+        self._held_until: dict[str | int, int] = {}
+
+    def queue_of(self, message: Message) -> str | int:
+        return message["token" if self._policy.in_order else "source_id"]
+
+    def serve(self, messages: list[Message]) -> list[dict]:
+        return [self._send(message) for message in messages]
+
+    def _send(self, message: Message) -> dict:
+        policy, queue = self._policy, self.queue_of(message)
+        attempts, ready = message["attempts"] or 0, message["retry_micros"]
+        while True:
+            delay = int(policy.delays[min(attempts, len(policy.delays) - 1)] * MICROS_PER_SECOND)
+            at = message["due_micros"] + delay if policy.dry_run else clock_micros()
+            # A message that is dated ahead counts as due now.
+            ready = ready or min(message["due_micros"], at) + delay
+            if policy.defers and (ready > at or queue in self._held_until or self._had_turn(queue)):
+                held = self._held_until[queue] = max(ready, self._held_until.get(queue, at))
+                return {**message, "attempts": attempts, "retry_micros": held}
+
+            answer, attempts, ready = self._call(message, at), attempts + 1, None
+            if answer.error_code != UNAVAILABLE or attempts >= len(policy.delays):
+                outcome = {"ok": answer.error_code is None, "called_micros": at, **vars(answer)}
+                return {**message, **outcome, "attempts": attempts, "retry_micros": None}
+
+    def _had_turn(self, queue: str | int) -> bool:
+        now, turn = time.monotonic(), self._policy.turn_seconds
+        return turn is not None and now - self._turn_starts.setdefault(queue, now) > turn
+
+    def _call(self, message: Message, at: int) -> Answer:
+        if not hasattr(self._thread, "client"):
+            self._thread.client = self._clients.enter_context(closing(self._open_client()))
+        try:
+            return self._thread.client.send(message, at, self._policy.timeout)
+        except OSError:
+            return Answer(UNAVAILABLE)
+        except Exception as error:
+            return Answer(type(error).__name__)

@@ -38,6 +38,11 @@ def join_next(left: Timed, events: Timed, name: str) -> DataFrame:
     return _left_rows(merged.after(_match=nearest(F.col("_event"))), left, name)
 
 
+def on_one_axis(rows: DataFrame, time: str, id: str) -> Timed:
+    """A side without a key. All rows get the same ``_axis``, which is sliced like any large key."""
+    return Timed(rows.withColumn("_axis", F.lit(0)), "_axis", time, id)
+
+
 def with_look_back(
     left: Timed,
     events: Timed,

@@ -1,13 +1,14 @@
 """The notifier: validate posted alerts and turn the valid ones into push messages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalstream.operators.alerts import valid_alerts, validate_alerts
 from vitalstream.operators.push import PUSH_SCHEMA, push_message
 
 ANSWER_SCHEMA = (
-    f"request_id BIGINT, received_at TIMESTAMP, {PUSH_SCHEMA}, request_body STRING, "
-    "bad_fields STRING, outcome STRING"
+    f"request_id BIGINT, received_at TIMESTAMP, alert_id STRING, {PUSH_SCHEMA}, "
+    "request_body STRING, bad_fields STRING, outcome STRING"
 )
 
 _REQUEST = ("request_id", "received_at")
@@ -17,23 +18,32 @@ _REFUSAL = ("request_body", "bad_fields")
 
 def notify(requests: DataFrame) -> DataFrame:
     """A push message for each valid request. Only types are checked, so prediction 0 gets one."""
-    return push_message(valid_alerts(requests), keep=_REQUEST)
+    return push_message(valid_alerts(_with_alert_id(requests)), keep=[*_REQUEST, "alert_id"])
 
 
 def answer_requests(requests: DataFrame) -> DataFrame:
     """One row per request: a push ``message``, or ``quarantined`` with its body and bad fields."""
-    answers = push_message(validate_alerts(requests), keep=[*_REQUEST, *_REFUSAL, "is_valid"])
+    checked = validate_alerts(_with_alert_id(requests))
+    answers = push_message(checked, keep=[*_REQUEST, "alert_id", *_REFUSAL, "is_valid"])
     return answers.selectExpr(
         *_REQUEST,
+        "alert_id",
         *(f"IF(is_valid, {column}, NULL) AS {column}" for column in _MESSAGE),
         *(f"IF(is_valid, NULL, {column}) AS {column}" for column in _REFUSAL),
         "IF(is_valid, 'message', 'quarantined') AS outcome",
     )
 
 
+def _with_alert_id(requests: DataFrame) -> DataFrame:
+    """The detector's requests bring their ``alert_id``. Others are known by the request's id."""
+    if "alert_id" in requests.columns:
+        return requests
+    return requests.withColumn("alert_id", F.concat(F.lit("request-"), "request_id"))
+
+
 def messages_among(answers: DataFrame) -> DataFrame:
     """The push messages among the rows of `answer_requests`."""
-    return answers.where("outcome = 'message'").select(*_REQUEST, *_MESSAGE)
+    return answers.where("outcome = 'message'").select(*_REQUEST, "alert_id", *_MESSAGE)
 
 
 def quarantined_among(answers: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """How well the services between the detector and the phones have worked."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalstream.delivery.outages import outage_spans
-from vitalstream.functions.numbers import count_leading
+from vitalstream.delivery.outages import outage_edges
 from vitalstream.functions.time import millis_between, utc_date
 from vitalstream.operators.alerts import filter_alerts
+from vitalstream.operators.as_of import join_previous, on_one_axis
+from vitalstream.operators.summaries import TIME_ORDER
 from vitalstream.plans.detector import scored_log
 from vitalstream.reports.fleet import QUANTILE_ACCURACY
 from vitalstream.sources.tables import PHONE_MESSAGES, SERVICE_OUTAGES
+from vitalstream.storage.staging import stage
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -24,26 +24,28 @@ def alerts_in_outages(alerts: DataFrame, outages: DataFrame) -> DataFrame:
     enough to sum alerts by their segment and their device's previous one, and the join with the
     outages doesn't grow with the traffic, however much they overlap.
     """
-    edges = sorted({edge for span in outage_spans(outages) for edge in span if math.isfinite(edge)})
-
-    def segment_of(instant: str) -> Column:
-        return count_leading(edges, lambda edge: edge <= F.unix_micros(instant))
-
+    edges = stage(outage_edges(outages))
+    placed = join_previous(
+        on_one_axis(alerts.select("record_id", "device_id", "produced_at"), *TIME_ORDER),
+        on_one_axis(edges, "edge_at", "edge_no"),
+        "edge",
+    )
     totals = F.sum("alerts").alias("alerts"), F.min("first_alert_at").alias("first_alert_at")
     # A device has at most one row per segment in this window.
     previous = F.lag("segment", default=-1).over(Window.partitionBy("device_id").orderBy("segment"))
     segments = (
-        alerts.withColumn("segment", segment_of("produced_at"))
-        .groupBy("segment", "device_id")
+        placed.where("edge.open_outages > 0")
+        .groupBy(F.col("edge.edge_no").alias("segment"), "device_id")
         .agg(F.count("*").alias("alerts"), F.min("produced_at").alias("first_alert_at"))
         .withColumn("previous", previous)
         .groupBy("segment", "previous")
         .agg(*totals, F.count("*").alias("devices"))
     )
-    last = F.when(F.col("ended_at").isNull(), len(edges)).otherwise(segment_of("ended_at") - 1)
+    last = F.coalesce("last", F.lit(edges.count()))
     covered = (
         outages.where("ended_at IS NULL OR ended_at > started_at")
-        .withColumn("first", segment_of("started_at"))
+        .join(edges.selectExpr("edge_at AS started_at", "edge_no AS first"), "started_at")
+        .join(edges.selectExpr("edge_at AS ended_at", "edge_no - 1 AS last"), "ended_at", "left")
         .withColumn("segment", F.explode(F.sequence("first", last)))
     )
     devices = F.expr("sum(IF(previous < first, devices, 0)) AS devices")

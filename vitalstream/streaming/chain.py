@@ -1,61 +1,124 @@
-"""Bridge, detector and notifier as one chain, from raw device messages to push messages."""
+"""The whole service as one chain, from raw device messages to the calls to the push gateway."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalstream.delivery.alerts import Outbox
+from vitalstream.delivery.alerts import DRY_RUN_POLICY, Outbox, posted_requests
+from vitalstream.delivery.outages import NOTIFIER
+from vitalstream.delivery.stand_in import stand_in_for
 from vitalstream.operators.push import spread_push_data
 from vitalstream.plans.detector import Detector
-from vitalstream.sources.tables import DEVICE_MESSAGES
+from vitalstream.plans.notifier import messages_among
+from vitalstream.sources.tables import DEVICE_MESSAGES, SERVICE_OUTAGES
+from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.staging import scratch_folder
 from vitalstream.streaming.bridge import Bridge
 from vitalstream.streaming.detection import Detection
 from vitalstream.streaming.notifier import Notifier
-from vitalstream.streaming.runner import AVAILABLE_NOW, EVERY_SECOND, StreamJob
+from vitalstream.streaming.posting import Posting
+from vitalstream.streaming.push_delivery import PushDelivery, stand_in_gateway
+from vitalstream.streaming.runner import AVAILABLE_NOW, EVERY_SECOND, StreamJob, await_any
+
+
+class _Link(NamedTuple):
+    """A stage, the table that it follows, and how that table's rows become the stage's input."""
+
+    job: StreamJob
+    source: BatchLog
+    adapt: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Chain:
-    """Three streams, each with its own folder, quarantine and checkpoint.
+    """Bridge, detector and notifier as streams, each with its own folder and checkpoint.
 
     Each follows the table that the one before it writes, so a stage that lags or restarts doesn't
-    hold up the others. A message keeps its id all the way.
+    hold up the others. A message keeps its id all the way, and an alert its ``alert_id``.
+
+    With ``sending``, the push messages go on to a gateway. With ``posting``, the notifier gets only
+    the alerts that this stage could post, as of that time. Stages archive the batches that they
+    have read, which keeps their speed level; ``keep_batches`` leaves them for other streams.
     """
 
-    def __init__(self, spark: SparkSession, output: str, detector: Detector):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        detector: Detector,
+        posting: Posting | None = None,
+        sending: PushDelivery | None = None,
+        keep_normal: bool = False,
+        keep_batches: bool = False,
+    ):
         self.outbox = Outbox(spark, f"{output}/detector/outbox")
         self.bridge = Bridge(spark, f"{output}/bridge")
-        self.detection = Detection(spark, f"{output}/detector", detector, self.outbox)
+        self.detection = Detection(spark, f"{output}/detector", detector, self.outbox, keep_normal)
         self.notifier = Notifier(spark, f"{output}/notifier")
+        self.posting, self.sending = posting, sending
+        self._keep_batches = keep_batches
 
     def run(self, messages: DataFrame, trigger: str = EVERY_SECOND) -> None:
         """Run until a stage stops or fails; with ``AVAILABLE_NOW``, until all have caught up."""
-        if trigger == AVAILABLE_NOW:
-            for job, stream in self._stages(messages):
-                job.start(stream, trigger=AVAILABLE_NOW).awaitTermination()
-            return
         with self.running(messages, trigger) as queries:
-            while not any(query.awaitTermination(timeout=1) for query in queries):
-                pass
+            await_any(queries)
 
     @contextmanager
     def running(
         self, messages: DataFrame, trigger: str = EVERY_SECOND
     ) -> Iterator[list[StreamingQuery]]:
-        """Start all stages side by side, and stop all of them when the block ends."""
+        """Start all stages, in turn for ``AVAILABLE_NOW``, and stop them when the block ends."""
         with ExitStack() as stops:
             queries = []
-            for job, stream in self._stages(messages):
-                queries.append(job.start(stream, trigger=trigger))
-                stops.callback(queries[-1].stop)
+            for query in self._start_stages(messages, trigger):
+                queries.append(query)
+                stops.callback(query.stop)
+                if trigger == AVAILABLE_NOW:
+                    query.awaitTermination()
             yield queries
 
-    def _stages(self, messages: DataFrame) -> Iterator[tuple[StreamJob, DataFrame]]:
-        yield self.bridge, messages
-        yield self.detection, self.bridge.log.stream()
-        yield self.notifier, self.outbox.requests.stream()
+    def trace(self) -> DataFrame:
+        """Where each message has ended so far, in a chain that both posts and sends.
+
+        An alert that is still on its way has the outcome ``alert``.
+        """
+        unreadable = self.bridge.quarantined().selectExpr("message_id", "'rejected' AS outcome")
+        assessed = self.detection.outcomes.read().selectExpr(
+            "record_id AS message_id", "device_id AS token", "outcome", "alert_id"
+        )
+        posts = self.posting.read().selectExpr("alert_id", "ok", "delivered_at AS posted_at")
+        pushes = self.sending.read().selectExpr("alert_id", "nvl(error_code, 'sent') AS answer")
+        alerts = (
+            assessed.where("outcome = 'alert'")
+            .join(posts, "alert_id", "left")
+            .join(pushes, "alert_id", "left")
+            .withColumn("outcome", F.expr("IF(NOT ok, 'not_posted', nvl(answer, outcome))"))
+        )
+        others = assessed.where("outcome <> 'alert'").unionByName(unreadable, True)
+        traced = alerts.unionByName(others, allowMissingColumns=True)
+        return traced.select("message_id", "token", "outcome", "posted_at", "alert_id")
+
+    def _start_stages(self, messages: DataFrame, trigger: str) -> Iterator[StreamingQuery]:
+        yield self.bridge.start(messages, trigger=trigger)
+        for job, source, adapt in self._links():
+            stream = adapt(source.stream()) if adapt else source.stream()
+            if self._keep_batches:
+                yield job.start(stream, trigger=trigger)
+            else:
+                yield job.consume(source, stream, trigger=trigger)
+
+    def _links(self) -> Iterator[_Link]:
+        yield _Link(self.detection, self.bridge.log)
+        if self.posting:
+            yield _Link(self.posting, self.outbox.requests)
+            yield _Link(self.notifier, self.posting.receipts, posted_requests)
+        else:
+            yield _Link(self.notifier, self.outbox.requests)
+        if self.sending:
+            yield _Link(self.sending, self.notifier.outcomes, messages_among)
 
 
 def device_to_push_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +126,20 @@ def device_to_push_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, scratch_folder(spark), Detector.stored(spark, data_dir))
     chain.run(DEVICE_MESSAGES.stream(spark, data_dir), AVAILABLE_NOW)
     messages = chain.notifier.read().withColumnRenamed("request_id", "message_id")
-    return spread_push_data(messages.drop("received_at"))
+    return spread_push_data(messages.drop("received_at", "alert_id"))
+
+
+def deliver_and_trace_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain against stand-ins for notifier and gateway, and say how each message ended."""
+    folder = scratch_folder(spark)
+    notifier = stand_in_for(NOTIFIER, SERVICE_OUTAGES.read(spark, data_dir))
+    chain = Chain(
+        spark,
+        folder,
+        Detector.stored(spark, data_dir),
+        posting=Posting(spark, f"{folder}/posting", notifier, DRY_RUN_POLICY),
+        sending=stand_in_gateway(spark, f"{folder}/sending", data_dir),
+        keep_normal=True,
+    )
+    chain.run(DEVICE_MESSAGES.stream(spark, data_dir), AVAILABLE_NOW)
+    return chain.trace()

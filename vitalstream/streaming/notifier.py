@@ -17,16 +17,16 @@ class Notifier(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._outcomes = BatchLog(spark, f"{output}/outcomes", ANSWER_SCHEMA, "outcome")
+        self.outcomes = BatchLog(spark, f"{output}/outcomes", ANSWER_SCHEMA, "outcome")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return answer_requests(rows)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._outcomes.append(batch, batch_id)
+        self.outcomes.append(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return messages_among(self._outcomes.read())
+        return messages_among(self.outcomes.read())
 
     def quarantined(self) -> DataFrame:
-        return quarantined_among(self._outcomes.read())
+        return quarantined_among(self.outcomes.read())

@@ -1,4 +1,4 @@
-"""Send a push message for each valid alert request, and keep a log of the deliveries."""
+"""Send push messages to the gateway, and keep a log of the deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from vitalstream.operators.as_of import Timed
 from vitalstream.plans.notifier import notify
 from vitalstream.sources.tables import ALERT_REQUESTS, SERVICE_OUTAGES, TOKEN_CHANGES
 from vitalstream.storage.batch_log import BatchLog
-from vitalstream.storage.staging import scratch_folder
+from vitalstream.storage.staging import scratch_folder, stage, write_table
 from vitalstream.streaming.runner import StreamJob
 from vitalstream.tokens.events import token_events, with_last_event
 
@@ -19,7 +19,8 @@ from vitalstream.tokens.events import token_events, with_last_event
 PUSH_POLICY = SendPolicy(in_order=False)
 
 LOG_SCHEMA = (
-    "request_id BIGINT, token STRING, ok BOOLEAN, error_code STRING, gateway_message_id STRING"
+    "request_id BIGINT, token STRING, ok BOOLEAN, error_code STRING, gateway_message_id STRING, "
+    "received_at TIMESTAMP, alert_id STRING"
 )
 
 
@@ -28,7 +29,7 @@ def gateway_messages(pushes: DataFrame) -> DataFrame:
     body = F.struct("token", F.struct("title", "body").alias("notification"), "data")
     return pushes.select(
         F.col("request_id").alias("source_id"),
-        F.concat(F.lit("request-"), "request_id").alias("message_key"),
+        F.col("alert_id").alias("message_key"),
         "token",
         F.to_json(body).alias("body"),
         F.col("received_at").alias("due_at"),
@@ -39,16 +40,24 @@ def send_push(
     messages: DataFrame, open_client: ClientFactory, policy: SendPolicy = PUSH_POLICY
 ) -> DataFrame:
     """A log row for each gateway message. Computing the result sends them, so write it once."""
+    if policy.defers:
+        raise ValueError("Pushes aren't kept for later attempts, so their delays must be 0")
     return deliver(messages, open_client, policy).selectExpr(
-        "source_id AS request_id", "token", "ok", "error_code", "reply_id AS gateway_message_id"
+        "source_id AS request_id",
+        "token",
+        "ok",
+        "error_code",
+        "reply_id AS gateway_message_id",
+        "due_at AS received_at",
+        "message_key AS alert_id",
     )
 
 
 class PushDelivery(StreamJob):
-    """Sends each batch's pushes and appends the outcomes. A logged batch is never sent again.
+    """Sends each batch of push messages and appends the outcomes. None is sent again once logged.
 
     If ``token_changes`` are given, each message tells its client in ``is_registered`` whether its
-    token was live when the request came.
+    token was live when the request came. They are read once, at the start.
     """
 
     def __init__(
@@ -63,32 +72,45 @@ class PushDelivery(StreamJob):
         self.delivery_log = BatchLog(spark, f"{output}/delivery_log", LOG_SCHEMA)
         self._open_client = open_client
         self._policy = policy
-        self._token_changes = token_changes
+        self._events = None
+        if token_changes is not None:
+            path = f"{scratch_folder(spark)}/token_events"
+            self._events = write_table(token_events(token_changes), path)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return gateway_messages(notify(rows))
+        return gateway_messages(rows)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.delivery_log.has(batch_id):
             return
-        if self._token_changes is not None:
-            timed = Timed(batch, "token", "due_at", "source_id")
-            batch = with_last_event(timed, token_events(self._token_changes)).selectExpr(
-                "* EXCEPT (event)", "event.is_issued <=> true AS is_registered"
-            )
+        if self._events is not None:
+            batch = stage(batch)
+            events = self._events.join(batch, "token", "left_semi")
+            timed = with_last_event(Timed(batch, "token", "due_at", "source_id"), events)
+            batch = timed.selectExpr(*batch.columns, "event.is_issued <=> true AS is_registered")
         self.delivery_log.append(send_push(batch, self._open_client, self._policy), batch_id)
 
     def read(self) -> DataFrame:
         return self.delivery_log.read()
 
 
-def send_push_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the posted alerts to a stand-in gateway, which knows its outages and the live tokens."""
-    job = PushDelivery(
+def stand_in_gateway(spark: SparkSession, output: str, data_dir: str) -> PushDelivery:
+    """A dry run against a gateway that knows a data folder's outages and live tokens."""
+    return PushDelivery(
         spark,
-        scratch_folder(spark),
+        output,
         open_client=stand_in_for(GATEWAY, SERVICE_OUTAGES.read(spark, data_dir)),
-        policy=SendPolicy(wait=False, in_order=False),
+        policy=SendPolicy(dry_run=True, in_order=False),
         token_changes=TOKEN_CHANGES.read(spark, data_dir),
     )
-    return job.catch_up(ALERT_REQUESTS.stream(spark, data_dir))
+
+
+def dry_run_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send a push for each valid alert request to the stand-in, and return the stored log."""
+    job = stand_in_gateway(spark, scratch_folder(spark), data_dir)
+    return job.catch_up(notify(ALERT_REQUESTS.stream(spark, data_dir)))
+
+
+def send_push_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the push for each valid alert request ends, given the outages and the live tokens."""
+    return dry_run_delivery_log(spark, data_dir).drop("received_at", "alert_id")

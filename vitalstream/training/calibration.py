@@ -4,12 +4,10 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.frames import collect_bounded
-from vitalstream.functions.literals import literal
-from vitalstream.functions.numbers import count_leading, whole_part
+from vitalstream.functions.numbers import whole_part
 from vitalstream.models.store import save_model
 from vitalstream.operators.alerts import filter_alerts
-from vitalstream.operators.barriers import compute_once
+from vitalstream.operators.as_of import join_previous, on_one_axis
 from vitalstream.plans.detector import Detector, scored_log
 from vitalstream.sources.tables import CLINIC_EXAMS
 from vitalstream.storage.staging import scratch_folder, stage, write_table
@@ -17,9 +15,6 @@ from vitalstream.training.exams import usable_exams
 
 SCORE_STEP = 0.125
 
-# Risk goes from about 0 to about 1 within a few hundred steps, however many exams there are.
-MAX_STEPS = 100_000
-
 
 def fit_calibration(scored_exams: DataFrame, step: float = SCORE_STEP) -> DataFrame:
     """Group exams by score, and give each group the ``risk`` of a weighted isotonic regression."""
@@ -39,16 +34,12 @@ def fit_calibration(scored_exams: DataFrame, step: float = SCORE_STEP) -> DataFr
 
 
 def with_risk(scored: DataFrame, calibration: DataFrame) -> DataFrame:
-    """Add the ``risk`` of the last group that starts at or below each score, or else of the first.
-
-    Only the points at which the risk rises are fetched; the rest is a search inside the plan.
-    """
+    """Add the ``risk`` of the last group that starts at or below each score, else of the first."""
     rises = calibration.groupBy("risk").agg(F.min("score_from").alias("score_from"))
-    steps = sorted(collect_bounded(rises.select("score_from", "risk"), MAX_STEPS, "risk levels"))
-    risks = literal([step.risk for step in steps], "ARRAY<DOUBLE>")
-    later_starts = [step.score_from for step in steps[1:]]
-    place = count_leading(later_starts, lambda start: start <= F.col("score"))
-    return compute_once(scored, ["score"]).withColumn("risk", F.get(risks, place))
+    steps = on_one_axis(rises.withColumn("step_id", F.xxhash64("risk")), "score_from", "step_id")
+    rated = join_previous(on_one_axis(scored, "score", "record_id"), steps, "step")
+    (lowest,) = calibration.agg(F.min("risk")).first()
+    return rated.select(*scored.columns, F.coalesce("step.risk", F.lit(lowest)).alias("risk"))
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,5 +54,5 @@ def calibrate_scores(spark: SparkSession, data_dir: str, output: str | None = No
 def alerts_with_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each alert of the log with its calibrated chance of disease, by which to triage it."""
     alerts = filter_alerts(scored_log(spark, data_dir))
-    rated = with_risk(alerts, calibrate_scores(spark, data_dir, output))
-    return rated.select("record_id", "device_id", "produced_at", "score", "risk")
+    listed = alerts.select("record_id", "device_id", "produced_at", "score")
+    return with_risk(listed, calibrate_scores(spark, data_dir, output))
