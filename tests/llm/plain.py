@@ -1,12 +1,16 @@
 """What the operators compute, by brute force."""
 
 import hashlib
+import os
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, groupby
 
+from tokenizers import Tokenizer
+
 from tests.llm.corpora import Doc
+from vitalstream.llm.tables import TOKENIZER_FILE
 
 
 def sha256(value: str | bytes) -> str:
@@ -94,5 +98,17 @@ def component_ids(docs: Sequence[Doc], percent: int = 75, width: int = 5) -> lis
     return [min((docs[i][0] for i in members), key=nulls_last) for members in group]
 
 
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def library_round_trip(docs: Iterable[Doc], name: str = TOKENIZER_FILE) -> Iterator[tuple]:
+    """Each document with its ids and decoded text, as the tokenizers library gives them."""
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    for doc_id, text in docs:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        yield doc_id, text, ids, tokenizer.decode(ids, skip_special_tokens=False)
+
+
 def _covered(starts: Iterable[int], width: int) -> set[int]:
     return {at for start, stop in runs(starts) for at in range(start, stop + width - 1)}

@@ -1,15 +1,14 @@
 """Encoding and decoding agree with the tokenizers library, which merges word by word."""
 
 import json
-import os
 import random
 from pathlib import Path
 
 import pytest
-from tokenizers import Tokenizer
 
 from tests.llm import corpora, plain
 from tests.llm.corpora import documents, in_any_order
+from tests.llm.plain import library_round_trip, tokenizer_path
 from vitalstream.frames import small_table
 from vitalstream.llm import bpe
 from vitalstream.llm.queries import token_round_trip
@@ -22,17 +21,6 @@ PIECES = [
 ]
 
 
-def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def library_round_trip(docs, name=TOKENIZER_FILE):
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    for doc_id, text in docs:
-        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-        yield doc_id, text, ids, tokenizer.decode(ids, skip_special_tokens=False)
-
-
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_odd_documents(spark, name):
     draw = random.Random(1)

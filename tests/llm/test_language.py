@@ -1,25 +1,15 @@
 """Languages are told apart by compression, and unclear texts are rejected."""
 
-import random
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from tests.llm.corpora import documents, in_any_order
+from tests.llm.corpora import SYLLABLES, documents, in_any_order, speak
 from vitalstream.frames import small_table
 from vitalstream.llm.language import identify_language, train_dictionaries
 from vitalstream.llm.queries import document_languages
 from vitalstream.llm.tables import is_held_out, read_table
 
-# The syllables of two made-up languages.
-SYLLABLES = {"aa": ["ka", "lo", "mi", "nu", "pe"], "bb": ["str", "ich", "und", "erz", "öff"]}
-
-
-def speak(lang: str, seed: int, count: int) -> str:
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=3)) for _ in range(count))
-
 
 def labelled(spark, rows):
     return small_table(spark, rows, "doc_id BIGINT, text STRING, lang STRING")

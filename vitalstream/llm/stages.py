@@ -53,8 +53,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every document. Null and empty texts have none."""
-    carried = Carried(docs, "text")
-    encoded = bpe.encode(carried.rows, corpus_vocabulary())
-    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return carried.restore(counted, "token_ids", "n_tokens")
+    """Add ``token_ids``, ``n_tokens`` and the ``decoded`` text. Null and empty texts have none."""
+    carried, vocabulary = Carried(docs, "text"), corpus_vocabulary()
+    coded = bpe.decode(bpe.encode(carried.rows, vocabulary), vocabulary)
+    counted = coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return carried.restore(counted, "token_ids", "n_tokens", "decoded")
