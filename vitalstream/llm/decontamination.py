@@ -117,8 +117,8 @@ def _hits(docs: DataFrame, listed: DataFrame, max_broadcast_bytes: int) -> DataF
     row_bytes = F.octet_length(F.array_join("window", "")) + 16 * F.size("window") + 96
     sizes = listed.groupBy(F.size("window").alias("length")).agg(F.sum(row_bytes)).collect()
     hash_set = listed.groupBy("hash").agg(F.collect_set("window").alias("listed_windows"))
-    if sum(size for _, size in sizes) <= max_broadcast_bytes:
-        hash_set = F.broadcast(hash_set)
+    fits = sum(size for _, size in sizes) <= max_broadcast_bytes
+    hash_set = F.broadcast(hash_set) if fits else settle(hash_set)
 
     lengths = F.lit([length for length, _ in sizes]).cast("ARRAY<INT>")
     words = docs.select(*DOC_KEY, _words()).withColumn("length", F.explode(lengths))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.llm.columns import LAST_RANK, Carried
 from vitalstream.llm.json_values import Schema, canonical, check_schema, parse, violations
+from vitalstream.llm.staging import settle
 from vitalstream.session import ship_code_with_tasks
 
 TOOL_CALLS = "ARRAY<STRUCT<id: STRING, name: STRING, arguments: STRING, depends_on: ARRAY<STRING>>>"
@@ -66,7 +67,7 @@ def format_tool_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataF
     place = F.struct(turn, F.xxhash64(F.to_json(F.struct(*_CONTENT))).alias("tag"))
     # Inside a struct, null ids are equal to each other.
     placed = carried.rows.withColumns({"conversation": F.struct("conv_id"), "place": place})
-    linked = placed.join(_links_by_message(placed), ["conversation", "place"], "left")
+    linked = placed.join(settle(_links_by_message(placed)), ["conversation", "place"], "left")
     rendered = linked.withColumn("rendered", render(F.struct("place", *_CONTENT, "links")))
     return carried.restore(rendered.select("*", "rendered.*"), *_ADDED)
 
@@ -78,7 +79,8 @@ def _links_by_message(placed: DataFrame) -> DataFrame:
     first_calls = calls.groupBy(key).agg(F.min("place").alias("called_at"))
     results = placed.withColumnRenamed("tool_call_id", "id").where("id IS NOT NULL")
     first_results = results.groupBy(key).agg(F.min(F.struct("place", "text")).alias("result"))
-    links = first_calls.join(first_results.hint("shuffle_hash"), key, "left")
+    # Spark splits a very frequent id among tasks only if no side of its join is an aggregation.
+    links = settle(first_calls.join(first_results.hint("shuffle_hash"), key, "left"))
 
     awaited = F.flatten(F.array_compact("tool_calls.depends_on"))
     named = F.flatten(F.array_compact(F.array("tool_calls.id", awaited, F.array("tool_call_id"))))
@@ -87,7 +89,7 @@ def _links_by_message(placed: DataFrame) -> DataFrame:
     link = F.struct("id", "called_at", F.col("result.place").alias("answered_at"), text)
     return (
         placed.select("conversation", "place", F.explode(F.array_distinct(named)).alias("id"))
-        .join(links.hint("rebalance"), key)
+        .join(links, key)
         .groupBy("conversation", "place")
         .agg(F.collect_set(link).alias("links"))
     )

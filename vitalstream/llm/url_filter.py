@@ -129,7 +129,8 @@ def filter_urls(
         .groupBy("address")
         .agg(F.max(precedence).alias("winner"))
     )
-    judged = located.join(winners, "address", "left").withColumns(
+    # Spark splits a very frequent URL among tasks only if no side of the join is an aggregation.
+    judged = located.join(settle(winners), "address", "left").withColumns(
         {"rule": F.col("winner.rule"), "verdict": F.coalesce("winner.verdict", F.lit(ALLOW))}
     )
     return carried.restore(judged, "host", "path", "rule", "verdict")
