@@ -12,6 +12,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,6 +147,20 @@ def test_pending_retries_survive_a_restart_and_need_no_new_input(spark, tmp_path
     assert [call["source_id"] for call in calls if call["token"] == "times-out"] == [0, 0, 1, 1]
 
 
+def test_catching_up_after_a_failure_posts_the_old_batch_and_the_new(spark, tmp_path):
+    def unusable():
+        raise ValueError("no credentials")
+
+    outbox = Outbox(spark, str(tmp_path / "outbox"))
+    outbox(due_now(spark, ["is-fine"]), 0)
+    with pytest.raises(StreamingQueryException, match="no credentials"):
+        Posting(spark, tmp_path / "out", unusable).consume(outbox.requests, trigger=AVAILABLE_NOW)
+    outbox(due_now(spark, ["is-fine"], first_id=1), 1)
+    posting = Posting(spark, tmp_path / "out", journalling(tmp_path / "calls"))
+    posting.consume(outbox.requests, trigger=AVAILABLE_NOW)
+    assert attempts_by_id(posting) == {0: 1, 1: 1}
+
+
 def test_a_crash_after_the_receipts_loses_no_pending_alert(spark, tmp_path):
     open_client, policy = journalling(tmp_path / "calls"), SendPolicy(delays=(0, 3_600), tasks=1)
     messages = due_now(spark, ["times-out", "is-fine"])

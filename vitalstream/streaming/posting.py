@@ -10,6 +10,8 @@ from vitalstream.delivery.clients import ClientFactory
 from vitalstream.delivery.sending import SendPolicy
 from vitalstream.streaming.runner import EVERY_SECOND, StreamJob
 
+_ONE_TICK = {"rowsPerBatch": 1, "numPartitions": 1}
+
 
 class Posting(StreamJob):
     """Posts the requests of an `Outbox`, and keeps their receipts and the retries that are pending.
@@ -47,6 +49,6 @@ class Posting(StreamJob):
     ) -> StreamingQuery:
         if self._policy.defers:
             # A source that ticks but yields no rows, so that retries run while the outbox is quiet.
-            ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+            ticks = self.spark.readStream.load(format="rate-micro-batch", **_ONE_TICK)
             stream = stream.unionByName(ticks.where("value < 0"), allowMissingColumns=True)
         return super().start(stream, checkpoint, trigger, before_batch)
