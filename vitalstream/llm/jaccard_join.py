@@ -15,16 +15,15 @@ No step loses a link. Shingles are told apart by 64-bit hashes.
 """
 
 import itertools
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.llm.columns import DOC_KEY, LAST_RANK, Carried, text_bytes, with_doc_key
 from vitalstream.llm.shingles import Shingling, Threshold
-from vitalstream.llm.staging import settle
+from vitalstream.llm.staging import growing, settle, settle_alone
 from vitalstream.operators.graph import connected_components
-from vitalstream.storage.staging import scratch_folder, staging_scope
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -35,12 +34,7 @@ TILE_SETS = 500
 # Pivots are tried until no more than this many comparisons are open for each entry of the lists.
 OPEN_COMPARISONS_PER_ENTRY = 20
 
-
-class _Sets(NamedTuple):
-    """The distinct sets that may have a link, and the documents that have each."""
-
-    nodes: DataFrame
-    members: DataFrame
+_ENTRY = ("node", "group", "size", "reach", "probes")
 
 
 def find_near_duplicates(
@@ -65,18 +59,11 @@ def find_near_duplicates(
     carried = Carried(docs, "doc_id", "text")
     keyed = with_doc_key(carried.rows)
     texts = keyed.select(*DOC_KEY, text_bytes().alias("text"))
-    result_path = f"{scratch_folder(docs.sparkSession)}/components"
-    with staging_scope(docs.sparkSession):
-        shingling = Shingling(texts, shingle_words)
-        prefixes = shingling.prefixes(texts, threshold)
-        prefixes = settle(prefixes.withColumn("row_no", F.monotonically_increasing_id()))
-        sets = _distinct_sets(texts.join(_screen(prefixes), DOC_KEY, "left_semi"), shingling)
-        groups = _connect(_lists(sets.nodes, threshold, boundary), sets.nodes, threshold)
-        sizes = prefixes.select(*DOC_KEY, F.col("size").alias("n_shingles")).distinct()
-        found = settle(sizes.join(_first_documents(sets, groups), DOC_KEY, "left"), result_path)
+    spark = docs.sparkSession
+    found = settle_alone(spark, lambda: _join(texts, shingle_words, threshold, boundary))
 
     first = F.coalesce("first", F.struct(*DOC_KEY))
-    result = keyed.join(found, DOC_KEY).withColumns(
+    result = keyed.join(growing(found), DOC_KEY).withColumns(
         {
             "component_id": F.nullif(first["rank"], F.lit(LAST_RANK)),
             "is_first": first == F.struct(*DOC_KEY),
@@ -92,23 +79,38 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     return carried.restore(with_doc_key(firsts).dropDuplicates(DOC_KEY))
 
 
+def _join(texts: DataFrame, words: int, threshold: Threshold, boundary: int | None) -> DataFrame:
+    """Each distinct document's ``n_shingles``, and for a suspect the ``first`` of its group."""
+    spark, shingling = texts.sparkSession, Shingling(texts, words)
+    screened = settle_alone(spark, lambda: _screen(shingling.prefixes(texts, threshold)))
+    suspects = texts.join(growing(screened.where("is_suspect")), DOC_KEY, "left_semi")
+    members, nodes = _number_sets(shingling.sets(suspects))
+    entries = settle_alone(spark, lambda: _lists(nodes, threshold, boundary))
+    groups = _connect(entries, nodes, threshold)
+
+    grouped = settle(members.join(growing(groups), "digest").select(*DOC_KEY, "group"))
+    firsts = settle(grouped.groupBy("group").agg(F.min(F.struct(*DOC_KEY)).alias("first")))
+    found = grouped.join(growing(firsts), "group").unionByName(screened, allowMissingColumns=True)
+    results = (F.max(name).alias(name) for name in ("n_shingles", "first"))
+    return found.groupBy(DOC_KEY).agg(*results)
+
+
 def _screen(prefixes: DataFrame) -> DataFrame:
-    """The documents with as many shingles in other prefixes as a link would put there."""
+    """A document ``is_suspect`` if other prefixes have enough of its shingles for a link."""
+    prefixes = settle(prefixes.withColumn("row_no", F.monotonically_increasing_id()))
     holders = prefixes.select("row_no", F.explode("prefix").alias("shingle")).groupBy("shingle")
     unique = holders.agg(F.count("*").alias("rows"), F.min("row_no").alias("row_no"))
     private = unique.where("rows = 1").groupBy("row_no").agg(F.count("*").alias("private"))
-    counted = prefixes.drop("prefix").where("size > 0").join(private, "row_no", "left")
-    return settle(counted.where("coalesce(private, 0) <= max_private").select(DOC_KEY).distinct())
+    return prefixes.join(growing(private), "row_no", "left").selectExpr(
+        *DOC_KEY, "size AS n_shingles", "size > 0 AND nvl(private, 0) <= max_private AS is_suspect"
+    )
 
 
-def _distinct_sets(texts: DataFrame, shingling: Shingling) -> _Sets:
-    members = settle(shingling.sets(texts))
-    nodes = members.groupBy("digest").agg(
-        F.min(F.struct(*DOC_KEY)).alias("first"),
-        F.first("shingles", ignorenulls=True).alias("shingles"),
-    )
-    nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()))
-    return _Sets(nodes, members.drop("shingles"))
+def _number_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document with the ``digest`` of its set, and each distinct set as a ``node``."""
+    sets = settle(sets)
+    nodes = sets.where("shingles IS NOT NULL").drop(*DOC_KEY).dropDuplicates(["digest"])
+    return sets.drop("shingles"), settle(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _lists(nodes: DataFrame, threshold: Threshold, boundary: int | None) -> DataFrame:
@@ -123,7 +125,7 @@ def _lists(nodes: DataFrame, threshold: Threshold, boundary: int | None) -> Data
     prefix = F.posexplode(F.slice("shingles", 1, F.col("spare").cast("int") + 2))
     postings = sized.select("node", "size", "spare", prefix.alias("position", "shingle"))
     lengths = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
-    shared = settle(postings.join(settle(lengths), "shingle"))
+    shared = settle(postings.join(growing(settle(lengths)), "shingle"))
     boundary = _cheapest_boundary(shared) if boundary is None else boundary
 
     def entry(passed_over: Column, probes: Column) -> Column:
@@ -144,7 +146,7 @@ def _lists(nodes: DataFrame, threshold: Threshold, boundary: int | None) -> Data
         .where("a.position < b.position")
         .select(F.xxhash64("a.shingle", "b.shingle"), entry(F.col("b.position") - 1, F.lit(True)))
     )
-    return settle(inverted.union(subsets).selectExpr("list", "entry.*", "entry.node AS group"))
+    return inverted.union(subsets).selectExpr("list", "entry.*", "entry.node AS group")
 
 
 def _cheapest_boundary(shared: DataFrame) -> int:
@@ -166,24 +168,36 @@ def _cheapest_boundary(shared: DataFrame) -> int:
 
 
 def _connect(entries: DataFrame, nodes: DataFrame, threshold: Threshold) -> DataFrame:
-    """Give each ``node`` a ``group``, the same for all that links connect."""
-    groups = nodes.selectExpr("node", "node AS group")
+    """Give each ``node`` a ``group``, the same for all that links connect.
+
+    While links are sought, a group merely moves to one that it links with. Sets in one group are
+    then connected, which is all that skipping a comparison needs. The rest is joined at the end.
+    """
+    groups, links = nodes.selectExpr("node", "digest", "node AS group"), []
     affordable, previous = OPEN_COMPARISONS_PER_ENTRY * entries.count(), float("inf")
     for attempt in itertools.count():
-        merges = _merges(_pivot_pairs(entries, threshold, attempt), nodes, threshold)
-        groups, entries = _regroup(groups, merges), settle(_regroup(entries, merges))
+        links.append(_verify(_pivot_pairs(entries, threshold, attempt), nodes, threshold))
+        moves = links[-1].groupBy("a_group").agg(F.max("b_group"))
+        groups, entries = _regroup(groups, moves), settle(_regroup(entries, moves))
         lists = settle(_open_lists(entries))
-        comparisons = lists.agg(F.sum(F.col("outsiders") * 1.0 * F.col("length"))).first()[0]
-        if not comparisons:
-            return groups
+        comparisons = lists.agg(F.sum(F.col("outsiders") * 1.0 * F.col("length"))).first()[0] or 0
         if comparisons <= affordable or comparisons > previous / 2:
-            pairs = _remaining_pairs(entries.join(lists, "list"), threshold)
-            return _regroup(groups, _merges(pairs, nodes, threshold))
-        entries, previous = settle(entries.join(lists, "list", "left_semi")), comparisons
+            break
+        entries, previous = entries.join(growing(lists), "list", "left_semi"), comparisons
+    if comparisons:
+        pairs = _remaining_pairs(entries.join(growing(lists), "list"), threshold)
+        links.append(_verify(pairs, nodes, threshold))
+
+    groups, bridges = settle(groups), reduce(lambda a, b: a.union(b), links).select("a", "b")
+    for end in ("a", "b"):
+        ends = groups.selectExpr(f"node AS {end}", f"group AS {end}_end")
+        bridges = bridges.join(growing(ends), end)
+    between = bridges.where("a_end <> b_end").selectExpr("a_end AS a", "b_end AS b")
+    return _regroup(groups, connected_components(between))
 
 
-def _side(name: str) -> Column:
-    return F.struct("node", "group", "size", "reach", "probes").alias(name)
+def _as_side(entries: DataFrame, name: str, *others: Column | str) -> DataFrame:
+    return entries.select("list", F.struct(*_ENTRY).alias(name), *others)
 
 
 def _may_link(threshold: Threshold) -> Column:
@@ -204,10 +218,9 @@ def _pivot_pairs(entries: DataFrame, threshold: Threshold, attempt: int) -> Data
     """
     merit = F.xxhash64("node", F.lit(attempt)) / 2.0**100
     merit = merit if attempt else merit + F.col("reach") / F.col("size")
-    pivots = entries.where("probes").groupBy("list").agg(
-        *(F.max_by(name, merit).alias(name) for name in ("node", "group", "size", "reach", "probes"))
-    )
-    met = entries.select("list", _side("a")).join(settle(pivots).select("list", _side("b")), "list")
+    best_entry = (F.max_by(name, merit).alias(name) for name in _ENTRY)
+    pivots = settle(entries.where("probes").groupBy("list").agg(*best_entry))
+    met = _as_side(entries, "a").join(growing(_as_side(pivots, "b")), "list")
     counts = _as_pairs(met.where(_may_link(threshold))).groupBy("a", "b", "a_group", "b_group")
     best = F.max(F.struct("count", "b", "b_group")).alias("best")
     chosen = counts.count().groupBy("a", "a_group").agg(best)
@@ -237,35 +250,25 @@ def _remaining_pairs(entries: DataFrame, threshold: Threshold) -> DataFrame:
         return [stripe, F.explode(F.sequence(F.lit(0), crossing - 1)).alias(other)]
 
     entries = settle(entries.withColumn("inside", F.col("group") == F.col("largest_group")))
-    scanning = entries.where("NOT inside").select(
-        "list", _side("a"), *tiles("row", "outsiders", "column", "length")
-    )
-    scanned = entries.select(
-        "list", "inside", _side("b"), *tiles("column", "length", "row", "outsiders")
-    )
+    outsiders = entries.where("NOT inside")
+    scanning = _as_side(outsiders, "a", *tiles("row", "outsiders", "column", "length"))
+    scanned = _as_side(entries, "b", "inside", *tiles("column", "length", "row", "outsiders"))
     met = scanning.join(scanned, ["list", "row", "column"]).where("inside OR a.node < b.node")
     return _as_pairs(met.where(_may_link(threshold))).distinct()
 
 
-def _merges(pairs: DataFrame, nodes: DataFrame, threshold: Threshold) -> DataFrame:
-    """Compare the pairs' whole sets, and give the groups that this links a common ``merged`` id."""
-    pairs = settle(pairs)
+def _verify(pairs: DataFrame, nodes: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs whose whole sets link."""
+    compared = pairs
     for side in ("a", "b"):
-        pairs = pairs.join(nodes.selectExpr(f"node AS {side}", f"shingles AS {side}_set"), side)
+        sets = nodes.selectExpr(f"node AS {side}", f"shingles AS {side}_set")
+        compared = compared.join(growing(sets), side)
     shared = F.size(F.array_intersect("a_set", "b_set")).cast("long")
-    links = pairs.where(threshold.links(shared, F.size("a_set").cast("long"), F.size("b_set")))
-    components = connected_components(settle(links.selectExpr("a_group AS a", "b_group AS b")))
-    return settle(components.toDF("group", "merged"))
-
-
-def _regroup(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = rows.join(merges, "group", "left")
-    return moved.withColumn("group", F.coalesce("merged", "group")).drop("merged")
+    is_link = threshold.links(shared, F.size("a_set").cast("long"), F.size("b_set"))
+    return settle(compared.where(is_link).select(pairs.columns))
 
 
-def _first_documents(sets: _Sets, groups: DataFrame) -> DataFrame:
-    """For each member, the ``first`` document of its group."""
-    grouped = settle(sets.nodes.select("node", "digest", "first").join(groups, "node"))
-    firsts = settle(grouped.groupBy("group").agg(F.min("first").alias("first")))
-    by_digest = grouped.select("digest", "group").join(firsts, "group")
-    return sets.members.distinct().join(by_digest, "digest").select(*DOC_KEY, "first")
+def _regroup(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Apply moves, each from one group to another, to the rows' ``group``."""
+    moved = rows.join(growing(moves.toDF("group", "target")), "group", "left")
+    return moved.withColumn("group", F.coalesce("target", "group")).drop("target")

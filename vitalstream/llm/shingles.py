@@ -13,7 +13,7 @@ from vitalstream.llm import arrays
 from vitalstream.llm.rarity import BATCH_BYTES, RarityOrder
 
 # A prefix is long enough for linked sets to share one in so many of their shingles within it.
-SHINGLES_PER_WITNESS = 24
+SHINGLES_PER_WITNESS = 8
 
 # A task remembers this many sets, to send only the digest of their further copies.
 REMEMBERED_SETS = 200_000
@@ -50,7 +50,7 @@ class Threshold:
 
 
 class Shingling:
-    """Shingles of ``words`` words, in the order of a corpus of ``rank``, ``tag``, binary ``text``."""
+    """Shingles of so many ``words``, ordered for a corpus of document keys and binary ``text``."""
 
     def __init__(self, corpus: DataFrame, words: int):
         if words < 1:

@@ -1,8 +1,10 @@
 """Writing intermediate tables so that a job over a whole corpus holds little disk at a time."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from vitalstream.storage.staging import stage, write_table
+from pyspark.sql import DataFrame, SparkSession
+
+from vitalstream.storage.staging import stage, staging_path, staging_scope, write_table
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,3 +25,18 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
             conf.unset(SHUFFLE_CLEANUP_SETTING)
         else:
             conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def settle_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the result of a step, and remove the tables that the step staged on its way there."""
+    path = staging_path(spark)
+    with staging_scope(spark):
+        return settle(compute(), path)
+
+
+def growing(side: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is merged at every size.
+
+    Spark would judge it by its compressed bytes, and the plan would change as the corpus grows.
+    """
+    return side.hint("merge")
