@@ -6,11 +6,13 @@ that occur are applied in ascending order, each to all its positions at once, an
 this creates are added to the index. No step shuffles.
 
 The ``tokenizers`` library only normalises text and splits it into words, as the file prescribes.
+Even that is spared for a plain run of Latin letters, which is one word.
 """
 
 import heapq
 import json
 import re
+import string
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -21,14 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from vitalstream.llm import arrays
 from vitalstream.llm.columns import Carried, text_bytes
 from vitalstream.session import ship_code_with_tasks
 
 # One index covers this much of a partition's text, which bounds a task's memory.
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 4 << 20
 
 # The vocabulary is broadcast, so its file may be no larger than this.
 MAX_FILE_BYTES = 64 << 20
@@ -38,8 +39,19 @@ _NONE = -1
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
-# Chunks that must give the same words apart as together.
-_PROBE = ("It's", " one.", "\n\nTwo", "  3", " \t(é)", " ")
+# The characters that stand for the 256 bytes: visible ones for themselves, the rest from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_ALPHABET = [chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256)]
+_TO_LATIN_1 = {ord(symbol): byte for byte, symbol in enumerate(_ALPHABET)}
+
+# No UTF-8 text has this byte, so a word that starts with it stands for a special token.
+_SPECIAL = b"\xff"
+
+# In UTF-8: ASCII letters and the small letters of Latin-1, perhaps after a space.
+_PLAIN_CHUNK = r"^ ?(?:[A-Za-z]|\xC3[\x9F-\xB6\xB8-\xBF])+$"
+
+# A text whose words must be the same whether it is split whole or chunk by chunk.
+_PROBE = f"It's one, {string.ascii_letters} ßàçéñöøÿ.\n\nTwo.,  3.5 \t(é) "
 
 
 class Vocabulary(NamedTuple):
@@ -65,7 +77,6 @@ class Vocabulary(NamedTuple):
             model.get("type", "BPE") != "BPE"
             or any(model.get(option) for option in _UNSUPPORTED_OPTIONS)
             or any(token[option] for token in added for option in _UNSUPPORTED_TOKEN_OPTIONS)
-            or any(re.search(r"\s", token["content"]) for token in added)
             or '"ByteLevel"' not in json.dumps(spec["pre_tokenizer"])
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -74,20 +85,20 @@ class Vocabulary(NamedTuple):
         by_id = {number: token for token, number in (ids | special_ids).items()}
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
+        word_end = model.get("end_of_word_suffix") or ""
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         vocabulary = cls(
             tokens=[by_id.get(number) for number in range(max(by_id) + 1)],
             special_ids=special_ids,
-            symbol_ids=_ids_by_code_point(ids, ""),
-            last_symbol_ids=_ids_by_code_point(ids, model.get("end_of_word_suffix") or ""),
+            symbol_ids=np.array([ids[symbol] for symbol in _ALPHABET], np.int32),
+            last_symbol_ids=np.array([ids[symbol + word_end] for symbol in _ALPHABET], np.int32),
             pairs=np.append(np.sort(pairs), np.iinfo(np.int64).max),
             pair_ranks=np.append(np.argsort(pairs), _NONE).astype(np.int32),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
             text_rules=json.dumps(spec | no_model),
         )
-        splitter = _Splitter(vocabulary)
-        if splitter.words("".join(_PROBE)) != sum(map(splitter.words, _PROBE), []):
-            raise ValueError(f"The words of {path} run on into the white space after them")
+        if not _Splitter(vocabulary).splits_alike(" ".join([_PROBE, *special_ids]).encode()):
+            raise ValueError(f"The words of {path} don't end at white space and punctuation")
         return vocabulary
 
 
@@ -202,23 +213,39 @@ class PairIndex:
 
 
 class _Splitter:
-    """Turns text into words in the byte alphabet, and special tokens into their ids."""
+    """Turns text into normalised words, as bytes."""
 
     def __init__(self, vocabulary: Vocabulary):
         rules = Tokenizer.from_str(vocabulary.text_rules)
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._special_ids = vocabulary.special_ids
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._pre_tokenize = rules.pre_tokenizer.pre_tokenize_str
+        longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def words(self, text: str) -> list[str | int]:
-        found: list[str | int] = []
-        for i, part in enumerate(self._special.split(text)):
+    def split(self, chunks: pa.Array) -> pa.Array:
+        """The list of words of each chunk."""
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK).to_numpy(zero_copy_only=False)
+        plain, example = chunks.filter(is_plain).cast(pa.large_string()), self._words(b" A")[-1]
+        plain = plain if b"A" in example else pc.ascii_lower(plain)
+        plain = plain if b" " in example else pc.ascii_ltrim(plain, " ")
+        single = arrays.lists_of(plain.cast(pa.large_binary()), np.arange(len(plain) + 1))
+        others = pa.array(map(self._words, chunks.filter(~is_plain).to_pylist()), single.type)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([single, others]).take(places)
+
+    def splits_alike(self, text: bytes) -> bool:
+        data, offsets = arrays.flat_bytes(pa.array([text]))
+        chunks = arrays.byte_strings(data, _chunk_edges(data, offsets))
+        return self.split(chunks).values.to_pylist() == self._words(text)
+
+    def _words(self, text: bytes) -> list[bytes]:
+        found = []
+        for i, part in enumerate(self._special.split(text.decode(errors="replace"))):
             if i % 2:
-                found.append(self._special_ids[part])
+                found.append(_SPECIAL + part.encode())
             else:
-                found += [word for word, _ in self._split(self._normalize(part))]
+                pieces = self._pre_tokenize(self._normalize(part))
+                found += [word.translate(_TO_LATIN_1).encode("latin-1") for word, _ in pieces]
         return found
 
 
@@ -227,39 +254,34 @@ def _encode_texts(texts: pa.Array, vocabulary: Vocabulary, splitter: _Splitter)
     data, offsets = arrays.flat_bytes(texts)
     edges = _chunk_edges(data, offsets)
     chunks = arrays.byte_strings(data, edges).dictionary_encode()
-    numbers: dict[str | int, int] = {}
-    chunk_words, word_counts = [], []
-    for chunk in chunks.dictionary.to_numpy(zero_copy_only=False):
-        words = splitter.words(chunk.decode(errors="replace"))
-        chunk_words += [numbers.setdefault(word, len(numbers)) for word in words]
-        word_counts.append(len(words))
-
-    word_ids = PairIndex(*_symbols_of(list(numbers), vocabulary), vocabulary).merge_all()
-    chunk_ids = _joined(word_ids, pa.array(chunk_words, pa.int32()), arrays.offsets_of(word_counts))
+    chunk_words = splitter.split(chunks.dictionary)
+    words = chunk_words.values.dictionary_encode()
+    word_ids = PairIndex(*_symbols_of(words.dictionary, vocabulary), vocabulary).merge_all()
+    chunk_ids = _joined(word_ids, words.indices, chunk_words.offsets.to_numpy())
     return _joined(chunk_ids, chunks.indices, np.searchsorted(edges, offsets))
 
 
 def _chunk_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before white space that follows a character which is surely none."""
+    """Cut between texts, where white space surely begins, and at a comma or dot after a letter."""
     visible = (data > 0x20) & (data < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    is_pause = (data == ord(",")) | (data == ord("."))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & arrays.is_space(data[1:])
+    cuts[1:-1] = visible[:-1] & arrays.is_space(data[1:]) | is_letter[:-1] & is_pause[1:]
     cuts[offsets] = True
     return np.flatnonzero(cuts)
 
 
-def _symbols_of(words: list[str | int], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def _symbols_of(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The words' symbols before any merge, and their offsets. A special token is one symbol."""
-    spelled = [word if isinstance(word, str) else "?" for word in words]
-    offsets = arrays.offsets_of([len(word) for word in spelled])
-    code_points = np.frombuffer("".join(spelled).encode("utf-32-le"), np.uint32)
-    symbols = vocabulary.symbol_ids[code_points]
-    symbols[offsets[1:] - 1] = vocabulary.last_symbol_ids[code_points[offsets[1:] - 1]]
-    for i, word in enumerate(words):
-        if isinstance(word, int):
-            symbols[offsets[i]] = word
+    marked = pa.array([_SPECIAL + token.encode() for token in vocabulary.special_ids], words.type)
+    ids = pa.array(list(vocabulary.special_ids.values()), pa.int32())
+    special_ids = ids.take(pc.index_in(words, marked))
+    data, offsets = arrays.flat_bytes(pc.if_else(special_ids.is_valid(), _SPECIAL, words))
+    symbols, last = vocabulary.symbol_ids[data], offsets[1:] - 1
+    symbols[last] = special_ids.fill_null(pa.array(vocabulary.last_symbol_ids[data[last]]))
     return symbols, offsets
 
 
@@ -276,10 +298,3 @@ def _tokens_of(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
     if found.null_count:
         offsets = arrays.offsets_of(found.is_valid().to_numpy(zero_copy_only=False))[offsets]
     return arrays.lists_of(found.drop_null(), offsets)
-
-
-def _ids_by_code_point(ids: dict[str, int], suffix: str) -> np.ndarray:
-    alphabet = ByteLevel.alphabet()
-    table = np.zeros(ord(max(alphabet)) + 1, np.int32)
-    table[list(map(ord, alphabet))] = [ids[symbol + suffix] for symbol in alphabet]
-    return table
