@@ -30,8 +30,9 @@ REMEMBERED_SEGMENTS = 100_000
 
 # The compression dictionary comes from so many texts of at most so many bytes. No result
 # depends on it.
-_SAMPLE_TEXTS, _SAMPLE_TEXT_BYTES, _DICTIONARY_BYTES = 1_000, 8_192, 32_768
+_SAMPLE_TEXTS, _SAMPLE_TEXT_BYTES, _DICTIONARY_BYTES = 1_000, 8_192, 262_144
 
+_LEVEL = 5
 _FRAME = zstandard.FORMAT_ZSTD1_MAGICLESS
 
 
@@ -59,13 +60,13 @@ class Windowing(NamedTuple):
 
 
 class Packing:
-    """Compresses short strings one by one, equal strings alike, with a dictionary for the corpus."""
+    """Compresses short strings one by one, equal ones alike, with a dictionary for the corpus."""
 
     def __init__(self, texts: DataFrame):
         short = texts.select("text").where(F.length("text").between(1, _SAMPLE_TEXT_BYTES))
         sample = [bytes(row.text) for row in short.take(_SAMPLE_TEXTS)]
         try:
-            trained = zstandard.train_dictionary(_DICTIONARY_BYTES, sample, k=200, d=6, level=1)
+            trained = zstandard.train_dictionary(_DICTIONARY_BYTES, sample, k=200, d=6)
             self._dictionary = trained.as_bytes()
         except zstandard.ZstdError:
             # There was too little text to learn from.
@@ -73,10 +74,15 @@ class Packing:
 
     def packer(self) -> Callable[[bytes], bytes]:
         parameters = zstandard.ZstdCompressionParameters.from_level(
-            1, source_size=512, dict_size=_DICTIONARY_BYTES, format=_FRAME, write_content_size=True
+            _LEVEL,
+            source_size=512,
+            dict_size=len(self._dictionary),
+            format=_FRAME,
+            write_content_size=True,
         )
         dictionary = zstandard.ZstdCompressionDict(self._dictionary)
-        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        return compressor.compress
 
     def unpack(self, packed: pa.Array) -> list[bytes]:
         dictionary = zstandard.ZstdCompressionDict(self._dictionary)
