@@ -107,8 +107,10 @@ def shared_segments(texts: DataFrame, windowing: Windowing, packing: Packing) ->
             if len(seen) > REMEMBERED_SEGMENTS:
                 seen.clear()
 
+    # Which copies are settled depends on their order, and a repeated task must decide alike.
     return (
         texts.select("rank", "tag", "base", "text")
+        .sortWithinPartitions("rank", "tag", "base")
         .mapInArrow(cut, _SEGMENTS)
         .withColumn("bucket_size", F.count("*").over(Window.partitionBy("minimiser")))
         .where("bucket_size > 1 OR recurs OR packed IS NULL")
