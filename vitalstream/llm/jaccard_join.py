@@ -55,44 +55,54 @@ def find_near_duplicates(
     id counts as the largest, so ``component_id`` is null only if the component has no other.
     Repeated rows get equal results. An empty table gives an empty one.
     """
-    threshold = Threshold(percent)
     carried = Carried(docs, "doc_id", "text")
     keyed = with_doc_key(carried.rows)
-    texts = keyed.select(*DOC_KEY, text_bytes().alias("text"))
-    spark = docs.sparkSession
-    found = settle_alone(spark, lambda: _join(texts, shingle_words, threshold, boundary))
-
-    first = F.coalesce("first", F.struct(*DOC_KEY))
-    result = keyed.join(growing(found), DOC_KEY).withColumns(
-        {
-            "component_id": F.nullif(first["rank"], F.lit(LAST_RANK)),
-            "is_first": first == F.struct(*DOC_KEY),
-        }
-    )
+    found = _components(keyed, Threshold(percent), shingle_words, boundary)
+    result = keyed.join(growing(found), DOC_KEY)
     return carried.restore(result, "n_shingles", "component_id", "is_first")
 
 
-def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Keep the first document of each component, unchanged; of its repeated rows, any one."""
     carried = Carried(docs, "doc_id", "text")
-    firsts = find_near_duplicates(carried.rows, **options).where("is_first")
-    return carried.restore(with_doc_key(firsts).dropDuplicates(DOC_KEY))
-
+    keyed = with_doc_key(carried.rows)
+    firsts = _components(keyed, Threshold(percent), shingle_words).where("is_first")
+    distinct = keyed.dropDuplicates(DOC_KEY)
+    return carried.restore(distinct.join(growing(firsts), DOC_KEY, "left_semi"))
 
-def _join(texts: DataFrame, words: int, threshold: Threshold, boundary: int | None) -> DataFrame:
-    """Each distinct document's ``n_shingles``, and for a suspect the ``first`` of its group."""
-    spark, shingling = texts.sparkSession, Shingling(texts, words)
-    screened = settle_alone(spark, lambda: _screen(shingling.prefixes(texts, threshold)))
-    suspects = texts.join(growing(screened.where("is_suspect")), DOC_KEY, "left_semi")
-    members, nodes = _number_sets(shingling.sets(suspects))
-    entries = settle_alone(spark, lambda: _lists(nodes, threshold, boundary))
-    groups = _connect(entries, nodes, threshold)
 
-    grouped = settle(members.join(growing(groups), "digest").select(*DOC_KEY, "group"))
-    firsts = settle(grouped.groupBy("group").agg(F.min(F.struct(*DOC_KEY)).alias("first")))
+def _components(
+    docs: DataFrame, threshold: Threshold, words: int, boundary: int | None = None
+) -> DataFrame:
+    """A stored table with the results for each distinct document key."""
+    spark, texts = docs.sparkSession, docs.select(*DOC_KEY, text_bytes().alias("text"))
+
+    def join() -> DataFrame:
+        shingling = Shingling(texts, words)
+        screened = settle_alone(spark, lambda: _screen(shingling.prefixes(texts, threshold)))
+        suspects = texts.join(growing(screened.where("is_suspect")), DOC_KEY, "left_semi")
+        members, nodes = _number_sets(shingling.sets(suspects))
+        entries = settle_alone(spark, lambda: _lists(nodes, threshold, boundary))
+        groups = _connect(entries, nodes, threshold)
+        return _name_groups(screened, members.join(growing(groups), "digest"))
+
+    return settle_alone(spark, join)
+
+
+def _name_groups(screened: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Name each group after its first document. One that is in no group is its own first."""
+    own = F.struct(*DOC_KEY)
+    grouped = settle(grouped.select(*DOC_KEY, "group"))
+    firsts = settle(grouped.groupBy("group").agg(F.min(own).alias("first")))
     found = grouped.join(growing(firsts), "group").unionByName(screened, allowMissingColumns=True)
-    results = (F.max(name).alias(name) for name in ("n_shingles", "first"))
-    return found.groupBy(DOC_KEY).agg(*results)
+    first = F.coalesce(F.max("first"), own)
+    return found.groupBy(DOC_KEY).agg(
+        F.max("n_shingles").alias("n_shingles"),
+        F.nullif(first["rank"], F.lit(LAST_RANK)).alias("component_id"),
+        (first == own).alias("is_first"),
+    )
 
 
 def _screen(prefixes: DataFrame) -> DataFrame:
