@@ -131,6 +131,7 @@ def _gateway(args: Namespace) -> ClientFactory | None:
     option("--target", f"{LOG_ADDRESS}; by default the folder 'log' in the output"),
     option("--log-topic", "the topic named in a folder log's records", default=LOG_TOPIC),
     option("--device-partitions", "key records by device, over this many partitions", type=int),
+    CONSUME,
 )
 def bridge(spark: SparkSession, args: Namespace) -> None:
     """Forward device messages to the log."""
@@ -141,7 +142,7 @@ def bridge(spark: SparkSession, args: Namespace) -> None:
     job = Bridge(
         spark, args.output, target, args.device_topic, args.log_topic, args.device_partitions
     )
-    _run(job, _landed(DEVICE_MESSAGES, spark, args), args)
+    _start_stage(job, DEVICE_MESSAGES, args).awaitTermination()
 
 
 @command(
