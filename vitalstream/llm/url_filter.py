@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.functions.text import ascii_lower
 from vitalstream.llm.columns import Carried, bind
-from vitalstream.llm.staging import settle
+from vitalstream.llm.staging import growing, settle
 from vitalstream.session import ship_code_with_tasks
 
 ALLOW, BLOCK = "allow", "block"
@@ -130,7 +130,7 @@ def filter_urls(
         .agg(F.max(precedence).alias("winner"))
     )
     # Spark splits a very frequent URL among tasks only if no side of the join is an aggregation.
-    judged = located.join(settle(winners), "address", "left").withColumns(
+    judged = located.join(growing(settle(winners)), "address", "left").withColumns(
         {"rule": F.col("winner.rule"), "verdict": F.coalesce("winner.verdict", F.lit(ALLOW))}
     )
     return carried.restore(judged, "host", "path", "rule", "verdict")
