@@ -187,7 +187,7 @@ def _connect(entries: DataFrame, nodes: DataFrame, threshold: Threshold) -> Data
     affordable, previous = OPEN_COMPARISONS_PER_ENTRY * entries.count(), float("inf")
     for attempt in itertools.count():
         links.append(_verify(_pivot_pairs(entries, threshold, attempt), nodes, threshold))
-        moves = links[-1].groupBy("a_group").agg(F.max("b_group"))
+        moves = settle(links[-1].groupBy("a_group").agg(F.max("b_group")))
         groups, entries = _regroup(groups, moves), settle(_regroup(entries, moves))
         lists = settle(_open_lists(entries))
         comparisons = lists.agg(F.sum(F.col("outsiders") * 1.0 * F.col("length"))).first()[0] or 0
@@ -203,7 +203,7 @@ def _connect(entries: DataFrame, nodes: DataFrame, threshold: Threshold) -> Data
         ends = groups.selectExpr(f"node AS {end}", f"group AS {end}_end")
         bridges = bridges.join(growing(ends), end)
     between = bridges.where("a_end <> b_end").selectExpr("a_end AS a", "b_end AS b")
-    return _regroup(groups, connected_components(between))
+    return _regroup(groups, settle(connected_components(between)))
 
 
 def _as_side(entries: DataFrame, name: str, *others: Column | str) -> DataFrame:
@@ -279,6 +279,9 @@ def _verify(pairs: DataFrame, nodes: DataFrame, threshold: Threshold) -> DataFra
 
 
 def _regroup(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    """Apply moves, each from one group to another, to the rows' ``group``."""
+    """Apply moves, each from one group to another, to the rows' ``group``.
+
+    They must be a stored table, or Spark can't split a large group's rows among tasks.
+    """
     moved = rows.join(growing(moves.toDF("group", "target")), "group", "left")
     return moved.withColumn("group", F.coalesce("target", "group")).drop("target")
