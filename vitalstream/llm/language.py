@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from vitalstream.frames import collect_bounded
 from vitalstream.llm.columns import Carried, text_bytes, text_or_empty
 from vitalstream.operators.barriers import flatten
-from vitalstream.operators.summaries import first_per_group
 from vitalstream.session import ship_code_with_tasks
 
 UNDETERMINED = "und"
@@ -54,7 +53,9 @@ def train_dictionaries(
         F.xxhash64("doc_id", text).alias("draw"),
         F.substring(text, middle, F.lit(excerpt_chars)).alias("excerpt"),
     )
-    sample = first_per_group(excerpts, ["lang"], ["draw"], sample_docs, "place")
+    # Each place in a dictionary is drawn by itself, so that no language is gathered in one task.
+    places = excerpts.groupBy("lang", F.pmod("draw", F.lit(sample_docs)))
+    sample = places.agg(F.min(F.struct("draw", "excerpt")).alias("won")).select("lang", "won.*")
     rows = collect_bounded(sample, MAX_LANGUAGES * sample_docs, "excerpts of all languages")
 
     by_language: dict[str, list[str]] = {}
