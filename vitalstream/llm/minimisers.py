@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vitalstream.llm.arrays import mix, owners, ranges, sliding_min, small_batches
 from vitalstream.llm.columns import DOC_KEY
 from vitalstream.llm.rarity import BATCH_BYTES, FIRST_COMMON_KEY, RarityOrder
-from vitalstream.llm.staging import settle
+from vitalstream.llm.staging import growing, settle
 
 _SEGMENTS = (
     "minimiser BIGINT, packed BINARY, rank BIGINT, tag BIGINT, start INT, windows INT, "
@@ -122,7 +122,7 @@ def shared_segments(texts: DataFrame, windowing: Windowing, packing: Packing) ->
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Add each document's ``spans`` in order, or null. There is at most one for each window."""
     spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
-    return docs.join(settle(found.groupBy(DOC_KEY).agg(spans)), DOC_KEY, "left")
+    return docs.join(growing(settle(found.groupBy(DOC_KEY).agg(spans))), DOC_KEY, "left")
 
 
 def _segments_of(
