@@ -36,11 +36,18 @@ def test_the_rest_of_a_text_keeps_its_layout(spark):
 
 
 def test_one_word_short_of_a_window_stays(spark):
-    docs = [(1, prose(1, 50)), (2, f"x {prose(1, 49)} y"), (3, f"x {prose(1, 50)} y")]
+    docs = [(1, prose(1, 50)), (2, f"v {prose(1, 49)} w"), (3, f"x {prose(1, 50)} y")]
     removed = remove_repeated_passages(documents(spark, docs)).select("doc_id", "n_removed")
     assert dict(removed.collect()) == {1: 0, 2: 0, 3: 50}
 
 
+def test_overlapping_windows_of_different_documents_add_up(spark):
+    """The third text shares its first window with the second text, and its next with the first."""
+    docs = [(1, prose(1, 50)), (2, f"x {prose(1, 49)} y"), (3, f"x {prose(1, 50)} y")]
+    removed = remove_repeated_passages(documents(spark, docs)).select("doc_id", "n_removed")
+    assert dict(removed.collect()) == {1: 0, 2: 0, 3: 51}
+
+
 @pytest.mark.parametrize(("window", "segments_per_sort"), [(1, 5_000), (12, 5_000), (12, 7)])
 def test_texts_of_two_words_fill_few_buckets(spark, window, segments_per_sort):
     docs = [(i % 50, prose(i, 10 + i, vocabulary=2)) for i in range(60)]
