@@ -31,6 +31,8 @@ def test_odd_documents(spark, name):
     actual = bpe.decode(encoded, vocabulary).collect()
     assert in_any_order(actual) == in_any_order(library_round_trip(docs, name))
     assert name == TOKENIZER_FILE or all(row.decoded == (row.text or "") for row in actual)
+    at_once = bpe.round_trip(documents(spark, docs), vocabulary, index_bytes=20_000).collect()
+    assert in_any_order(at_once) == in_any_order(actual)
 
 
 @pytest.mark.parametrize("docs", [[], [(1, None)], [(1, " ")]], ids=repr)
@@ -38,6 +40,13 @@ def test_tables_without_tokens(spark, docs):
     vocabulary = corpus_vocabulary()
     actual = bpe.decode(bpe.encode(documents(spark, docs), vocabulary), vocabulary).collect()
     assert in_any_order(actual) == [(*doc, [], "") for doc in docs]
+    assert bpe.round_trip(documents(spark, docs), vocabulary).collect() == actual
+
+
+def test_a_round_trip_enters_python_once(spark, capsys):
+    bpe.round_trip(documents(spark, [(1, "a b")]), corpus_vocabulary()).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("coded(") == 1
 
 
 def test_unknown_ids_are_skipped(spark):

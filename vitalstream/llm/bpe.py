@@ -34,6 +34,9 @@ INDEX_BYTES = 4 << 20
 # The vocabulary is broadcast, so its file may be no larger than this.
 MAX_FILE_BYTES = 64 << 20
 
+# Tokens are looked up for this many texts at a time.
+_DECODED_ROWS = 256
+
 _NONE = -1
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -113,11 +116,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYT
 
     @F.arrow_udf("ARRAY<INT>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Vocabulary(*shared.value)
-        splitter = _Splitter(model)
-        for texts in batches:
-            for part in arrays.byte_slices(texts, index_bytes):
-                yield _encode_texts(texts[part], model, splitter)
+        yield from _encode_batches(batches, Vocabulary(*shared.value), index_bytes)
 
     carried = Carried(docs, "text")
     encoded = carried.rows.withColumn("token_ids", token_ids(text_bytes()))
@@ -135,19 +134,34 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("STRING")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens, decoder = pa.array(shared.value[0]), Tokenizer.from_str(shared.value[1]).decoder
-        for id_lists in batches:
-            for start in range(0, len(id_lists), 256):
-                found = _tokens_of(id_lists[start : start + 256], tokens)
-                if decoder is None:
-                    yield pc.binary_join(found, " ")
-                else:
-                    yield pa.array(map(decoder.decode, found.to_pylist()), pa.string())
+        yield from (texts for _, texts in _decode_batches(batches, *shared.value))
 
     carried = Carried(docs, "token_ids")
     return carried.restore(carried.rows.withColumn("decoded", decoded("token_ids")), "decoded")
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES
+) -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` just as ``encode`` and then ``decode`` do, in one pass.
+
+    A task then needs one Python worker instead of two, and the ids never travel back to Python.
+    """
+    ship_code_with_tasks()
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    @F.arrow_udf("token_ids ARRAY<INT>, decoded STRING")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = Vocabulary(*shared.value)
+        id_lists = _encode_batches(batches, model, index_bytes)
+        for columns in _decode_batches(id_lists, model.tokens, model.text_rules):
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    carried = Carried(docs, "text")
+    result = carried.rows.withColumn("coded", coded(text_bytes())).select("*", "coded.*")
+    return carried.restore(result, "token_ids", "decoded")
+
+
 class PairIndex:
     """Words as linked lists of symbols, and for each merge rank the positions of its pair.
 
@@ -249,6 +263,30 @@ class _Splitter:
         return found
 
 
+def _encode_batches(
+    batches: Iterator[pa.Array], vocabulary: Vocabulary, index_bytes: int
+) -> Iterator[pa.Array]:
+    splitter = _Splitter(vocabulary)
+    for texts in batches:
+        for part in arrays.byte_slices(texts, index_bytes):
+            yield _encode_texts(texts[part], vocabulary, splitter)
+
+
+def _decode_batches(
+    batches: Iterator[pa.Array], tokens: list[str], text_rules: str
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """A few id lists at a time, with the texts that they stand for."""
+    by_id, decoder = pa.array(tokens), Tokenizer.from_str(text_rules).decoder
+    for batch in batches:
+        for start in range(0, len(batch), _DECODED_ROWS):
+            id_lists = batch[start : start + _DECODED_ROWS]
+            found = _tokens_of(id_lists, by_id)
+            if decoder is None:
+                yield id_lists, pc.binary_join(found, " ")
+            else:
+                yield id_lists, pa.array(map(decoder.decode, found.to_pylist()), pa.string())
+
+
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary, splitter: _Splitter) -> pa.Array:
     """Texts consist of chunks, and chunks of words. Equal ones of either kind are handled once."""
     data, offsets = arrays.flat_bytes(texts)

@@ -99,8 +99,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and the text that they decode to."""
-    vocabulary = corpus_vocabulary()
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), corpus_vocabulary()).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _digest(F.array_join(F.col("token_ids").cast("ARRAY<STRING>"), " ")).alias("ids_sha256"),

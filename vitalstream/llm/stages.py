@@ -54,7 +54,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and the ``decoded`` text. Null and empty texts have none."""
-    carried, vocabulary = Carried(docs, "text"), corpus_vocabulary()
-    coded = bpe.decode(bpe.encode(carried.rows, vocabulary), vocabulary)
+    carried = Carried(docs, "text")
+    coded = bpe.round_trip(carried.rows, corpus_vocabulary())
     counted = coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
     return carried.restore(counted, "token_ids", "n_tokens", "decoded")
