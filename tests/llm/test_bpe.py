@@ -3,7 +3,9 @@
 import json
 import random
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import corpora, plain
@@ -76,3 +78,10 @@ def test_report_on_the_sample(spark, sample_dir):
         for doc_id, _, ids, decoded in library_round_trip(docs)
     ]
     assert in_any_order(token_round_trip(spark, sample_dir).collect()) == in_any_order(expected)
+
+
+def test_a_task_hands_freed_memory_back_after_its_last_batch():
+    batches, vocabulary = [pa.array([b"some words"])] * 3, corpus_vocabulary()
+    with patch.object(pa, "default_memory_pool") as pool:
+        assert len(list(bpe._encode_batches(iter(batches), vocabulary, bpe.INDEX_BYTES))) == 3
+    pool.return_value.release_unused.assert_called_once_with()

@@ -78,3 +78,10 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tmp_path, na
 
     nothing = stage(spark, docs.where(F.lit(False)), folder)
     assert nothing.columns[: len(docs.columns)] == docs.columns and nothing.isEmpty()
+
+
+@pytest.mark.parametrize("name", ["language_id", "substring_dedup", "bpe_encoding"])
+def test_a_stage_needs_one_python_worker_for_each_task(spark, tmp_path, capsys, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    stage(spark, small_table(spark, ODD, SCHEMA), str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

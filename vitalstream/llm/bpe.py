@@ -270,6 +270,8 @@ def _encode_batches(
     for texts in batches:
         for part in arrays.byte_slices(texts, index_bytes):
             yield _encode_texts(texts[part], vocabulary, splitter)
+    # The worker outlives its task, and would hold Arrow's freed pages through all later jobs.
+    pa.default_memory_pool().release_unused()
 
 
 def _decode_batches(

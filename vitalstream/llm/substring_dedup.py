@@ -18,6 +18,7 @@ from vitalstream.llm.columns import Carried, text_bytes, with_doc_key
 from vitalstream.llm.minimisers import Packing, Units, Windowing, shared_segments, with_spans
 from vitalstream.llm.rarity import BATCH_BYTES
 from vitalstream.llm.staging import settle
+from vitalstream.operators.barriers import flatten
 
 WINDOW_WORDS = 50
 
@@ -53,7 +54,8 @@ def remove_repeated_passages(
 
     schema = f"kept BINARY, n_words BIGINT, n_removed BIGINT, removed_spans {spans.SPAN_LIST}"
     cut = F.arrow_udf(_cut_words, schema)(text_bytes(), "spans")
-    result = with_spans(keyed, found).withColumn("cut", cut).select("*", "cut.*")
+    # A filter on the result would otherwise cut each text again, in a second Python worker.
+    result = flatten(with_spans(keyed, found), cut)
     text = F.coalesce(F.col("kept").cast("string"), "text")
     return carried.restore(result.withColumn("text", text), *_ADDED)
 
