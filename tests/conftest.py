@@ -17,7 +17,12 @@ from vitalstream.storage.staging import SHARED_FOLDER_SETTING
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Tests look up the stages of their jobs. Beyond 1,000, Spark would forget even new ones.
+        "spark.ui.retainedStages": "1000000",
+    }
     session = build_session("vitalstream-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
