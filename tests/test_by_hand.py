@@ -188,6 +188,42 @@ def test_log_upkeep_spares_unread_batches_and_can_be_repeated(spark, detector, t
     assert as_tuples(on_disk) == [(1,), (2,), (6,), (7,), (8,)]
 
 
+def test_log_upkeep_with_late_days_repeated_ids_and_no_device(spark, detector, tmp_path):
+    # The days start at 600 seconds. The late batch adds to the first and third, not the second.
+    on_time = [
+        record(0, reading(ACUTE), 899),
+        record(1, reading(ACUTE), 899.999 + 2 * DAY),
+        record(2, None, 600 + 4 * DAY),
+    ]
+    late = [
+        record(3, reading(), 598.999),
+        record(4, reading(), 599),
+        record(5, reading(), 599.999 + 2 * DAY),
+        record(6, reading(ACUTE, None), 599),
+        record(7, None, 599),
+        *[record(8, reading(ACUTE, "twice"), 5)] * 2,
+        record(9, reading(device="twice"), 5),
+        record(9, None, 6),
+        record(0, reading(device="quiet"), 7),
+    ]
+    log = BatchLog(spark, str(tmp_path / "log"), HEARTBEAT_RECORDS.schema)
+    history = LogHistory(spark, str(tmp_path / "history"))
+    for batch_id, rows in enumerate([[], on_time, late]):
+        log.append(as_frame(spark, "heartbeat_records", rows), batch_id)
+        log.archive([batch_id])
+        history.maintain(log, detector)
+
+    assert as_tuples(history.records.read().groupBy("record_id", "kept_as").count()) == [
+        (0, "alert", 1),
+        (1, "recent", 1),
+        (2, "recent", 1),
+        (4, "lead_up", 1),
+        (5, "lead_up", 1),
+        (8, "alert", 4),
+        (9, "lead_up", 2),
+    ]
+
+
 def test_erasure_follows_families_and_can_be_repeated(spark, tmp_path):
     steps = [(None, "a"), ("a", "b"), ("b", None), ("c", "d"), ("c", "e"), ("e", None)]
     keyed = (2, b"b", *record(2, reading(device="d"))[2:])

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.building import ACUTE, POSTED, as_frame, at, log_of, reading, record
 from vitalstream.batch.backfill import DayRange
+from vitalstream.batch.log_maintenance import LogHistory
 from vitalstream.functions.time import DAY, HOUR
 from vitalstream.reports.episodes import fold_episodes
 from vitalstream.sources.log import read_records
 from vitalstream.sources.tables import HEARTBEAT_RECORDS
+from vitalstream.storage.batch_log import BatchLog
+from vitalstream.storage.versioned_table import PAGE_ROWS
 from vitalstream.streaming.archive import start_archive
 from vitalstream.streaming.delivery_match import DeliveryMatch, requests_and_pushes
 from vitalstream.streaming.phones import PhoneNotifications
@@ -105,6 +108,19 @@ def test_a_late_record_rewrites_only_its_own_devices_rows(spark, detector, tmp_p
     assert len(written) <= 4
 
 
+def test_log_upkeep_reads_an_old_day_few_times_and_the_next_one_barely(spark, detector, tmp_path):
+    old = [(n, f"dev-{n % 50}", -n) for n in range(5_000)]
+    recent = [(10**6 + n, f"dev-{n % 50}", MIDNIGHT + n) for n in range(20_000)]
+    log = BatchLog(spark, f"{tmp_path}/log", HEARTBEAT_RECORDS.schema)
+    log.append(as_records(spark, old + recent), 0)
+    log.archive([0])
+    history = LogHistory(spark, f"{tmp_path}/history")
+    scanned = rows_scanned(spark, lambda: history.maintain(log, detector, days=1))
+    # The old day is merged, counted and matched with its alerts, then read with its reasons.
+    assert scanned <= 5 * len(old) + len(recent) + 2 * PAGE_ROWS
+    assert history.records.read().count() == len(old + recent)
+
+
 def test_episodes_need_one_sort_of_the_readings(spark, detector, capsys):
     fold_episodes(detector.score(log_of(spark, [reading(ACUTE)]))).explain()
     lines = capsys.readouterr().out.splitlines()

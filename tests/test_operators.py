@@ -92,6 +92,20 @@ def test_as_of_joins_include_events_at_the_same_instant(spark, small_slices, joi
         assert matches[row_id] == (pick(reached)[1] if reached else None)
 
 
+@pytest.mark.parametrize("join, pick", [(join_previous, max), (join_next, min)])
+def test_as_of_joins_find_events_among_the_rows(spark, small_slices, join, pick):
+    rows = skewed_rows(1_500)
+    timed = Timed(frame_of(spark, rows), "key", "time", "id")
+    joined = join(timed, F.col("value").isNotNull(), "event")
+    matches = dict(joined.select("id", "event.id").collect())
+    events = [row for row in rows if row[3] is not None]
+    for key, time, row_id, value in rows:
+        reached = [e[1:3] for e in events if e[0] == key and pick(e[1], time) == time]
+        if value is not None:
+            reached = [place for place in reached if pick(place, (time, row_id)) != place]
+        assert matches[row_id] == (pick(reached)[1] if reached else None)
+
+
 def test_look_back_includes_its_start_but_not_its_end(spark, small_slices):
     rows, events = skewed_rows(300, seed=1), skewed_rows(700, seed=2)
     left, right = (Timed(frame_of(spark, side), "key", "time", "id") for side in (rows, events))

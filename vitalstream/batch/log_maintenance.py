@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.functions.time import shift
@@ -16,21 +16,24 @@ from vitalstream.sources.tables import HEARTBEAT_RECORDS
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.partitioning import by_day
 from vitalstream.storage.staging import scratch_folder, stage, staging_scope
-from vitalstream.storage.versioned_table import VersionedTable
+from vitalstream.storage.versioned_table import TIME_MICROS, VersionedTable
 
 RECENT_DAYS = 3
 
 SCHEMA = f"{HEARTBEAT_RECORDS.schema}, device_id STRING, is_alert BOOLEAN, kept_as STRING"
 
 
-def worth_keeping(old: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The old records that are alerts, or that lead up to an alert of their device."""
-    place = ("device_id", *TIME_ORDER)
-    others = old.where("NOT is_alert AND device_id IS NOT NULL").select(*place)
-    followed = join_next(Timed(others, *place), Timed(alerts.select(*place), *place), "alert")
-    lead_up = followed.where(F.col("alert.produced_at") <= shift("produced_at", LEAD_UP_SECONDS))
-    reasons = old.where("is_alert").selectExpr("record_id", "'alert' AS kept_as").union(
-        lead_up.selectExpr("record_id", "'lead_up'")
+def worth_keeping(old: DataFrame, nearby: DataFrame, is_old: Column) -> DataFrame:
+    """The old records that are alerts, or that lead up to an alert of their device.
+
+    The stored records ``nearby`` are those that are old, and any others within reach of a lead-up.
+    """
+    place, alerting = ("device_id", *TIME_ORDER), F.col("is_alert")
+    timeline = nearby.where("device_id IS NOT NULL").where(is_old | alerting)
+    followed = join_next(Timed(timeline.select(*place, alerting), *place), alerting, "alert")
+    leads_up = F.col("alert.produced_at") <= shift("produced_at", LEAD_UP_SECONDS)
+    reasons = followed.where(is_old & (alerting | leads_up)).selectExpr(
+        "record_id", "IF(is_alert, 'alert', 'lead_up') AS kept_as"
     )
     return old.drop("kept_as").join(stage(reasons), "record_id")
 
@@ -60,18 +63,25 @@ class LogHistory:
                 assessed = detector.assess(log.read(*batch_ids))
                 marks = {"is_alert": is_alert(), "kept_as": F.lit("recent")}
                 self.records.merge(assessed.withColumns(marks), batch_ids[-1])
-            self._expire(days)
+            self._expire(days, merged=set(self.records.folders()).difference(before))
         removed = self.records.remove_replaced()
         replaced = set(before).difference(self.records.folders(), removed)
         return [*log.release(batch_ids), *sorted(replaced)]
 
-    def _expire(self, days: int) -> None:
+    def _expire(self, days: int, merged: set[str]) -> None:
+        """Thin out the old days that have recent records, as the folders just ``merged`` all do."""
         stored = self.records.partitions()
         old = [day for day in stored if day <= _later(stored[-1], -days)]
-        due = self.records.partitions_hit(self.records.read(old).where("kept_as = 'recent'"))
+        due = [day for day in old if merged.intersection(self.records.folders([day]))]
+        others = self.records.read(set(old).difference(due))
+        due += self.records.partitions_hit(others.where("kept_as = 'recent'"))
         if due:
-            alerts = self.records.read([*due, *(_later(day, 1) for day in due)]).where("is_alert")
-            self.records.replace(due, worth_keeping(self.records.read(due), alerts))
+            following = [_later(day, 1) for day in due]
+            reach = shift(F.lit(f"{max(following)}T00:00:00Z").cast("timestamp"), LEAD_UP_SECONDS)
+            in_reach = F.col(TIME_MICROS) <= F.unix_micros(reach)
+            nearby = self.records.read([*due, *following], times=in_reach)
+            is_due = self.records.partitioning.value.isin(*map(date.fromisoformat, due))
+            self.records.replace(due, worth_keeping(self.records.read(due), nearby, is_due))
 
 
 def _later(day: str, days: int) -> str:

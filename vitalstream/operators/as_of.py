@@ -1,6 +1,10 @@
 """Joins by key and time that never pair all rows of a key with all its events.
 
 Both sides are put into one sequence per key, and each row reads off what it needs in passing.
+
+If the events are some of the left rows, and those are stored or staged, a condition that is never
+null can stand for the events. The rows are then read where they are, as one side, and all of them
+are returned. An event is matched with the event before or after it, never with itself.
 """
 
 from collections.abc import Mapping
@@ -26,16 +30,16 @@ class Timed:
     id: str
 
 
-def join_previous(left: Timed, events: Timed, name: str) -> DataFrame:
+def join_previous(left: Timed, events: Timed | Column, name: str) -> DataFrame:
     """Add the struct ``name``: the key's last event at or before the row's time, or null."""
     merged = _interleave(left, events, events_first=True)
-    return _left_rows(merged.before(_match=nearest(F.col("_event"))), left, name)
+    return _left_rows(merged.before(_match=nearest(_event(left, events))), left, name)
 
 
-def join_next(left: Timed, events: Timed, name: str) -> DataFrame:
+def join_next(left: Timed, events: Timed | Column, name: str) -> DataFrame:
     """Add the struct ``name``: the key's first event at or after the row's time, or null."""
     merged = _interleave(left, events, events_first=False)
-    return _left_rows(merged.after(_match=nearest(F.col("_event"))), left, name)
+    return _left_rows(merged.after(_match=nearest(_event(left, events))), left, name)
 
 
 def on_one_axis(rows: DataFrame, time: str, id: str) -> Timed:
@@ -84,8 +88,12 @@ def with_look_back(
     return described.selectExpr("_row.*", *sums, *in_period)
 
 
-def _interleave(left: Timed, events: Timed, events_first: bool) -> Ordered:
+def _interleave(left: Timed, events: Timed | Column, events_first: bool) -> Ordered:
     """Both sides in one sequence per key. Events carry all their columns but the key."""
+    order = [left.time, "_goes_second", left.id]
+    if isinstance(events, Column):
+        both = left.rows.withColumn("_goes_second", events != events_first)
+        return Ordered.of(both, [left.key], order, in_place=True)
     event_rows = events.rows.select(
         F.col(events.key).alias(left.key),
         F.col(events.time).alias(left.time),
@@ -94,8 +102,18 @@ def _interleave(left: Timed, events: Timed, events_first: bool) -> Ordered:
     )
     both = left.rows.unionByName(event_rows, allowMissingColumns=True)
     both = both.withColumn("_goes_second", F.col("_event").isNull() == events_first)
-    return Ordered.of(both, [left.key], [left.time, "_goes_second", left.id])
+    return Ordered.of(both, [left.key], order)
+
+
+def _event(left: Timed, events: Timed | Column) -> Column:
+    """The event in a row of the sequence, or null."""
+    if isinstance(events, Column):
+        return F.when(events, F.struct(*left.rows.drop(left.key).columns))
+    return F.col("_event")
 
 
 def _left_rows(merged: Ordered, left: Timed, name: str) -> DataFrame:
-    return merged.rows.where("_event IS NULL").selectExpr(*left.rows.columns, f"_match AS {name}")
+    rows = merged.rows
+    if "_event" in rows.columns:
+        rows = rows.where("_event IS NULL")
+    return rows.selectExpr(*left.rows.columns, f"_match AS {name}")

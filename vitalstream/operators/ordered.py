@@ -75,18 +75,24 @@ class Ordered:
     _rows: DataFrame
     _key: Sequence[str]
     _order: Sequence[str]
+    _in_place: bool
     is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Ordered":
-        """Stage the rows, which should have only the columns needed, and slice the large keys."""
-        rows = stage(rows)
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], in_place: bool = False
+    ) -> "Ordered":
+        """Stage the rows, which should have only the columns needed, and slice the large keys.
+
+        Rows that come straight from files that won't change can be read ``in_place`` instead.
+        """
+        rows = rows if in_place else stage(rows)
         cuts, most_cuts = _cut_points(rows, key, order)
         if not most_cuts:
-            return cls(rows, key, order, is_sliced=False)
+            return cls(rows, key, order, in_place, is_sliced=False)
         logger.info("The largest %s is cut into %d slices", "/".join(key), most_cuts + 1)
         with_cuts = rows.join(F.broadcast(cuts), list(key), "left")
-        return cls(_with_slice(with_cuts, order, most_cuts), key, order, is_sliced=True)
+        return cls(_with_slice(with_cuts, order, most_cuts), key, order, in_place, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -132,9 +138,16 @@ class Ordered:
         own = compute(extended, self._window(F.asc)).where("_borrowed IS NULL").drop("_borrowed")
         return dataclasses.replace(self, _rows=own)
 
+    @property
+    def _parts(self) -> Sequence[str]:
+        return [*self._key, _SLICE] if self.is_sliced else self._key
+
     def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
-        parts = [*self._key, _SLICE] if self.is_sliced else self._key
-        return Window.partitionBy(*parts).orderBy(*map(direction, self._order))
+        return Window.partitionBy(*self._parts).orderBy(*map(direction, self._order))
+
+    def _sorted(self, direction: Callable[[str], Column]) -> DataFrame:
+        dealt = self._rows.repartition(*self._parts)
+        return dealt.sortWithinPartitions(*self._parts, *map(direction, self._order))
 
     def _running(
         self,
@@ -143,7 +156,9 @@ class Ordered:
         pick_last: Callable[[Column, Column], Column],
     ) -> "Ordered":
         passed = self._window(direction).rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._rows.withColumns(
+        # Values that are made from stored columns needn't be shuffled and sorted beside them.
+        rows = self._sorted(direction) if self._in_place else self._rows
+        rows = rows.withColumns(
             {name: agg.fold(agg.value).over(passed) for name, agg in aggregates.items()}
         )
         results = {name: F.col(name) for name in aggregates}
