@@ -26,6 +26,7 @@ from vitalstream.operators.cooldown import apply_cooldown
 from vitalstream.sources.tables import HEARTBEAT_RECORDS, PHONE_MESSAGES
 from vitalstream.storage.batch_log import BatchLog
 from vitalstream.streaming.cooldown import STATE_SCHEMA
+from vitalstream.streaming.gap_filling import GapFilling
 from vitalstream.tokens.erasure import erase_withdrawn_phones
 
 # The intercept plus the sum of weight times feature.
@@ -150,6 +151,24 @@ def test_filling_gaps(run):
     ]
 
 
+def test_filling_gaps_with_repeated_ids_late_ids_and_no_device(spark, detector, tmp_path):
+    gap = reading(Age=None)
+    first = [record(5, reading()), record(6, reading(device=None))]
+    second = [
+        *[record(1, reading())] * 2,
+        *[record(2, gap)] * 2,
+        record(7, gap),
+        record(8, reading(device=None, Age=None)),
+        record(9, gap),
+        record(9, reading()),
+        record(10, None),
+    ]
+    job = GapFilling(spark, tmp_path, detector)
+    for batch_id, rows in enumerate([first, [], second]):
+        job.feed(as_frame(spark, "heartbeat_records", rows), batch_id)
+    assert as_tuples(job.read().select("record_id", "donor_id")) == [(2, 1), (2, 1), (7, 5), (9, 9)]
+
+
 @pytest.mark.parametrize("flood", [0, 900], ids=["ordinary", "flooding"])
 def test_cooldown(spark, small_slices, capsys, flood):
     times = [59.999, 60, -500, 119, 125, 121, *(185 + n for n in range(flood))]

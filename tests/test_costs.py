@@ -21,6 +21,7 @@ from vitalstream.storage.batch_log import BatchLog
 from vitalstream.storage.versioned_table import PAGE_ROWS
 from vitalstream.streaming.archive import start_archive
 from vitalstream.streaming.delivery_match import DeliveryMatch, requests_and_pushes
+from vitalstream.streaming.gap_filling import GapFilling
 from vitalstream.streaming.phones import PhoneNotifications
 from vitalstream.streaming.redeliveries import RedeliveryFilter
 from vitalstream.streaming.runner import AVAILABLE_NOW
@@ -121,6 +122,15 @@ def test_log_upkeep_reads_an_old_day_few_times_and_the_next_one_barely(spark, de
     assert history.records.read().count() == len(old + recent)
 
 
+def test_gaps_and_donors_are_matched_without_a_second_copy(spark, detector, tmp_path):
+    values = [reading(Age=50 if n % 10 else None) for n in range(1, 2_001)]
+    job = GapFilling(spark, tmp_path, detector)
+    scanned = rows_scanned(spark, lambda: job.feed(log_of(spark, values), 0))
+    # The staged batch is counted, matched, and searched for each device's last donor.
+    assert 0 < scanned <= 3 * len(values)
+    assert job.read().where("donor_id = record_id - 1").count() == 200
+
+
 def test_episodes_need_one_sort_of_the_readings(spark, detector, capsys):
     fold_episodes(detector.score(log_of(spark, [reading(ACUTE)]))).explain()
     lines = capsys.readouterr().out.splitlines()

Match gaps and donors in the staged batch itself (fill_missing_vitals_stream)

Symptom: Each batch was written to disk twice: once as parsed, and again after being split into gaps and donors and put back together.
Evidence: On 2.0 M records the job read 15,448,829 rows in 11 scans and 18 stages; the second copy alone read 3,830,396 rows, wrote 76 MB and was the costliest stage after parsing.
Fix: The staged batch goes to the as-of join as one side, with a condition that marks its donors; only the stored donors of devices with gaps are staged beside it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 596 s, shuffle 1.06 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.10 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 2888 -> 2493 s, shuffle 6.38 -> 5.39 GB, spill 1.68 -> 1.68 GB, read 23.19 -> 13.02 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 700 -> 630 s, shuffle 1.06 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.10 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -1,6 +1,6 @@
 """Score readings that lack some vitals, by filling them in from the device's last good reading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.frames import column_names
@@ -30,16 +30,14 @@ FILLED_SCHEMA = (
 )
 
 
-def fill_gaps(gaps: DataFrame, donors: DataFrame) -> DataFrame:
+def fill_gaps(readings: DataFrame) -> DataFrame:
     """Take each reading's ``filled_fields`` from the donor that its device sent last before it.
 
-    Readings whose donor isn't recent, or that lack a feature even then, are left out.
+    The readings, donors included, are scanned several times and should be staged. Donors are left
+    out, and so are readings whose donor isn't recent, or that lack a feature even then.
     """
-
-    def by_arrival(rows: DataFrame) -> Timed:
-        timed = rows.withColumn("arrival", F.col("record_id"))
-        return Timed(timed, "device_id", "arrival", "record_id")
-
+    timed = readings.withColumn("arrival", F.col("record_id"))
+    by_arrival = Timed(timed, "device_id", "arrival", "record_id")
     is_recent = F.col("donor.produced_at").between(
         shift("produced_at", -DONOR_SECONDS), F.col("produced_at")
     )
@@ -50,11 +48,15 @@ def fill_gaps(gaps: DataFrame, donors: DataFrame) -> DataFrame:
         )
         for f in VITALS
     }
-    matched = join_previous(by_arrival(gaps), by_arrival(donors), "donor").where(is_recent)
+    matched = join_previous(by_arrival, _is_donor(), "donor").where(~_is_donor() & is_recent)
     filled = matched.withColumns({**features, "donor_id": F.col("donor.record_id")})
     return filled.drop("donor", "arrival").where(has_features())
 
 
+def _is_donor() -> Column:
+    return F.col("filled_fields") == ""
+
+
 def _last_donors(donors: DataFrame) -> DataFrame:
     return latest_per_key(donors, "device_id", order=["record_id"])
 
@@ -80,12 +82,13 @@ class GapFilling(StreamJob):
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._donors.has_reached(batch_id):
             return
-        arrived = stage(batch)
-        gaps = arrived.where("filled_fields <> ''")
-        donors = arrived.where("filled_fields = ''").drop("filled_fields")
+        readings = stage(batch)
+        gaps = readings.where(~_is_donor())
+        donors = readings.where(_is_donor()).drop("filled_fields")
         earlier = self._donors.read(keys=gaps.select("device_id"))
-        filled = fill_gaps(gaps, earlier.unionByName(donors))
-        self._filled.append(self._detector.scorer.score(filled), batch_id)
+        if self._donors.partitions():
+            readings = stage(earlier.withColumn("filled_fields", F.lit(""))).unionByName(readings)
+        self._filled.append(self._detector.scorer.score(fill_gaps(readings)), batch_id)
         # The donors go last, because a replay of the batch needs them as they were.
         self._donors.merge(_last_donors(donors), batch_id)
 
