@@ -267,3 +267,38 @@ def test_erasure_follows_families_and_can_be_repeated(spark, tmp_path):
     assert as_tuples(HEARTBEAT_RECORDS.read(spark, output)) == kept
     assert as_tuples(PHONE_MESSAGES.read(spark, output)) == [(2, None, None, at(0), None)]
     assert HEARTBEAT_RECORDS.read(spark, data_dir).count() == 5
+
+
+def test_erasure_counts_every_row_under_a_repeated_id(spark, tmp_path):
+    def keyed(record_id: int, key: bytes | None, device: str | None) -> tuple:
+        return (record_id, key, *record(record_id, reading(device=device))[2:])
+
+    # The tokens and the corrupted key are made up for the test.
+    twice = [keyed(1, b"a", "a"), keyed(2, b"a", "b"), keyed(3, b"b", None)] * 2
+    pushes = [(1, "a"), (1, None), (None, "c")]
+    kept = [keyed(4, b"\xff", None), keyed(5, None, None), keyed(6, b"live", "live")]
+    data_dir = write_folder(
+        tmp_path,
+        token_changes=[(0, at(0), "a", "b"), (1, at(1), "b", None), (2, at(2), None, None)],
+        heartbeat_records=twice + kept,
+        device_messages=[message(1, reading(device=device)) for device in ("a", "b", "live", None)],
+        phone_messages=[(n, token, None, at(0), None) for n, token in pushes],
+    )
+    output = str(tmp_path / "copies")
+    assert as_tuples(erase_withdrawn_phones(spark, data_dir, output)) == [
+        ("device_messages", 1, 4),
+        ("heartbeat_records", 1, 2),
+        ("heartbeat_records", 2, 2),
+        ("heartbeat_records", 3, 2),
+        ("phone_messages", 1, 2),
+    ]
+    assert as_tuples(HEARTBEAT_RECORDS.read(spark, output)) == kept
+    assert as_tuples(PHONE_MESSAGES.read(spark, output)) == [(None, "c", None, at(0), None)]
+
+
+def test_erasure_publishes_no_copy_that_keeps_a_token_under_a_null_id(spark, tmp_path):
+    changes, pushes = [(0, at(0), "a", None)], [(None, "a", None, at(0), None)]
+    data_dir = write_folder(tmp_path, token_changes=changes, phone_messages=pushes)
+    with pytest.raises(RuntimeError, match="phone_messages still holds"):
+        erase_withdrawn_phones(spark, data_dir, str(tmp_path / "copies"))
+    assert not (tmp_path / "copies/phone_messages.parquet").exists()

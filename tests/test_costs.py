@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.building import ACUTE, POSTED, as_frame, at, log_of, reading, record
+from tests.building import ACUTE, POSTED, as_frame, at, log_of, reading, record, write_folder
 from vitalstream.batch.backfill import DayRange
 from vitalstream.batch.log_maintenance import LogHistory
 from vitalstream.functions.time import DAY, HOUR
@@ -28,6 +28,7 @@ from vitalstream.streaming.runner import AVAILABLE_NOW
 from vitalstream.streaming.sessions import DeviceSessions
 from vitalstream.streaming.silences import Silences
 from vitalstream.streaming.surges import FleetSurges
+from vitalstream.tokens.erasure import erase_withdrawn_phones
 
 MIDNIGHT = 600
 
@@ -131,6 +132,18 @@ def test_gaps_and_donors_are_matched_without_a_second_copy(spark, detector, tmp_
     assert job.read().where("donor_id = record_id - 1").count() == 200
 
 
+def test_erasure_reads_a_table_twice_and_its_copy_once(spark, tmp_path):
+    # Rows come twice, and carry the withdrawn token in their key, their value, both or neither.
+    log = [
+        (n, f"dev-{n % 7}".encode(), *record(n, reading(device=f"dev-{n % 10}"))[2:])
+        for n in range(2_000)
+    ] * 2
+    changes = [(0, at(0), "dev-0", None)]
+    data_dir = write_folder(tmp_path, heartbeat_records=log, token_changes=changes)
+    scanned = rows_scanned(spark, lambda: erase_withdrawn_phones(spark, data_dir))
+    assert 2 * len(log) < scanned < 3.25 * len(log)
+
+
 def test_episodes_need_one_sort_of_the_readings(spark, detector, capsys):
     fold_episodes(detector.score(log_of(spark, [reading(ACUTE)]))).explain()
     lines = capsys.readouterr().out.splitlines()

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.frames import column_names
@@ -37,13 +37,20 @@ class _Holder(NamedTuple):
         return column_names(self.table.schema)[0]
 
     def carrying(self, rows: DataFrame, tokens: DataFrame) -> DataFrame:
-        """The distinct ids of the rows that carry any of the tokens."""
+        """For each token of a row: the row's id, and whether it ``is_hit`` by the distinct tokens.
+
+        A row has at most two. Exactly one ``is_first``, which is listed even if it is null.
+        """
         carried = [utf8_text(self.value)] if self.value else []
         if self.reading:
             rows = parse_readings(rows, [DEVICE], self.reading)
-            carried.append(F.col(DEVICE.column))
-        by_token = rows.select(self.id, F.explode(F.array(*carried)).alias("token"))
-        return by_token.join(tokens, "token", "left_semi").select(self.id).distinct()
+            carried.insert(0, F.col(DEVICE.column))
+        return (
+            rows.select(self.id, F.posexplode(F.array(*carried)).alias("place", "token"))
+            .where("place = 0 OR token IS NOT NULL")
+            .join(tokens.selectExpr("token AS hit"), F.col("token") == F.col("hit"), "left")
+            .selectExpr(self.id, "place = 0 AS is_first", "hit IS NOT NULL AS is_hit")
+        )
 
 
 _HOLDERS = (
@@ -85,20 +92,46 @@ def erase_withdrawn_phones(
 
 def _erase(holder: _Holder, rows: DataFrame, tokens: DataFrame, folder: Location) -> None:
     # Rows with one id are equal, so the id decides for all of them.
-    erased = stage(holder.carrying(rows, tokens))
-    receipt = folder / f"receipt/table_name={holder.table.name}"
-    if not receipt.exists():
-        counts = rows.join(erased, holder.id, "left_semi").groupBy(holder.id).count()
-        draft = receipt.draft()
-        counts.toDF("row_id", "copies").write.parquet(draft.path)
-        receipt.publish(draft)
+    tally = stage(_tally(holder.carrying(rows, tokens), holder.id))
+    erased = tally.where("copies > 0").select(holder.id, "copies")
 
     copy = folder / f"{holder.table.name}.parquet"
     # Spark refuses to read a hidden folder, but not one inside it.
     draft = copy.draft()
     rows.join(erased, holder.id, "left_anti").write.parquet((draft / "rows").path)
     written = holder.table.read_from(rows.sparkSession, (draft / "rows").path)
-    if not holder.carrying(written, tokens).isEmpty():
+    overlooked, uncounted = _compare(tally, holder.carrying(written, tokens))
+    if overlooked:
         raise RuntimeError(f"The copy of {holder.table.name} still holds withdrawn tokens")
+    if uncounted:
+        # Different rows shared an id after all. They went together, so the receipt counts them all.
+        erased = rows.join(erased, holder.id, "left_semi").groupBy(holder.id).count()
+
+    _publish_receipt(erased, folder / f"receipt/table_name={holder.table.name}")
     copy.publish(draft / "rows")
     draft.remove()
+
+
+def _tally(carried: DataFrame, id: str) -> DataFrame:
+    """One row for each id that is hit, and one with a null id. Their ``rows`` add up to all rows.
+
+    ``copies`` is the number of rows under the id if they are equal, and never more than that.
+    """
+    first, second = F.count_if("is_first"), F.count_if(~F.col("is_first"))
+    by_id = carried.groupBy(F.when(F.col("is_hit"), F.col(id)).alias(id))
+    counts = by_id.agg(first.alias("rows"), F.greatest(first, second).alias("copies"))
+    return counts.withColumn("copies", F.expr(f"IF({id} IS NULL, 0, copies)"))
+
+
+def _compare(tally: DataFrame, in_copy: DataFrame) -> Row:
+    """The hits that are left in a copy, and the rows it lacks beyond the tally's ``copies``."""
+    expected = tally.selectExpr("false AS is_hit", "rows - copies AS lacking")
+    present = in_copy.selectExpr("is_hit", "IF(is_first, -1, 0) AS lacking")
+    return expected.unionByName(present).agg(F.count_if("is_hit"), F.sum("lacking")).first()
+
+
+def _publish_receipt(counts: DataFrame, receipt: Location) -> None:
+    if not receipt.exists():
+        draft = receipt.draft()
+        counts.toDF("row_id", "copies").write.parquet(draft.path)
+        receipt.publish(draft)
